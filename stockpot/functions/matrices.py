@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,8 @@ from stockpot.settings import SCORE_DECIMALS
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
+_MAX_TASKS = 100_000
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int | None = None) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles; ``size`` shapes an empty one."""
@@ -106,20 +109,28 @@ def map_batches(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    keys: list[str],
+    key: str,
+    groups: int,
     kernel: Callable[[pa.Table, pa.Table], Iterable[Columns]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Give ``kernel`` the rows of both tables per key. Callers make keys of bounded groups."""
+    """Give ``kernel`` the rows of both tables per ``key``, which numbers ``groups`` from 0.
+
+    Callers make groups of bounded and similar size. These are dealt to the tasks in turn, as
+    hashing would give some tasks several and others none.
+    """
     schema, layout = _schemas(schema)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         parts = [pa.table(columns, layout) for columns in kernel(left_rows, right_rows)]
         return pa.concat_tables(parts) if parts else layout.empty_table()
 
-    # Fresh aliases keep the two sides apart when they derive from one table.
-    right = right.toDF(*right.columns)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+    def grouped(side: DataFrame) -> GroupedData:
+        # Fresh aliases keep the two sides apart when they derive from one table.
+        numbered = side.withColumn(key, F.col(key).cast("int")).toDF(*side.columns)
+        return numbered.repartitionById(min(max(groups, 1), _MAX_TASKS), key).groupBy(key)
+
+    return grouped(left).cogroup(grouped(right)).applyInArrow(run, schema)
 
 
 def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:

@@ -17,9 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +32,11 @@ from stockpot.functions.matrices import (
     unit_rows,
     with_fields,
 )
+from stockpot.functions.vectors import norm, scaled
+from stockpot.operators.clustering import kmeans_centres
 from stockpot.operators.joins import lookup
-from stockpot.operators.sizing import Measured, checkpoint, measure, shuffle_width
+from stockpot.operators.ranking import number_rows
+from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.operators.tiles import TILE_SCORES, Block, Reducer, Tile, item_blocks, tiles_of
 from stockpot.settings import SEED, block_rows
 from stockpot.sources.folders import require_new
@@ -46,6 +46,8 @@ from stockpot.sources.store import StoredTable
 _MAX_CELLS = 65_536
 _RING_WIDTH = math.radians(10)
 _SAMPLE_PER_CELL = 40
+# At least this many rows are compared with the layout at once, however large that is.
+_MIN_ROUTED = 32
 # Covers both the rounding of scores and the error of arccos, which peaks near an angle of zero.
 _ANGLE_SLACK = 1e-4
 
@@ -60,15 +62,13 @@ class _Layout(NamedTuple):
     first_block: np.ndarray
     blocks: np.ndarray
 
-    def cells_of(self, buckets: np.ndarray | slice) -> np.ndarray:
-        return self.bucket[buckets] % len(self.centres)
-
-    def reach(
-        self, buckets: np.ndarray | slice, angles: np.ndarray, floors: np.ndarray, widest: np.ndarray
-    ) -> np.ndarray:
-        """Which queries (rows) need which ``buckets`` (columns), given their angles to them."""
+    def reach(self, queries: Block, widest: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """Which queries (rows) need which ``buckets`` (columns)."""
+        cells, of_bucket = np.unique(self.bucket[buckets] % len(self.centres), return_inverse=True)
+        angles = _angles(queries.unit @ self.centres[cells].T)[:, of_bucket]
         gaps = np.maximum(angles - self.outer[buckets], self.inner[buckets] - angles)
-        return (gaps <= _angles(floors)[:, None] + _ANGLE_SLACK) & (angles <= widest[:, None])
+        radii = _angles(queries.floors) + _ANGLE_SLACK
+        return (gaps <= radii[:, None]) & (angles <= widest[:, None])
 
 
 class CellIndex:
@@ -79,11 +79,15 @@ class CellIndex:
         self._layout = layout
 
     @classmethod
-    def build(cls, items: DataFrame | Measured) -> "CellIndex":
-        """Index ``items``: a key in the first column, a non-zero ``vector`` and any others."""
+    def build(cls, items: DataFrame | Measured, min_cell_rows: int = 1) -> "CellIndex":
+        """Index ``items``: a key in the first column, a non-zero ``vector`` and any others.
+
+        The number of cells grows with the square root of the rows, once cells are large enough.
+        """
         items = measure(items)
         spark = items.frame.sparkSession
-        centres = _learn_centres(items)
+        cells = min(math.isqrt(items.rows) // 2, items.rows // max(min_cell_rows, 1), _MAX_CELLS)
+        centres = _learn_centres(items, max(cells, 2))
         placed = checkpoint(_place(items.frame, centres))
         extent = [F.count("*").alias("rows"), F.min("angle").alias("inner"), F.max("angle")]
         buckets = placed.groupBy("bucket").agg(*extent).toArrow().sort_by("bucket")
@@ -113,7 +117,8 @@ class CellIndex:
         for name, columns in small_tables.items():
             rows = spark.createDataFrame(pa.table(columns)).coalesce(1)
             StoredTable(spark, f"{folder}/{name}").replace(rows)
-        StoredTable(spark, f"{folder}/members").replace(self.members.orderBy("block", "bucket"))
+        in_order = self.members.orderBy("block", "bucket", self.members.columns[0])
+        StoredTable(spark, f"{folder}/members").replace(in_order)
         return self.load(spark, folder)
 
     @classmethod
@@ -149,14 +154,14 @@ class CellIndex:
         return self.members.sparkSession.sparkContext.broadcast(tuple(self._layout))
 
     def _route(self, queries: DataFrame) -> DataFrame:
-        """Add the ``blocks`` that each query must visit, and the ``widest`` angle to their cells."""
+        """Add the ``blocks`` that each query must visit, and its ``widest`` angle to a cell."""
         shared = self._shared_layout
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             layout = _Layout(*shared.value)
-            width = max(len(layout.bucket), len(layout.centres))
+            step = max(_MIN_ROUTED, TILE_SCORES // len(layout.bucket))
             for batch in batches:
-                for part in slices(len(batch), TILE_SCORES // width):
+                for part in slices(len(batch), step):
                     yield columns_of(batch[part]) | _routes(layout, Block(batch[part]))
 
         schema = with_fields(queries.schema, "widest double, blocks array<bigint>")
@@ -181,42 +186,37 @@ class CellIndex:
         spark = routed.sparkSession
         shared = self._shared_layout
         visits = routed.withColumn("block", F.explode("blocks")).drop("blocks")
-        demand = measure(
-            visits.groupBy("block").agg(F.ceil(F.count("*") / block_rows(spark)).alias("shards"))
-        )
-        own_shard = F.pmod(F.xxhash64(routed.columns[0]), "shards")
+        shards = F.ceil(F.count("*") / block_rows(spark)).alias("shards")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        asking = lookup(visits, demand, "block").select(*visits.columns, own_shard.alias("shard"))
-        asked = lookup(self.members, demand, "block").select(
-            *self.members.columns, every_shard.alias("shard")
+        demand = visits.groupBy("block").agg(shards).withColumn("shard", every_shard)
+        groups = measure(number_rows(demand, ["block", "shard"], "group"))
+        own_group = F.col("group") + F.pmod(F.xxhash64(routed.columns[0]), "shards")
+        asking = lookup(visits, groups.frame.where("shard = 0"), "block").select(
+            *visits.columns, own_group.alias("group")
         )
+        asked = lookup(self.members, groups, "block").select(*self.members.columns, "group")
 
         def search(queries: pa.Table, members: pa.Table) -> Iterable[Columns]:
             block = Block(queries)
             return reducer(block, _pruned_tiles(_Layout(*shared.value), block, [members]))
 
-        keys = ["block", "shard"]
-        groups = demand.frame.agg(F.sum("shards")).first()[0] or 1
-        tasks = min(groups, 32 * shuffle_width(spark))
-        sides = (side.repartition(tasks, *keys) for side in (asking, asked))
-        return map_cogroups(*sides, keys, search, schema)
+        return map_cogroups(asking, asked, "group", groups.rows, search, schema)
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(cosines.clip(-1, 1))
 
 
-def _learn_centres(items: Measured) -> np.ndarray:
+def _learn_centres(items: Measured, cells: int) -> np.ndarray:
     """Centres from a sample. They decide how much is pruned, never what an exact search finds."""
     if items.rows == 0:
         return np.empty((0, 0))
-    cells = min(max(2, math.isqrt(items.rows) // 2), _MAX_CELLS)
     sample = items.frame.sample(min(1.0, _SAMPLE_PER_CELL * cells / items.rows), SEED)
-    points = Normalizer(inputCol="raw", outputCol="features").transform(
-        sample.select(array_to_vector(F.col("vector")).alias("raw"))
+    units = sample.withColumn("length", norm("vector")).select(
+        scaled("vector", 1 / F.col("length")).alias("vector")
     )
-    fitted = KMeans(k=cells, initMode="random", maxIter=4, seed=SEED).fit(points)
-    centres = unit_rows(np.array(fitted.clusterCenters()))
+    points = checkpoint(units.distinct())
+    centres = unit_rows(kmeans_centres(points, cells, initMode="random", maxIter=4))
     # Cells with a common nearest landmark get adjacent numbers, and so tend to share blocks.
     landmarks = centres[:: math.isqrt(len(centres))]
     return centres[np.argsort((centres @ landmarks.T).argmax(axis=1), kind="stable")]
@@ -228,7 +228,7 @@ def _place(items: DataFrame, centres: np.ndarray) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         cells = len(shared.value)
         for batch in batches:
-            for part in slices(len(batch), TILE_SCORES // cells):
+            for part in slices(len(batch), max(_MIN_ROUTED, TILE_SCORES // cells)):
                 closeness = Block(batch[part]).unit @ shared.value.T
                 angle = _angles(closeness.max(axis=1))
                 bucket = (angle // _RING_WIDTH).astype(np.int64) * cells + closeness.argmax(axis=1)
@@ -238,14 +238,12 @@ def _place(items: DataFrame, centres: np.ndarray) -> DataFrame:
 
 
 def _routes(layout: _Layout, queries: Block) -> Columns:
-    angles = _angles(queries.unit @ layout.centres.T)
     widest = np.full(len(queries), np.inf)
     if "probes" in queries.rows.column_names:
-        last = queries.values("probes").clip(1, len(layout.centres)) - 1
-        widest = np.sort(angles, axis=1)[np.arange(len(queries)), last] + _ANGLE_SLACK
-    everywhere = slice(None)
-    needed = layout.reach(everywhere, angles[:, layout.cells_of(everywhere)], queries.floors, widest)
-    rows, buckets = np.nonzero(needed)
+        closeness = np.sort(queries.unit @ layout.centres.T, axis=1)
+        probes = queries.values("probes").clip(1, len(layout.centres))
+        widest = _angles(closeness[np.arange(len(queries)), -probes]) + _ANGLE_SLACK
+    rows, buckets = np.nonzero(layout.reach(queries, widest, np.arange(len(layout.bucket))))
     spans = layout.blocks[buckets]
     visited = np.zeros((len(queries), layout.first_block[-1] + layout.blocks[-1]), bool)
     blocks = np.repeat(layout.first_block[buckets], spans) + run_positions(spans)
@@ -264,8 +262,7 @@ def _pruned_tiles(
         numbers, sizes = np.unique(members["bucket"].to_numpy(), return_counts=True)
         buckets, starts = np.searchsorted(layout.bucket, numbers), np.cumsum(sizes) - sizes
         for part in slices(len(buckets), TILE_SCORES // len(queries)):
-            angles = _angles(queries.unit @ layout.centres[layout.cells_of(buckets[part])].T)
-            needed = layout.reach(buckets[part], angles, queries.floors, widest)
+            needed = layout.reach(queries, widest, buckets[part])
             for askers, start, size in zip(needed.T, starts[part], sizes[part]):
                 bucket = item_blocks([members.slice(start, size)])
                 yield from tiles_of(queries, bucket, np.flatnonzero(askers))

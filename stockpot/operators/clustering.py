@@ -24,18 +24,30 @@ from stockpot.settings import SEED
 _SAME_POINT = 1e-12
 
 
-def split_into_clusters(points: DataFrame, count: int, seed: int = SEED) -> DataFrame:
+def kmeans_centres(points: DataFrame, count: int, **options: float | str) -> np.ndarray:
+    """Up to ``count`` distinct centres of the ``vector`` column; ``options`` go to MLlib."""
+    lowest, highest = points.agg(F.min("vector"), F.max("vector")).first()
+    if lowest is None:
+        return np.empty((0, 0))
+    # MLlib cannot work with a single centre.
+    if lowest == highest or count < 2:
+        return np.array([lowest])
+    features = points.select(array_to_vector(F.col("vector")).alias("features"))
+    centres = np.array(KMeans(k=count, seed=SEED, **options).fit(features).clusterCenters())
+    _, first = np.unique(centres.round(9) + 0.0, axis=0, return_index=True)
+    return centres[np.sort(first)]
+
+
+def split_into_clusters(points: DataFrame, count: int) -> DataFrame:
     """Add a ``cluster`` number to each row: ``count`` of them, or one per distinct ``vector``.
 
     K-means can end with empty or coinciding centres when many rows are copies. Such a centre is
     replaced by the row that lies farthest from its own.
     """
     points = checkpoint(points)
-    if count < 2 or points.isEmpty():
+    centres = kmeans_centres(points, count, maxIter=100, tol=5e-3)
+    if len(centres) == 0:
         return points.withColumn("cluster", F.lit(0))
-    features = points.select(array_to_vector(F.col("vector")).alias("features"))
-    fitted = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3).fit(features)
-    centres = _distinct(np.array(fitted.clusterCenters()))
     while True:
         assigned = checkpoint(nearest_centre(points, centres))
         farthest = F.max(F.struct("distance", "vector")).alias("farthest")
@@ -47,7 +59,7 @@ def split_into_clusters(points: DataFrame, count: int, seed: int = SEED) -> Data
 
 
 def nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the row of ``centres`` nearest to each ``vector``, as ``cluster``, and the ``distance``."""
+    """Add ``cluster``, the row of ``centres`` nearest to each vector, and the ``distance``."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -57,8 +69,3 @@ def nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
             yield columns_of(batch) | nearest
 
     return map_batches(points, assign, with_fields(points.schema, "cluster int, distance double"))
-
-
-def _distinct(centres: np.ndarray) -> np.ndarray:
-    apart = np.linalg.norm(centres[:, None] - centres, axis=2) > _SAME_POINT
-    return centres[~np.tril(~apart, -1).any(axis=1)]

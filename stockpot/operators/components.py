@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = written(ordered.where(F.col("node") != F.col("root")).distinct())
-    while links.count() > block_rows(links.sparkSession):
+    while links.count() > min(block_rows(links.sparkSession), BUFFERED_MATCHES):
         if _is_flat(links):
             return links
         shortened = map_batches(_small_star(written(_large_star(links))), _flatten, _LINKS)

@@ -1,6 +1,5 @@
 """Token models, and turning token lists into vectors with them."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,6 +31,7 @@ from stockpot.settings import VECTOR_SIZE, block_rows
 
 # Lists are worked on in pieces of about this many tokens, so that long lists cannot fill memory.
 _PIECE_TOKENS = 16_384
+_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,28 @@ class TokenLists:
     positions: np.ndarray
     matrix: np.ndarray
 
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """For each known token, the row of its list."""
+        return np.repeat(np.arange(len(self.rows)), self.known_counts)
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each list begins among the known tokens, and where the last one ends."""
+        return np.concatenate([[0], np.cumsum(self.known_counts)]).astype(np.int32)
+
+    def lowest(self, values: np.ndarray) -> pa.Array:
+        """For each list, which of its known tokens is the first with the lowest value, if any."""
+        order = np.append(np.lexsort((values, self.owners)), 0)
+        return pa.array(order[self.offsets[:-1]], mask=self.known_counts == 0)
+
     def sums(self) -> np.ndarray:
         """The sum of the token vectors of each list."""
         return run_sums(self.matrix, self.positions, self.known_counts)
 
     def known_lists(self) -> pa.ListArray:
         """The known tokens as one list per row."""
-        offsets = np.concatenate([[0], np.cumsum(self.known_counts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self.tokens)
+        return pa.ListArray.from_arrays(self.offsets, self.tokens)
 
 
 class TokenModel:
@@ -129,9 +143,9 @@ class TokenModel:
         def with_own_tokens(block: pa.Table, vectors: pa.Table) -> Iterator[Columns]:
             return map(kernel, _resolve(block.to_batches(), tokens, vectors, size))
 
-        blocks = in_blocks(rows)
+        blocks, count = in_blocks(rows)
         needed = tokens_of_blocks(blocks, tokens).join(self.vectors.hint("merge"), "token")
-        return map_cogroups(blocks, needed, ["block"], with_own_tokens, schema)
+        return map_cogroups(blocks, needed, "block", count, with_own_tokens, schema)
 
     @cached_property
     def _shape(self) -> Row:
@@ -153,13 +167,16 @@ class TokenModel:
         return context.broadcast(self.vectors.toArrow().combine_chunks())
 
 
-def in_blocks(rows: DataFrame) -> DataFrame:
-    """Add a ``block`` number that deals the rows out evenly, copies of one row included."""
+def in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Deal the rows out evenly to a ``block`` each, and say how many blocks there are.
+
+    Copies of one row are dealt out too, and there are more blocks if the rows are long.
+    """
     spark = rows.sparkSession
     stored = measure(rows)
-    blocks = max(cores(spark), math.ceil(stored.rows / block_rows(spark)))
-    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), blocks)
-    return stored.frame.withColumn("block", dealt)
+    count = max(cores(spark), stored.rows // block_rows(spark), stored.bytes // _BLOCK_BYTES)
+    dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), count)
+    return stored.frame.withColumn("block", dealt), count
 
 
 def tokens_of_blocks(blocks: DataFrame, tokens: str) -> DataFrame:
@@ -183,9 +200,9 @@ def _resolve(
         starts = np.concatenate([[0], np.cumsum(counts)])
         cuts = np.flatnonzero(np.diff(starts[:-1] // _PIECE_TOKENS)) + 1
         for first, last in pairwise([0, *cuts, len(batch)]):
-            rows, members = slice(first, last), slice(starts[first], starts[last])
+            rows, span = slice(first, last), slice(starts[first], starts[last])
             yield TokenLists(
-                batch[rows], lengths[rows], counts[rows], tokens[members], positions[members], matrix
+                batch[rows], lengths[rows], counts[rows], tokens[span], positions[span], matrix
             )
 
 

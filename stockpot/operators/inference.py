@@ -25,7 +25,7 @@ def infer_vectors(recipes: DataFrame, model: TokenModel) -> DataFrame:
     A recipe with a context places all of its tokens at once. Each wave therefore needs only the
     recipes that had none yet, and only the vectors that the wave before has placed.
     """
-    waiting = spread(recipes.select("ingredients")).select(token_set("ingredients").alias("members"))
+    waiting = spread(recipes.select(token_set("ingredients").alias("members")))
     waves = []
     for wave in count(1):
         contexts = model.map_lists(waiting, "members", _contexts, _CONTEXTS)

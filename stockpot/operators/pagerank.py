@@ -1,10 +1,10 @@
 """PageRank of an undirected, weighted graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpot.operators.joins import lookup
-from stockpot.operators.sizing import Measured, checkpoint, measure
+from stockpot.operators.sizing import Measured, checkpoint, measure, written
 
 DAMPING = 0.85
 
@@ -21,24 +21,27 @@ def pagerank(
     (D - damping W) x = 1. That matrix is symmetric and positive definite, so conjugate gradients
     solve it, in far fewer passes over the edges than following the walk would take.
     """
-    directed = edges.select(F.inline(F.array(_arc("first", "second"), _arc("second", "first"))))
-    arcs = checkpoint(directed)
+    numbered = measure(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    for end in ("first", "second"):
+        edges = lookup(edges, numbered.renamed(end, f"{end}_number"), end)
+    both_ways = F.array(_arc("first", "second"), _arc("second", "first"))
+    # The loop scans the arcs in every pass, which is fastest as Parquet columns of numbers.
+    arcs = written(edges.select(F.inline(both_ways)))
     degrees = measure(
-        arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("*").alias("partners"))
+        arcs.groupBy("number").agg(F.sum("weight").alias("degree"), F.count("*").alias("partners"))
     )
-    solved = _solve(arcs, degrees, damping, tolerance)
-    masses = degrees.frame.join(solved, "node").select(
-        "node", "partners", (F.col("x") * F.col("degree")).alias("mass")
+    masses = degrees.frame.join(_solve(arcs, degrees, damping, tolerance), "number").select(
+        "number", "partners", (F.col("x") * F.col("degree")).alias("mass")
     )
-    ranks = checkpoint(nodes.join(masses, "node", "left").fillna({"partners": 0, "mass": 1.0}))
+    ranks = numbered.frame.join(masses, "number", "left").fillna({"partners": 0, "mass": 1.0})
     total = ranks.agg(F.sum("mass")).first()[0] or 1.0
     return ranks.select("node", "partners", (F.col("mass") / total).alias("centrality"))
 
 
-def _arc(source: str, target: str):
+def _arc(source: str, target: str) -> Column:
     return F.struct(
-        F.col(source).alias("node"),
-        F.col(target).alias("target"),
+        F.col(f"{source}_number").alias("number"),
+        F.col(f"{target}_number").alias("target"),
         F.col("count").cast("double").alias("weight"),
     )
 
@@ -46,18 +49,18 @@ def _arc(source: str, target: str):
 def _solve(arcs: DataFrame, degrees: Measured, damping: float, tolerance: float) -> DataFrame:
     """Conjugate gradients, preconditioned by the degrees. Each pass gathers just five numbers."""
     state = degrees.frame.selectExpr(
-        "node", "degree", "0D AS x", "1D AS residual", "1 / degree AS direction"
+        "number", "degree", "0D AS x", "1D AS residual", "1 / degree AS direction"
     )
     while degrees.rows:
         # The state has a row per node like the degrees, so their measurement holds for it too.
-        directions = Measured(state.select("node", "direction"), degrees.rows, degrees.bytes)
-        inflow = lookup(arcs, directions, "node").selectExpr(
-            "target AS node", f"-{damping}D * weight * direction AS image"
+        directions = Measured(state.select("number", "direction"), degrees.rows, degrees.bytes)
+        inflow = lookup(arcs, directions, "number").selectExpr(
+            "target AS number", f"-{damping}D * weight * direction AS image"
         )
         own = state.selectExpr("*", "degree * direction AS image")
         summed = [F.sum(column).alias(column) for column in own.columns[1:]]
         state = checkpoint(
-            own.unionByName(inflow, allowMissingColumns=True).groupBy("node").agg(*summed)
+            own.unionByName(inflow, allowMissingColumns=True).groupBy("number").agg(*summed)
         )
         [(error, size, curvature, overlap, image_size)] = state.selectExpr(
             "max(abs(residual))",
@@ -72,10 +75,10 @@ def _solve(arcs: DataFrame, degrees: Measured, damping: float, tolerance: float)
         carry = max(0.0, size - 2 * step * overlap + step**2 * image_size) / size
         residual = f"(residual - {step!r}D * image)"
         state = state.selectExpr(
-            "node",
+            "number",
             "degree",
             f"x + {step!r}D * direction AS x",
             f"{residual} AS residual",
             f"{residual} / degree + {carry!r}D * direction AS direction",
         )
-    return state.select("node", "x")
+    return state.select("number", "x")

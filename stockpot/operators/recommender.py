@@ -1,5 +1,6 @@
 """The recommender: a catalog, a token model and the vectors that connect them."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -31,27 +32,27 @@ def searchable(vectors: DataFrame, key: str, *columns: Column | str) -> DataFram
     return vectors.where(F.col("norm") > 0).select(key, "vector", *columns)
 
 
-def with_search(requests: DataFrame, tokens: Column | None = None) -> DataFrame:
-    """Add each request's ``tokens`` and ``search``, a key that equal token lists share."""
-    tokens = keyword_tokens("keywords") if tokens is None else tokens
-    return requests.withColumn("tokens", tokens).withColumn("search", digest("tokens"))
-
-
 class SearchLog:
     """Distinct requests, and the fewer distinct searches that they make.
 
-    Scoring works on the searches, so a text typed a billion times is still scored once.
+    Each request gets its ``tokens``, by default from its ``keywords``, and a key ``search`` that it
+    shares with all requests of equal tokens and equal values in the columns ``options``. Scoring
+    works on the searches, so a text typed a billion times is still scored once.
     """
 
-    def __init__(self, requests: DataFrame, tokens: Column | None = None):
-        self.requests = with_search(requests, tokens)
-
-    def searches(self, **totals: Column) -> DataFrame:
-        """One row per ``search``: its ``tokens``, how many ``copies`` ask it, and any ``totals``."""
-        return self.requests.groupBy("search", "tokens").agg(
-            F.count("*").alias("copies"), *(total.alias(name) for name, total in totals.items())
+    def __init__(
+        self, requests: DataFrame, tokens: Column | None = None, options: Sequence[str] = ()
+    ):
+        tokens = keyword_tokens("keywords") if tokens is None else tokens
+        self._content = ["tokens", *options]
+        self.requests = requests.withColumn("tokens", tokens).withColumn(
+            "search", digest(F.struct(*self._content))
         )
 
+    def searches(self) -> DataFrame:
+        """One row per ``search``, with its ``tokens``, its options and its number of ``copies``."""
+        return self.requests.groupBy("search", *self._content).agg(F.count("*").alias("copies"))
+
     def hand_out(self, answers: DataFrame, how: str = "inner") -> DataFrame:
         """Join every request to the ``answers`` of its search."""
         return lookup(self.requests, answers, "search", how)
@@ -113,16 +114,12 @@ class Recommender:
         Each hit is a row with the request's columns, ``rank``, ``rec_id``, ``score`` and details.
         """
         wanted = F.coalesce("max_results", F.lit(RESULT_LIMIT))
-        log = SearchLog(requests.withColumn("wanted", wanted))
-        hits = self.answer(log.searches(most=F.max("wanted")), "most", min_score)
-        # Cut each ranking to the lengths wanted before it meets the requests, so that one greedy
-        # request does not multiply the work for all others with the same keywords.
-        cuts = log.requests.select("search", "wanted").distinct()
-        answers = self.with_details(hits, *details).join(cuts, "search")
-        answers = answers.where(F.col("rank") <= F.col("wanted"))
-        return lookup(log.requests, answers, ["search", "wanted"]).select(
-            *requests.columns, "rank", "rec_id", "score", *details
-        )
+        # The limit is part of the search, or one greedy request would make a long answer for all
+        # others with the same keywords.
+        log = SearchLog(requests.withColumn("wanted", wanted), options=["wanted"])
+        hits = log.hand_out(self.answer(log.searches(), "wanted", min_score))
+        answers = hits.select(*requests.columns, "rank", "rec_id", "score")
+        return self.with_details(answers, *details)
 
     def scores(self, keywords: str) -> DataFrame:
         """Every ``rec_id`` with its ``score`` for one text; null if either vector is zero."""
@@ -132,5 +129,5 @@ class Recommender:
         return self.index.select("rec_id", score.alias("score"))
 
     def _typed(self, keywords: str) -> DataFrame:
-        one_row = self.catalog.sparkSession.range(1, numPartitions=1)
-        return with_search(one_row.select(F.lit(keywords).cast("string").alias("keywords")))
+        one_row = self.catalog.sparkSession.range(1, numPartitions=1).toDF("search")
+        return one_row.withColumn("tokens", keyword_tokens(F.lit(keywords)))

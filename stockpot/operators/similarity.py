@@ -22,7 +22,12 @@ from stockpot.operators.tiles import (
     item_blocks,
     tiles_of,
 )
-from stockpot.settings import SCORE_DECIMALS
+from stockpot.settings import SCORE_DECIMALS, block_rows
+
+# A threshold this high prunes so well by itself that a first pass to raise it does not pay.
+_HIGH_FLOOR = 0.9
+
+_Scan = Callable[[DataFrame, Reducer, str], DataFrame]
 
 
 class VectorSearch:
@@ -52,8 +57,10 @@ class VectorSearch:
 
     def candidates(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
         """Unranked rows that include those of `nearest`: the best that each task has seen."""
-        scan = self._plan(with_limits(queries, limit, min_score), self._with_raised_floors)
-        found = scan(best_matches, candidate_schema(queries, self._frame))
+        asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
+        if scan == self._scan_cells and min_score < _HIGH_FLOOR:
+            asked = self._with_raised_floors(asked)
+        found = scan(asked, best_matches, candidate_schema(queries, self._frame))
         return found.toDF(queries.columns[0], self._frame.columns[0], "score", "limit")
 
     def matches(self, queries: DataFrame, min_score: float) -> DataFrame:
@@ -63,8 +70,9 @@ class VectorSearch:
         return found.toDF(queries.columns[0], self._frame.columns[0], "score")
 
     def scan(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        """Run ``reducer`` over tiles that hold once each pair that reaches its query's ``floor``."""
-        return self._plan(queries, lambda stored: stored)(reducer, schema)
+        """Run ``reducer`` over tiles; each pair that reaches its ``floor`` is in exactly one."""
+        asked, scan = self._choose_scan(queries)
+        return scan(asked, reducer, schema)
 
     @property
     def _frame(self) -> DataFrame:
@@ -74,17 +82,14 @@ class VectorSearch:
         self._items = measure(self._items)
         return self._items.is_small
 
-    def _plan(
-        self, queries: DataFrame, prepare_for_cells: Callable[[DataFrame], DataFrame]
-    ) -> Callable[[Reducer, str], DataFrame]:
-        if not (self._few_items and self._items_are_few()):
-            measured = measure(queries)
-            queries = measured.frame
-            if measured.is_small:
-                return lambda reducer, schema: self._scan_items(queries, reducer, schema)
-        if self._items_are_few():
-            return lambda reducer, schema: self._scan_queries(queries, reducer, schema)
-        return lambda reducer, schema: self._cells.scan(prepare_for_cells(queries), reducer, schema)
+    def _choose_scan(self, queries: DataFrame) -> tuple[DataFrame, _Scan]:
+        """The plan that the sizes allow, and the queries, checkpointed if they were measured."""
+        if self._few_items and self._items_are_few():
+            return queries, self._scan_queries
+        measured = measure(queries)
+        if measured.is_small:
+            return measured.frame, self._scan_items
+        return measured.frame, self._scan_queries if self._items_are_few() else self._scan_cells
 
     def _scan_items(self, few_queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         shared = _broadcast(few_queries)
@@ -105,13 +110,17 @@ class VectorSearch:
 
         return map_batches(queries, search, schema)
 
+    def _scan_cells(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        return self._cells.scan(queries, reducer, schema)
+
     @cached_property
     def _shared_items(self) -> Broadcast:
         return _broadcast(self._frame)
 
     @cached_property
     def _cells(self) -> CellIndex:
-        return CellIndex.build(self._items)
+        # An exact search visits many cells, and is faster with a few large tiles than many small.
+        return CellIndex.build(self._items, block_rows(self._frame.sparkSession) // 8)
 
     def _with_raised_floors(self, queries: DataFrame) -> DataFrame:
         """Search each query's own cell first: its last hit there is a score that others must beat.

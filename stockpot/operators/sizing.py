@@ -56,7 +56,7 @@ def measure(rows: DataFrame | Measured) -> Measured:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan or checkpoint of few splits out to all cores; leave a larger one unshuffled."""
     tasks = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() > tasks else scan.repartition(tasks)
+    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks)
 
 
 def cores(spark: SparkSession) -> int:

@@ -4,7 +4,8 @@ Cosines are never rows of a DataFrame. A task multiplies some queries with some
 and a *reducer* keeps only what the job needs from it: the best matches, a count, a link.
 
 Both sides are tables whose first column is their key and which have a non-zero ``vector``.
-Queries also have a ``floor``, the lowest score that is of interest to them.
+Queries also have a ``floor``, the lowest score that is of interest to them. They may have a
+``limit`` on how many items they will take, and a list of item labels that are ``barred`` to them.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -31,6 +32,8 @@ _TILE_ITEMS = 4096
 # How many matches a reducer gathers before it thins them out or hands them on.
 BUFFERED_MATCHES = 1 << 20
 _PEAKS = 128
+# Looking for copies among the items costs about as much as scoring them for this many queries.
+_FEW_QUERIES = 64
 
 
 class Block:
@@ -70,6 +73,28 @@ class Block:
         """The queries' floors. A reducer raises them as it learns what it will not need."""
         return self.values("floor").astype(np.float64)
 
+    @cached_property
+    def useful_copies(self) -> float:
+        """How many copies of one item vector any of these queries could take."""
+        columns = self.rows.column_names
+        is_limited = "limit" in columns and "barred" not in columns
+        return self.values("limit").max(initial=0) if is_limited else np.inf
+
+    @cached_property
+    def copy_numbers(self) -> np.ndarray:
+        """For each item, how many copies of its vector with lower keys stand before it."""
+        by_key = pc.sort_indices(self.rows.column(0)).to_numpy()
+        order = by_key[np.argsort(self.unit.sum(axis=1)[by_key], kind="stable")]
+        ordered = self.unit[order]
+        runs = np.cumsum((ordered != np.roll(ordered, 1, axis=0)).any(axis=1))
+        return run_positions(np.bincount(runs))[np.argsort(order)]
+
+    def thinned(self, copies: float) -> "Block":
+        """These items with only the first ``copies`` of each vector; ties go to those anyway."""
+        if copies >= len(self) or self.copy_numbers.max() < copies:
+            return self
+        return Block(self.rows.filter(self.copy_numbers < copies))
+
     @cached_property
     def labels(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The items' distinct labels, the item positions ordered by label, and each one's count."""
@@ -143,7 +168,8 @@ def tiles_of(
 ) -> Iterator[Tile]:
     """Tiles that cover ``items`` and the queries at ``rows``, by default all."""
     rows = np.arange(len(queries)) if rows is None else rows
-    for block in items:
+    for whole in items:
+        block = whole.thinned(queries.useful_copies) if len(rows) > _FEW_QUERIES else whole
         for part in slices(len(rows), TILE_SCORES // len(block)):
             yield Tile(queries, rows[part], block)
 
@@ -174,14 +200,18 @@ def best_matches(queries: Block, tiles: Iterable[Tile]) -> Iterator[Columns]:
         }
 
     gathered, count = [], 0
-    for tile in tiles:
-        rough = tile.without_barred(tile.rough_scores())
+    for whole in tiles:
+        rough = whole.without_barred(whole.rough_scores())
+        # Once the floors have risen, most queries find nothing in most tiles.
+        hopeful = rough.max(axis=1) >= queries.floors[whole.rows] - queries.rough_error
+        if not hopeful.any():
+            continue
+        tile, rough = Tile(queries, whole.rows[hopeful], whole.items), rough[hopeful]
         assured = _assured_score(rough, limits[tile.rows]) - queries.rough_error
         queries.floors[tile.rows] = np.maximum(queries.floors[tile.rows], assured)
         rows, items, scores = tile.matches(rough)
-        if len(rows):
-            gathered.append(pa.table({"row": rows, "item": tile.items.keys(items), "score": scores}))
-            count += len(rows)
+        gathered.append(pa.table({"row": rows, "item": tile.items.keys(items), "score": scores}))
+        count += len(rows) + 1
         if count > BUFFERED_MATCHES:
             best = _best_per_row(gathered, limits)
             gathered, count = [best], len(best)

@@ -42,8 +42,8 @@ def refresh_answers(answers: StoredTable, before: Recommender, edits: DataFrame)
 
     stored = answers.read()
     searches = checkpoint(stored.drop("request_id").dropDuplicates(["search"]))
-    old_hits = searches.select("search", F.inline("hits"))
-    losers = checkpoint(lookup(old_hits, touched, "rec_id", "left_semi").select("search").distinct())
+    lost_hits = lookup(searches.select("search", F.inline("hits")), touched, "rec_id", "left_semi")
+    losers = checkpoint(lost_hits.select("search").distinct())
     others = checkpoint(searches.join(losers, "search", "left_anti"))
     searched_again = Recommender(before.catalog, before.model, index).answer(
         searches.join(losers, "search", "left_semi")

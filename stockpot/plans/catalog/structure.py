@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.matrices import to_matrix
+from stockpot.functions.tokens import keyword_tokens
 from stockpot.functions.vectors import norm, scaled
 from stockpot.operators.clustering import nearest_centre, split_into_clusters
 from stockpot.operators.joins import lookup
@@ -43,9 +44,10 @@ def cluster_index(index: DataFrame, clusters: int, means_folder: str) -> DataFra
 
 
 def assign_to_clusters(embedded: DataFrame, key: str, means_folder: str) -> DataFrame:
-    """Give new embedded rows the ``cluster_id`` of the nearest stored mean, and the ``distance``."""
+    """Give embedded rows the ``cluster_id`` of the nearest stored mean, and the ``distance``."""
     means = StoredTable(embedded.sparkSession, means_folder).read().toArrow().sort_by("cluster_id")
-    assigned = nearest_centre(directions(embedded, key), to_matrix(means["mean"]))
+    points = directions(embedded, key).where(F.lit(len(means) > 0))
+    assigned = nearest_centre(points, to_matrix(means["mean"]))
     cluster_id = F.get(F.lit(means["cluster_id"].to_numpy()), "cluster").alias("cluster_id")
     return assigned.select(key, cluster_id, "distance")
 
@@ -71,6 +73,26 @@ def cluster_recipes(spark: SparkSession, data_dir: str, clusters: int = 20) -> D
     return cluster_index(index, clusters, scratch_folder(spark, "cluster-means"))
 
 
+def demand_by_cluster(spark: SparkSession, data_dir: str, clusters: int = 20) -> DataFrame:
+    """Each kind of cooking with its recipes and the requests that ask for it, to guide scraping.
+
+    ``demand_ratio`` is its share of requests over its share of recipes; above 1, it needs more.
+    """
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "cluster-means")
+    recommender = tables.recommender()
+    recipes = cluster_index(recommender.index, clusters, folder).select("cluster_id", "rec_id")
+    typed = tables.requests().select("request_id", keyword_tokens("keywords").alias("tokens"))
+    requests = assign_to_clusters(recommender.model.embed(typed, "tokens"), "request_id", folder)
+    counts = checkpoint(
+        recipes.unionByName(requests, allowMissingColumns=True)
+        .groupBy("cluster_id")
+        .agg(F.count("rec_id").alias("recipes"), F.count("request_id").alias("requests"))
+    )
+    overall = counts.agg(F.try_divide(F.sum("requests"), F.sum("recipes"))).first()[0]
+    ratio = F.try_divide(F.col("requests") / F.col("recipes"), F.lit(overall))
+    return counts.withColumn("demand_ratio", ratio)
+
+
 def project_recipe_vectors(spark: SparkSession, data_dir: str, axes: int = 16) -> DataFrame:
     """The recipes' principal components, for a smaller index and a map of the catalog."""
     recommender = Tables(spark, data_dir).recommender()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.tokens import digest
+from stockpot.functions.tokens import digest, tokenize, without_notes
 from stockpot.operators.cleaning import clean, indexed
 from stockpot.plans.corpus.ingest import unpacked_delivery
 from stockpot.sources.catalogs import recipe_table
@@ -35,6 +35,13 @@ def store_corpus_from_csv(
     return store_corpus(read_delivery(spark, csv_folder, multiline).records, folder, overwrite)
 
 
+def tokenize_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scraped list beside its ``tokens`` and the tokens ``shown``, to check the tokenizer."""
+    lists = Tables(spark, data_dir).scrape().select("id", "source", "ingredients")
+    tokens = lists.withColumn("tokens", tokenize("ingredients"))
+    return tokens.withColumn("shown", without_notes("tokens"))
+
+
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus made from the merged scrape."""
     return store_corpus(Tables(spark, data_dir).scrape(), scratch_folder(spark, "corpus"))

@@ -93,9 +93,8 @@ def approx_source_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame
     def hashed(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.xxhash64(column))
 
-    tokens = recipes.select(
-        "source", "ingredients", hashed("ingredients").alias("list"), hashed("steps").alias("steps")
-    ).select("source", "list", "steps", F.posexplode_outer("ingredients").alias("position", "token"))
+    rows = recipes.withColumns({"list": hashed("ingredients"), "steps": hashed("steps")})
+    tokens = rows.select("*", F.posexplode_outer("ingredients").alias("position", "token"))
     starts_row = F.zeroifnull("position") == 0
     sketched = {
         "distinct_lists": F.when(starts_row, F.col("list")),

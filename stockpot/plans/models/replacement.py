@@ -66,7 +66,7 @@ def ingredient_neighbor_drift(spark: SparkSession, data_dir: str, neighbors: int
 
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's hits under the saved and under the offered model, and how many are ``kept``."""
+    """Each request's hits under the saved and the offered model, and how many are ``kept``."""
     tables = Tables(spark, data_dir)
     log = SearchLog(tables.requests())
     searches = checkpoint(log.searches())

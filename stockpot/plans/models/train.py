@@ -59,8 +59,8 @@ def train_whole_list_model(spark: SparkSession, data_dir: str, min_recipes: int
 def continue_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model trained further on the recipes that the pending edits add or change.
 
-    Per token: whether it ``is_new``, in how many of those ``recipes`` it stands, its ``vector``, and
-    for old tokens the ``agreement``, the cosine with the vector that it had before.
+    Per token: whether it ``is_new``, in how many of those ``recipes`` it stands, its ``vector``,
+    and for old tokens the ``agreement``, the cosine with the vector that it had before.
     """
     tables = Tables(spark, data_dir)
     saved = tables.model()

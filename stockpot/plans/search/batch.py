@@ -1,18 +1,22 @@
 """Answering a whole table of requests in one job, and the views of those answers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.functions.times import utc_date
+from stockpot.functions.times import is_on_utc_date, utc_date
 from stockpot.functions.tokens import keyword_tokens, token_set, without_notes
-from stockpot.functions.vectors import dot
 from stockpot.operators.approximate import approximate_nearest
+from stockpot.operators.attribution import with_strongest_token
 from stockpot.operators.cells import CellIndex
 from stockpot.operators.joins import attach, lookup
 from stockpot.operators.ranking import in_rank_order
 from stockpot.operators.recommender import Recommender, SearchLog, searchable
-from stockpot.operators.sizing import checkpoint
+from stockpot.operators.sizing import checkpoint, spread
+from stockpot.plans.catalog.index import compressed, decompressed
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
+from stockpot.sources.catalogs import recipe_table
 from stockpot.sources.exports import DailyExport
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.tables import Tables
@@ -23,15 +27,24 @@ EXPORT_SCHEMA = (
 )
 
 
+def answer_requests(
+    requests: DataFrame, recommender: Recommender, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Answer a log of ``request_id``, ``keywords`` and ``max_results``; copies count once."""
+    distinct = requests.select("request_id", "keywords", "max_results").distinct()
+    return recommender.recommend_batch(distinct, min_score).drop("keywords", "max_results")
+
+
 def resolve_selections(
     selections: DataFrame, requests: DataFrame, recommender: Recommender
 ) -> DataFrame:
     """Join each named selection of a known request to the best hit of that name, if any.
 
-    Adds the hit's ``rank``, ``rec_id`` and ``score``. Only searches that led to a selection are run.
+    Adds the hit's ``rank``, ``rec_id`` and ``score``. Only searches with a selection are run.
     """
     named = selections.drop("received_at").dropna(subset=["request_id", "name"])
-    log = SearchLog(checkpoint(attach(named, requests.select("request_id", "keywords"), "request_id")))
+    typed = requests.select("request_id", "keywords")
+    log = SearchLog(checkpoint(attach(named, typed, "request_id")))
     best_of_name = (
         recommender.with_details(recommender.answer(log.searches()), "name")
         .groupBy("search", "name")
@@ -51,8 +64,17 @@ def recommend_approximately(
     return log.hand_out(hits).select("request_id", "rank", "rec_id", "score")
 
 
-def export_rows(requests: DataFrame, recommender: Recommender) -> DataFrame:
-    """The five hits of each distinct request, in the columns of the daily export."""
+def recommendation_export(spark: SparkSession, folder: str) -> DailyExport:
+    """The daily export of `export_rows` in ``folder``."""
+    return DailyExport(spark, folder, EXPORT_SCHEMA, "request_day")
+
+
+def export_rows(
+    requests: DataFrame, recommender: Recommender, day: date | None = None
+) -> DataFrame:
+    """The five hits of each distinct request, or of those on one UTC ``day``, ready for export."""
+    if day is not None:
+        requests = requests.where(is_on_utc_date("requested_at", day))
     log = SearchLog(requests)
     hits = recommender.with_details(recommender.answer(log.searches()), "name", "ingredients")
     return log.hand_out(hits).select(
@@ -70,8 +92,16 @@ def embed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's best recipes with their details, as many as it asks for."""
     tables = Tables(spark, data_dir)
-    requests = tables.requests().select("request_id", "keywords", "max_results")
-    return tables.recommender().recommend_batch(requests).drop("keywords", "max_results")
+    return answer_requests(tables.request_log(), tables.recommender())
+
+
+def recommend_from_compressed_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's five hits from the one-byte index; scores can be off by a few thousandths."""
+    tables = Tables(spark, data_dir)
+    exact, log = tables.recommender(), SearchLog(tables.requests())
+    codes = recipe_table(spark, scratch_folder(spark, "codes")).replace(compressed(exact.index))
+    hits = Recommender(exact.catalog, exact.model, decompressed(codes)).answer(log.searches())
+    return log.hand_out(hits).select("request_id", "rank", "rec_id", "score")
 
 
 def approx_recommend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +118,9 @@ def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     recommender, log = tables.recommender(), SearchLog(tables.requests())
     hits = recommender.with_details(recommender.answer(log.searches()), "name", "ingredients")
-    summaries = hits.groupBy("search").agg(in_rank_order("name", "ingredients", "score").alias("hits"))
+    summary = in_rank_order("name", "ingredients", "score").alias("hits")
     return (
-        log.hand_out(summaries, "left")
+        log.hand_out(hits.groupBy("search").agg(summary), "left")
         .withColumn("hits", F.coalesce("hits", F.array()))
         .select(
             "request_id",
@@ -115,29 +145,14 @@ def selected_recipe_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hit: the keywords it uses, what is left to buy, and which keyword drew it in most."""
+    """Per hit: the keywords it uses, what is left to buy, and which keyword drew it in most."""
     tables = Tables(spark, data_dir)
     recommender, log = tables.recommender(), SearchLog(tables.requests())
     searches = checkpoint(log.searches().drop("copies"))
     hits = recommender.answer(searches).join(searches, "search")
-    hits = checkpoint(recommender.with_details(hits, "ingredients"))
-
-    repeats = F.size("tokens") - F.size(F.array_remove("tokens", F.col("token")))
-    keywords = recommender.model.embed(hits, "ingredients").select(
-        "search",
-        "rank",
-        "tokens",
-        F.col("vector").alias("recipe"),
-        F.explode(F.array_distinct("tokens")).alias("token"),
-    )
-    strongest = (
-        lookup(keywords.withColumn("repeats", repeats), recommender.model.measured, "token")
-        .select("search", "rank", "token", (F.col("repeats") * dot("vector", "recipe")).alias("pull"))
-        .groupBy("search", "rank")
-        .agg(F.min_by("token", F.struct(-F.col("pull"), "token")).alias("strongest_keyword"))
-    )
+    hits = spread(checkpoint(recommender.with_details(hits, "ingredients")))
     typed, listed = token_set("tokens"), token_set("ingredients")
-    explained = hits.join(strongest, ["search", "rank"]).select(
+    explained = with_strongest_token(hits, "tokens", "ingredients", recommender.model).select(
         "search",
         "rank",
         "rec_id",
@@ -145,7 +160,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_intersect(typed, listed).alias("used"),
         F.array_except(listed, typed).alias("to_buy"),
         F.array_except(typed, listed).alias("unused"),
-        "strongest_keyword",
+        F.col("strongest").alias("strongest_keyword"),
     )
     return log.hand_out(explained).select("request_id", *explained.columns[1:])
 
@@ -157,7 +172,7 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     rows = checkpoint(export_rows(tables.requests(), tables.recommender()))
-    export = DailyExport(spark, scratch_folder(spark, "export"), EXPORT_SCHEMA, "request_day")
+    export = recommendation_export(spark, scratch_folder(spark, "export"))
     export.write(rows)
     if latest_day := rows.agg(F.max("request_day")).first()[0]:
         export.write(rows, only_day=latest_day)

@@ -12,5 +12,6 @@ SELECT request_id, rank, rec_id, score,
 FROM hits JOIN requests USING (request_id) JOIN recipe_vectors r USING (rec_id)
 JOIN typed USING (request_id) JOIN model m USING (token)
 QUALIFY row_number() OVER (
-    PARTITION BY request_id, rank ORDER BY repeats * list_dot_product(m.vector, r.vector) DESC, token
+    PARTITION BY request_id, rank
+        ORDER BY repeats * list_dot_product(m.vector, r.vector) DESC, token
 ) = 1

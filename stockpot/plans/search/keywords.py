@@ -27,8 +27,8 @@ def run_sql(
     """Run ``statement`` over the catalog as scored for ``keywords``.
 
     The statement calls that table ``{scores}`` and each parameter ``:name``. Besides the catalog's
-    columns it has ``score``, and ``compared_score`` for use in thresholds. No view is shared between
-    calls, so searches that run side by side cannot see each other's scores.
+    columns it has ``score``, and ``compared_score`` for use in thresholds. No view is shared
+    between calls, so searches that run side by side cannot see each other's scores.
     """
     scored = recommender.catalog.join(recommender.scores(keywords), "rec_id")
     scored = scored.withColumn("compared_score", comparable("score"))
@@ -44,8 +44,8 @@ def recommend_by_keywords(
 ) -> DataFrame:
     """The recipes closest to ``keywords``, best first, with name, ingredients and method."""
     tables = Tables(spark, data_dir)
-    recommender = open_recommender(spark, tables.path("recipe_catalog"), tables.path("token_vectors"))
-    return recommender.recommend(keywords, limit, min_score)
+    corpus_path, model_path = tables.path("recipe_catalog"), tables.path("token_vectors")
+    return open_recommender(spark, corpus_path, model_path).recommend(keywords, limit, min_score)
 
 
 def rank_all_recipes(
@@ -53,7 +53,8 @@ def rank_all_recipes(
 ) -> DataFrame:
     """Every recipe with its score and its place in the whole ranking, for paging to any depth."""
     scores = checkpoint(Tables(spark, data_dir).recommender().scores(keywords))
-    return number_rows(scores, best_first("rec_id"), "rank", start=1).select(*scores.columns, "rank")
+    ranked = number_rows(scores, best_first("rec_id"), "rank", start=1)
+    return ranked.select("rec_id", "score", "rank")
 
 
 def sql_over_scores(

@@ -43,7 +43,9 @@ def nearest_rows(
     return reduce(DataFrame.union, hits), report
 
 
-def search_given_embeddings(spark: SparkSession, data_dir: str, min_score: float = 0.3) -> DataFrame:
+def search_given_embeddings(
+    spark: SparkSession, data_dir: str, min_score: float = 0.3
+) -> DataFrame:
     """The five closest other rows for each row of the ``embeddings`` table."""
     rows = spread(Tables(spark, data_dir).read("embeddings"))
     hits, report = nearest_rows(rows, "vec_id", "embedding", RESULT_LIMIT, min_score)
@@ -62,8 +64,8 @@ def recommend_baskets(
 ) -> DataFrame:
     """The orders most like ``keywords``: ``rank``, ``order_key``, ``score`` and sorted ``basket``.
 
-    ``lines`` has an ``order_key`` and a ``token`` per item bought. Of equal baskets, the first order
-    stands for all. A basket is held as counts per token, so even a huge order stays a small row.
+    ``lines`` has an ``order_key`` and a ``token`` per item bought. Of equal baskets, the first
+    order stands for all. A basket is held as counts per token, so a huge order stays a small row.
     """
     counted = lines.dropna().groupBy("order_key", "token").agg(F.count("*").alias("weight"))
     baskets = checkpoint(
@@ -75,7 +77,5 @@ def recommend_baskets(
     items = lookup(baskets.select("rec_id", F.inline("counts")), model.measured, "token")
     index = weighted_means(items, "rec_id").withColumn("norm", norm("vector"))
     hits = Recommender(baskets, model, index).recommend(keywords, limit, min_score, ("counts",))
-    repeated = F.transform("counts", lambda item: F.array_repeat(item.token, item.weight.cast("int")))
-    return hits.select(
-        "rank", F.col("rec_id").alias("order_key"), "score", F.flatten(repeated).alias("basket")
-    )
+    basket = "flatten(transform(counts, item -> array_repeat(item.token, int(item.weight))))"
+    return hits.selectExpr("rank", "rec_id AS order_key", "score", f"{basket} AS basket")

@@ -12,7 +12,8 @@ WITH sums AS (
     FROM sessions s JOIN recipe_vectors r ON r.norm > 0
 )
 SELECT session_id,
-    (row_number() OVER (PARTITION BY session_id ORDER BY round(score, 9) DESC, rec_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY session_id ORDER BY round(score, 9) DESC, rec_id))::INT
+        AS rank,
     rec_id, score, name
 FROM scored JOIN recipe_catalog USING (rec_id) ANTI JOIN opened USING (session_id, name)
 WHERE round(score, 9) >= 0.6

@@ -16,7 +16,8 @@ WITH pieces AS (
     FROM typed q JOIN recipe_vectors r ON r.norm > 0
 )
 SELECT request_id,
-    (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rec_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rec_id))::INT
+        AS rank,
     rec_id, score, name
 FROM scored JOIN recipe_catalog USING (rec_id)
 WHERE round(score, 9) >= 0.6

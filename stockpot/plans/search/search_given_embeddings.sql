@@ -7,7 +7,8 @@ WITH usable AS MATERIALIZED (
     FROM usable a JOIN usable b ON a.length = b.length AND a.vec_id <> b.vec_id
 )
 SELECT vec_id,
-    (row_number() OVER (PARTITION BY vec_id ORDER BY round(score, 9) DESC, neighbor_id))::INT AS rank,
+    (row_number() OVER (PARTITION BY vec_id ORDER BY round(score, 9) DESC, neighbor_id))::INT
+        AS rank,
     neighbor_id, score
 FROM scored WHERE round(score, 9) >= 0.3
 QUALIFY rank <= 5

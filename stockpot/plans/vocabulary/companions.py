@@ -55,7 +55,7 @@ def similar_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     neighbors = checkpoint(nearest_others(spread(tables.model().vectors), RESULT_LIMIT, ANY_SCORE))
-    held = tables.catalog().select("rec_id", F.explode(F.array_distinct("ingredients")).alias("token"))
+    held = tables.catalog().select("rec_id", F.explode(token_set("ingredients")).alias("token"))
     shared = (
         lookup(held, neighbors.select("token", "neighbor"), "token")
         .join(held.toDF("rec_id", "neighbor"), ["rec_id", "neighbor"], "left_semi")
@@ -83,7 +83,7 @@ def frequent_ingredient_sets(
 
 
 def ingredient_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingredient's PageRank in the network of ingredients cooked together: the staples lead."""
+    """Each ingredient's PageRank in the network of what is cooked together, to find staples."""
     sets = distinct_sets(Tables(spark, data_dir).catalog(), ingredient_set("ingredients"))
     nodes = member_counts(sets).select(F.col("member").alias("node"))
     return pagerank(nodes, pair_counts(sets)).withColumnRenamed("node", "token")

@@ -7,6 +7,7 @@ SELECT min_count,
     avg((occurrences >= min_count)::INT) AS kept_share,
     count(DISTINCT rec_id) - count(DISTINCT rec_id) FILTER (occurrences < min_count)
         AS intact_recipes,
-    count(DISTINCT rec_id) - count(DISTINCT rec_id) FILTER (occurrences >= min_count) AS lost_recipes
+    count(DISTINCT rec_id) - count(DISTINCT rec_id) FILTER (occurrences >= min_count)
+        AS lost_recipes
 FROM (VALUES (1), (2), (5), (10), (50), (100)) settings(min_count) LEFT JOIN counted ON true
 GROUP BY min_count

@@ -3,7 +3,8 @@ WITH scored AS (
     FROM model a JOIN model b ON a.token <> b.token
 ), nearest AS (
     SELECT token,
-        (row_number() OVER (PARTITION BY token ORDER BY round(score, 9) DESC, neighbor))::INT AS rank,
+        (row_number() OVER (PARTITION BY token ORDER BY round(score, 9) DESC, neighbor))::INT
+            AS rank,
         neighbor, score
     FROM scored QUALIFY rank <= 5
 ), together AS (

@@ -32,7 +32,7 @@ def suggest_known_tokens(spark: SparkSession, data_dir: str, max_distance: int =
 def corrections(
     requests: DataFrame, known: DataFrame, catalog: DataFrame, max_distance: int = 2
 ) -> DataFrame:
-    """Each typed ``token`` outside ``known``, its ``requests``, a ``suggestion`` and ``distance``."""
+    """Each typed ``token`` outside ``known``, with ``requests``, ``suggestion``, ``distance``."""
     typed = requests_per_token(requests).select("token", "requests")
     unknown = checkpoint(typed.join(known, "token", "left_anti"))
     dictionary = (
@@ -40,11 +40,11 @@ def corrections(
         .join(recipes_per_token(catalog), "token", "left")
         .select(F.col("token").alias("known"), F.zeroifnull("recipes").alias("recipes"))
     )
-    preference = F.struct("distance", (-F.col("recipes")).alias("rarity"), "known")
+    closeness = F.struct("distance", (-F.col("recipes")).alias("rarity"), "known")
     best = (
-        within_edit_distance(unknown.select(F.col("token").alias("typed")), dictionary, max_distance)
+        within_edit_distance(unknown.select("token").toDF("typed"), dictionary, max_distance)
         .groupBy(F.col("typed").alias("token"))
-        .agg(F.min(preference).alias("best"))
+        .agg(F.min(closeness).alias("best"))
     )
     return unknown.join(best, "token", "left").select(
         "token", "requests", F.col("best.known").alias("suggestion"), "best.distance"

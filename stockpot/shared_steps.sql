@@ -37,7 +37,8 @@ WITH scraped AS (
                     steps, source
                 FROM csv_lines
             )
-            QUALIFY row_number() OVER (PARTITION BY ingredients ORDER BY id, name, steps, source) = 1
+            QUALIFY row_number() OVER (PARTITION BY ingredients
+                ORDER BY id, name, steps, source) = 1
         )
         QUALIFY row_number() OVER (PARTITION BY steps ORDER BY id, name, source, ingredients) = 1
     ) WHERE COLUMNS(*) IS NOT NULL
@@ -84,7 +85,8 @@ WITH scraped AS (
     )
 ), list_vectors AS (
     SELECT tokens, coalesce(known, 0)::INT AS known_count,
-        coalesce(list_transform(total, lambda x: x / len(tokens)), repeat([0::DOUBLE], 100)) AS vector,
+        coalesce(list_transform(total, lambda x: x / len(tokens)), repeat([0::DOUBLE], 100))
+            AS vector,
         sqrt(list_dot_product(vector, vector)) AS norm
     FROM token_lists LEFT JOIN (
         SELECT list_no, any_value(known) AS known, list(number ORDER BY axis) AS total
@@ -127,7 +129,8 @@ WITH scraped AS (
     FROM request_vectors q JOIN recipe_vectors r ON q.norm > 0 AND r.norm > 0
 ), matches AS (
     SELECT request_id,
-        (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rec_id))::INT AS rank,
+        (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rec_id))::INT
+            AS rank,
         rec_id, score
     FROM scores WHERE round(score, 9) >= 0.6
 ), hits AS (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpot.operators.joins import lookup
 from stockpot.operators.sizing import checkpoint
+from stockpot.sources.folders import batched_listing
 from stockpot.sources.schemas import RAW_COLUMNS, RAW_RECIPES
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -41,7 +42,9 @@ def read_delivery(spark: SparkSession, paths: str | list[str], multiline: bool =
 
     Every line is a record, unless ``multiline`` lets quoted fields run on over line breaks.
     """
-    lines = spark.read.text(paths, recursiveFileLookup=True).select(
+    with batched_listing(spark):
+        files = spark.read.text(paths, recursiveFileLookup=True)
+    lines = files.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
@@ -92,11 +95,12 @@ def _parse(records: DataFrame) -> DataFrame:
     text = F.col("text")
     closed = F.when(text.rlike(_ENDS_INSIDE_QUOTES), F.concat(text, F.lit('"'))).otherwise(text)
     fields = F.from_csv(closed, f"{RAW_RECIPES}, malformed string", _DIALECT | _TOLERANCE)
+    well_formed = F.col("fields.malformed").isNull()
     return records.withColumn("fields", fields).select(
         _file_name("path"),
         *(f"fields.{column}" for column in RAW_COLUMNS),
-        F.col("fields.malformed").isNull().alias("well_formed"),
-        F.col("fields.malformed").alias("text"),
+        well_formed.alias("well_formed"),
+        F.when(~well_formed, text).alias("text"),
     )
 
 

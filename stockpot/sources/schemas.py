@@ -22,6 +22,7 @@ SELECTIONS = (
     "selection_id bigint, request_id bigint, selected_at timestamp, received_at timestamp, "
     "name string"
 )
+TOKEN_VECTORS = "token string, vector array<float>"
 
 
 def require_raw_columns(recipes: DataFrame) -> None:

@@ -25,6 +25,11 @@ DELETED = "deleted"
 
 _VERSION = "_version"
 _SUBFOLDER = re.compile(r"v(\d+)-(full|changes)-\w+")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # The numbers of vectors hardly ever repeat, so building a dictionary of them only costs time.
+    "parquet.enable.dictionary#vector.list.element": False,
+}
 
 
 class _Version(NamedTuple):
@@ -119,7 +124,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, number: int, is_full: bool) -> _Version:
         kind = "full" if is_full else "changes"
         path = f"{self.folder}/v{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         self._written[path] = rows.schema
         return _Version(number, is_full, path)
 

@@ -60,7 +60,7 @@ class Tables:
 
     def model(self) -> TokenModel:
         """The saved model that searches use."""
-        return TokenModel(self.read("token_vectors"))
+        return TokenModel(self.read("token_vectors", schemas.TOKEN_VECTORS))
 
     def known_tokens(self) -> DataFrame:
         """The tokens of the saved model, without their vectors."""
@@ -68,7 +68,7 @@ class Tables:
 
     def candidate_vectors(self) -> DataFrame:
         """Unchecked token vectors offered in place of the saved model."""
-        return self.read("candidate_vectors")
+        return self.read("candidate_vectors", schemas.TOKEN_VECTORS)
 
     def recommender(self) -> Recommender:
         """The served catalog under the saved model."""

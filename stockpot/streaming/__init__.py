@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each job is a class to run on live streams, with a function of ``(spark, data_dir)`` that replays the
-logs of a data folder through it. No job uses a watermark, because each must count a record however
-late it comes; use the RocksDB state store where the ids seen outgrow executor memory.
+Each job is a class to run on live streams, with a function of ``(spark, data_dir)`` that replays
+the logs of a data folder through it. No job uses a watermark, because each must count a record
+however late it comes; use the RocksDB state store where the ids seen outgrow executor memory.
 """

@@ -2,18 +2,21 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stockpot.operators.sizing import checkpoint
-from stockpot.sources.folders import scratch_folder
+from stockpot.sources.folders import batched_listing, scratch_folder
 from stockpot.sources.store import StoredTable
 
 # By default Spark ignores files a week older than the newest it has seen; these jobs must not.
 ANY_FILE_AGE = "36500d"
+MAX_FILES_PER_BATCH = 10_000
 
 
 class StreamJob(ABC):
@@ -43,7 +46,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with batched_listing(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the `result`."""
@@ -68,11 +72,14 @@ class StreamJob(ABC):
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the declared ``schema``."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(log: DataFrame, batches: int = 3) -> DataFrame:
@@ -84,4 +91,18 @@ def replay(log: DataFrame, batches: int = 3) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     files_per_batch = max(1, math.ceil(log.rdd.getNumPartitions() / batches))
     log.repartition(batches * files_per_batch).write.parquet(folder)
-    return watch(spark, folder, log.schema, files_per_batch)
+    return watch(spark, folder, log.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of ``stream`` once, where rows with an equal integer ``key`` are copies.
+
+    Spark's deduplication sends all copies of a row to one task. So those that lie together are
+    dropped beforehand, and a flood of one record does not stall the stream.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])

@@ -13,7 +13,10 @@ from stockpot.operators.sizing import measure
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import StoredTable
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, replay
+from stockpot.streaming.job import StreamJob, first_arrivals, replay
+
+# A request that took longer than this to arrive says nothing about current trends.
+DELAY = timedelta(hours=2)
 
 
 class TrendingIngredients(StreamJob):
@@ -23,9 +26,7 @@ class TrendingIngredients(StreamJob):
     depend on the order of reading. Late requests go to ``late_requests``.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, limit: int = 10, delay: timedelta = timedelta(hours=2)
-    ):
+    def __init__(self, spark: SparkSession, folder: str, limit: int = 10, delay: timedelta = DELAY):
         super().__init__(spark, folder)
         self.limit = limit
         self.delay = delay
@@ -33,7 +34,7 @@ class TrendingIngredients(StreamJob):
         self.counts = self.table("counts", ["window_start", "window_end", "token"])
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return requests.dropDuplicates(["request_id"])
+        return first_arrivals(requests, "request_id")
 
     def update(self, batch: DataFrame, version: int) -> None:
         is_late = F.col("received_at") > shifted("requested_at", self.delay)
@@ -64,7 +65,7 @@ class ModelCoverage(StreamJob):
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         hour = period_start("requested_at", timedelta(hours=1)).alias("hour_start")
-        return requests.select("request_id", hour, "keywords").dropDuplicates(["request_id"])
+        return first_arrivals(requests.select("request_id", hour, "keywords"), "request_id")
 
     def update(self, batch: DataFrame, version: int) -> None:
         typed = batch.withColumn("token", F.explode_outer(keyword_tokens("keywords")))

@@ -14,13 +14,11 @@ from stockpot.operators.recommender import vector_index
 from stockpot.operators.sizing import checkpoint, measure
 from stockpot.plans.corpus.ingest import unpacked_delivery
 from stockpot.sources.deliveries import read_delivery
-from stockpot.sources.folders import scratch_folder
+from stockpot.sources.folders import batched_listing, literal_path, scratch_folder
 from stockpot.sources.schemas import RAW_COLUMNS
 from stockpot.sources.store import DELETED
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import ANY_FILE_AGE, StreamJob, replay
-
-MAX_FILES_PER_BATCH = 10_000
+from stockpot.streaming.job import ANY_FILE_AGE, MAX_FILES_PER_BATCH, StreamJob, replay
 
 _CORPUS = (
     "id string, name string, ingredients array<string>, steps string, source string, copies bigint"
@@ -34,13 +32,13 @@ def watch_deliveries(
 
     A stream of records would not show files that have none, nor what their header was.
     """
-    return (
+    reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-        .load(csv_folder, recursiveFileLookup=True)
-        .select("path")
     )
+    with batched_listing(spark):
+        return reader.load(csv_folder, recursiveFileLookup=True).select("path")
 
 
 class CorpusIngest(StreamJob):
@@ -61,7 +59,8 @@ class CorpusIngest(StreamJob):
         return files.select("path")
 
     def update(self, batch: DataFrame, version: int) -> None:
-        delivery = read_delivery(self.spark, [file.path for file in batch.collect()])
+        # A batch is a list of paths, of which `watch_deliveries` bounds the number.
+        delivery = read_delivery(self.spark, [literal_path(file.path) for file in batch.collect()])
         self.rejected_files.merge(delivery.rejected_files, version)
 
         keys = {"list": digest("ingredients"), "method": digest("steps")}

@@ -16,7 +16,7 @@ from stockpot.plans.catalog.index import store_index
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, replay
+from stockpot.streaming.job import StreamJob, first_arrivals, replay
 
 
 class RequestAnswers(StreamJob):
@@ -29,7 +29,7 @@ class RequestAnswers(StreamJob):
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         needed = requests.select("request_id", "requested_at", "keywords", "max_results")
-        return needed.dropDuplicates(["request_id"])
+        return first_arrivals(needed, "request_id")
 
     def update(self, batch: DataFrame, version: int) -> None:
         hits = self.recommender.recommend_batch(batch, details=("name",))
@@ -54,7 +54,8 @@ class StandingSearches(StreamJob):
             checkpoint(searched.groupBy("session_id").agg(last_keywords.alias("keywords")))
         )
         self.model = model
-        self.queries = checkpoint(searchable(model.embed(self.standing.searches(), "tokens"), "search"))
+        embedded = model.embed(self.standing.searches(), "tokens")
+        self.queries = checkpoint(searchable(embedded, "search"))
         self.best = self.table("best", ["search"])
 
     def prepare(self, edits: DataFrame) -> DataFrame:
@@ -65,12 +66,14 @@ class StandingSearches(StreamJob):
         versions = batch.distinct()
         items = searchable(self.model.embed(versions, "tokens"), "edit_id")
         hits = exact_nearest(self.queries, items, RESULT_LIMIT, MIN_SCORE)
-        contenders = attach(hits, versions.drop("tokens"), "edit_id").withColumn("is_new", F.lit(True))
+        found = attach(hits, versions.drop("tokens"), "edit_id")
+        contenders = found.withColumn("is_new", F.lit(True))
         if self.best.exists(before=version):
-            stored = self.best.read(before=version).join(contenders, "search", "left_semi")
+            stored = self.best.read(before=version).join(found, "search", "left_semi")
             held = stored.select("search", F.inline("hits"), F.lit(False).alias("is_new"))
+            both = contenders.unionByName(held)
             # An edit that is delivered again must not take a second place.
-            contenders = top_per_group(contenders.unionByName(held), ["search", "edit_id"], ["is_new"], 1)
+            contenders = top_per_group(both, ["search", "edit_id"], ["is_new"], 1)
         best = (
             top_per_group(contenders, "search", best_first("edit_id"), RESULT_LIMIT)
             .groupBy("search")

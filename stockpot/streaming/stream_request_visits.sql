@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, epoch_us(requested_at) - epoch_us(lag(requested_at) OVER in_session) > 1800e6 AS starts
+    SELECT *, epoch_us(requested_at) - epoch_us(lag(requested_at) OVER in_session) > 1800e6
+        AS starts
     FROM requests WHERE session_id IS NOT NULL
     WINDOW in_session AS (PARTITION BY session_id ORDER BY requested_at, request_id)
 ), numbered AS (

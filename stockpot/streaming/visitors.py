@@ -12,7 +12,9 @@ from stockpot.operators.visits import VISIT_GAP, visits_of
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import DELETED
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, replay
+from stockpot.streaming.job import StreamJob, first_arrivals, replay
+
+PATIENCE = timedelta(minutes=30)
 
 
 class Visits(StreamJob):
@@ -30,7 +32,7 @@ class Visits(StreamJob):
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         needed = requests.select("request_id", "session_id", "requested_at", "keywords")
-        return needed.dropna(subset="session_id").dropDuplicates(["request_id"])
+        return first_arrivals(needed.dropna(subset="session_id"), "request_id")
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.requests.merge(batch, version)
@@ -60,22 +62,31 @@ class RequestSelections(StreamJob):
 
     Either side may come first, however late, so no request can ever be declared fruitless for good.
     Each is stored at once without a selection, and that row shows until a match is stored.
+
+    The selections of a request are spread over ``shards`` partitions of the join, in case one
+    request draws a flood of them. Keep that number when resuming.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE, shards: int = 8
+    ):
         super().__init__(spark, folder)
         self.patience = patience
+        self.shards = shards
         self.matches = self.table("matches")
 
     def prepare(self, requests: DataFrame, selections: DataFrame) -> DataFrame:
-        asked = requests.select("request_id", "requested_at", "keywords")
-        asked = asked.dropDuplicates(["request_id"])
-        opened = selections.drop("received_at").dropna(subset="request_id")
-        opened = opened.dropDuplicates(["selection_id"])
+        needed = requests.select("request_id", "requested_at", "keywords")
+        asked = first_arrivals(needed, "request_id")
+        opened = first_arrivals(selections.drop("received_at"), "selection_id")
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
+        own_shard = F.pmod(F.hash("selection_id"), self.shards)
+        pairs = asked.withColumn("shard", every_shard).join(
+            opened.withColumn("shard", own_shard), ["request_id", "shard"]
+        )
         deadline = shifted("requested_at", self.patience)
-        in_time = F.col("selected_at").between(F.col("requested_at"), deadline)
-        matched = asked.join(opened, "request_id").where(in_time)
-        return matched.unionByName(asked, allowMissingColumns=True)
+        matched = pairs.where(F.col("selected_at").between(F.col("requested_at"), deadline))
+        return matched.drop("shard").unionByName(asked, allowMissingColumns=True)
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.matches.merge(batch, version)
@@ -104,7 +115,7 @@ def stream_request_selections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overlapping(rows: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
-    """The ``rows`` that overlap the time from the first to the last of their session's ``periods``."""
+    """The ``rows`` that overlap the whole span of their session's ``periods``."""
     spans = periods.groupBy("session_id").agg(
         F.min("started_at").alias("span_start"), F.max("ended_at").alias("span_end")
     )

@@ -39,7 +39,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a number cannot change which rows are compared."""
     values = list(_flattened(row))
-    exact = [str(value) if value is not None else "\0" for value in values if type(value) is not float]
+    exact = [(value is None, str(value)) for value in values if type(value) is not float]
     return exact, [value for value in values if type(value) is float]
 
 
