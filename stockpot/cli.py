@@ -18,6 +18,7 @@ from stockpot.plans.corpus.prepare import store_corpus, store_corpus_from_csv
 from stockpot.plans.models.train import train_model
 from stockpot.plans.search.batch import answer_requests, export_rows, recommendation_export
 from stockpot.plans.search.end_to_end import run_all_stages
+from stockpot.session import submitted_session
 from stockpot.settings import DEFAULT_KEYWORDS, MIN_SCORE, RESULT_LIMIT
 from stockpot.sources.catalogs import open_recommender, read_recipes, recipe_table
 from stockpot.sources.models import load_model
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("stockpot").setLevel(logging.INFO)
-    arguments.command(SparkSession.builder.appName("stockpot").getOrCreate(), arguments)
+    arguments.command(submitted_session(), arguments)
 
 
 def prepare(spark: SparkSession, given: Arguments) -> None:

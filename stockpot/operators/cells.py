@@ -32,9 +32,9 @@ from stockpot.functions.matrices import (
     unit_rows,
     with_fields,
 )
-from stockpot.functions.vectors import norm, scaled
 from stockpot.operators.clustering import kmeans_centres
 from stockpot.operators.joins import lookup
+from stockpot.operators.linear import with_unit_vectors
 from stockpot.operators.ranking import number_rows
 from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.operators.tiles import TILE_SCORES, Block, Reducer, Tile, item_blocks, tiles_of
@@ -45,6 +45,7 @@ from stockpot.sources.store import StoredTable
 # The layout is broadcast, and these bound it: at most 65,536 centres with 19 rings each.
 _MAX_CELLS = 65_536
 _RING_WIDTH = math.radians(10)
+_FIRST_REMOTE_RING = 6
 _SAMPLE_PER_CELL = 40
 # At least this many rows are compared with the layout at once, however large that is.
 _MIN_ROUTED = 32
@@ -93,10 +94,7 @@ class CellIndex:
         buckets = placed.groupBy("bucket").agg(*extent).toArrow().sort_by("bucket")
         bucket, rows, inner, outer = (column.to_numpy() for column in buckets.columns)
 
-        per_block = block_rows(spark)
-        ends = np.cumsum(rows)
-        first_block = (ends - rows) // per_block
-        blocks = np.where(rows > per_block, (ends - 1) // per_block - first_block + 1, 1)
+        first_block, blocks = _pack(bucket, rows, len(centres), block_rows(spark))
         runs = pa.table({"bucket": bucket, "first_block": first_block, "blocks": blocks})
         block = F.col("first_block") + F.pmod(F.xxhash64(placed.columns[0]), "blocks")
         members = placed.join(F.broadcast(spark.createDataFrame(runs)), "bucket").select(
@@ -212,14 +210,37 @@ def _learn_centres(items: Measured, cells: int) -> np.ndarray:
     if items.rows == 0:
         return np.empty((0, 0))
     sample = items.frame.sample(min(1.0, _SAMPLE_PER_CELL * cells / items.rows), SEED)
-    units = sample.withColumn("length", norm("vector")).select(
-        scaled("vector", 1 / F.col("length")).alias("vector")
-    )
-    points = checkpoint(units.distinct())
+    points = checkpoint(with_unit_vectors(sample.select("vector")).distinct())
     centres = unit_rows(kmeans_centres(points, cells, initMode="random", maxIter=4))
-    # Cells with a common nearest landmark get adjacent numbers, and so tend to share blocks.
-    landmarks = centres[:: math.isqrt(len(centres))]
-    return centres[np.argsort((centres @ landmarks.T).argmax(axis=1), kind="stable")]
+    return _neighbors_together(centres)
+
+
+def _neighbors_together(centres: np.ndarray) -> np.ndarray:
+    """Order centres so that close ones tend to be adjacent, by halving along the widest spread."""
+    if len(centres) <= 2:
+        return centres
+    offsets = centres - centres.mean(axis=0)
+    positions = offsets @ offsets[0]
+    for _ in range(5):
+        positions = offsets @ (positions @ offsets)
+    halves = np.array_split(centres[np.argsort(positions)], 2)
+    return np.vstack([_neighbors_together(half) for half in halves])
+
+
+def _pack(
+    buckets: np.ndarray, rows: np.ndarray, cells: int, per_block: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's first block and number of blocks.
+
+    Buckets are laid out cell by cell, so that a query's nearest cells share few blocks. The remote
+    rings, which nearly every query needs, come last, where they keep no other block from being
+    skipped.
+    """
+    ring, cell = np.divmod(buckets, max(cells, 1))
+    order = np.lexsort((ring, cell, ring >= _FIRST_REMOTE_RING))
+    ends = np.cumsum(rows[order])[np.argsort(order)]
+    first = (ends - rows) // per_block
+    return first, np.where(rows > per_block, (ends - 1) // per_block - first + 1, 1)
 
 
 def _place(items: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -245,7 +266,7 @@ def _routes(layout: _Layout, queries: Block) -> Columns:
         widest = _angles(closeness[np.arange(len(queries)), -probes]) + _ANGLE_SLACK
     rows, buckets = np.nonzero(layout.reach(queries, widest, np.arange(len(layout.bucket))))
     spans = layout.blocks[buckets]
-    visited = np.zeros((len(queries), layout.first_block[-1] + layout.blocks[-1]), bool)
+    visited = np.zeros((len(queries), (layout.first_block + layout.blocks).max()), bool)
     blocks = np.repeat(layout.first_block[buckets], spans) + run_positions(spans)
     visited[np.repeat(rows, spans), blocks] = True
     offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)

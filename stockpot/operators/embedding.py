@@ -26,6 +26,7 @@ from stockpot.functions.matrices import (
     to_vectors,
     with_fields,
 )
+from stockpot.operators.joins import shuffled_join
 from stockpot.operators.sizing import Measured, cores, measure
 from stockpot.settings import VECTOR_SIZE, block_rows
 
@@ -144,7 +145,7 @@ class TokenModel:
             return map(kernel, _resolve(block.to_batches(), tokens, vectors, size))
 
         blocks, count = in_blocks(rows)
-        needed = tokens_of_blocks(blocks, tokens).join(self.vectors.hint("merge"), "token")
+        needed = shuffled_join(tokens_of_blocks(blocks, tokens), self.vectors, "token")
         return map_cogroups(blocks, needed, "block", count, with_own_tokens, schema)
 
     @cached_property

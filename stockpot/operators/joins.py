@@ -5,8 +5,6 @@ both sides are shuffled, and the keys with many rows are salted: their rows are
 shards, and the other side's rows of that key are repeated once per shard.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str = "i
     table = measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.frame), on, how)
-    return _salted_join(checkpoint(rows), table.frame, on, how)
+    return SaltedRows(checkpoint(rows), on).join(table.frame, how)
 
 
 def attach(rows: DataFrame | Measured, table: DataFrame, on: Keys) -> DataFrame:
@@ -37,7 +35,7 @@ def attach(rows: DataFrame | Measured, table: DataFrame, on: Keys) -> DataFrame:
     rows = measure(rows)
     if rows.is_small:
         return F.broadcast(rows.frame).join(table, on)
-    return _salted_join(rows.frame, table, on, "inner")
+    return SaltedRows(rows.frame, on).join(table)
 
 
 def match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
@@ -45,49 +43,55 @@ def match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     measured = measure(others)
     if measured.is_small:
         return rows.join(F.broadcast(measured.frame), on)
-    keys = _as_list(on)
-    left, repeat_for_left = _shard(checkpoint(rows), keys, "_left_shard")
-    right, repeat_for_right = _shard(measured.frame, keys, "_right_shard")
-    shards = ["_left_shard", "_right_shard"]
-    joined = repeat_for_right(left).join(repeat_for_left(right).hint("merge"), keys + shards)
+    left = SaltedRows(checkpoint(rows), on, "_left_shard")
+    right = SaltedRows(measured.frame, on, "_right_shard")
+    shards = [left.shard, right.shard]
+    joined = shuffled_join(right.repeat(left.rows), left.repeat(right.rows), left.keys + shards)
     return joined.drop(*shards)
 
 
-def _salted_join(stored: DataFrame, table: DataFrame, on: Keys, how: str) -> DataFrame:
-    keys = _as_list(on)
-    rows, repeat = _shard(stored, keys, "_shard")
-    return rows.join(repeat(table).hint("merge"), [*keys, "_shard"], how).drop("_shard")
+def shuffled_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """A join on keys without skew that never broadcasts.
+
+    Spark's size estimate ignores how long arrays are and how many rows an explode makes of them,
+    so left to itself it can broadcast a table of vectors or pairs that is far too large.
+    """
+    return left.join(right.hint("merge"), on, how)
 
 
-def _shard(
-    stored: DataFrame, keys: list[str], shard: str
-) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Number the rows of hot keys into shards; also return how to repeat the other side for them.
+class SaltedRows:
+    """One side of a shuffled join, with the rows of each hot key numbered into shards.
 
     ``stored`` must be a checkpoint, so that a retried task gives each row the same shard again.
     """
-    per_shard = block_rows(stored.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    hot = checkpoint(
-        stored.groupBy(key_hash.alias("_hot"))
-        .count()
-        .where(F.col("count") > per_shard)
-        .orderBy(F.desc("count"), "_hot")
-        .limit(_MAX_HOT_KEYS)
-        .select("_hot", F.least(F.ceil(F.col("count") / per_shard), F.lit(_MAX_SHARDS)).alias("_n"))
-    )
-    shards = F.coalesce("_n", F.lit(1))
-
-    def tagged(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hot", key_hash).join(F.broadcast(hot), "_hot", "left")
-
-    def repeat(rows: DataFrame) -> DataFrame:
-        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-        return tagged(rows).withColumn(shard, every_shard).drop("_hot", "_n")
-
-    numbered = stored.withColumn(shard, F.xxhash64(F.monotonically_increasing_id()))
-    return tagged(numbered).withColumn(shard, F.pmod(shard, shards)).drop("_hot", "_n"), repeat
-
-
-def _as_list(keys: Keys) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
+
+    def __init__(self, stored: DataFrame, on: Keys, shard: str = "_shard"):
+        self.keys = [on] if isinstance(on, str) else list(on)
+        self.shard = shard
+        shards = F.ceil(F.col("count") / block_rows(stored.sparkSession))
+        self._hot_keys = checkpoint(
+            stored.groupBy(F.xxhash64(*self.keys).alias("_hash"))
+            .count()
+            .where(shards > 1)
+            .orderBy(F.desc("count"), "_hash")
+            .limit(_MAX_HOT_KEYS)
+            .select("_hash", F.least(shards, F.lit(_MAX_SHARDS)).alias("_shards"))
+        )
+        numbered = stored.withColumn(shard, F.xxhash64(F.monotonically_increasing_id()))
+        dealt = self._with_shards(numbered).withColumn(shard, F.pmod(shard, "_shards"))
+        self.rows = dealt.drop("_shards")
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to ``table``; ``how`` is inner or a left join."""
+        joined = shuffled_join(self.rows, self.repeat(table), [*self.keys, self.shard], how)
+        return joined.drop(self.shard)
+
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Each row of ``table`` once for every shard of its key."""
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
+        return self._with_shards(table).withColumn(self.shard, every_shard).drop("_shards")
+
+    def _with_shards(self, rows: DataFrame) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
+        tagged = hashed.join(F.broadcast(self._hot_keys), "_hash", "left")
+        return tagged.fillna({"_shards": 1}).drop("_hash")

@@ -1,84 +1,74 @@
 """PageRank of an undirected, weighted graph."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.joins import lookup
-from stockpot.operators.sizing import Measured, checkpoint, measure, written
+from stockpot.operators.joins import SaltedRows, lookup
+from stockpot.operators.sizing import checkpoint, measure, written
 
 DAMPING = 0.85
 
+_STEPS_PER_CHECKPOINT = 5
+
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-9
+    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-8
 ) -> DataFrame:
     """Give each ``node`` its number of ``partners`` and its ``centrality``; those add up to 1.
 
-    ``edges`` lists each pair once: ``first``, ``second`` and its weight ``count``. From a node
-    without partners the walk always jumps. Each result has a relative error of about ``tolerance``.
+    ``edges`` lists each pair once: ``first``, ``second`` and its weight ``count``. The walk goes on
+    until no node's share changes by more than the fraction ``tolerance``.
 
-    With weights W and weighted degrees D, the ranks are proportional to D x, where
-    (D - damping W) x = 1. That matrix is symmetric and positive definite, so conjugate gradients
-    solve it, in far fewer passes over the edges than following the walk would take.
+    Each node's mass is 1, for the jumps to it, plus ``damping`` times what flows in. Scaling the
+    masses at the end accounts for the nodes without partners, from which the walk always jumps.
     """
     numbered = measure(nodes.select("node", F.monotonically_increasing_id().alias("number")))
     for end in ("first", "second"):
         edges = lookup(edges, numbered.renamed(end, f"{end}_number"), end)
-    both_ways = F.array(_arc("first", "second"), _arc("second", "first"))
-    # The loop scans the arcs in every pass, which is fastest as Parquet columns of numbers.
-    arcs = written(edges.select(F.inline(both_ways)))
-    degrees = measure(
-        arcs.groupBy("number").agg(F.sum("weight").alias("degree"), F.count("*").alias("partners"))
-    )
-    masses = degrees.frame.join(_solve(arcs, degrees, damping, tolerance), "number").select(
-        "number", "partners", (F.col("x") * F.col("degree")).alias("mass")
+    both_ways = edges.select(F.inline(F.array(_arc("first", "second"), _arc("second", "first"))))
+    # An arc without weight from each node to itself carries its own values into the next step.
+    arcs = written(both_ways.union(numbered.frame.select("number", "number", F.lit(None))))
+    start = measure(
+        arcs.groupBy("number")
+        .agg(F.count("weight").alias("partners"), F.sum("weight").alias("degree"))
+        .withColumns({"mass": F.lit(1.0), "earlier": F.lit(1.0)})
     )
-    ranks = numbered.frame.join(masses, "number", "left").fillna({"partners": 0, "mass": 1.0})
-    total = ranks.agg(F.sum("mass")).first()[0] or 1.0
-    return ranks.select("node", "partners", (F.col("mass") / total).alias("centrality"))
+    # The state keeps one row per node, so one measurement holds for all steps.
+    salted = None if start.is_small else SaltedRows(checkpoint(arcs), "number")
+    state, change, total = start.frame, math.inf, None
+    while change > tolerance:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            sent = salted.join(state) if salted else arcs.join(F.broadcast(state), "number")
+            state = _step(sent, damping)
+        state = checkpoint(state)
+        change, total = state.selectExpr(
+            "zeroifnull(max(abs(mass - earlier) / greatest(mass, 1)))", "sum(mass)"
+        ).first()
+    centrality = (F.col("mass") / F.lit(total)).alias("centrality")
+    return numbered.frame.join(state, "number").select("node", "partners", centrality)
 
 
 def _arc(source: str, target: str) -> Column:
     return F.struct(
         F.col(f"{source}_number").alias("number"),
         F.col(f"{target}_number").alias("target"),
-        F.col("count").cast("double").alias("weight"),
+        F.col("count").alias("weight"),
     )
 
 
-def _solve(arcs: DataFrame, degrees: Measured, damping: float, tolerance: float) -> DataFrame:
-    """Conjugate gradients, preconditioned by the degrees. Each pass gathers just five numbers."""
-    state = degrees.frame.selectExpr(
-        "number", "degree", "0D AS x", "1D AS residual", "1 / degree AS direction"
+def _step(sent: DataFrame, damping: float) -> DataFrame:
+    """One step of the walk, overshooting by the factor that converges fastest on any such graph.
+
+    That shrinks the error to 0.56 per step at the usual damping, where the plain walk gives 0.85.
+    """
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    own = "max(if(weight IS NULL, {}, NULL))".format
+    walked = f"1 + {damping!r}D * zeroifnull(sum(mass * weight / degree))"
+    return sent.groupBy(F.col("target").alias("number")).agg(
+        F.expr(f"{own('partners')} AS partners"),
+        F.expr(f"{own('degree')} AS degree"),
+        F.expr(f"{overshoot!r}D * ({walked}) - {overshoot - 1!r}D * {own('earlier')} AS mass"),
+        F.expr(f"{own('mass')} AS earlier"),
     )
-    while degrees.rows:
-        # The state has a row per node like the degrees, so their measurement holds for it too.
-        directions = Measured(state.select("number", "direction"), degrees.rows, degrees.bytes)
-        inflow = lookup(arcs, directions, "number").selectExpr(
-            "target AS number", f"-{damping}D * weight * direction AS image"
-        )
-        own = state.selectExpr("*", "degree * direction AS image")
-        summed = [F.sum(column).alias(column) for column in own.columns[1:]]
-        state = checkpoint(
-            own.unionByName(inflow, allowMissingColumns=True).groupBy("number").agg(*summed)
-        )
-        [(error, size, curvature, overlap, image_size)] = state.selectExpr(
-            "max(abs(residual))",
-            "sum(residual * residual / degree)",
-            "sum(direction * image)",
-            "sum(residual * image / degree)",
-            "sum(image * image / degree)",
-        ).collect()
-        if error <= tolerance:
-            break
-        step = size / curvature
-        carry = max(0.0, size - 2 * step * overlap + step**2 * image_size) / size
-        residual = f"(residual - {step!r}D * image)"
-        state = state.selectExpr(
-            "number",
-            "degree",
-            f"x + {step!r}D * direction AS x",
-            f"{residual} AS residual",
-            f"{residual} / degree + {carry!r}D * direction AS direction",
-        )
-    return state.select("number", "x")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.matrices import Columns, map_batches
 from stockpot.functions.vectors import best_first, comparable, fingerprint
 from stockpot.operators.cells import CellIndex
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, shuffled_join
 from stockpot.operators.ranking import top_per_group
 from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.operators.tiles import (
@@ -134,7 +134,7 @@ class VectorSearch:
         last = hits.where(F.col("rank") == F.col("limit")).select(
             F.col("query").alias(key), (comparable("score") - 10.0**-SCORE_DECIMALS).alias("last")
         )
-        raised = queries.join(last.hint("merge"), key, "left")
+        raised = shuffled_join(queries, last, key, "left")
         return raised.withColumn("floor", F.greatest("floor", "last")).drop("last")
 
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.matrices import to_matrix
 from stockpot.functions.tokens import keyword_tokens
-from stockpot.functions.vectors import norm, scaled
+from stockpot.functions.vectors import norm
 from stockpot.operators.clustering import nearest_centre, split_into_clusters
 from stockpot.operators.joins import lookup
 from stockpot.operators.leave_one_out import worst_fitting
-from stockpot.operators.linear import PrincipalAxes, weighted_means
+from stockpot.operators.linear import PrincipalAxes, weighted_means, with_unit_vectors
+from stockpot.operators.recommender import searchable
 from stockpot.operators.sizing import checkpoint
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import StoredTable
@@ -18,8 +19,7 @@ from stockpot.sources.tables import Tables
 
 def directions(embedded: DataFrame, key: str) -> DataFrame:
     """Embedded rows as ``key`` and a ``vector`` of length 1. Zero vectors are left out."""
-    unit = scaled("vector", 1 / F.col("norm")).alias("vector")
-    return embedded.where(F.col("norm") > 0).select(key, unit)
+    return with_unit_vectors(searchable(embedded, key))
 
 
 def cluster_index(index: DataFrame, clusters: int, means_folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.vectors import cosine
 from stockpot.operators.embedding import TokenModel
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, shuffled_join
 from stockpot.operators.linear import best_rotation, multiplied
 from stockpot.operators.ranking import in_rank_order
 from stockpot.operators.recommender import Recommender, SearchLog
@@ -56,7 +56,7 @@ def ingredient_neighbor_drift(spark: SparkSession, data_dir: str, neighbors: int
     tables = Tables(spark, data_dir)
     offered = accepted_model(tables.candidate_vectors()).vectors.toDF("token", "new")
     saved = tables.model().vectors.toDF("token", "old")
-    shared = checkpoint(saved.join(offered.hint("merge"), "token"))
+    shared = checkpoint(shuffled_join(saved, offered, "token"))
     report = shared.select("token")
     for version in ("old", "new"):
         vectors = spread(shared.select("token", F.col(version).alias("vector")))
@@ -88,7 +88,7 @@ def align_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     offered = accepted_model(tables.candidate_vectors())
     saved = tables.model().vectors.toDF("token", "saved")
-    tokens = checkpoint(offered.vectors.join(saved, "token", "left"))
+    tokens = checkpoint(shuffled_join(offered.vectors, saved, "token", "left"))
     rotation = best_rotation(tokens.dropna(), "vector", "saved", offered.size)
     aligned = checkpoint(multiplied(tokens, rotation))
     save_model(TokenModel(aligned, offered.settings), scratch_folder(spark, "model"))

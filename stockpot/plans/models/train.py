@@ -7,6 +7,7 @@ from stockpot.functions.vectors import cosine
 from stockpot.operators.edits import ingredient_changes
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.inference import infer_vectors
+from stockpot.operators.joins import shuffled_join
 from stockpot.operators.sizing import checkpoint
 from stockpot.operators.training import (
     TrainingSettings,
@@ -91,7 +92,7 @@ def infer_unknown_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame
     extended = TokenModel(saved.vectors.union(placed.select("token", "vector")), saved.settings)
     save_model(extended, scratch_folder(spark, "model"))
     unknown = token_occurrences(catalog).join(tables.known_tokens(), "token", "left_anti")
-    return unknown.join(placed.hint("merge"), "token", "left").select(
+    return shuffled_join(unknown, placed, "token", "left").select(
         "token",
         F.col("wave").alias("placed_round"),
         F.zeroifnull("contexts").alias("contexts"),

@@ -15,7 +15,7 @@ from stockpot.operators.cooccurrence import (
     pair_counts,
     restricted,
 )
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, shuffled_join
 from stockpot.operators.pagerank import pagerank
 from stockpot.operators.similarity import nearest_others
 from stockpot.operators.sizing import checkpoint, measure, spread
@@ -36,10 +36,9 @@ def ingredient_pair_affinity(spark: SparkSession, data_dir: str, min_recipes: in
     # A pair cannot be in more recipes than either of its tokens.
     common = measure(member_counts(sets).where(F.col("count") >= min_recipes))
     pairs = pair_counts(restricted(sets, common)).where(F.col("count") >= min_recipes)
-    nearby = nearby_pair_counts(lists, TrainingSettings.window)
-    pairs = pairs.toDF("token_a", "token_b", "recipes").join(
-        nearby.toDF("token_a", "token_b", "window_recipes"), ["token_a", "token_b"], "left"
-    )
+    pair = ["token_a", "token_b"]
+    nearby = nearby_pair_counts(lists, TrainingSettings.window).toDF(*pair, "window_recipes")
+    pairs = shuffled_join(pairs.toDF(*pair, "recipes"), nearby, pair, "left")
     for side in "ab":
         pairs = lookup(pairs, common.renamed(f"token_{side}", f"with_{side}"), f"token_{side}")
     lift = F.col("recipes") * float(catalog.count()) / F.col("with_a") / F.col("with_b")
@@ -56,9 +55,9 @@ def similar_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     neighbors = checkpoint(nearest_others(spread(tables.model().vectors), RESULT_LIMIT, ANY_SCORE))
     held = tables.catalog().select("rec_id", F.explode(token_set("ingredients")).alias("token"))
+    sought = lookup(held, neighbors.select("token", "neighbor"), "token")
     shared = (
-        lookup(held, neighbors.select("token", "neighbor"), "token")
-        .join(held.toDF("rec_id", "neighbor"), ["rec_id", "neighbor"], "left_semi")
+        shuffled_join(sought, held.toDF("rec_id", "neighbor"), ["rec_id", "neighbor"], "left_semi")
         .groupBy("token", "neighbor")
         .agg(F.count("*").alias("shared_recipes"))
     )

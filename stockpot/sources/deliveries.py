@@ -109,7 +109,8 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes opens or closes such a record, so the count of those lines
     so far says whether a line is inside one, and in which. The count is taken within each split of
-    a file and then carried across the splits.
+    a file and then carried across the splits. A quote that is never closed ends with its line, so
+    it cannot gather the rest of a file into one record.
     """
     in_split = Window.partitionBy("path", "split").orderBy("position")
     lines = checkpoint(
@@ -117,18 +118,24 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
             "odd_in_split", F.sum("odd").over(in_split) - F.col("odd")
         )
     )
-    in_file = Window.partitionBy("path").orderBy("split")
+    in_file = Window.partitionBy("path")
     carried = (
         lines.groupBy("path", "split")
         .agg(F.sum("odd").alias("odd"))
-        .select("path", "split", (F.sum("odd").over(in_file) - F.col("odd")).alias("carried"))
+        .select(
+            "path",
+            "split",
+            (F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")).alias("carried"),
+            F.floor(F.sum("odd").over(in_file) / 2).alias("closed_records"),
+        )
     )
     lines = lookup(lines, carried, ["path", "split"])
     odd_before = F.col("carried") + F.col("odd_in_split")
-    is_part = (F.col("odd") == 1) | (odd_before % 2 == 1)
+    record = F.floor(odd_before / 2)
+    is_part = ((F.col("odd") == 1) | (odd_before % 2 == 1)) & (record < F.col("closed_records"))
     joined = (
         lines.where(is_part)
-        .groupBy("path", F.floor(odd_before / 2))
+        .groupBy("path", record)
         .agg(F.sort_array(F.collect_list(F.struct("split", "position", "text"))).alias("parts"))
         .select(
             "path",

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from stockpot.session import local_session
 from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests import kitchen
 
@@ -18,15 +19,9 @@ NO_BROADCASTS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[4]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # An awkward zone shows up any job that takes the session's for UTC.
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
-    )
+    session = local_session(cores=4)
+    # An awkward zone shows up any job that takes the session's for UTC.
+    session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
