@@ -68,8 +68,8 @@ def batch(spark: SparkSession, given: Arguments) -> None:
 
 def export(spark: SparkSession, given: Arguments) -> None:
     """Export the answers to a table of requests by day, or redo one day."""
-    requests = spark.read.parquet(given.requests).distinct()
-    rows = export_rows(requests, _recommender(spark, given), given.day)
+    requests = spark.read.parquet(given.requests).select("request_id", "requested_at", "keywords")
+    rows = export_rows(requests.distinct(), _recommender(spark, given), given.day)
     recommendation_export(spark, given.output).write(rows, given.day)
 
 

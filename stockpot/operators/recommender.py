@@ -50,7 +50,11 @@ class SearchLog:
         )
 
     def searches(self) -> DataFrame:
-        """One row per ``search``, with its ``tokens``, its options and its number of ``copies``."""
+        """One row per ``search``, with its ``tokens`` and its options."""
+        return self.requests.select("search", *self._content).distinct()
+
+    def counted_searches(self) -> DataFrame:
+        """The `searches`, each with the number of requests that make it, as ``copies``."""
         return self.requests.groupBy("search", *self._content).agg(F.count("*").alias("copies"))
 
     def hand_out(self, answers: DataFrame, how: str = "inner") -> DataFrame:

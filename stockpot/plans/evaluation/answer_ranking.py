@@ -85,7 +85,7 @@ def learn_answer_ranking(spark: SparkSession, data_dir: str, held_out_days: int
     day = F.unix_date(utc_date("requested_at"))
     days = tables.request_log().select(day.alias("day")).distinct()
     latest = [row.day for row in days.orderBy(F.desc("day")).take(held_out_days)]
-    hits = described_hits(tables.requests(), tables.recommender())
+    hits = described_hits(tables.requests("requested_at"), tables.recommender())
     predictions = learn_and_validate(
         hits.withColumn("held_out", day.isin(latest)),
         tables.selections(),

@@ -42,7 +42,7 @@ def resolve_selections(
 
     Adds the hit's ``rank``, ``rec_id`` and ``score``. Only searches with a selection are run.
     """
-    named = selections.drop("received_at").dropna(subset=["request_id", "name"])
+    named = selections.dropna(subset=["request_id", "name"])
     typed = requests.select("request_id", "keywords")
     log = SearchLog(checkpoint(attach(named, typed, "request_id")))
     best_of_name = (
@@ -59,7 +59,7 @@ def recommend_approximately(
 ) -> DataFrame:
     """Up to five hits per distinct request, from the nearest ``cells`` of the recipes only."""
     log = SearchLog(requests)
-    queries = recommender.queries(log.searches(), "copies")
+    queries = recommender.queries(log.counted_searches(), "copies")
     hits = approximate_nearest(cells, queries, RESULT_LIMIT, MIN_SCORE, probes)
     return log.hand_out(hits).select("request_id", "rank", "rec_id", "score")
 
@@ -148,7 +148,7 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hit: the keywords it uses, what is left to buy, and which keyword drew it in most."""
     tables = Tables(spark, data_dir)
     recommender, log = tables.recommender(), SearchLog(tables.requests())
-    searches = checkpoint(log.searches().drop("copies"))
+    searches = checkpoint(log.searches())
     hits = recommender.answer(searches).join(searches, "search")
     hits = spread(checkpoint(recommender.with_details(hits, "ingredients")))
     typed, listed = token_set("tokens"), token_set("ingredients")
@@ -171,7 +171,7 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest day is the one that a schedule exports again, as its requests are still arriving.
     """
     tables = Tables(spark, data_dir)
-    rows = checkpoint(export_rows(tables.requests(), tables.recommender()))
+    rows = checkpoint(export_rows(tables.requests("requested_at"), tables.recommender()))
     export = recommendation_export(spark, scratch_folder(spark, "export"))
     export.write(rows)
     if latest_day := rows.agg(F.max("request_day")).first()[0]:

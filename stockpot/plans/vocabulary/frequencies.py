@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.tokens import keyword_tokens
@@ -21,18 +21,10 @@ def recipes_per_token(catalog: DataFrame) -> DataFrame:
     return held.groupBy("token").agg(F.count("*").alias("recipes"))
 
 
-def requests_per_token(requests: DataFrame) -> DataFrame:
-    """Each typed ``token`` with how many distinct ``requests`` hold it, and when first and last."""
-    typed = F.explode(F.array_distinct(keyword_tokens("keywords"))).alias("token")
-    return (
-        requests.select("requested_at", typed)
-        .groupBy("token")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("requested_at").alias("first_requested_at"),
-            F.max("requested_at").alias("last_requested_at"),
-        )
-    )
+def requests_per_token(requests: DataFrame, *totals: Column) -> DataFrame:
+    """Each typed ``token`` with how many distinct ``requests`` hold it, and further ``totals``."""
+    typed = requests.withColumn("token", F.explode(F.array_distinct(keyword_tokens("keywords"))))
+    return typed.groupBy("token").agg(F.count("*").alias("requests"), *totals)
 
 
 def ingredient_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +80,11 @@ def min_count_tradeoff(
 def unknown_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of recipes and searches that the saved model lacks, to decide when to retrain."""
     tables = Tables(spark, data_dir)
-    seen = recipes_per_token(tables.catalog()).join(
-        requests_per_token(tables.requests()), "token", "full"
+    typed = requests_per_token(
+        tables.requests("requested_at"),
+        F.min("requested_at").alias("first_requested_at"),
+        F.max("requested_at").alias("last_requested_at"),
     )
+    seen = recipes_per_token(tables.catalog()).join(typed, "token", "full")
     unknown = seen.join(tables.known_tokens(), "token", "left_anti")
     return unknown.fillna({"recipes": 0, "requests": 0})

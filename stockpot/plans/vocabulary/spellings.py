@@ -33,7 +33,7 @@ def corrections(
     requests: DataFrame, known: DataFrame, catalog: DataFrame, max_distance: int = 2
 ) -> DataFrame:
     """Each typed ``token`` outside ``known``, with ``requests``, ``suggestion``, ``distance``."""
-    typed = requests_per_token(requests).select("token", "requests")
+    typed = requests_per_token(requests)
     unknown = checkpoint(typed.join(known, "token", "left_anti"))
     dictionary = (
         known.where(F.col("token") != "")

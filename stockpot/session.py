@@ -1,5 +1,8 @@
 """Sessions for running the jobs. The jobs give the same results on any other session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -30,3 +33,25 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     )
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """Meanwhile, have Spark list many small folders with one task per core, not one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

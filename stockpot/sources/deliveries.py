@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockpot.operators.joins import lookup
 from stockpot.operators.sizing import checkpoint
-from stockpot.sources.folders import batched_listing
+from stockpot.session import batched_listing
 from stockpot.sources.schemas import RAW_COLUMNS, RAW_RECIPES
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -53,14 +53,10 @@ def read_delivery(spark: SparkSession, paths: str | list[str], multiline: bool =
     if multiline:
         lines = _join_quoted_lines(lines)
     splits = checkpoint(
-        lines.groupBy("path", "split")
-        .agg(
-            F.min_by("text", "position").alias("first_line"),
+        lines.groupBy("path", "split").agg(
+            F.min_by("text", "position").alias("header"),
             F.count_if(F.col("text") == HEADER).alias("header_lines"),
         )
-        .withColumn(
-            "header", F.first("first_line").over(Window.partitionBy("path").orderBy("split"))
-        )
     )
     rejected = splits.where((F.col("split") == 0) & (F.col("header") != HEADER))
 

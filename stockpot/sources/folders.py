@@ -3,15 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's place for checkpoints, under the session's ``spark.checkpoint.dir``.
@@ -64,17 +60,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Meanwhile, have Spark list many small folders with one task per core, not one per folder."""
-    usual = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, usual)
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

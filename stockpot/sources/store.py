@@ -1,30 +1,35 @@
-"""Parquet tables that can be replaced or updated while they are being read.
+"""Parquet tables that one writer can replace or update while others are reading them.
 
-Every write goes to a subfolder of its own and counts once Spark has marked it with ``_SUCCESS``::
+Every write goes to a subfolder of its own, named for the versions that it covers, and counts once
+Spark has marked it with ``_SUCCESS``::
 
-    catalog/v000000-full-1f0c…/      all rows
-    catalog/v000001-changes-9a2e…/   rows added, replaced or deleted since
+    catalog/full-000000-000000-1f0c…/       all rows
+    catalog/changes-000001-000001-9a2e…/    rows added, replaced or deleted since
 
-A stopped write is therefore invisible, and no write touches an earlier file. Subfolders before
-the latest full version are not read any more; removing them is left to the owner's retention rule.
+A stopped write is therefore invisible, and no write touches an earlier file. Subfolders that a
+later one covers are not read any more; removing them is left to the owner's retention rule.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockpot.sources.folders import child_names, exists
+from stockpot.operators.joins import lookup
+from stockpot.operators.sizing import Measured, measure
+from stockpot.sources.folders import child_names, exists, literal_path
 
 # Changes in which this column is true remove their key.
 DELETED = "deleted"
 
+_FULL, _CHANGES = "full", "changes"
 _VERSION = "_version"
-_SUBFOLDER = re.compile(r"v(\d+)-(full|changes)-\w+")
+_SUBFOLDER = re.compile(rf"({_FULL}|{_CHANGES})-(\d+)-(\d+)-\w+")
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     # The numbers of vectors hardly ever repeat, so building a dictionary of them only costs time.
@@ -32,108 +37,121 @@ _WRITE_OPTIONS = {
 }
 
 
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
+class _Subfolder(NamedTuple):
+    last: int
+    kind: str
+    first: int
     path: str
 
 
 class StoredTable:
     """A table in ``folder``. With a ``key`` changes replace rows; without one they add rows.
 
-    Once a keyed table has ``max_changes`` sets of changes, the next write folds them into a full
-    version, so that reading stays cheap.
+    So that a stream does not leave countless subfolders to read, every ``fold_every`` versions
+    their changes are folded into one, and so on for the folded ones.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), max_changes: int = 16
+        self, spark: SparkSession, folder: str, key: Sequence[str] = (), fold_every: int = 16
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
-        self.max_changes = max_changes
+        self.fold_every = fold_every
         self._written: dict[str, StructType] = {}
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has finished, or any with a version number below ``before``."""
-        return bool(self._live_versions(before))
+        return bool(self._live(before))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table once they are all written, and read them back."""
-        return self._scan([self._write(rows, self._next_number(), is_full=True)])
+        return self._scan([self._write(rows, _FULL, 0, _next_version(self._live()))])
 
     def merge(self, changes: DataFrame, version: int | None = None) -> None:
         """Store ``changes``, at most one per key, without rewriting the other rows.
 
         A ``version`` that the table has reached already is skipped, which makes a retry harmless.
         """
-        live = self._live_versions()
-        upcoming = live[-1].number + 1 if live else 0
-        number = upcoming if version is None else version
-        if number < upcoming:
+        live = self._live()
+        version = _next_version(live) if version is None else version
+        if version < _next_version(live):
             return
-        changes = changes.withColumn(_VERSION, F.lit(number))
-        if self.key and sum(not stored.is_full for stored in live) >= self.max_changes:
-            self._write(self._combine(live, changes), number, is_full=True)
-        else:
-            self._write(changes, number, is_full=False)
-
-    def read(self, before: int | None = None, with_deleted: bool = False) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before``."""
-        live = self._live_versions(before)
+        span = 1
+        while version and version % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        folded = [part for part in live if part.kind == _CHANGES and part.last > version - span]
+        rows = changes.withColumn(_VERSION, F.lit(version))
+        if folded:
+            rows = self._newest(_stacked(self._scan(folded), rows))
+        self._write(rows, _CHANGES, folded[0].first if folded else version, version)
+
+    def compact(self) -> None:
+        """Rewrite the table with all changes applied, after which it is read without a join.
+
+        The version number stays. Compact the table of a stream only once that has stopped cleanly.
+        """
+        self._write(self.read(with_deleted=True), _FULL, 0, self._live()[-1].last)
+
+    def read(
+        self,
+        before: int | None = None,
+        among: DataFrame | Measured | None = None,
+        with_deleted: bool = False,
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before version ``before``.
+
+        ``among`` has distinct values of some key columns; other rows are dropped during the scan.
+        """
+        live = self._live(before)
         if not live:
             raise FileNotFoundError(f"{self.folder} holds no finished table")
-        rows = self._combine(live)
+        wanted = None if among is None else measure(among)
+        parts = {}
+        for kind in dict.fromkeys(part.kind for part in live):
+            scan = self._scan([part for part in live if part.kind == kind])
+            parts[kind] = lookup(scan, wanted, wanted.frame.columns, "semi") if wanted else scan
+        if _CHANGES in parts:
+            parts[_CHANGES] = self._newest(parts[_CHANGES]).drop(_VERSION)
+            if self.key and _FULL in parts:
+                parts[_FULL] = parts[_FULL].join(parts[_CHANGES], self.key, "left_anti")
+        rows = reduce(_stacked, parts.values())
         if with_deleted or DELETED not in rows.columns:
             return rows
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
-    def _combine(self, live: list[_Version], changes: DataFrame | None = None) -> DataFrame:
-        """Apply the stored changes, and any further ones, to the full version if there is one."""
-        full = self._scan(live[:1]) if live and live[0].is_full else None
-        if updates := [version for version in live if not version.is_full]:
-            stored = self._scan(updates)
-            changes = stored if changes is None else _stacked(stored, changes)
-        if changes is None:
-            return full
-        if self.key:
-            newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("row")
-            changes = changes.groupBy(*self.key).agg(newest).select("row.*")
-            full = None if full is None else full.join(changes, self.key, "left_anti")
-        return (changes if full is None else _stacked(full, changes)).drop(_VERSION)
-
-    def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The latest finished full version and the finished changes after it, oldest first."""
-        found = filter(None, map(_SUBFOLDER.fullmatch, child_names(self.spark, self.folder)))
-        versions = [_Version(int(m[1]), m[2] == "full", f"{self.folder}/{m[0]}") for m in found]
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        if not self.key:
+            return changes
+        newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("row")
+        return changes.groupBy(*self.key).agg(newest).select("row.*")
+
+    def _live(self, before: int | None = None) -> list[_Subfolder]:
+        """The finished subfolders that no later one covers, oldest first."""
+        names = filter(None, map(_SUBFOLDER.fullmatch, child_names(self.spark, self.folder)))
+        found = (_Subfolder(int(m[3]), m[1], int(m[2]), f"{self.folder}/{m[0]}") for m in names)
         live = []
-        for version in sorted(versions, reverse=True):
-            if before is not None and version.number >= before:
-                continue
-            if version.path in self._written or exists(self.spark, f"{version.path}/_SUCCESS"):
-                live.append(version)
-                before = version.number
-                if version.is_full:
-                    break
+        for part in sorted(found, reverse=True):
+            if (before is None or part.last < before) and self._is_finished(part):
+                live.append(part)
+                before = part.first
         return live[::-1]
 
-    def _next_number(self) -> int:
-        live = self._live_versions()
-        return live[-1].number + 1 if live else 0
+    def _is_finished(self, part: _Subfolder) -> bool:
+        return part.path in self._written or exists(self.spark, f"{part.path}/_SUCCESS")
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool) -> _Version:
-        kind = "full" if is_full else "changes"
-        path = f"{self.folder}/v{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> _Subfolder:
+        path = f"{self.folder}/{kind}-{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
         rows.write.options(**_WRITE_OPTIONS).parquet(path)
-        self._written[path] = rows.schema
-        return _Version(number, is_full, path)
+        self._written[path] = rows.schema.toNullable()
+        return _Subfolder(last, kind, first, path)
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        paths = [version.path for version in versions]
-        schema = self._written.get(paths[0])
-        if schema is not None and all(self._written.get(path) == schema for path in paths):
+    def _scan(self, parts: list[_Subfolder]) -> DataFrame:
+        paths = [literal_path(part.path) for part in parts]
+        schema, *others = (self._written.get(part.path) for part in parts)
+        if schema is not None and all(other == schema for other in others):
             return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.read.parquet(*paths, mergeSchema=len(paths) > 1)
+        return self.spark.read.parquet(*paths, mergeSchema=bool(others))
 
 
 def read_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
@@ -142,5 +160,9 @@ def read_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataF
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+def _next_version(live: list[_Subfolder]) -> int:
+    return live[-1].last + 1 if live else 0
+
+
 def _stacked(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)

@@ -46,9 +46,9 @@ class Tables:
         """Searches as they arrived, some of them more than once."""
         return self.read("keyword_requests", schemas.REQUESTS)
 
-    def requests(self) -> DataFrame:
-        """Each search once."""
-        return self.request_log().distinct()
+    def requests(self, *columns: str) -> DataFrame:
+        """Each search once, with its ``request_id``, ``keywords`` and further ``columns``."""
+        return self.request_log().select("request_id", "keywords", *columns).distinct()
 
     def selection_log(self) -> DataFrame:
         """Recipes opened after a search as they arrived, some of them more than once."""
@@ -56,7 +56,7 @@ class Tables:
 
     def selections(self) -> DataFrame:
         """Each opening of a recipe once."""
-        return self.selection_log().distinct()
+        return self.selection_log().drop("received_at").distinct()
 
     def model(self) -> TokenModel:
         """The saved model that searches use."""

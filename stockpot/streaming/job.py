@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stockpot.operators.sizing import checkpoint
-from stockpot.sources.folders import batched_listing, scratch_folder
+from stockpot.operators.sizing import checkpoint, cores
+from stockpot.session import batched_listing, configured
+from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import StoredTable
 
 # By default Spark ignores files a week older than the newest it has seen; these jobs must not.
@@ -54,6 +55,17 @@ class StreamJob(ABC):
             self.start(*sources, availableNow=True).awaitTermination()
         return self.result()
 
+    def backfill(self, *logs: DataFrame, batches: int = 3) -> DataFrame:
+        """`catch_up` on stored ``logs``, replayed as streams of at least ``batches`` micro-batches.
+
+        Spark cannot coalesce state, so it gets as many partitions as the size of the logs needs.
+        """
+        splits = max(log.rdd.getNumPartitions() for log in logs)
+        streams = [_replay(log, batches, math.ceil(splits / batches) or 1) for log in logs]
+        partitions = max(splits, cores(self.spark))
+        with configured(self.spark, {"spark.sql.shuffle.partitions": partitions}):
+            return self.catch_up(*streams)
+
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", key)
@@ -82,18 +94,6 @@ def watch(
     return reader.schema(schema).parquet(folder)
 
 
-def replay(log: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored ``log`` as a stream of several micro-batches, for backfills.
-
-    The rows are dealt out evenly and in no order, since no job depends on the order of arrival.
-    """
-    spark = log.sparkSession
-    folder = scratch_folder(spark, "replay")
-    files_per_batch = max(1, math.ceil(log.rdd.getNumPartitions() / batches))
-    log.repartition(batches * files_per_batch).write.parquet(folder)
-    return watch(spark, folder, log.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
-
-
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each row of ``stream`` once, where rows with an equal integer ``key`` are copies.
 
@@ -106,3 +106,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
+def _replay(log: DataFrame, batches: int, files_per_batch: int) -> DataFrame:
+    """Deal a log out to files, evenly and in no order, as no job depends on arrival order."""
+    folder = scratch_folder(log.sparkSession, "replay")
+    log.repartition(batches * files_per_batch).write.parquet(folder)
+    return watch(log.sparkSession, folder, log.schema, min(files_per_batch, MAX_FILES_PER_BATCH))

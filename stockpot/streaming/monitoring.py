@@ -9,11 +9,11 @@ from stockpot.functions.times import period_start, shifted
 from stockpot.functions.tokens import ingredient_set, keyword_tokens
 from stockpot.operators.joins import lookup
 from stockpot.operators.ranking import top_per_group
-from stockpot.operators.sizing import measure
+from stockpot.operators.sizing import checkpoint, measure
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import StoredTable
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, first_arrivals, replay
+from stockpot.streaming.job import StreamJob, first_arrivals
 
 # A request that took longer than this to arrive says nothing about current trends.
 DELAY = timedelta(hours=2)
@@ -93,20 +93,21 @@ class ModelCoverage(StreamJob):
 def stream_trending_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the search log, and return the ten most searched ingredients of every window."""
     job = TrendingIngredients(spark, scratch_folder(spark, "trending"))
-    return job.catch_up(replay(Tables(spark, data_dir).request_log()))
+    return job.backfill(Tables(spark, data_dir).request_log())
 
 
 def stream_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the search log, and return per hour how much of it the saved model understands."""
     tables = Tables(spark, data_dir)
     job = ModelCoverage(tables.known_tokens(), scratch_folder(spark, "coverage"))
-    return job.catch_up(replay(tables.request_log()))
+    return job.backfill(tables.request_log())
 
 
 def _add_to_totals(totals: StoredTable, increments: DataFrame, version: int) -> None:
     """Add each column of ``increments`` to the stored row of its key, and write only those rows."""
     if totals.exists(before=version):
-        earlier = totals.read(before=version).join(increments, totals.key, "left_semi")
+        increments = checkpoint(increments)
+        earlier = totals.read(before=version, among=increments.select(*totals.key))
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in totals.key)
         increments = increments.unionByName(earlier).groupBy(*totals.key).agg(*sums)
     totals.merge(increments, version)

@@ -9,16 +9,16 @@ from stockpot.functions.tokens import digest
 from stockpot.operators.cleaning import ROW_ORDER, first_per, is_complete, tokenized
 from stockpot.operators.edits import is_ignored, newer_than_stored, winning_edits
 from stockpot.operators.embedding import TokenModel
-from stockpot.operators.joins import lookup
 from stockpot.operators.recommender import vector_index
 from stockpot.operators.sizing import checkpoint, measure
 from stockpot.plans.corpus.ingest import unpacked_delivery
+from stockpot.session import batched_listing
 from stockpot.sources.deliveries import read_delivery
-from stockpot.sources.folders import batched_listing, literal_path, scratch_folder
+from stockpot.sources.folders import literal_path, scratch_folder
 from stockpot.sources.schemas import RAW_COLUMNS
 from stockpot.sources.store import DELETED
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import ANY_FILE_AGE, MAX_FILES_PER_BATCH, StreamJob, replay
+from stockpot.streaming.job import ANY_FILE_AGE, MAX_FILES_PER_BATCH, StreamJob
 
 _CORPUS = (
     "id string, name string, ingredients array<string>, steps string, source string, copies bigint"
@@ -52,7 +52,7 @@ class CorpusIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.rejected_files = self.table("rejected_files")
-        self.lists = self.table("lists", ["list"])
+        self.lists = self.table("lists", ["list", "method"])
         self.corpus = self.table("corpus", ["method"])
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -67,15 +67,14 @@ class CorpusIngest(StreamJob):
         arrived = first_per(tokenized(delivery.records), "ingredients", copies=F.count("*"))
         contenders = checkpoint(arrived.withColumns(keys))
         if self.lists.exists(before=version):
-            stored = self.lists.read(before=version)
-            held = lookup(stored, contenders.select("list"), "list", "left_semi")
+            held = self.lists.read(before=version, among=contenders.select("list"))
             contenders = checkpoint(contenders.unionByName(held))
-        firsts = first_per(contenders, "ingredients", copies=F.sum("copies"))
-        self.lists.merge(firsts.withColumns(keys), version)
+        firsts = first_per(contenders, "ingredients", copies=F.sum("copies")).withColumns(keys)
+        entries = contenders.select(*keys).distinct().join(firsts, list(keys), "left")
+        self.lists.merge(entries.withColumn(DELETED, F.col("copies").isNull()), version)
 
         methods = measure(contenders.select("method").distinct())
-        rivals = lookup(self.lists.read(), methods, "method", "left_semi")
-        winners = first_per(rivals, "method", (*ROW_ORDER, "copies"))
+        winners = first_per(self.lists.read(among=methods), "method", (*ROW_ORDER, "copies"))
         decided = methods.frame.join(winners, "method", "left")
         self.corpus.merge(decided.withColumn(DELETED, ~is_complete()), version)
 
@@ -109,7 +108,8 @@ class IndexUpserts(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         self.quarantine.merge(batch.where(is_ignored()).distinct(), version)
-        stored = self.index.read(before=version, with_deleted=True)
+        edited = batch.select("rec_id").distinct()
+        stored = self.index.read(before=version, among=edited, with_deleted=True)
         newer = newer_than_stored(winning_edits(batch, ("ingredients",)), stored)
         self.index.merge(self.model.embed(newer, "ingredients").drop("ingredients"), version)
 
@@ -129,4 +129,4 @@ def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the edit log into the catalog's index, and return the index."""
     tables = Tables(spark, data_dir)
     job = IndexUpserts(tables.catalog(), tables.model(), scratch_folder(spark, "index"))
-    return job.catch_up(replay(tables.edit_log()))
+    return job.backfill(tables.edit_log())

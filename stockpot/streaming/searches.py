@@ -16,7 +16,7 @@ from stockpot.plans.catalog.index import store_index
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, first_arrivals, replay
+from stockpot.streaming.job import StreamJob, first_arrivals
 
 
 class RequestAnswers(StreamJob):
@@ -69,7 +69,7 @@ class StandingSearches(StreamJob):
         found = attach(hits, versions.drop("tokens"), "edit_id")
         contenders = found.withColumn("is_new", F.lit(True))
         if self.best.exists(before=version):
-            stored = self.best.read(before=version).join(found, "search", "left_semi")
+            stored = self.best.read(before=version, among=found.select("search").distinct())
             held = stored.select("search", F.inline("hits"), F.lit(False).alias("is_new"))
             both = contenders.unionByName(held)
             # An edit that is delivered again must not take a second place.
@@ -93,11 +93,11 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "answers")
     catalog, model = tables.catalog(), tables.model()
     recommender = Recommender(catalog, model, store_index(catalog, model, f"{folder}/index"))
-    return RequestAnswers(recommender, folder).catch_up(replay(tables.request_log()))
+    return RequestAnswers(recommender, folder).backfill(tables.request_log())
 
 
 def stream_standing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the edit log past every session's last search, and return the best versions."""
     tables = Tables(spark, data_dir)
     job = StandingSearches(tables.request_log(), tables.model(), scratch_folder(spark, "standing"))
-    return job.catch_up(replay(tables.edit_log()))
+    return job.backfill(tables.edit_log())

@@ -12,7 +12,7 @@ from stockpot.operators.visits import VISIT_GAP, visits_of
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import DELETED
 from stockpot.sources.tables import Tables
-from stockpot.streaming.job import StreamJob, first_arrivals, replay
+from stockpot.streaming.job import StreamJob, first_arrivals
 
 PATIENCE = timedelta(minutes=30)
 
@@ -44,7 +44,8 @@ class Visits(StreamJob):
             shifted("requested_at", -self.gap).alias("started_at"),
             shifted("requested_at", self.gap).alias("ended_at"),
         )
-        stored = self.visits.read(before=version).select(*within_reach.columns)
+        sessions = batch.select("session_id").distinct()
+        stored = self.visits.read(before=version, among=sessions).select(*within_reach.columns)
         outdated = checkpoint(_overlapping(stored, "started_at", "ended_at", within_reach))
         touched = outdated.union(batch.select("session_id", "requested_at", "requested_at"))
         requests = _overlapping(self.requests.read(), "requested_at", "requested_at", touched)
@@ -104,14 +105,14 @@ class RequestSelections(StreamJob):
 def stream_request_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the search log, and return every visit with its first and last keywords."""
     job = Visits(spark, scratch_folder(spark, "visits"))
-    return job.catch_up(replay(Tables(spark, data_dir).request_log()))
+    return job.backfill(Tables(spark, data_dir).request_log())
 
 
 def stream_request_selections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both logs, and return each request with each recipe it led to, or with none."""
     tables = Tables(spark, data_dir)
     job = RequestSelections(spark, scratch_folder(spark, "selections"))
-    return job.catch_up(replay(tables.request_log()), replay(tables.selection_log()))
+    return job.backfill(tables.request_log(), tables.selection_log())
 
 
 def _overlapping(rows: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:

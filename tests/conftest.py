@@ -1,12 +1,11 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from stockpot.session import local_session
+from stockpot.session import configured, local_session
 from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests import kitchen
 
@@ -27,21 +26,6 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast, and blocks tiny."""

@@ -6,11 +6,11 @@ from stockpot.operators.cleaning import clean, indexed
 from stockpot.plans.corpus.ingest import ingest_folder
 from stockpot.plans.corpus.prepare import store_corpus
 from stockpot.plans.corpus.profile import approx_source_cardinalities
+from stockpot.session import configured
 from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from tests.by_hand import ByHand, tokens_of
 from tests.comparing import assert_same_rows, rows_of
-from tests.conftest import configured
 from tests.kitchen import HEADER
 
 

@@ -59,7 +59,7 @@ def test_the_learned_ranking_beats_the_plain_score_on_the_latest_days(spark, dat
 def test_held_out_selections_do_not_reach_the_saved_model(spark, kitchen_dir, tmp_path):
     tables = Tables(spark, kitchen_dir)
     is_held_out = F.col("request_id") % 2 == 0
-    hits = described_hits(tables.requests(), tables.recommender())
+    hits = described_hits(tables.requests("requested_at"), tables.recommender())
     hits = hits.withColumn("held_out", is_held_out)
     blind = learn_and_validate(hits, tables.selections().where(~is_held_out), f"{tmp_path}/blind")
     learn_and_validate(hits, tables.selections(), f"{tmp_path}/usual")

@@ -7,8 +7,8 @@ from stockpot.operators.joins import attach, lookup, match
 from stockpot.operators.linear import weighted_means
 from stockpot.operators.ranking import number_rows
 from stockpot.operators.sizing import measure
+from stockpot.session import configured
 from tests.comparing import assert_same_rows, rows_of
-from tests.conftest import configured
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -15,6 +15,7 @@ from stockpot.operators.vector_checks import accepted_model
 from stockpot.plans.models import train
 from stockpot.plans.models.replacement import align_model_versions, import_vectors
 from stockpot.plans.models.tuning import tune
+from stockpot.session import configured
 from stockpot.settings import BROADCAST_BYTES
 from stockpot.sources.models import load_model, require_same_model, save_model
 from stockpot.sources.store import read_table
@@ -22,7 +23,6 @@ from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
 from tests.by_hand import ByHand
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.conftest import configured
 
 
 @pytest.fixture(scope="module")

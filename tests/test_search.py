@@ -114,7 +114,7 @@ def test_a_stopped_run_resumes_after_its_finished_stages(spark, kitchen_dir, tmp
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(end_to_end, "vector_index", stop)
         end_to_end.run_all_stages(scrape, str(tmp_path))
-    half_written = tmp_path / "index" / "v000000-full-stopped"
+    half_written = tmp_path / "index" / "full-000000-000000-stopped"
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("made-up remains of a stopped write")
 

@@ -10,9 +10,10 @@ from stockpot.operators import tiles
 from stockpot.operators.cells import CellIndex
 from stockpot.operators.diversity import diverse_picks
 from stockpot.operators.similarity import VectorSearch, nearest_others
+from stockpot.session import configured
 from tests.by_hand import pick_diverse, top
 from tests.comparing import assert_same_rows
-from tests.conftest import NO_BROADCASTS, configured
+from tests.conftest import NO_BROADCASTS
 
 
 def clustered(count: int, seed: int) -> np.ndarray:

@@ -32,34 +32,37 @@ def test_a_stopped_write_leaves_the_old_table_in_force(spark, tmp_path):
 
 def test_files_without_the_success_marker_are_no_table(spark, tmp_path):
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(3).write.options(**unmarked).parquet(f"{tmp_path}/v000000-full-stopped")
+    spark.range(3).write.options(**unmarked).parquet(f"{tmp_path}/full-000000-000000-stopped")
     assert not StoredTable(spark, str(tmp_path)).exists()
     with pytest.raises(AnalysisException):
         read_table(spark, str(tmp_path))
 
 
-def test_changes_are_merged_by_key_and_folded_in_time(spark, tmp_path, rows):
-    table = StoredTable(spark, str(tmp_path), ["key"], max_changes=2)
+def test_changes_are_merged_by_key_without_touching_earlier_files(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), ["key"], fold_every=2)
     table.replace(rows((1, "a", None), (2, "b", None), (3, "c", None)).drop("deleted"))
     original = files_in(tmp_path)
     table.merge(rows((1, "x", False), (2, None, True)))
     table.merge(rows((1, "y", False), (4, "d", False)))
     assert_same_rows(table.read(), [(1, "y"), (3, "c"), (4, "d")])
     assert_same_rows(table.read(before=2), [(1, "x"), (3, "c")])
+    assert_same_rows(table.read(among=spark.range(4).toDF("key")), [(1, "y"), (3, "c")])
 
-    table.merge(rows((3, None, True)))
-    assert len(list(tmp_path.glob("v000003-full-*"))) == 1
+    table.compact()
+    assert all("/full-" in file for file in table.read().inputFiles())
+    table.merge(rows((3, None, True)), version=3)
     reopened = StoredTable(spark, str(tmp_path), ["key"])
     assert_same_rows(reopened.read(), [(1, "y"), (4, "d")])
     assert reopened.read(with_deleted=True).count() == 4
     assert original.items() <= files_in(tmp_path).items()
 
 
-def test_a_version_is_written_only_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    for version in (1, 2, 2, 1):
+def test_each_version_is_stored_once_and_many_are_folded_into_few(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), fold_every=2)
+    for version in (1, 2, 2, 1, 3, 4, 5, 6, 6):
         table.merge(spark.range(version, version + 1), version)
-    assert_same_rows(table.read(), [(1,), (2,)])
+    assert_same_rows(table.read(), zip(range(1, 7)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
 def test_redoing_a_day_touches_only_its_folder(spark, tmp_path):

@@ -109,7 +109,8 @@ def test_late_requests_are_set_aside_from_the_trends(spark, interrupted, tables)
     make_job = partial(TrendingIngredients, spark)
     job = interrupted("stream_trending_ingredients", make_job, "keyword_requests")
     delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
-    assert_same_rows(job.late_requests.read(), rows_of(tables.requests().where(delay > 7200e6)))
+    late = tables.request_log().where(delay > 7200e6).distinct()
+    assert_same_rows(job.late_requests.read(), rows_of(late))
 
 
 def test_late_requests_correct_the_coverage_of_their_hour(interrupted, tables):
