@@ -57,7 +57,8 @@ def recommend(spark: SparkSession, given: Arguments) -> None:
     """Print the recipes closest to some keywords, one JSON object per line."""
     hits = _recommender(spark, given).recommend(given.keywords, given.limit, given.min_score)
     shown = hits.withColumn("ingredients", without_notes("ingredients")).toArrow().to_pandas()
-    print(shown.to_json(orient="records", lines=True, force_ascii=False), end="")
+    if not shown.empty:
+        print(shown.to_json(orient="records", lines=True, force_ascii=False), end="")
 
 
 def batch(spark: SparkSession, given: Arguments) -> None:

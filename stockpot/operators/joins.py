@@ -50,6 +50,14 @@ def match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return joined.drop(*shards)
 
 
+def sized_join(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str) -> DataFrame:
+    """Like `lookup`, for ``rows`` that need no salting because their keys are unique."""
+    table = measure(table)
+    if table.is_small:
+        return rows.join(F.broadcast(table.frame), on, how)
+    return shuffled_join(rows, table.frame, on, how)
+
+
 def shuffled_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """A join on keys without skew that never broadcasts.
 

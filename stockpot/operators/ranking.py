@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpot.operators.joins import lookup
 from stockpot.operators.sizing import checkpoint
 
 
@@ -21,6 +22,14 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
 
+def rank_in_large_groups(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Give every row its ``rank`` in its group, where a group may be too large for one task."""
+    numbered = number_rows(checkpoint(rows), [group, *order], "_place")
+    starts = numbered.groupBy(group).agg((F.min("_place") - 1).alias("_before"))
+    rank = (F.col("_place") - F.col("_before")).cast("int").alias("rank")
+    return lookup(numbered, starts, group).select(*rows.columns, rank)
+
+
 def in_rank_order(*columns: str) -> Column:
     """Aggregate the few ranked rows of a group into an array of structs, best first."""
     return F.sort_array(F.collect_list(F.struct("rank", *columns)))
@@ -44,7 +53,5 @@ def number_rows(
     counts = ranges["rows"].to_numpy()
     shifts = start + np.cumsum(counts) - counts - ranges["first"].to_numpy()
     offsets = pa.table({"_range": ranges["_range"], "_shift": shifts})
-    return (
-        placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
-        .select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)
-    )
+    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_range")
+    return shifted.select((F.col("_slot") + F.col("_shift")).alias(name), *rows.columns)

@@ -12,7 +12,7 @@ from stockpot.functions.matrices import Columns, map_batches
 from stockpot.functions.vectors import best_first, comparable, fingerprint
 from stockpot.operators.cells import CellIndex
 from stockpot.operators.joins import lookup, shuffled_join
-from stockpot.operators.ranking import top_per_group
+from stockpot.operators.ranking import rank_in_large_groups, top_per_group
 from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.operators.tiles import (
     Block,
@@ -53,15 +53,16 @@ class VectorSearch:
         ``limit`` is a number or names a column of ``queries``. The result has the query's key,
         ``rank``, the item's key and ``score``.
         """
-        return ranked(self.candidates(queries, limit, min_score), limit)
+        asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
+        found = self._candidates(asked, scan, min_score)
+        if isinstance(limit, str):
+            limit = asked.agg(F.max("limit")).first()[0] or 0
+        return ranked(found, limit)
 
     def candidates(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
         """Unranked rows that include those of `nearest`: the best that each task has seen."""
         asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
-        if scan == self._scan_cells and min_score < _HIGH_FLOOR:
-            asked = self._with_raised_floors(asked)
-        found = scan(asked, best_matches, candidate_schema(queries, self._frame))
-        return found.toDF(queries.columns[0], self._frame.columns[0], "score", "limit")
+        return self._candidates(asked, scan, min_score)
 
     def matches(self, queries: DataFrame, min_score: float) -> DataFrame:
         """Every pair scoring at least ``min_score``: the two keys and ``score``."""
@@ -91,6 +92,12 @@ class VectorSearch:
             return measured.frame, self._scan_items
         return measured.frame, self._scan_queries if self._items_are_few() else self._scan_cells
 
+    def _candidates(self, asked: DataFrame, scan: _Scan, min_score: float) -> DataFrame:
+        if scan == self._scan_cells and min_score < _HIGH_FLOOR:
+            asked = self._with_raised_floors(asked)
+        found = scan(asked, best_matches, candidate_schema(asked, self._frame))
+        return found.toDF(asked.columns[0], self._frame.columns[0], "score", "limit")
+
     def _scan_items(self, few_queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         shared = _broadcast(few_queries)
 
@@ -128,7 +135,8 @@ class VectorSearch:
         The higher floor rules out far more buckets than the threshold alone would.
         """
         schema = candidate_schema(queries, self._frame)
-        at_home = self._cells.scan(queries.withColumn("probes", F.lit(1)), best_matches, schema)
+        modest = queries.where(F.col("limit") <= block_rows(queries.sparkSession))
+        at_home = self._cells.scan(modest.withColumn("probes", F.lit(1)), best_matches, schema)
         hits = top_per_group(at_home, "query", best_first("item"), F.col("limit"))
         key = queries.columns[0]
         last = hits.where(F.col("rank") == F.col("limit")).select(
@@ -150,12 +158,18 @@ def candidate_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"{_pair_schema(queries, items)}, limit bigint"
 
 
-def ranked(candidates: DataFrame, limit: int | str) -> DataFrame:
-    """Merge the candidates of all tasks into each query's ranking."""
+def ranked(candidates: DataFrame, limit: int) -> DataFrame:
+    """Merge the candidates of all tasks into each query's ranking.
+
+    A ranking ends at ``limit``, or earlier at the query's own if there is a column ``limit``.
+    """
     query, item = candidates.columns[:2]
-    wanted = F.col("limit") if isinstance(limit, str) else limit
-    hits = top_per_group(candidates, query, best_first(item), wanted)
-    return hits.select(query, "rank", item, "score")
+    if limit <= block_rows(candidates.sparkSession):
+        hits = top_per_group(candidates, query, best_first(item), limit)
+    else:
+        hits = rank_in_large_groups(candidates, query, best_first(item))
+    own_limit = F.col("limit") if "limit" in candidates.columns else limit
+    return hits.where(F.col("rank") <= own_limit).select(query, "rank", item, "score")
 
 
 def exact_nearest(queries: DataFrame, items: DataFrame, limit: int, min_score: float) -> DataFrame:

@@ -53,10 +53,13 @@ def measure(rows: DataFrame | Measured) -> Measured:
     return Measured(stored, count, size or 0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan or checkpoint of few splits out to all cores; leave a larger one unshuffled."""
-    tasks = cores(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan or checkpoint of few splits out to all cores; leave anything else unshuffled."""
+    # Asking an adaptive plan for its partitions would run all of its shuffles.
+    if rows._jdf.queryExecution().executedPlan().nodeName() == "AdaptiveSparkPlan":
+        return rows
+    tasks = cores(rows.sparkSession)
+    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
 
 
 def cores(spark: SparkSession) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.vectors import best_first
 from stockpot.operators.edits import ingredient_changes
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, sized_join
 from stockpot.operators.ranking import in_rank_order, top_per_group
 from stockpot.operators.recommender import Recommender, SearchLog, vector_index
 from stockpot.operators.sizing import checkpoint, measure
@@ -37,7 +37,7 @@ def refresh_answers(answers: StoredTable, before: Recommender, edits: DataFrame)
     changes = checkpoint(ingredient_changes(before.catalog, edits))
     touched = measure(changes.select("rec_id"))
     new_entries = checkpoint(vector_index(changes, before.model))
-    kept_entries = lookup(before.index, touched, "rec_id", "left_anti")
+    kept_entries = sized_join(before.index, touched, "rec_id", "left_anti")
     index = kept_entries.select(*new_entries.columns).union(new_entries)
 
     stored = answers.read()

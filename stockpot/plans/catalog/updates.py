@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.tokens import digest
 from stockpot.operators.cleaning import clean, indexed
 from stockpot.operators.edits import is_ignored, newer_than_stored, winning_edits
+from stockpot.operators.sizing import checkpoint, measure
 from stockpot.sources.catalogs import recipe_table
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.schemas import CATALOG_COLUMNS
@@ -19,14 +20,9 @@ def merge_scrape(catalog: StoredTable, scrape: DataFrame) -> DataFrame:
     They are numbered on from the highest ``rec_id`` ever used. The merged catalog is returned, with
     the added rows marked ``is_new``.
     """
-    stored = catalog.read()
     highest = catalog.read(with_deleted=True).agg(F.max("rec_id")).first()[0]
     first_new = 0 if highest is None else highest + 1
-    unseen = clean(scrape)
-    for column in ("steps", "ingredients"):
-        served = stored.select(digest(column).alias("served")).distinct()
-        unseen = unseen.join(served, digest(column) == F.col("served"), "left_anti")
-    catalog.merge(indexed(unseen, first_new))
+    catalog.merge(indexed(_unseen(checkpoint(clean(scrape)), catalog.read()), first_new))
     return catalog.read().select(*CATALOG_COLUMNS, (F.col("rec_id") >= first_new).alias("is_new"))
 
 
@@ -59,6 +55,19 @@ def apply_recipe_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_edits(_stored_copy(tables), tables.edit_log(), quarantine)
 
 
+def _unseen(recipes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``recipes`` whose list and method no recipe of ``catalog`` has, from one scan of it."""
+    digests = [digest("ingredients"), digest("steps")]
+    either = F.explode(F.array(*digests)).alias("served")
+    served, sought = catalog.select(either), measure(recipes.select(either))
+    if sought.is_small:
+        served = served.join(F.broadcast(sought.frame), "served", "left_semi")
+    served = checkpoint(served.distinct())
+    for own in digests:
+        recipes = recipes.join(served, own == F.col("served"), "left_anti")
+    return recipes
+
+
 def _stored_copy(tables: Tables) -> StoredTable:
     copy = recipe_table(tables.spark, scratch_folder(tables.spark, "catalog"))
     copy.replace(tables.catalog())

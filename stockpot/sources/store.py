@@ -13,14 +13,13 @@ later one covers are not read any more; removing them is left to the owner's ret
 import re
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, sized_join
 from stockpot.operators.sizing import Measured, measure
 from stockpot.sources.folders import child_names, exists, literal_path
 
@@ -107,19 +106,29 @@ class StoredTable:
         if not live:
             raise FileNotFoundError(f"{self.folder} holds no finished table")
         wanted = None if among is None else measure(among)
-        parts = {}
-        for kind in dict.fromkeys(part.kind for part in live):
-            scan = self._scan([part for part in live if part.kind == kind])
-            parts[kind] = lookup(scan, wanted, wanted.frame.columns, "semi") if wanted else scan
-        if _CHANGES in parts:
-            parts[_CHANGES] = self._newest(parts[_CHANGES]).drop(_VERSION)
-            if self.key and _FULL in parts:
-                parts[_FULL] = parts[_FULL].join(parts[_CHANGES], self.key, "left_anti")
-        rows = reduce(_stacked, parts.values())
+
+        def scan(kind: str) -> DataFrame | None:
+            parts = [part for part in live if part.kind == kind]
+            if parts and wanted:
+                join = sized_join if wanted.frame.columns == self.key else lookup
+                return join(self._scan(parts), wanted, wanted.frame.columns, "left_semi")
+            return self._scan(parts) if parts else None
+
+        rows = self._apply(scan(_FULL), scan(_CHANGES))
         if with_deleted or DELETED not in rows.columns:
             return rows
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
+    def _apply(self, full: DataFrame | None, changes: DataFrame | None) -> DataFrame:
+        if changes is None:
+            return full
+        newest = self._newest(changes).drop(_VERSION)
+        if full is None:
+            return newest
+        if self.key:
+            full = sized_join(full, changes.select(*self.key).distinct(), self.key, "left_anti")
+        return _stacked(full, newest)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         if not self.key:
             return changes
