@@ -15,13 +15,18 @@ from stockpot.functions.matrices import (
     map_batches,
     row_norms,
     to_matrix,
+    to_vectors,
     with_fields,
 )
-from stockpot.operators.sizing import checkpoint
+from stockpot.operators.linear import weighted_means
+from stockpot.operators.sizing import measure
 from stockpot.settings import SEED
 
 # Points nearer than this differ only by floating-point noise.
-_SAME_POINT = 1e-12
+_SAME_POINT = 1e-9
+_PIECES_PER_CLUSTER = 5
+_SAMPLE_PER_CLUSTER = 250
+_SETTLED_SHARE = 0.01
 
 
 def kmeans_centres(points: DataFrame, count: int, **options: float | str) -> np.ndarray:
@@ -41,21 +46,26 @@ def kmeans_centres(points: DataFrame, count: int, **options: float | str) -> np.
 def split_into_clusters(points: DataFrame, count: int) -> DataFrame:
     """Add a ``cluster`` number to each row: ``count`` of them, or one per distinct ``vector``.
 
-    K-means can end with empty or coinciding centres when many rows are copies. Such a centre is
-    replaced by the row that lies farthest from its own.
+    K-means is only as good as its start. So a sample is first cut into too many clusters, and these
+    are merged. Passes over all rows then refine the centres until hardly a row would move.
     """
-    points = checkpoint(points)
-    centres = kmeans_centres(points, count, maxIter=100, tol=5e-3)
-    if len(centres) == 0:
+    stored = measure(points)
+    points = stored.frame
+    if stored.rows == 0:
         return points.withColumn("cluster", F.lit(0))
+    sample = points.sample(min(1.0, _SAMPLE_PER_CLUSTER * count / stored.rows), SEED)
+    pieces = kmeans_centres(sample, _PIECES_PER_CLUSTER * count, maxIter=3)
+    sizes, means, _ = _refine(sample, pieces, pieces)
+    centres, earlier = _merge_closest(means, sizes, count), None
     while True:
-        assigned = checkpoint(nearest_centre(points, centres))
-        farthest = F.max(F.struct("distance", "vector")).alias("farthest")
-        clusters = assigned.groupBy("cluster").agg(farthest).collect()
-        distance, outlier = max(cluster.farthest for cluster in clusters)
-        if len(clusters) == count or distance <= _SAME_POINT:
-            return assigned.drop("distance")
-        centres = np.vstack([centres[[cluster.cluster for cluster in clusters]], outlier])
+        _, means, moved = _refine(points, centres, centres if earlier is None else earlier)
+        if earlier is not None and moved <= _SETTLED_SHARE:
+            return nearest_centre(points, earlier).drop("distance")
+        outlier = _farthest(points, means) if len(means) < count else None
+        if outlier is None:
+            earlier, centres = centres, means
+        else:
+            earlier, centres = None, np.vstack([means, outlier])
 
 
 def nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -63,9 +73,54 @@ def nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            vectors = to_matrix(batch["vector"])
-            distances = np.stack([row_norms(vectors - centre) for centre in centres])
+            distances = _distances(to_matrix(batch["vector"]), centres)
             nearest = {"cluster": distances.argmin(axis=0), "distance": distances.min(axis=0)}
             yield columns_of(batch) | nearest
 
     return map_batches(points, assign, with_fields(points.schema, "cluster int, distance double"))
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.stack([row_norms(vectors - centre) for centre in centres])
+
+
+def _refine(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """One k-means pass: each non-empty cluster's size and mean, and the share of rows that moved.
+
+    A row has moved if it was in another cluster under the ``earlier`` centres. That flag is
+    appended to its vector, so one aggregation averages both.
+    """
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            vectors = to_matrix(batch["vector"])
+            now, before = (_distances(vectors, some).argmin(axis=0) for some in (centres, earlier))
+            flagged = to_vectors(np.column_stack([vectors, now != before]))
+            yield {"cluster": now, "weight": np.ones(len(batch)), "vector": flagged}
+
+    schema = "cluster int, weight double, vector array<double>"
+    assigned = map_batches(points.select("vector"), assign, schema)
+    clusters = weighted_means(assigned, "cluster").toArrow().sort_by("cluster")
+    sizes, means = clusters["weight"].to_numpy(), to_matrix(clusters["vector"])
+    return sizes, means[:, :-1], np.average(means[:, -1], weights=sizes)
+
+
+def _merge_closest(means: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
+    """Merge the two clusters that lose least by it (Ward's rule) until ``count`` are left."""
+    while len(means) > count:
+        losses = _distances(means, means) ** 2 / np.add.outer(1 / sizes, 1 / sizes)
+        np.fill_diagonal(losses, np.inf)
+        pair = list(np.unravel_index(losses.argmin(), losses.shape))
+        merged = np.average(means[pair], axis=0, weights=sizes[pair])
+        means = np.vstack([np.delete(means, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return means
+
+
+def _farthest(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """The vector farthest from all ``centres``, unless every vector lies on one of them."""
+    farthest = F.max(F.struct("distance", "vector"))
+    distance, vector = nearest_centre(points, centres).agg(farthest).first()[0]
+    return vector if distance > _SAME_POINT else None

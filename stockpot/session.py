@@ -9,6 +9,8 @@ _SETTINGS = {
     # Let Spark broadcast a side of a join only after measuring it, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Let Spark drop its checkpoints once no DataFrame needs them, which a stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job is a chain of many short queries, so the fixed cost of planning each one adds up.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,16 +1,20 @@
 import csv
+import io
+import random
 
 import pytest
 
 from stockpot.operators.cleaning import clean, indexed
-from stockpot.plans.corpus.ingest import ingest_folder
+from stockpot.plans.corpus.ingest import ingest_folder, ingest_multiline_csv, ingest_recipe_csv
 from stockpot.plans.corpus.prepare import store_corpus
 from stockpot.plans.corpus.profile import approx_source_cardinalities
 from stockpot.session import configured
 from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
+from stockpot.specifications import specification
+from tests import kitchen
 from tests.by_hand import ByHand, tokens_of
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 from tests.kitchen import HEADER
 
 
@@ -56,6 +60,29 @@ def test_a_file_split_over_many_tasks_comes_back_whole(spark, tmp_path, delivere
     assert_same_rows(records, [("big.csv", *row, True) for row in rows])
 
 
+@pytest.mark.parametrize("job", [ingest_recipe_csv, ingest_multiline_csv])
+def test_random_records_are_parsed_as_specified(spark, tmp_path, job):
+    draw = random.Random(0)
+
+    def field() -> str:
+        # Made-up noise. A quote never follows a line break, where a line would mistake its role.
+        lines = ["".join(draw.choices('a ,"\\#\té', k=draw.randrange(4)))]
+        lines += ["".join(draw.choices("b,", k=2)) + "c" for _ in range(draw.choice([0, 0, 1, 2]))]
+        return draw.choice(["\n", "\r\n", "\r"]).join(lines)
+
+    text = io.StringIO()
+    records = ([field() for _ in range(draw.choice([1, 4, 5, 5, 5, 6]))] for _ in range(3000))
+    csv.writer(text).writerows([HEADER.split(","), *records])
+    data_dir = kitchen.write(tmp_path, recipe_files=[("noise.csv", kitchen.START, text.getvalue())])
+    assert_matches_sql(job(spark, data_dir), specification(job.__name__), data_dir)
+
+
+def test_a_quote_that_is_never_closed_spoils_only_its_line(spark, tmp_path, delivered):
+    (delivered / "open.csv").write_text(f'{HEADER}\n1,"b,c,d,e\n2,b,c,d,e\n3,b,c,d,e\n')
+    records = ingest_folder(spark, str(delivered), f"{tmp_path}/report", multiline=True)
+    assert_same_rows(records.select("id", "well_formed"), [("1", False), ("2", True), ("3", True)])
+
+
 def test_cleaning_ignores_order_partitioning_and_repeats(spark, kitchen_dir):
     scrape = Tables(spark, kitchen_dir).scrape()
     stirred = scrape.union(scrape).repartition(7, "steps")

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from stockpot.operators.embedding import TokenModel
+from stockpot.operators.recommender import SearchLog
 from stockpot.plans.catalog.neighbors import approx_similar_recipes
 from stockpot.plans.search import end_to_end
 from stockpot.plans.search.batch import approx_recommend_batch, recommend_from_compressed_index
@@ -35,6 +36,17 @@ def data_dir(request, kitchen_dir, data_root) -> str:
     return kitchen_dir if request.param == "awkward" else str(data_root / "sf0.01")
 
 
+def test_scoring_reads_only_the_lists_and_cuts_rankings_before_the_shuffle(
+    spark, kitchen_dir, capsys
+):
+    tables = Tables(spark, kitchen_dir)
+    tables.recommender().answer(SearchLog(tables.requests()).searches()).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<rec_id:bigint,ingredients:array<string>>" in plan
+    assert "row_number(), 5, Partial" in plan
+    assert "Join" not in plan and "Cartesian" not in plan and "BatchEvalPython" not in plan
+
+
 def test_approximate_answers_are_nearly_exact(spark, data_dir):
     data = ByHand(data_dir)
     assert_nearly_exact(approx_recommend_batch(spark, data_dir), data.scores(data.requests))
