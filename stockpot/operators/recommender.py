@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from stockpot.functions.tokens import digest, keyword_tokens
 from stockpot.functions.vectors import cosine
 from stockpot.operators.embedding import TokenModel
-from stockpot.operators.joins import attach, lookup
+from stockpot.operators.joins import attach, lookup, sized_join
 from stockpot.operators.similarity import VectorSearch
-from stockpot.operators.sizing import spread
+from stockpot.operators.sizing import Measured, measure, spread
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 
 DETAILS = ("name", "ingredients", "steps")
@@ -57,7 +57,7 @@ class SearchLog:
         """The `searches`, each with the number of requests that make it, as ``copies``."""
         return self.requests.groupBy("search", *self._content).agg(F.count("*").alias("copies"))
 
-    def hand_out(self, answers: DataFrame, how: str = "inner") -> DataFrame:
+    def hand_out(self, answers: DataFrame | Measured, how: str = "inner") -> DataFrame:
         """Join every request to the ``answers`` of its search."""
         return lookup(self.requests, answers, "search", how)
 
@@ -99,6 +99,17 @@ class Recommender:
         details = self.catalog.select("rec_id", *columns)
         return attach(hits, details, "rec_id").select(*hits.columns, *columns)
 
+    def hand_out(self, log: SearchLog, hits: DataFrame, *details: str) -> DataFrame:
+        """Join each request of ``log`` to the ``hits`` of its search and to their ``details``.
+
+        Each recipe's details are fetched once and brought to the requests, so the rows of a recipe
+        that most requests get are made by many tasks.
+        """
+        stored = measure(hits)
+        shown = Measured(stored.frame.select("rec_id").distinct(), stored.rows, stored.bytes)
+        recipes = sized_join(self.catalog.select("rec_id", *details), shown, "rec_id", "left_semi")
+        return lookup(log.hand_out(stored), recipes, "rec_id")
+
     def recommend(
         self,
         keywords: str,
@@ -121,9 +132,8 @@ class Recommender:
         # The limit is part of the search, or one greedy request would make a long answer for all
         # others with the same keywords.
         log = SearchLog(requests.withColumn("wanted", wanted), options=["wanted"])
-        hits = log.hand_out(self.answer(log.searches(), "wanted", min_score))
-        answers = hits.select(*requests.columns, "rank", "rec_id", "score")
-        return self.with_details(answers, *details)
+        answers = self.hand_out(log, self.answer(log.searches(), "wanted", min_score), *details)
+        return answers.select(*requests.columns, "rank", "rec_id", "score", *details)
 
     def scores(self, keywords: str) -> DataFrame:
         """Every ``rec_id`` with its ``score`` for one text; null if either vector is zero."""

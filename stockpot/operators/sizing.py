@@ -11,7 +11,7 @@ from stockpot.sources.folders import scratch_folder, shared_folder
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed table with its exact row count and about its size in memory."""
+    """A table that is cheap to read again, with its row count and about its size in memory."""
 
     frame: DataFrame
     rows: int

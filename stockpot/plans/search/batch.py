@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockpot.functions.times import is_on_utc_date, utc_date
 from stockpot.functions.tokens import keyword_tokens, token_set, without_notes
@@ -75,11 +76,9 @@ def export_rows(
     """The five hits of each distinct request, or of those on one UTC ``day``, ready for export."""
     if day is not None:
         requests = requests.where(is_on_utc_date("requested_at", day))
-    log = SearchLog(requests)
-    hits = recommender.with_details(recommender.answer(log.searches()), "name", "ingredients")
-    return log.hand_out(hits).select(
-        utc_date("requested_at").alias("request_day"), "request_id", *hits.columns[1:]
-    )
+    log = SearchLog(requests.withColumn("request_day", utc_date("requested_at")))
+    rows = recommender.hand_out(log, recommender.answer(log.searches()), "name", "ingredients")
+    return rows.select(*StructType.fromDDL(EXPORT_SCHEMA).names)
 
 
 def embed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from stockpot.operators.ranking import number_rows
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.sizing import checkpoint
 from stockpot.settings import DEFAULT_KEYWORDS, MIN_SCORE, RESULT_LIMIT
-from stockpot.sources.catalogs import open_recommender
 from stockpot.sources.tables import Tables
 
 EXAMPLE_SEARCHES = {"roast": DEFAULT_KEYWORDS, "cake": "flour, eggs, caster sugar, vanilla"}
@@ -42,10 +41,8 @@ def recommend_by_keywords(
     limit: int = RESULT_LIMIT,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """The recipes closest to ``keywords``, best first, with name, ingredients and method."""
-    tables = Tables(spark, data_dir)
-    corpus_path, model_path = tables.path("recipe_catalog"), tables.path("token_vectors")
-    return open_recommender(spark, corpus_path, model_path).recommend(keywords, limit, min_score)
+    """The stored recipes closest to ``keywords`` under the saved model, with their details."""
+    return Tables(spark, data_dir).recommender().recommend(keywords, limit, min_score)
 
 
 def rank_all_recipes(

@@ -40,12 +40,10 @@ def require_new(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} exists already; ask to overwrite it or name another")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in ``folder`` that match a glob ``pattern``; none if it does not exist."""
+    file_system, matching = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(matching) or [])
 
 
 def literal_path(path: str) -> str:

@@ -137,7 +137,8 @@ class StoredTable:
 
     def _live(self, before: int | None = None) -> list[_Subfolder]:
         """The finished subfolders that no later one covers, oldest first."""
-        names = filter(None, map(_SUBFOLDER.fullmatch, child_names(self.spark, self.folder)))
+        children = child_names(self.spark, self.folder, f"{{{_FULL},{_CHANGES}}}-*")
+        names = filter(None, map(_SUBFOLDER.fullmatch, children))
         found = (_Subfolder(int(m[3]), m[1], int(m[2]), f"{self.folder}/{m[0]}") for m in names)
         live = []
         for part in sorted(found, reverse=True):

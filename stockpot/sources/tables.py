@@ -8,11 +8,18 @@ from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.sizing import spread
 from stockpot.sources import schemas
+from stockpot.sources.catalogs import recipe_table
+from stockpot.sources.folders import exists
+from stockpot.sources.models import load_model
 
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder with one ``<table>.parquet`` per table; the README describes their columns."""
+    """A folder with one ``<table>.parquet`` per table.
+
+    A corpus stored in its subfolder ``corpus``, or a model saved in ``model``, is served in place
+    of the table ``recipe_catalog`` or ``token_vectors``.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,6 +43,9 @@ class Tables:
 
     def catalog(self) -> DataFrame:
         """The recipes being served."""
+        stored = recipe_table(self.spark, f"{self.folder}/corpus")
+        if stored.exists():
+            return stored.read().select(*schemas.CATALOG_COLUMNS)
         return self.read("recipe_catalog", schemas.CATALOG)
 
     def edit_log(self) -> DataFrame:
@@ -60,11 +70,13 @@ class Tables:
 
     def model(self) -> TokenModel:
         """The saved model that searches use."""
+        if exists(self.spark, f"{self.folder}/model"):
+            return load_model(self.spark, f"{self.folder}/model")
         return TokenModel(self.read("token_vectors", schemas.TOKEN_VECTORS))
 
     def known_tokens(self) -> DataFrame:
         """The tokens of the saved model, without their vectors."""
-        return self.read("token_vectors", "token string")
+        return self.model().vectors.select("token")
 
     def candidate_vectors(self) -> DataFrame:
         """Unchecked token vectors offered in place of the saved model."""

@@ -48,7 +48,10 @@ class Visits(StreamJob):
         stored = self.visits.read(before=version, among=sessions).select(*within_reach.columns)
         outdated = checkpoint(_overlapping(stored, "started_at", "ended_at", within_reach))
         touched = outdated.union(batch.select("session_id", "requested_at", "requested_at"))
-        requests = _overlapping(self.requests.read(), "requested_at", "requested_at", touched)
+        # A constant bound lets the scan skip the files of older requests.
+        earliest = touched.agg(F.min(F.unix_micros("started_at"))).first()[0] or 0
+        recent = self.requests.read().where(f"requested_at >= timestamp_micros({earliest})")
+        requests = _overlapping(recent, "requested_at", "requested_at", touched)
         changes = visits_of(checkpoint(requests), self.gap).join(
             outdated.select(*self.visits.key), self.visits.key, "full"
         )

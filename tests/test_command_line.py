@@ -1,6 +1,7 @@
 """The whole way from a CSV file to answers, on a dozen recipes whose results are known by hand."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -91,6 +92,8 @@ def test_one_day_can_be_exported_alone(stored, kitchen_dir, tmp_path):
     assert day.name == "request_day=2024-03-10" and list(day.rglob("*.parquet"))
 
 
-def test_any_job_runs_by_name(spark, kitchen_dir, tmp_path):
-    main(["run", "cleaning_stage_counts", kitchen_dir, "--output", f"{tmp_path}/counts"])
-    assert spark.read.parquet(f"{tmp_path}/counts").count() == 5
+def test_jobs_run_by_name_on_the_stored_corpus_and_model(spark, stored, tmp_path):
+    data_dir, output = str(Path(stored[0]).parent), f"{tmp_path}/vocabulary"
+    main(["run", "ingredient_vocabulary", data_dir, "--output", output])
+    unknown = spark.read.parquet(output).where("NOT in_model").select("token")
+    assert_same_rows(unknown, [(" minced",), ("saffron",)])
