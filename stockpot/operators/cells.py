@@ -47,6 +47,7 @@ _MAX_CELLS = 65_536
 _RING_WIDTH = math.radians(10)
 _FIRST_REMOTE_RING = 6
 _SAMPLE_PER_CELL = 40
+_POPULAR_SHARE = 0.7
 # At least this many rows are compared with the layout at once, however large that is.
 _MIN_ROUTED = 32
 # Covers both the rounding of scores and the error of arccos, which peaks near an angle of zero.
@@ -276,14 +277,22 @@ def _routes(layout: _Layout, queries: Block) -> Columns:
 def _pruned_tiles(
     layout: _Layout, queries: Block, batches: Iterable[pa.Table | pa.RecordBatch]
 ) -> Iterator[Tile]:
-    """Tiles of each bucket in ``batches`` with just the queries that need it."""
+    """Tiles of each bucket in ``batches`` with just the queries that need it.
+
+    Buckets that most queries need are scored together for all, as wide tiles are faster.
+    """
     widest = queries.values("widest")
     for batch in batches if len(queries) else ():
         members = batch.sort_by("bucket")
         numbers, sizes = np.unique(members["bucket"].to_numpy(), return_counts=True)
         buckets, starts = np.searchsorted(layout.bucket, numbers), np.cumsum(sizes) - sizes
+        popular = np.zeros(len(members), bool)
         for part in slices(len(buckets), TILE_SCORES // len(queries)):
             needed = layout.reach(queries, widest, buckets[part])
             for askers, start, size in zip(needed.T, starts[part], sizes[part]):
-                bucket = item_blocks([members.slice(start, size)])
-                yield from tiles_of(queries, bucket, np.flatnonzero(askers))
+                if askers.mean() > _POPULAR_SHARE:
+                    popular[start : start + size] = True
+                else:
+                    bucket = item_blocks([members.slice(start, size)])
+                    yield from tiles_of(queries, bucket, np.flatnonzero(askers))
+        yield from tiles_of(queries, item_blocks([members.filter(popular)]))

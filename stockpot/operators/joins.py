@@ -51,7 +51,7 @@ def match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 
 
 def sized_join(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str) -> DataFrame:
-    """Like `lookup`, for ``rows`` that need no salting because their keys are unique."""
+    """Like `lookup`, for ``rows`` that need no salting because none of their keys can be hot."""
     table = measure(table)
     if table.is_small:
         return rows.join(F.broadcast(table.frame), on, how)

@@ -70,23 +70,23 @@ class VectorSearch:
         found = self.scan(queries.withColumn("floor", F.lit(min_score)), every_match, schema)
         return found.toDF(queries.columns[0], self._frame.columns[0], "score")
 
-    def scan(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def scan(self, queries: DataFrame | Measured, reducer: Reducer, schema: str) -> DataFrame:
         """Run ``reducer`` over tiles; each pair that reaches its ``floor`` is in exactly one."""
         asked, scan = self._choose_scan(queries)
         return scan(asked, reducer, schema)
 
     @property
     def _frame(self) -> DataFrame:
-        return self._items.frame if isinstance(self._items, Measured) else self._items
+        return _frame_of(self._items)
 
     def _items_are_few(self) -> bool:
         self._items = measure(self._items)
         return self._items.is_small
 
-    def _choose_scan(self, queries: DataFrame) -> tuple[DataFrame, _Scan]:
+    def _choose_scan(self, queries: DataFrame | Measured) -> tuple[DataFrame, _Scan]:
         """The plan that the sizes allow, and the queries, checkpointed if they were measured."""
         if self._few_items and self._items_are_few():
-            return queries, self._scan_queries
+            return _frame_of(queries), self._scan_queries
         measured = measure(queries)
         if measured.is_small:
             return measured.frame, self._scan_items
@@ -201,6 +201,10 @@ def nearest_others(
     return best.select(key, "rank", "neighbor", "score")
 
 
+def _frame_of(table: DataFrame | Measured) -> DataFrame:
+    return table.frame if isinstance(table, Measured) else table
+
+
 def _pair_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"query {queries.dtypes[0][1]}, item {items.dtypes[0][1]}, score double"
 

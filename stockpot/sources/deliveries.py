@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockpot.operators.joins import lookup
+from stockpot.operators.joins import lookup, sized_join
 from stockpot.operators.sizing import checkpoint
 from stockpot.session import batched_listing
 from stockpot.sources.schemas import RAW_COLUMNS, RAW_RECIPES
@@ -109,8 +109,9 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     it cannot gather the rest of a file into one record.
     """
     in_split = Window.partitionBy("path", "split").orderBy("position")
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
     lines = checkpoint(
-        lines.withColumn("odd", F.regexp_count("text", F.lit('"')) % 2).withColumn(
+        lines.withColumn("odd", quotes % 2).withColumn(
             "odd_in_split", F.sum("odd").over(in_split) - F.col("odd")
         )
     )
@@ -125,7 +126,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
             F.floor(F.sum("odd").over(in_file) / 2).alias("closed_records"),
         )
     )
-    lines = lookup(lines, carried, ["path", "split"])
+    lines = sized_join(lines, carried, ["path", "split"], "inner")
     odd_before = F.col("carried") + F.col("odd_in_split")
     record = F.floor(odd_before / 2)
     is_part = ((F.col("odd") == 1) | (odd_before % 2 == 1)) & (record < F.col("closed_records"))

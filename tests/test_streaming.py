@@ -98,6 +98,13 @@ def test_the_corpus_follows_the_files(spark, interrupted):
     assert_same_rows(job.rejected_files.read().select("header"), headers)
 
 
+def test_a_batch_of_only_an_empty_file_changes_nothing(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "empty.csv").touch()
+    files = watch_deliveries(spark, f"{tmp_path}/inbox")
+    assert CorpusIngest(spark, f"{tmp_path}/job").catch_up(files).isEmpty()
+
+
 def test_the_index_follows_the_edits(interrupted, tables):
     make_job = partial(IndexUpserts, tables.catalog(), tables.model())
     job = interrupted("stream_index_upserts", make_job, "recipe_edits")
