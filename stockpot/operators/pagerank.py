@@ -37,11 +37,12 @@ def pagerank(
     )
     # The state keeps one row per node, so one measurement holds for all steps.
     salted = None if start.is_small else SaltedRows(checkpoint(arcs), "number")
+    receiver, step = F.col("target").alias("number"), _step(damping)
     state, change, total = start.frame, math.inf, None
     while change > tolerance:
         for _ in range(_STEPS_PER_CHECKPOINT):
             sent = salted.join(state) if salted else arcs.join(F.broadcast(state), "number")
-            state = _step(sent, damping)
+            state = sent.groupBy(receiver).agg(*step)
         state = checkpoint(state)
         change, total = state.selectExpr(
             "zeroifnull(max(abs(mass - earlier) / greatest(mass, 1)))", "sum(mass)"
@@ -58,17 +59,22 @@ def _arc(source: str, target: str) -> Column:
     )
 
 
-def _step(sent: DataFrame, damping: float) -> DataFrame:
-    """One step of the walk, overshooting by the factor that converges fastest on any such graph.
+def _step(damping: float) -> list[Column]:
+    """A node's next state, as aggregates over the arcs into it and the states of their sources.
 
-    That shrinks the error to 0.56 per step at the usual damping, where the plain walk gives 0.85.
+    The step overshoots by the factor that converges fastest on any undirected graph. At the usual
+    damping that shrinks the error to 0.56 per step, where the plain walk gives 0.85.
     """
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
-    own = "max(if(weight IS NULL, {}, NULL))".format
-    walked = f"1 + {damping!r}D * zeroifnull(sum(mass * weight / degree))"
-    return sent.groupBy(F.col("target").alias("number")).agg(
-        F.expr(f"{own('partners')} AS partners"),
-        F.expr(f"{own('degree')} AS degree"),
-        F.expr(f"{overshoot!r}D * ({walked}) - {overshoot - 1!r}D * {own('earlier')} AS mass"),
-        F.expr(f"{own('mass')} AS earlier"),
-    )
+
+    def own(column: str) -> Column:
+        return F.max(F.when(F.col("weight").isNull(), F.col(column)))
+
+    inflow = F.zeroifnull(F.sum(F.col("mass") * F.col("weight") / F.col("degree")))
+    mass = overshoot * (1 + damping * inflow) + (1 - overshoot) * own("earlier")
+    return [
+        own("partners").alias("partners"),
+        own("degree").alias("degree"),
+        mass.alias("mass"),
+        own("mass").alias("earlier"),
+    ]
