@@ -115,14 +115,16 @@ class TokenModel:
         size = shape.tokens * (8 * self.size + 40) + (shape.text_bytes or 0)
         return Measured(self.vectors, shape.tokens, size)
 
-    def embed(self, rows: DataFrame, tokens: str) -> DataFrame:
+    def embed(self, rows: DataFrame, tokens: str, keep_tokens: bool = True) -> DataFrame:
         """Add ``token_count``, ``known_count``, ``vector`` and ``norm`` for the list ``tokens``.
 
         The vector is the mean over all tokens with unknown ones as zeros: repeats add weight, and
         unknown tokens shrink it without turning it. A null or empty list has the zero vector.
+        Without ``keep_tokens`` the list itself is dropped, and is spared the way back to Spark.
         """
         added = "token_count int, known_count int, vector array<double>, norm double"
-        return self.map_lists(rows, tokens, _mean_vectors, with_fields(rows.schema, added))
+        kept = rows if keep_tokens else rows.drop(tokens)
+        return self.map_lists(rows, tokens, _mean_vectors, with_fields(kept.schema, added))
 
     def map_lists(
         self,

@@ -17,14 +17,10 @@ from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 DETAILS = ("name", "ingredients", "steps")
 
 
-def vector_index(catalog: DataFrame, model: TokenModel) -> DataFrame:
-    """Embed every recipe: ``rec_id``, ``token_count``, ``known_count``, ``vector``, ``norm``."""
-    return embedded(catalog, model).drop("ingredients")
-
-
-def embedded(catalog: DataFrame, model: TokenModel, *columns: str) -> DataFrame:
-    """The vector index together with the recipes' ``ingredients`` and further ``columns``."""
-    return model.embed(spread(catalog.select("rec_id", "ingredients", *columns)), "ingredients")
+def vector_index(catalog: DataFrame, model: TokenModel, *columns: str) -> DataFrame:
+    """Embed every recipe: its ``rec_id``, further ``columns``, and what `TokenModel.embed` adds."""
+    lists = spread(catalog.select("rec_id", "ingredients", *columns))
+    return model.embed(lists, "ingredients", keep_tokens=False)
 
 
 def searchable(vectors: DataFrame, key: str, *columns: Column | str) -> DataFrame:
@@ -81,8 +77,8 @@ class Recommender:
 
     def queries(self, searches: DataFrame, *columns: str) -> DataFrame:
         """Embed rows of ``search`` and ``tokens`` as the other side of that search."""
-        rows = self.model.embed(searches.select("search", "tokens", *columns), "tokens")
-        return searchable(rows, "search", *columns)
+        lists = searches.select("search", "tokens", *columns)
+        return searchable(self.model.embed(lists, "tokens", keep_tokens=False), "search", *columns)
 
     def answer(
         self, searches: DataFrame, limit: int | str = RESULT_LIMIT, min_score: float = MIN_SCORE

@@ -42,7 +42,7 @@ def train_model(
 def train_ingredient_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A newly learned vector for every token of the catalog, with its number of occurrences."""
     tables = Tables(spark, data_dir)
-    model = train_model(spark, tables.path("recipe_catalog"), scratch_folder(spark, "model"))
+    model = train_model(spark, tables.catalog_path(), scratch_folder(spark, "model"))
     return token_occurrences(tables.catalog()).join(model.vectors, "token")
 
 

@@ -8,7 +8,7 @@ from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.sizing import spread
 from stockpot.sources import schemas
-from stockpot.sources.catalogs import recipe_table
+from stockpot.sources.catalogs import read_recipes
 from stockpot.sources.folders import exists
 from stockpot.sources.models import load_model
 
@@ -41,12 +41,16 @@ class Tables:
         """Delivered CSV files, one per row."""
         return spread(self.read("recipe_files", schemas.RECIPE_FILES))
 
+    def catalog_path(self) -> str:
+        """Where the recipes being served lie."""
+        stored = f"{self.folder}/corpus"
+        return stored if exists(self.spark, stored) else self.path("recipe_catalog")
+
     def catalog(self) -> DataFrame:
         """The recipes being served."""
-        stored = recipe_table(self.spark, f"{self.folder}/corpus")
-        if stored.exists():
-            return stored.read().select(*schemas.CATALOG_COLUMNS)
-        return self.read("recipe_catalog", schemas.CATALOG)
+        if self.catalog_path() == self.path("recipe_catalog"):
+            return self.read("recipe_catalog", schemas.CATALOG)
+        return read_recipes(self.spark, self.catalog_path()).select(*schemas.CATALOG_COLUMNS)
 
     def edit_log(self) -> DataFrame:
         """Upserts and deletes that the catalog does not reflect yet, as they arrived."""

@@ -152,7 +152,7 @@ def test_requests_are_counted_for_the_cluster_with_the_nearest_mean(spark, kitch
 def test_projection_obeys_the_laws_of_principal_components(tables, tmp_path):
     data, index = ByHand(tables.folder), tables.recommender().index
     units = data.units(data.recipes)
-    found = rows_of(structure.project_index(index, 100, 16, str(tmp_path)))
+    found = rows_of(structure.project_recipe_vectors(tables.spark, tables.folder))
     ids, coordinates, residuals = map(np.array, zip(*found))
     assert sorted(ids) == sorted(units)
     centered = np.array([units[rec_id] for rec_id in ids]) - np.mean(list(units.values()), axis=0)
@@ -160,4 +160,6 @@ def test_projection_obeys_the_laws_of_principal_components(tables, tmp_path):
     assert coordinates.mean(axis=0) == pytest.approx(0, abs=1e-12)
     assert np.cov(coordinates.T) == pytest.approx(np.diag(variances), abs=1e-12)
     assert (coordinates**2).sum(axis=1) + residuals**2 == pytest.approx((centered**2).sum(axis=1))
+
+    structure.project_index(index, 100, 16, str(tmp_path))
     assert_same_rows(structure.project_on_stored_axes(index, "rec_id", str(tmp_path)), found)

@@ -1,3 +1,4 @@
+from collections import Counter
 from dataclasses import asdict
 from itertools import count
 
@@ -14,7 +15,7 @@ from stockpot.operators.training import TrainingSettings
 from stockpot.operators.vector_checks import accepted_model
 from stockpot.plans.models import train
 from stockpot.plans.models.replacement import align_model_versions, import_vectors
-from stockpot.plans.models.tuning import tune
+from stockpot.plans.models.tuning import tune, tune_embedding_settings
 from stockpot.session import configured
 from stockpot.settings import BROADCAST_BYTES
 from stockpot.sources.models import load_model, require_same_model, save_model
@@ -22,7 +23,7 @@ from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
 from tests.by_hand import ByHand
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +82,30 @@ def test_a_saved_mllib_pipeline_loads_and_embeds_as_mllib_does(spark, kitchen_di
         assert row.vector == pytest.approx(expected[row.rec_id], abs=1e-9)
 
 
+@pytest.mark.parametrize(
+    ("job", "min_recipes"), [(train.train_ingredient_model, 1), (train.train_whole_list_model, 5)]
+)
+def test_awkward_lists_give_every_token_a_sound_vector(spark, tmp_path, job, min_recipes):
+    loners = [(-n, "", "", ["alone" if n % 2 else ""], "", "") for n in range(1, 11)]
+    data_dir = kitchen.write(tmp_path, recipe_catalog=kitchen.TABLES["recipe_catalog"] + loners)
+    holders = ByHand(data_dir).holders
+    rows = job(spark, data_dir).collect()
+    expected = [token for token, recipes in holders.items() if recipes >= min_recipes]
+    assert sorted(row.token for row in rows) == sorted(expected) and "" in expected
+    assert_sound([row.vector for row in rows])
+
+
+def test_further_training_learns_exactly_the_tokens_of_the_changed_recipes(spark, kitchen_dir):
+    changes = run_sql(specification("refresh_vector_index"), kitchen_dir)["rec_id"].to_pylist()
+    edited = run_sql(specification("apply_recipe_edits"), kitchen_dir).to_pylist()
+    held = Counter(t for row in edited if row["rec_id"] in changes for t in set(row["ingredients"]))
+    old = ByHand(kitchen_dir).model
+    rows = train.continue_model_training(spark, kitchen_dir).collect()
+    expected = [(token, token not in old, held[token]) for token in held.keys() | old.keys()]
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert_sound([row.vector for row in rows])
+
+
 @pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: "-1"}], ids=["mllib", "as a table"])
 def test_training_brings_companions_together(spark, large, limits):
     with configured(spark, limits):
@@ -142,6 +167,12 @@ def test_tuning_saves_the_model_that_recovers_most(spark, data_root, tmp_path):
     assert load_model(spark, str(tmp_path)).settings == asdict(sensible)
 
 
+def test_tuning_on_awkward_lists_chooses_the_best_candidate(spark, kitchen_dir):
+    report = tune_embedding_settings(spark, kitchen_dir).collect()
+    [chosen] = [row for row in report if row.chosen]
+    assert 0 < chosen.mean_reciprocal_rank == max(row.mean_reciprocal_rank for row in report) <= 1
+
+
 def test_every_offered_row_is_saved_or_quarantined(spark, kitchen_dir, tmp_path):
     offered = Tables(spark, kitchen_dir).candidate_vectors()
     import_vectors(offered, f"{tmp_path}/model", f"{tmp_path}/quarantine")

@@ -13,6 +13,7 @@ from stockpot.plans.search.variants import (
     recommend_for_session,
 )
 from stockpot.settings import DEFAULT_KEYWORDS
+from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
 from tests.by_hand import ByHand, pick_diverse, tokens_of, top
@@ -60,10 +61,10 @@ def test_approximate_neighbors_are_nearly_exact(spark, data_dir):
     assert_nearly_exact(approx_similar_recipes(spark, data_dir), scores)
 
 
-def test_the_compressed_index_gives_nearly_the_same_answers(spark, data_root):
-    data = ByHand(data_root / "sf0.01")
+def test_the_compressed_index_gives_nearly_the_same_answers(spark, data_dir):
+    data = ByHand(data_dir)
     scores = data.scores(data.requests)
-    hits = recommend_from_compressed_index(spark, str(data.folder)).collect()
+    hits = recommend_from_compressed_index(spark, data_dir).collect()
     exact = {(key, item) for key, row in scores.items() for _, item, _ in top(row)}
     assert len(exact & {(hit.request_id, hit.rec_id) for hit in hits}) > 0.97 * len(exact)
     assert all(abs(hit.score - scores[hit.request_id][hit.rec_id]) < 0.005 for hit in hits)
@@ -133,7 +134,12 @@ def test_a_stopped_run_resumes_after_its_finished_stages(spark, kitchen_dir, tmp
     monkeypatch.setattr(end_to_end, "clean", stop)
     monkeypatch.setattr(end_to_end, "train_word2vec", stop)
     resumed = end_to_end.run_all_stages(scrape, str(tmp_path), min_score=-1).collect()
-    assert [hit.rank for hit in resumed] == [1, 2, 3, 4, 5]
+    data = ByHand(kitchen_dir)
+    data.recipes = dict(read_table(spark, f"{tmp_path}/corpus")["rec_id", "ingredients"].collect())
+    data.model = dict(read_table(spark, f"{tmp_path}/model").collect())
+    [scores] = data.scores({0: tokens_of(DEFAULT_KEYWORDS)}).values()
+    assert_same_rows([hit[:3] for hit in resumed], top(scores, min_score=-1))
+
     monkeypatch.setattr(end_to_end, "vector_index", stop)
     shorter = end_to_end.run_all_stages(scrape, str(tmp_path), limit=2, min_score=-1)
     assert shorter.collect() == resumed[:2]
