@@ -137,8 +137,8 @@ def _ngrams(texts: pa.Array, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndar
         stretch = slice(first, first + _CHARACTERS_AT_ONCE + max(lengths) - 1)
         codes = characters.values[stretch].astype(np.uint64)
         hashes = np.full(len(codes), GOLDEN)
-        for last in range(min(max(lengths), len(codes))):
-            hashes = (hashes[: len(codes) - last] + codes[last:]) * GOLDEN
+        for last in range(max(lengths)):
+            hashes = (hashes[: len(codes[last:])] + codes[last:]) * GOLDEN
             if last + 1 in lengths:
                 yield hashes, owners[stretch][: len(hashes)], owners[stretch][last:]
 
