@@ -14,7 +14,7 @@ from stockpot.settings import SCORE_DECIMALS
 
 Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
-_MAX_TASKS = 100_000
+MAX_TASKS = 100_000
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int | None = None) -> np.ndarray:
@@ -49,6 +49,13 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
+def cosines(left: np.ndarray, right: np.ndarray | list) -> pa.Array:
+    """The cosine of each row with its counterpart, or with the only one; null if either is zero."""
+    right = np.broadcast_to(right, left.shape)
+    norms = row_norms(left) * row_norms(right)
+    return pa.array(row_dots(left, right) / np.where(norms > 0, norms, 1), mask=norms == 0)
+
+
 def run_sums(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Cut ``matrix[rows]`` into consecutive runs of the given ``lengths`` and sum each run."""
     sums = np.zeros((len(lengths), matrix.shape[1]), matrix.dtype)
@@ -106,6 +113,14 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, key: str, kernel: Callable[[pa.Table], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Give ``kernel`` the rows of each ``key``. Callers see to it that the groups are bounded."""
+    schema, layout = _schemas(schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _table(kernel(group), layout), schema)
+
+
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
@@ -116,23 +131,27 @@ def map_cogroups(
 ) -> DataFrame:
     """Give ``kernel`` the rows of both tables per ``key``, which numbers ``groups`` from 0.
 
-    Callers make groups of bounded and similar size. These are dealt to the tasks in turn, as
-    hashing would give some tasks several and others none.
+    Callers make groups of bounded and similar size, whose output is bounded too. They are dealt to
+    the tasks in turn, as hashing would give some tasks several and others none.
     """
     schema, layout = _schemas(schema)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        parts = [pa.table(columns, layout) for columns in kernel(left_rows, right_rows)]
-        return pa.concat_tables(parts) if parts else layout.empty_table()
+        return _table(kernel(left_rows, right_rows), layout)
 
     def grouped(side: DataFrame) -> GroupedData:
         # Fresh aliases keep the two sides apart when they derive from one table.
         numbered = side.withColumn(key, F.col(key).cast("int")).toDF(*side.columns)
-        return numbered.repartitionById(min(max(groups, 1), _MAX_TASKS), key).groupBy(key)
+        return numbered.repartitionById(min(max(groups, 1), MAX_TASKS), key).groupBy(key)
 
     return grouped(left).cogroup(grouped(right)).applyInArrow(run, schema)
 
 
+def _table(parts: Iterable[Columns], layout: pa.Schema) -> pa.Table:
+    tables = [pa.table(columns, layout) for columns in parts]
+    return pa.concat_tables(tables) if tables else layout.empty_table()
+
+
 def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
     parsed = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
     return parsed, to_arrow_schema(parsed)

@@ -1,5 +1,6 @@
 """Approximate cosine search: each query visits only its nearest cells of a `CellIndex`."""
 
+import logging
 import math
 
 import numpy as np
@@ -17,6 +18,8 @@ from stockpot.operators.tiles import best_matches
 TARGET_RECALL = 0.97
 _TRIAL_QUERIES = 256
 
+logger = logging.getLogger(__name__)
+
 
 def approximate_nearest(
     index: CellIndex, queries: DataFrame, limit: int, min_score: float, probes: int | None = None
@@ -44,7 +47,8 @@ def probes_needed(
     """How many cells a query must visit to find the share ``recall`` of its true hits.
 
     A fixed number of trial queries is answered exactly, at the cost of one scan of the index, to
-    see how far down their lists of nearest cells the true hits lie.
+    see how far down their lists of nearest cells the true hits lie. If they find too few to tell,
+    all cells are visited and a warning is logged.
     """
     key, cells = queries.columns[0], max(1, len(index.centres))
     trial = queries.select(key, "vector").orderBy(F.xxhash64(key)).limit(_TRIAL_QUERIES).toArrow()
@@ -54,6 +58,7 @@ def probes_needed(
     hits = answers.where(comparable("score") < 1).toArrow()
     covered = math.ceil((len(hits) + 1) * recall)
     if covered > len(hits):
+        logger.warning("%d trial hits are too few to choose probes by; probing all", len(hits))
         return cells
     closeness = to_matrix(trial["vector"]) @ index.centres.T
     places = np.argsort(np.argsort(-closeness, axis=1), axis=1) + 1

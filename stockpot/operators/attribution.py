@@ -1,12 +1,28 @@
-"""Which token of one list contributes most to its score with another."""
+"""The score of two token lists in one row, and which token contributes most to it."""
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stockpot.functions.matrices import Columns, columns_of, row_dots, to_matrix, with_fields
+from stockpot.functions.matrices import (
+    Columns,
+    columns_of,
+    cosines,
+    row_dots,
+    run_sums,
+    to_matrix,
+    with_fields,
+)
 from stockpot.operators.embedding import TokenLists, TokenModel
 
 
+def scored_pairs(rows: DataFrame, tokens: str, other: str, model: TokenModel) -> DataFrame:
+    """Replace the lists ``tokens`` and ``other`` by the ``score`` of their vectors."""
+    both = {"both": F.concat(tokens, other), "first_count": F.size(tokens)}
+    schema = with_fields(rows.drop(tokens, other).schema, "score double")
+    return model.map_lists(rows.withColumns(both).drop(tokens, other), "both", _score, schema)
+
+
 def with_strongest_token(rows: DataFrame, tokens: str, other: str, model: TokenModel) -> DataFrame:
     """Add ``strongest``: the known token of the sorted list ``tokens`` that pulls hardest.
 
@@ -18,6 +34,13 @@ def with_strongest_token(rows: DataFrame, tokens: str, other: str, model: TokenM
     return model.map_lists(embedded, tokens, _strongest, schema)
 
 
+def _score(lists: TokenLists) -> Columns:
+    is_second = lists.places >= lists.rows["first_count"].to_numpy()[lists.owners]
+    counts = np.bincount(2 * lists.owners + is_second, minlength=2 * len(lists.rows))
+    sums = run_sums(lists.matrix, lists.positions, counts)
+    return columns_of(lists.rows) | {"score": cosines(sums[::2], sums[1::2])}
+
+
 def _strongest(lists: TokenLists) -> Columns:
     dots = row_dots(lists.matrix[lists.positions], to_matrix(lists.rows["vector"])[lists.owners])
     _, repeats = np.unique(lists.owners * len(lists.matrix) + lists.positions, return_inverse=True)

@@ -5,26 +5,25 @@ to the centre. A ring of a cell is a *bucket*. Angles obey the triangle inequali
 angle to a centre bounds its score with everything in a bucket, and buckets that cannot reach its
 floor are skipped without loss. Limiting a query to its nearest cells makes the search approximate.
 
-For the shuffle, small buckets are packed into blocks and large ones are split over several, and
-the queries of a block are split likewise. No task holds more than a few blocks' worth of vectors.
+For the shuffle, small buckets are packed into blocks and large ones are split over several.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.matrices import (
     Columns,
     columns_of,
     map_batches,
-    map_cogroups,
     run_positions,
     slices,
     to_matrix,
@@ -33,9 +32,8 @@ from stockpot.functions.matrices import (
     with_fields,
 )
 from stockpot.operators.clustering import kmeans_centres
-from stockpot.operators.joins import lookup
 from stockpot.operators.linear import with_unit_vectors
-from stockpot.operators.ranking import number_rows
+from stockpot.operators.shipping import TASK_BLOCKS, meet
 from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.operators.tiles import TILE_SCORES, Block, Reducer, Tile, item_blocks, tiles_of
 from stockpot.settings import SEED, block_rows
@@ -52,6 +50,7 @@ _POPULAR_SHARE = 0.7
 _MIN_ROUTED = 32
 # Covers both the rounding of scores and the error of arccos, which peaks near an angle of zero.
 _ANGLE_SLACK = 1e-4
+_MAX_SCANNED_RANGES = 32
 
 
 class _Layout(NamedTuple):
@@ -64,13 +63,36 @@ class _Layout(NamedTuple):
     first_block: np.ndarray
     blocks: np.ndarray
 
-    def reach(self, queries: Block, widest: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    def reach(self, queries: Block, buckets: np.ndarray) -> np.ndarray:
         """Which queries (rows) need which ``buckets`` (columns)."""
         cells, of_bucket = np.unique(self.bucket[buckets] % len(self.centres), return_inverse=True)
         angles = _angles(queries.unit @ self.centres[cells].T)[:, of_bucket]
         gaps = np.maximum(angles - self.outer[buckets], self.inner[buckets] - angles)
         radii = _angles(queries.floors) + _ANGLE_SLACK
-        return (gaps <= radii[:, None]) & (angles <= widest[:, None])
+        needed = gaps <= radii[:, None]
+        if "widest" in queries.rows.column_names:
+            needed &= angles <= queries.values("widest")[:, None]
+        if "home" in queries.rows.column_names:
+            homes = np.searchsorted(self.bucket, queries.values("home"))
+            needed &= self._order(buckets) >= self._order(homes)[:, None]
+        return needed
+
+    def visits(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        """Pieces of the queries, each with which of its rows need which blocks (columns)."""
+        count = (self.first_block + self.blocks).max()
+        for batch in batches:
+            for part in slices(len(batch), max(_MIN_ROUTED, TILE_SCORES // len(self.bucket))):
+                needed = self.reach(Block(batch[part]), np.arange(len(self.bucket)))
+                rows, buckets = np.nonzero(needed)
+                spans, visited = self.blocks[buckets], np.zeros((len(needed), count), bool)
+                blocks = np.repeat(self.first_block[buckets], spans) + run_positions(spans)
+                visited[np.repeat(rows, spans), blocks] = True
+                yield batch[part], visited
+
+    def _order(self, buckets: np.ndarray) -> np.ndarray:
+        return self.first_block[buckets] * len(self.bucket) + buckets
 
 
 class CellIndex:
@@ -95,7 +117,7 @@ class CellIndex:
         buckets = placed.groupBy("bucket").agg(*extent).toArrow().sort_by("bucket")
         bucket, rows, inner, outer = (column.to_numpy() for column in buckets.columns)
 
-        first_block, blocks = _pack(bucket, rows, len(centres), block_rows(spark))
+        first_block, blocks = _pack(bucket, rows, len(centres), TASK_BLOCKS * block_rows(spark))
         runs = pa.table({"bucket": bucket, "first_block": first_block, "blocks": blocks})
         block = F.col("first_block") + F.pmod(F.xxhash64(placed.columns[0]), "blocks")
         members = placed.join(F.broadcast(spark.createDataFrame(runs)), "bucket").select(
@@ -136,70 +158,99 @@ class CellIndex:
         """The cells' centres as unit rows. Bucket ``b`` belongs to cell ``b % len(centres)``."""
         return self._layout.centres
 
-    def scan(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def scan(self, queries: DataFrame | Measured, reducer: Reducer, schema: str) -> DataFrame:
         """Run ``reducer`` over the tiles in which a query can reach its floor.
 
         If the queries have a column ``probes``, each visits only that many of its nearest cells.
         """
         if len(self._layout.bucket) == 0:
-            return queries.sparkSession.createDataFrame([], schema)
-        routed = measure(self._route(queries))
-        if routed.is_small:
-            return self._scan_in_place(routed.frame, reducer, schema)
-        return self._scan_shuffled(routed.frame, reducer, schema)
+            return self.members.sparkSession.createDataFrame([], schema)
+        if isinstance(queries, DataFrame) and "probes" in queries.columns:
+            queries = self._with_widest(queries)
+        asked = measure(queries)
+        scan = self._scan_in_place if asked.is_small else self._scan_shuffled
+        return scan(asked.frame, reducer, schema)
+
+    def scan_pairs(self, min_score: float, reducer: Reducer, schema: str) -> DataFrame:
+        """`scan` the members against each other, but each pair of buckets in one direction only."""
+        queries = self.members.select(
+            self.members.columns[0],
+            "vector",
+            F.lit(min_score).alias("floor"),
+            F.col("bucket").alias("home"),
+        )
+        return self.scan(queries, reducer, schema)
 
     @cached_property
     def _shared_layout(self) -> Broadcast:
         return self.members.sparkSession.sparkContext.broadcast(tuple(self._layout))
 
-    def _route(self, queries: DataFrame) -> DataFrame:
-        """Add the ``blocks`` that each query must visit, and its ``widest`` angle to a cell."""
+    def _with_widest(self, queries: DataFrame) -> DataFrame:
+        """Add the ``widest`` angle to any of the cells that each query probes."""
         shared = self._shared_layout
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            layout = _Layout(*shared.value)
-            step = max(_MIN_ROUTED, TILE_SCORES // len(layout.bucket))
+        def widest(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            centres = _Layout(*shared.value).centres
             for batch in batches:
-                for part in slices(len(batch), step):
-                    yield columns_of(batch[part]) | _routes(layout, Block(batch[part]))
+                for part in slices(len(batch), max(_MIN_ROUTED, TILE_SCORES // len(centres))):
+                    block = Block(batch[part])
+                    closeness = np.sort(block.unit @ centres.T, axis=1)
+                    probes = block.values("probes").clip(1, len(centres))
+                    angles = _angles(closeness[np.arange(len(block)), -probes])
+                    yield columns_of(batch[part]) | {"widest": angles + _ANGLE_SLACK}
+
+        return map_batches(queries, widest, with_fields(queries.schema, "widest double"))
+
+    def _demand(self, queries: DataFrame) -> np.ndarray:
+        """How many queries need each block."""
+        shared = self._shared_layout
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            pieces = _Layout(*shared.value).visits(batches)
+            visits = np.ravel(sum(visited.sum(axis=0) for _, visited in pieces))
+            yield {"block": np.flatnonzero(visits), "visits": visits[visits > 0]}
 
-        schema = with_fields(queries.schema, "widest double, blocks array<bigint>")
-        return map_batches(queries, route, schema)
+        counts = map_batches(queries, count, "block long, visits long")
+        demand = np.zeros((self._layout.first_block + self._layout.blocks).max(), np.int64)
+        blocks, visits = counts.groupBy("block").sum("visits").toArrow().columns
+        demand[blocks.to_numpy()] = visits.to_numpy()
+        return demand
 
-    def _scan_in_place(self, routed: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        """Send few queries to the members, reading only the blocks that any of them needs."""
+    def _scan_in_place(self, few: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        """Send few queries to the members, skipping long stretches of blocks that none needs."""
         shared = self._shared_layout
-        asked = routed.toArrow()
-        blocks = asked["blocks"].combine_chunks().flatten().unique().to_pylist()
-        queries = routed.sparkSession.sparkContext.broadcast(asked.drop_columns("blocks"))
+        queries = few.sparkSession.sparkContext.broadcast(few.toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
             block = Block(queries.value)
             return reducer(block, _pruned_tiles(_Layout(*shared.value), block, batches))
 
-        needed = self.members.where(f"block IN ({', '.join(map(str, blocks or [-1]))})")
-        return map_batches(needed, search, schema)
+        needed = _covering_ranges(np.flatnonzero(self._demand(few)))
+        return map_batches(self.members.where(needed), search, schema)
 
-    def _scan_shuffled(self, routed: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        """Bring each block together with its queries, in as many shards as those fill."""
-        spark = routed.sparkSession
+    def _scan_shuffled(self, many: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        """Bring each block together with its queries."""
         shared = self._shared_layout
-        visits = routed.withColumn("block", F.explode("blocks")).drop("blocks")
-        shards = F.ceil(F.count("*") / block_rows(spark)).alias("shards")
-        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        demand = visits.groupBy("block").agg(shards).withColumn("shard", every_shard)
-        groups = measure(number_rows(demand, ["block", "shard"], "group"))
-        own_group = F.col("group") + F.pmod(F.xxhash64(routed.columns[0]), "shards")
-        asking = lookup(visits, groups.frame.where("shard = 0"), "block").select(
-            *visits.columns, own_group.alias("group")
-        )
-        asked = lookup(self.members, groups, "block").select(*self.members.columns, "group")
 
-        def search(queries: pa.Table, members: pa.Table) -> Iterable[Columns]:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+            for piece, visited in _Layout(*shared.value).visits(batches):
+                for block in np.flatnonzero(visited.any(axis=0)):
+                    yield block, piece.filter(visited[:, block])
+
+        def search(queries: pa.Table, members: list[pa.RecordBatch]) -> Iterable[Columns]:
             block = Block(queries)
-            return reducer(block, _pruned_tiles(_Layout(*shared.value), block, [members]))
+            return reducer(block, _pruned_tiles(_Layout(*shared.value), block, members))
+
+        return meet(self.members, many, route, self._demand(many), search, schema)
 
-        return map_cogroups(asking, asked, "group", groups.rows, search, schema)
+
+def _covering_ranges(blocks: np.ndarray) -> Column:
+    """A few ranges that hold all of the sorted ``blocks`` and omit the widest gaps."""
+    gaps = np.diff(blocks)
+    widest = np.argsort(-gaps)[: _MAX_SCANNED_RANGES - 1]
+    runs = filter(len, np.split(blocks, np.sort(widest[gaps[widest] > 1]) + 1))
+    ranges = (F.col("block").between(int(run[0]), int(run[-1])) for run in runs)
+    return reduce(or_, ranges, F.lit(False))
 
 
 def _angles(cosines: np.ndarray) -> np.ndarray:
@@ -259,21 +310,6 @@ def _place(items: DataFrame, centres: np.ndarray) -> DataFrame:
     return map_batches(items, place, with_fields(items.schema, "bucket bigint, angle double"))
 
 
-def _routes(layout: _Layout, queries: Block) -> Columns:
-    widest = np.full(len(queries), np.inf)
-    if "probes" in queries.rows.column_names:
-        closeness = np.sort(queries.unit @ layout.centres.T, axis=1)
-        probes = queries.values("probes").clip(1, len(layout.centres))
-        widest = _angles(closeness[np.arange(len(queries)), -probes]) + _ANGLE_SLACK
-    rows, buckets = np.nonzero(layout.reach(queries, widest, np.arange(len(layout.bucket))))
-    spans = layout.blocks[buckets]
-    visited = np.zeros((len(queries), (layout.first_block + layout.blocks).max()), bool)
-    blocks = np.repeat(layout.first_block[buckets], spans) + run_positions(spans)
-    visited[np.repeat(rows, spans), blocks] = True
-    offsets = np.concatenate([[0], np.cumsum(visited.sum(axis=1))]).astype(np.int32)
-    return {"widest": widest, "blocks": pa.ListArray.from_arrays(offsets, np.nonzero(visited)[1])}
-
-
 def _pruned_tiles(
     layout: _Layout, queries: Block, batches: Iterable[pa.Table | pa.RecordBatch]
 ) -> Iterator[Tile]:
@@ -281,14 +317,13 @@ def _pruned_tiles(
 
     Buckets that most queries need are scored together for all, as wide tiles are faster.
     """
-    widest = queries.values("widest")
     for batch in batches if len(queries) else ():
         members = batch.sort_by("bucket")
         numbers, sizes = np.unique(members["bucket"].to_numpy(), return_counts=True)
         buckets, starts = np.searchsorted(layout.bucket, numbers), np.cumsum(sizes) - sizes
         popular = np.zeros(len(members), bool)
         for part in slices(len(buckets), TILE_SCORES // len(queries)):
-            needed = layout.reach(queries, widest, buckets[part])
+            needed = layout.reach(queries, buckets[part])
             for askers, start, size in zip(needed.T, starts[part], sizes[part]):
                 if askers.mean() > _POPULAR_SHARE:
                     popular[start : start + size] = True

@@ -27,6 +27,7 @@ _SAME_POINT = 1e-9
 _PIECES_PER_CLUSTER = 5
 _SAMPLE_PER_CLUSTER = 250
 _SETTLED_SHARE = 0.01
+_MAX_PASSES = 1000
 
 
 def kmeans_centres(points: DataFrame, count: int, **options: float | str) -> np.ndarray:
@@ -57,7 +58,7 @@ def split_into_clusters(points: DataFrame, count: int) -> DataFrame:
     pieces = kmeans_centres(sample, _PIECES_PER_CLUSTER * count, maxIter=3)
     sizes, means, _ = _refine(sample, pieces, pieces)
     centres, earlier = _merge_closest(means, sizes, count), None
-    while True:
+    for _ in range(_MAX_PASSES):
         _, means, moved = _refine(points, centres, centres if earlier is None else earlier)
         if earlier is not None and moved <= _SETTLED_SHARE:
             return nearest_centre(points, earlier).drop("distance")
@@ -66,6 +67,7 @@ def split_into_clusters(points: DataFrame, count: int) -> DataFrame:
             earlier, centres = centres, means
         else:
             earlier, centres = None, np.vstack([means, outlier])
+    raise RuntimeError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
 
 def nearest_centre(points: DataFrame, centres: np.ndarray) -> DataFrame:

@@ -19,8 +19,7 @@ _LINKS = "node bigint, root bigint"
 
 def spanning_links(vectors: DataFrame, min_score: float) -> DataFrame:
     """Links that connect exactly what all pairs scoring ``min_score`` would, but are far fewer."""
-    queries = vectors.withColumn("floor", F.lit(min_score))
-    return VectorSearch(vectors).scan(queries, _links_of_tiles, _LINKS)
+    return VectorSearch(vectors).scan_pairs(min_score, _links_of_tiles, _LINKS)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,15 +31,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = written(ordered.where(F.col("node") != F.col("root")).distinct())
+    links = _settled(ordered.where(F.col("node") != F.col("root")))
     while links.count() > min(block_rows(links.sparkSession), BUFFERED_MATCHES):
         if _is_flat(links):
             return links
         shortened = map_batches(_small_star(written(_large_star(links))), _flatten, _LINKS)
-        links = written(shortened.distinct())
+        links = _settled(shortened)
     return map_batches(links.coalesce(1), _flatten, _LINKS)
 
 
+def _settled(links: DataFrame) -> DataFrame:
+    """The distinct links, stored before their shuffle too.
+
+    A task that is run again may connect the same nodes by other links. A shuffle could then mix the
+    output of both attempts and lose a connection.
+    """
+    return written(written(links).distinct())
+
+
 def _is_flat(links: DataFrame) -> bool:
     """Whether each node points to one root only, and no root points any further."""
     roles = links.select("node", F.lit(1).alias("points"), F.lit(0).alias("is_root")).union(

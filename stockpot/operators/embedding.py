@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from stockpot.functions.matrices import (
     map_batches,
     map_cogroups,
     row_norms,
+    run_positions,
     run_sums,
     to_matrix,
     to_vectors,
@@ -34,19 +36,22 @@ from stockpot.settings import VECTOR_SIZE, block_rows
 _PIECE_TOKENS = 16_384
 _BLOCK_BYTES = 8 << 20
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class TokenLists:
     """Some rows inside a task, with the tokens of their lists that the model knows.
 
     ``tokens`` holds those tokens list after list, ``known_counts`` says how many each list has,
-    and ``positions`` gives each one's row in the model's ``matrix``.
+    ``places`` where each stands in its list, and ``positions`` its row in the model's ``matrix``.
     """
 
     rows: pa.RecordBatch
     token_counts: np.ndarray
     known_counts: np.ndarray
     tokens: pa.Array
+    places: np.ndarray
     positions: np.ndarray
     matrix: np.ndarray
 
@@ -93,6 +98,7 @@ class TokenModel:
             F.col("word").alias("token"), vector_to_array("vector").alias("vector")
         )
         settings = {
+            "method": "MLlib skip-gram with hierarchical softmax",
             "vector_size": stage.getVectorSize(),
             "window": stage.getWindowSize(),
             "min_count": stage.getMinCount(),
@@ -108,6 +114,11 @@ class TokenModel:
         """The length of every vector."""
         return self._shape.longest or self.settings.get("vector_size", VECTOR_SIZE)
 
+    @property
+    def fingerprint(self) -> int:
+        """A hash of all tokens with their vectors, in whatever order they are stored."""
+        return self._shape.fingerprint or 0
+
     @property
     def measured(self) -> Measured:
         """The table of vectors with its size, for use in joins."""
@@ -134,22 +145,26 @@ class TokenModel:
         schema: StructType | str,
     ) -> DataFrame:
         """Run ``kernel`` over ``rows`` with the vectors of the list column ``tokens`` at hand."""
-        size = self.size
         if self.measured.is_small:
-            shared = self._broadcast
-
-            def with_whole_model(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-                return map(kernel, _resolve(batches, tokens, shared.value, size))
-
-            return map_batches(rows, with_whole_model, schema)
+            return map_batches(rows, self.task_kernel(tokens, kernel), schema)
+        size = self.size
 
         def with_own_tokens(block: pa.Table, vectors: pa.Table) -> Iterator[Columns]:
             return map(kernel, _resolve(block.to_batches(), tokens, vectors, size))
 
-        blocks, count = in_blocks(rows)
+        blocks, count = _in_blocks(rows)
         needed = shuffled_join(tokens_of_blocks(blocks, tokens), self.vectors, "token")
         return map_cogroups(blocks, needed, "block", count, with_own_tokens, schema)
 
+    def task_kernel(
+        self, tokens: str, kernel: Callable[[TokenLists], Result]
+    ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Result]]:
+        """``kernel`` as a function of batches that any task can call. The model must be small."""
+        if not self.measured.is_small:
+            raise ValueError("this model is too large to be sent to every task")
+        shared, size = self._broadcast, self.size
+        return lambda batches: map(kernel, _resolve(batches, tokens, shared.value, size))
+
     @cached_property
     def _shape(self) -> Row:
         [shape] = self.vectors.selectExpr(
@@ -157,6 +172,7 @@ class TokenModel:
             "min(coalesce(array_size(vector), 0)) AS shortest",
             "max(array_size(vector)) AS longest",
             "sum(octet_length(token)) AS text_bytes",
+            "bit_xor(xxhash64(token, vector)) AS fingerprint",
         ).collect()
         if shape.shortest != shape.longest:
             raise ValueError(
@@ -170,7 +186,7 @@ class TokenModel:
         return context.broadcast(self.vectors.toArrow().combine_chunks())
 
 
-def in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
+def _in_blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     """Deal the rows out evenly to a ``block`` each, and say how many blocks there are.
 
     Copies of one row are dealt out too, and there are more blocks if the rows are long.
@@ -200,13 +216,13 @@ def _resolve(
         owners = np.repeat(np.arange(len(batch)), lengths)
         counts = np.bincount(owners[known], minlength=len(batch))
         tokens, positions = tokens.filter(known), positions[known]
+        places = run_positions(lengths)[known]
         starts = np.concatenate([[0], np.cumsum(counts)])
         cuts = np.flatnonzero(np.diff(starts[:-1] // _PIECE_TOKENS)) + 1
         for first, last in pairwise([0, *cuts, len(batch)]):
             rows, span = slice(first, last), slice(starts[first], starts[last])
-            yield TokenLists(
-                batch[rows], lengths[rows], counts[rows], tokens[span], positions[span], matrix
-            )
+            of_tokens = tokens[span], places[span], positions[span]
+            yield TokenLists(batch[rows], lengths[rows], counts[rows], *of_tokens, matrix)
 
 
 def _mean_vectors(lists: TokenLists) -> Columns:

@@ -1,8 +1,8 @@
-"""Equi-joins that survive a key holding a large share of all rows.
+"""Equi-joins that never broadcast on a guess, and that survive a hot key.
 
-Each join measures the side that is usually the small one and broadcasts it if it is. Otherwise
-both sides are shuffled, and the keys with many rows are salted: their rows are dealt out to
-shards, and the other side's rows of that key are repeated once per shard.
+Left to itself, Spark learns that one side is small only after it has begun to shuffle the other,
+which here is often the whole catalog. So the side that is usually small is computed first. If it is
+not small, the join is a plain one, whose hot keys adaptive execution splits.
 """
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,7 @@ Keys = str | list[str]
 
 def lookup(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key; ``how`` is inner or a left join."""
-    table = measure(table)
-    if table.is_small:
-        return rows.join(F.broadcast(table.frame), on, how)
-    return SaltedRows(checkpoint(rows), on).join(table.frame, how)
+    return rows.join(_hinted(table), on, how)
 
 
 def attach(rows: DataFrame | Measured, table: DataFrame, on: Keys) -> DataFrame:
@@ -32,34 +29,26 @@ def attach(rows: DataFrame | Measured, table: DataFrame, on: Keys) -> DataFrame:
 
     While the rows are few, the table is only scanned: neither copied nor shuffled.
     """
-    rows = measure(rows)
-    if rows.is_small:
-        return F.broadcast(rows.frame).join(table, on)
-    return SaltedRows(rows.frame, on).join(table)
+    return _hinted(rows).join(table, on)
 
 
 def match(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
-    """Inner join of tables that can both have many rows of a key, which is cut into a grid."""
+    """Inner join of tables that can both have many rows of a key, which is cut into a grid.
+
+    Adaptive execution sees only what such a join reads, not the product that it makes.
+    """
     measured = measure(others)
     if measured.is_small:
-        return rows.join(F.broadcast(measured.frame), on)
-    left = SaltedRows(checkpoint(rows), on, "_left_shard")
-    right = SaltedRows(measured.frame, on, "_right_shard")
+        return lookup(rows, measured, on)
+    left = _SaltedRows(checkpoint(rows), on, "_left_shard")
+    right = _SaltedRows(measured.frame, on, "_right_shard")
     shards = [left.shard, right.shard]
     joined = shuffled_join(right.repeat(left.rows), left.repeat(right.rows), left.keys + shards)
     return joined.drop(*shards)
 
 
-def sized_join(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str) -> DataFrame:
-    """Like `lookup`, for ``rows`` that need no salting because none of their keys can be hot."""
-    table = measure(table)
-    if table.is_small:
-        return rows.join(F.broadcast(table.frame), on, how)
-    return shuffled_join(rows, table.frame, on, how)
-
-
 def shuffled_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """A join on keys without skew that never broadcasts.
+    """A join that never broadcasts.
 
     Spark's size estimate ignores how long arrays are and how many rows an explode makes of them,
     so left to itself it can broadcast a table of vectors or pairs that is far too large.
@@ -67,13 +56,18 @@ def shuffled_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner
     return left.join(right.hint("merge"), on, how)
 
 
-class SaltedRows:
+def _hinted(table: DataFrame | Measured) -> DataFrame:
+    table = measure(table)
+    return table.frame.hint("broadcast" if table.is_small else "merge")
+
+
+class _SaltedRows:
     """One side of a shuffled join, with the rows of each hot key numbered into shards.
 
     ``stored`` must be a checkpoint, so that a retried task gives each row the same shard again.
     """
 
-    def __init__(self, stored: DataFrame, on: Keys, shard: str = "_shard"):
+    def __init__(self, stored: DataFrame, on: Keys, shard: str):
         self.keys = [on] if isinstance(on, str) else list(on)
         self.shard = shard
         shards = F.ceil(F.col("count") / block_rows(stored.sparkSession))
@@ -89,11 +83,6 @@ class SaltedRows:
         dealt = self._with_shards(numbered).withColumn(shard, F.pmod(shard, "_shards"))
         self.rows = dealt.drop("_shards")
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the rows to ``table``; ``how`` is inner or a left join."""
-        joined = shuffled_join(self.rows, self.repeat(table), [*self.keys, self.shard], how)
-        return joined.drop(self.shard)
-
     def repeat(self, table: DataFrame) -> DataFrame:
         """Each row of ``table`` once for every shard of its key."""
         every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))

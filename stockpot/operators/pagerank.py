@@ -1,16 +1,17 @@
 """PageRank of an undirected, weighted graph."""
 
-import math
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.operators.joins import SaltedRows, lookup
-from stockpot.operators.sizing import checkpoint, measure, written
+from stockpot.operators.joins import lookup
+from stockpot.operators.sizing import checkpoint_with_totals, measure, written
 
 DAMPING = 0.85
 
 _STEPS_PER_CHECKPOINT = 5
+_MAX_STEPS = 1000
 
 
 def pagerank(
@@ -35,20 +36,18 @@ def pagerank(
         .agg(F.count("weight").alias("partners"), F.sum("weight").alias("degree"))
         .withColumns({"mass": F.lit(1.0), "earlier": F.lit(1.0)})
     )
-    # The state keeps one row per node, so one measurement holds for all steps.
-    salted = None if start.is_small else SaltedRows(checkpoint(arcs), "number")
-    receiver, step = F.col("target").alias("number"), _step(damping)
-    state, change, total = start.frame, math.inf, None
-    while change > tolerance:
+    receiver, step, state = F.col("target").alias("number"), _step(damping), start.frame
+    for _ in range(0, _MAX_STEPS, _STEPS_PER_CHECKPOINT):
         for _ in range(_STEPS_PER_CHECKPOINT):
-            sent = salted.join(state) if salted else arcs.join(F.broadcast(state), "number")
+            # The state keeps one row per node, so one measurement holds for all steps.
+            sent = lookup(arcs, replace(start, frame=state), "number")
             state = sent.groupBy(receiver).agg(*step)
-        state = checkpoint(state)
-        change, total = state.selectExpr(
-            "zeroifnull(max(abs(mass - earlier) / greatest(mass, 1)))", "sum(mass)"
-        ).first()
-    centrality = (F.col("mass") / F.lit(total)).alias("centrality")
-    return numbered.frame.join(state, "number").select("node", "partners", centrality)
+        change = F.abs(F.col("mass") - F.col("earlier")) / F.greatest("mass", F.lit(1))
+        state, (largest, total) = checkpoint_with_totals(state, F.max(change), F.sum("mass"))
+        if (largest or 0) <= tolerance:
+            centrality = (F.col("mass") / F.lit(total)).alias("centrality")
+            return numbered.frame.join(state, "number").select("node", "partners", centrality)
+    raise RuntimeError(f"PageRank has not settled after {_MAX_STEPS} steps")
 
 
 def _arc(source: str, target: str) -> Column:

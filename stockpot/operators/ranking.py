@@ -24,7 +24,7 @@ def top_per_group(
 
 def rank_in_large_groups(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
     """Give every row its ``rank`` in its group, where a group may be too large for one task."""
-    numbered = number_rows(checkpoint(rows), [group, *order], "_place")
+    numbered = number_rows(rows, [group, *order], "_place")
     starts = numbered.groupBy(group).agg((F.min("_place") - 1).alias("_before"))
     rank = (F.col("_place") - F.col("_before")).cast("int").alias("rank")
     return lookup(numbered, starts, group).select(*rows.columns, rank)

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from stockpot.functions.matrices import cosines, to_vectors
 from stockpot.functions.tokens import digest, keyword_tokens
 from stockpot.functions.vectors import cosine
-from stockpot.operators.embedding import TokenModel
-from stockpot.operators.joins import attach, lookup, sized_join
-from stockpot.operators.similarity import VectorSearch
+from stockpot.operators.embedding import TokenLists, TokenModel
+from stockpot.operators.joins import attach, lookup
+from stockpot.operators.similarity import ItemSource, VectorSearch
 from stockpot.operators.sizing import Measured, measure, spread
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 
@@ -68,12 +70,22 @@ class Recommender:
     def __init__(self, catalog: DataFrame, model: TokenModel, index: DataFrame | None = None):
         self.catalog = catalog
         self.model = model
-        self.index = vector_index(catalog, model) if index is None else index
+        self._stored_index = index
+
+    @cached_property
+    def index(self) -> DataFrame:
+        """Each ``rec_id`` with its ``vector`` and ``norm``."""
+        stored = self._stored_index
+        return vector_index(self.catalog, self.model) if stored is None else stored
 
     @cached_property
     def recipes(self) -> VectorSearch:
         """The search over all recipes that have a direction."""
-        return VectorSearch(searchable(self.index, "rec_id"))
+        source = None
+        if self._stored_index is None and self.model.measured.is_small:
+            lists = spread(self.catalog.select("rec_id", "ingredients"))
+            source = ItemSource(lists, self.model.task_kernel("ingredients", _directions))
+        return VectorSearch(searchable(self.index, "rec_id"), source=source)
 
     def queries(self, searches: DataFrame, *columns: str) -> DataFrame:
         """Embed rows of ``search`` and ``tokens`` as the other side of that search."""
@@ -102,8 +114,9 @@ class Recommender:
         that most requests get are made by many tasks.
         """
         stored = measure(hits)
-        shown = Measured(stored.frame.select("rec_id").distinct(), stored.rows, stored.bytes)
-        recipes = sized_join(self.catalog.select("rec_id", *details), shown, "rec_id", "left_semi")
+        shown = Measured(stored.frame.select("rec_id"), stored.rows, stored.bytes)
+        shown = shown if shown.is_small else shown.frame.distinct()
+        recipes = lookup(self.catalog.select("rec_id", *details), shown, "rec_id", "left_semi")
         return lookup(log.hand_out(stored), recipes, "rec_id")
 
     def recommend(
@@ -133,11 +146,36 @@ class Recommender:
 
     def scores(self, keywords: str) -> DataFrame:
         """Every ``rec_id`` with its ``score`` for one text; null if either vector is zero."""
-        [query] = self.model.embed(self._typed(keywords), "tokens").collect()
+        if self._stored_index is None and self.model.measured.is_small:
+            return self.scored(keywords).select("rec_id", "score")
+        query = self._embedded(keywords)
         numbers = F.expr(f"array({', '.join(f'{number!r}D' for number in query.vector)})")
         score = cosine("vector", numbers, F.col("norm") * query.norm)
         return self.index.select("rec_id", score.alias("score"))
 
+    def scored(self, keywords: str) -> DataFrame:
+        """The catalog with the `scores` as a column, which takes no join if the model is small."""
+        if not self.model.measured.is_small:
+            return self.catalog.join(self.scores(keywords), "rec_id")
+        query = [self._embedded(keywords).vector]
+        kernel = self.model.task_kernel("tokens", lambda lists: cosines(lists.sums(), query))
+
+        def score(tokens: pa.Array) -> pa.Array:
+            return pa.concat_arrays(kernel([pa.record_batch({"tokens": tokens})]))
+
+        # Otherwise Spark copies the call into a filter on the score and runs it once more there.
+        once = F.arrow_udf(score, "double").asNondeterministic()
+        return self.catalog.withColumn("score", once("ingredients"))
+
+    def _embedded(self, keywords: str) -> Row:
+        return self.model.embed(self._typed(keywords), "tokens").collect()[0]
+
     def _typed(self, keywords: str) -> DataFrame:
         one_row = self.catalog.sparkSession.range(1, numPartitions=1).toDF("search")
         return one_row.withColumn("tokens", keyword_tokens(F.lit(keywords)))
+
+
+def _directions(lists: TokenLists) -> pa.RecordBatch:
+    sums = lists.sums()
+    items = pa.record_batch({"rec_id": lists.rows["rec_id"], "vector": to_vectors(sums)})
+    return items.filter(sums.any(axis=1))

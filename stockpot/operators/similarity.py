@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.functions.matrices import Columns, map_batches
+from stockpot.functions.matrices import Columns, map_batches, map_groups
 from stockpot.functions.vectors import best_first, comparable, fingerprint
 from stockpot.operators.cells import CellIndex
 from stockpot.operators.joins import lookup, shuffled_join
 from stockpot.operators.ranking import rank_in_large_groups, top_per_group
-from stockpot.operators.sizing import Measured, checkpoint, measure
+from stockpot.operators.sizing import Measured, checkpoint, measure, spread
 from stockpot.operators.tiles import (
     Block,
     Reducer,
@@ -27,7 +28,14 @@ from stockpot.settings import SCORE_DECIMALS, block_rows
 # A threshold this high prunes so well by itself that a first pass to raise it does not pay.
 _HIGH_FLOOR = 0.9
 
-_Scan = Callable[[DataFrame, Reducer, str], DataFrame]
+_Scan = Callable[[DataFrame | Measured, Reducer, str], DataFrame]
+
+
+class ItemSource(NamedTuple):
+    """``rows`` of which a task can ``make`` the items, so that no vector passes through Spark."""
+
+    rows: DataFrame
+    make: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter
 
 
 class VectorSearch:
@@ -40,12 +48,16 @@ class VectorSearch:
     * if both are many, the items go into a `CellIndex`, and queries are sent to the cells that
       they can match.
 
-    ``few_items`` says that the items are the side to measure first.
+    ``few_items`` says that the items are the side to measure first. With a ``source``, the first
+    plan makes the items in the same task that scores them.
     """
 
-    def __init__(self, items: DataFrame | Measured, few_items: bool = False):
+    def __init__(
+        self, items: DataFrame | Measured, few_items: bool = False, source: ItemSource | None = None
+    ):
         self._items = items
         self._few_items = few_items
+        self._source = source
 
     def nearest(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
         """Each query's best items scoring at least ``min_score``, ties by the lower item key.
@@ -56,7 +68,7 @@ class VectorSearch:
         asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
         found = self._candidates(asked, scan, min_score)
         if isinstance(limit, str):
-            limit = asked.agg(F.max("limit")).first()[0] or 0
+            limit = _frame_of(asked).agg(F.max("limit")).first()[0] or 0
         return ranked(found, limit)
 
     def candidates(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
@@ -75,6 +87,19 @@ class VectorSearch:
         asked, scan = self._choose_scan(queries)
         return scan(asked, reducer, schema)
 
+    def scan_pairs(self, min_score: float, reducer: Reducer, schema: str) -> DataFrame:
+        """`scan` the items against themselves; a pair comes in one direction or in both."""
+        if not self._items_are_few():
+            return self._cells.scan_pairs(min_score, reducer, schema)
+        queries = spread(self._frame).withColumn("floor", F.lit(min_score))
+        return self._scan_queries(queries, reducer, schema)
+
+    def close_pairs(self, min_score: float) -> DataFrame:
+        """Each pair of items that scores ``min_score``, once: ``first <= second``, ``score``."""
+        found = self.scan_pairs(min_score, every_match, _pair_schema(self._frame, self._frame))
+        pair = F.least("query", "item").alias("first"), F.greatest("query", "item").alias("second")
+        return found.groupBy(*pair).agg(F.max("score").alias("score"))
+
     @property
     def _frame(self) -> DataFrame:
         return _frame_of(self._items)
@@ -83,31 +108,35 @@ class VectorSearch:
         self._items = measure(self._items)
         return self._items.is_small
 
-    def _choose_scan(self, queries: DataFrame | Measured) -> tuple[DataFrame, _Scan]:
+    def _choose_scan(self, queries: DataFrame | Measured) -> tuple[DataFrame | Measured, _Scan]:
         """The plan that the sizes allow, and the queries, checkpointed if they were measured."""
         if self._few_items and self._items_are_few():
-            return _frame_of(queries), self._scan_queries
+            return queries, self._scan_queries
         measured = measure(queries)
         if measured.is_small:
-            return measured.frame, self._scan_items
-        return measured.frame, self._scan_queries if self._items_are_few() else self._scan_cells
+            return measured, self._scan_items
+        return measured, self._scan_queries if self._items_are_few() else self._scan_cells
 
-    def _candidates(self, asked: DataFrame, scan: _Scan, min_score: float) -> DataFrame:
+    def _candidates(self, asked: DataFrame | Measured, scan: _Scan, min_score: float) -> DataFrame:
+        queries = _frame_of(asked)
         if scan == self._scan_cells and min_score < _HIGH_FLOOR:
-            asked = self._with_raised_floors(asked)
-        found = scan(asked, best_matches, candidate_schema(asked, self._frame))
-        return found.toDF(asked.columns[0], self._frame.columns[0], "score", "limit")
+            asked = self._with_raised_floors(queries)
+        found = scan(asked, best_matches, candidate_schema(queries, self._frame))
+        return found.toDF(queries.columns[0], self._frame.columns[0], "score", "limit")
 
-    def _scan_items(self, few_queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
-        shared = _broadcast(few_queries)
+    def _scan_items(self, few_queries: Measured, reducer: Reducer, schema: str) -> DataFrame:
+        shared = _broadcast(few_queries.frame)
+        rows, make = self._source or ItemSource(self._frame)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
             queries = Block(shared.value)
-            return reducer(queries, tiles_of(queries, item_blocks(batches)))
+            return reducer(queries, tiles_of(queries, item_blocks(make(batches))))
 
-        return map_batches(self._frame, search, schema)
+        return map_batches(rows, search, schema)
 
-    def _scan_queries(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def _scan_queries(
+        self, queries: DataFrame | Measured, reducer: Reducer, schema: str
+    ) -> DataFrame:
         shared = self._shared_items
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -115,9 +144,11 @@ class VectorSearch:
             for block in map(Block, batches):
                 yield from reducer(block, tiles_of(block, items))
 
-        return map_batches(queries, search, schema)
+        return map_batches(_frame_of(queries), search, schema)
 
-    def _scan_cells(self, queries: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def _scan_cells(
+        self, queries: DataFrame | Measured, reducer: Reducer, schema: str
+    ) -> DataFrame:
         return self._cells.scan(queries, reducer, schema)
 
     @cached_property
@@ -164,11 +195,15 @@ def ranked(candidates: DataFrame, limit: int) -> DataFrame:
     A ranking ends at ``limit``, or earlier at the query's own if there is a column ``limit``.
     """
     query, item = candidates.columns[:2]
-    if limit <= block_rows(candidates.sparkSession):
+    own_limit = F.col("limit") if "limit" in candidates.columns else F.lit(limit)
+    longest = block_rows(candidates.sparkSession)
+    if limit <= longest:
         hits = top_per_group(candidates, query, best_first(item), limit)
     else:
-        hits = rank_in_large_groups(candidates, query, best_first(item))
-    own_limit = F.col("limit") if "limit" in candidates.columns else limit
+        # Only the rankings that are too long for one task go through a global sort.
+        stored, is_short = checkpoint(candidates), own_limit <= longest
+        short = top_per_group(stored.where(is_short), query, best_first(item), longest)
+        hits = short.union(rank_in_large_groups(stored.where(~is_short), query, best_first(item)))
     return hits.where(F.col("rank") <= own_limit).select(query, "rank", item, "score")
 
 
@@ -201,6 +236,21 @@ def nearest_others(
     return best.select(key, "rank", "neighbor", "score")
 
 
+def nearest_in_small_groups(
+    vectors: DataFrame, group: str, limit: int, min_score: float
+) -> DataFrame:
+    """`nearest_others` within each ``group``, for groups that were counted to fit one task."""
+
+    def search(rows: pa.Table) -> Iterable[Columns]:
+        queries = Block(rows)
+        return best_matches(queries, tiles_of(queries, item_blocks([rows])))
+
+    asked = with_limits(vectors, limit + 1, min_score)
+    found = map_groups(asked, group, search, candidate_schema(vectors, vectors))
+    others = found.where(F.col("query") != F.col("item")).drop("limit")
+    return ranked(others.toDF(vectors.columns[0], "neighbor", "score"), limit)
+
+
 def _frame_of(table: DataFrame | Measured) -> DataFrame:
     return table.frame if isinstance(table, Measured) else table
 

@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stockpot.settings import broadcast_bytes
@@ -33,6 +34,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """`checkpoint` the rows, and gather the aggregates ``totals`` on the way, without a job."""
+    seen = Observation()
+    named = {f"total{number}": total for number, total in enumerate(totals)}
+    stored = checkpoint(rows.observe(seen, *(total.alias(name) for name, total in named.items())))
+    values = seen.get
+    return stored, [values[name] for name in named]
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, for loops that join a table with itself.
 
@@ -47,9 +57,8 @@ def measure(rows: DataFrame | Measured) -> Measured:
     """Checkpoint ``rows`` and measure them, texts and arrays by their real lengths."""
     if isinstance(rows, Measured):
         return rows
-    stored = checkpoint(rows)
-    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in stored.schema)
-    [(count, size)] = stored.selectExpr("count(*)", f"sum({width})").collect()
+    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    stored, (count, size) = checkpoint_with_totals(rows, F.count("*"), F.sum(F.expr(width)))
     return Measured(stored, count, size or 0)
 
 

@@ -20,7 +20,7 @@ from stockpot.operators.vector_checks import (
 )
 from stockpot.settings import ANY_SCORE
 from stockpot.sources.folders import scratch_folder
-from stockpot.sources.models import save_model
+from stockpot.sources.models import model_destination, save_model
 from stockpot.sources.store import StoredTable
 from stockpot.sources.tables import Tables
 
@@ -79,11 +79,14 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.hand_out(report).select("request_id", *report.columns[1:])
 
 
-def align_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_model_versions(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
     """The offered model rotated into the saved model's space, where the stored index lives.
 
     The rotation is fitted on the tokens that both models have, the anchors. ``agreement`` is the
-    cosine between an anchor's rotated vector and its saved one. The rotated model is saved.
+    cosine between an anchor's rotated vector and its saved one. The rotated model is saved in
+    ``model_folder``.
     """
     tables = Tables(spark, data_dir)
     offered = accepted_model(tables.candidate_vectors())
@@ -91,7 +94,7 @@ def align_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = checkpoint(shuffled_join(offered.vectors, saved, "token", "left"))
     rotation = best_rotation(tokens.dropna(), "vector", "saved", offered.size)
     aligned = checkpoint(multiplied(tokens, rotation))
-    save_model(TokenModel(aligned, offered.settings), scratch_folder(spark, "model"))
+    save_model(TokenModel(aligned, offered.settings), model_destination(spark, model_folder))
     return aligned.select(
         "token",
         F.col("saved").isNotNull().alias("is_anchor"),

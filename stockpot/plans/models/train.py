@@ -1,4 +1,7 @@
-"""Training a model, and teaching the saved one new tokens."""
+"""Training a model, and teaching the saved one new tokens. Each job saves to ``model_folder``."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,7 @@ from stockpot.operators.training import (
 )
 from stockpot.plans.vocabulary.frequencies import recipes_per_token
 from stockpot.sources.catalogs import read_recipes
-from stockpot.sources.folders import scratch_folder
-from stockpot.sources.models import require_same_model, save_model
+from stockpot.sources.models import model_destination, require_same_model, save_model
 from stockpot.sources.tables import Tables
 
 
@@ -28,36 +30,47 @@ def train_model(
     corpus_path: str,
     model_folder: str,
     settings: TrainingSettings = TrainingSettings(),
+    trainer: Callable[[DataFrame, TrainingSettings], TokenModel] = train_word2vec,
 ) -> TokenModel:
     """Train on a stored corpus, save the model in place of any older one, and return it reloaded.
 
     The reloaded model is checked to have the settings and vectors of the trained one.
     """
-    trained = train_word2vec(read_recipes(spark, corpus_path), settings)
+    trained = trainer(read_recipes(spark, corpus_path), settings)
     loaded = save_model(trained, model_folder)
     require_same_model(trained, loaded)
     return loaded
 
 
-def train_ingredient_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_ingredient_model(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
     """A newly learned vector for every token of the catalog, with its number of occurrences."""
     tables = Tables(spark, data_dir)
-    model = train_model(spark, tables.catalog_path(), scratch_folder(spark, "model"))
-    return token_occurrences(tables.catalog()).join(model.vectors, "token")
+    occurrences = checkpoint(token_occurrences(tables.catalog()))
+    trainer = partial(train_word2vec, occurrences=occurrences)
+    folder = model_destination(spark, model_folder)
+    model = train_model(spark, tables.catalog_path(), folder, trainer=trainer)
+    return occurrences.join(model.vectors, "token")
 
 
-def train_whole_list_model(spark: SparkSession, data_dir: str, min_recipes: int = 5) -> DataFrame:
+def train_whole_list_model(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None, min_recipes: int = 5
+) -> DataFrame:
     """Vectors learned with the whole recipe as context, and without the rare misspellings.
 
     A window over sorted lists sees only a token's alphabetical neighbors; this model has no window.
     """
     catalog = Tables(spark, data_dir).catalog()
     vocabulary = checkpoint(recipes_per_token(catalog).where(F.col("recipes") >= min_recipes))
-    model = save_model(train_on_whole_lists(catalog, vocabulary), scratch_folder(spark, "model"))
+    trained = train_on_whole_lists(catalog, vocabulary)
+    model = save_model(trained, model_destination(spark, model_folder))
     return vocabulary.join(model.vectors, "token")
 
 
-def continue_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def continue_model_training(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
     """The saved model trained further on the recipes that the pending edits add or change.
 
     Per token: whether it ``is_new``, in how many of those ``recipes`` it stands, its ``vector``,
@@ -66,7 +79,7 @@ def continue_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     saved = tables.model()
     edited = checkpoint(ingredient_changes(tables.catalog(), tables.edit_log()))
-    model = save_model(train_further(saved, edited), scratch_folder(spark, "model"))
+    model = save_model(train_further(saved, edited), model_destination(spark, model_folder))
     return (
         model.vectors.join(saved.vectors.toDF("token", "before"), "token", "left")
         .join(recipes_per_token(edited), "token", "left")
@@ -80,7 +93,9 @@ def continue_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def infer_unknown_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_unknown_token_vectors(
+    spark: SparkSession, data_dir: str, model_folder: str | None = None
+) -> DataFrame:
     """Vectors for the catalog tokens that the saved model lacks, from their recipes alone.
 
     The old and the inferred vectors are saved together as one model. A token that no chain of
@@ -90,7 +105,7 @@ def infer_unknown_token_vectors(spark: SparkSession, data_dir: str) -> DataFrame
     catalog, saved = tables.catalog(), tables.model()
     placed = infer_vectors(catalog, saved)
     extended = TokenModel(saved.vectors.union(placed.select("token", "vector")), saved.settings)
-    save_model(extended, scratch_folder(spark, "model"))
+    save_model(extended, model_destination(spark, model_folder))
     unknown = token_occurrences(catalog).join(tables.known_tokens(), "token", "left_anti")
     return shuffled_join(unknown, placed, "token", "left").select(
         "token",

@@ -29,8 +29,7 @@ def run_sql(
     columns it has ``score``, and ``compared_score`` for use in thresholds. No view is shared
     between calls, so searches that run side by side cannot see each other's scores.
     """
-    scored = recommender.catalog.join(recommender.scores(keywords), "rec_id")
-    scored = scored.withColumn("compared_score", comparable("score"))
+    scored = recommender.scored(keywords).withColumn("compared_score", comparable("score"))
     return scored.sparkSession.sql(statement, args=parameters, scores=scored)
 
 

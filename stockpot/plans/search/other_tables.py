@@ -11,13 +11,15 @@ from stockpot.operators.embedding import TokenModel
 from stockpot.operators.joins import lookup
 from stockpot.operators.linear import weighted_means
 from stockpot.operators.recommender import Recommender
-from stockpot.operators.similarity import nearest_others
+from stockpot.operators.similarity import nearest_in_small_groups, nearest_others
 from stockpot.operators.sizing import checkpoint, spread
-from stockpot.settings import MIN_SCORE, RESULT_LIMIT
+from stockpot.settings import MIN_SCORE, RESULT_LIMIT, block_rows
 from stockpot.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+_LOGGED_LENGTHS = 1000
+
 
 def nearest_rows(
     rows: DataFrame, key: str, vector: str, limit: int, min_score: float
@@ -37,9 +39,14 @@ def nearest_rows(
         )
     )
     report = checkpoint(marked.groupBy("usable", "length").agg(F.count("*").alias("rows")))
-    lengths = [row.length for row in report.where("usable AND rows > 1").collect()] or [0]
-    comparable_rows = (marked.where(F.col("usable") & (F.col("length") == n)) for n in lengths)
-    hits = (nearest_others(part, limit, min_score) for part in comparable_rows)
+    is_common = F.col("rows") > block_rows(rows.sparkSession) // 8
+    usable_rows, lengths = marked.where("usable").drop("usable"), report.where("usable")
+    rare = lookup(usable_rows, lengths.where(~is_common).select("length"), "length", "left_semi")
+    hits = [nearest_in_small_groups(rare.select(usable_rows.columns), "length", limit, min_score)]
+    # Only a length with too many rows for one task needs a distributed search of its own.
+    for common in lengths.where(is_common).collect():
+        alike = usable_rows.where(F.col("length") == common.length)
+        hits.append(nearest_others(alike, limit, min_score))
     return reduce(DataFrame.union, hits), report
 
 
@@ -49,7 +56,7 @@ def search_given_embeddings(
     """The five closest other rows for each row of the ``embeddings`` table."""
     rows = spread(Tables(spark, data_dir).read("embeddings"))
     hits, report = nearest_rows(rows, "vec_id", "embedding", RESULT_LIMIT, min_score)
-    for usable, length, count in report.collect():
+    for usable, length, count in report.orderBy(F.desc("rows")).take(_LOGGED_LENGTHS):
         level, kind = (logging.INFO, "usable") if usable else (logging.WARNING, "unusable")
         logger.log(level, "%d %s embeddings of length %s", count, kind, length)
     return hits.withColumnRenamed("neighbor", "neighbor_id")

@@ -54,10 +54,12 @@ def similar_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     neighbors = checkpoint(nearest_others(spread(tables.model().vectors), RESULT_LIMIT, ANY_SCORE))
-    held = tables.catalog().select("rec_id", F.explode(token_set("ingredients")).alias("token"))
-    sought = lookup(held, neighbors.select("token", "neighbor"), "token")
+    sets = tables.catalog().select(token_set("ingredients").alias("held"))
+    sought = neighbors.groupBy("token").agg(F.collect_list("neighbor").alias("sought"))
+    found = F.filter("sought", lambda neighbor: F.array_contains("held", neighbor))
     shared = (
-        shuffled_join(sought, held.toDF("rec_id", "neighbor"), ["rec_id", "neighbor"], "left_semi")
+        lookup(sets.withColumn("token", F.explode("held")), sought, "token")
+        .select("token", F.explode(found).alias("neighbor"))
         .groupBy("token", "neighbor")
         .agg(F.count("*").alias("shared_recipes"))
     )

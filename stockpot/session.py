@@ -1,4 +1,4 @@
-"""Sessions for running the jobs. The jobs give the same results on any other session."""
+"""Sessions for running the jobs. These settings affect speed and memory, never results."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
@@ -9,6 +9,13 @@ _SETTINGS = {
     # Let Spark broadcast a side of a join only after measuring it, never on an estimate.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Split a join's hot keys even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The ids that a stream has seen are never forgotten, so they are kept on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop its checkpoints once no DataFrame needs them, which a stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job is a chain of many short queries, so the fixed cost of planning each one adds up.

@@ -1,4 +1,4 @@
-"""Product defaults, and the two size limits that a session can tune."""
+"""Product defaults, and the size limits that a session can tune."""
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,7 @@ SEED = 123
 
 BROADCAST_BYTES = "spark.stockpot.broadcastBytes"
 BLOCK_ROWS = "spark.stockpot.blockRows"
+WHOLE_FILE_BYTES = "spark.stockpot.wholeFileBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -29,3 +30,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def block_rows(spark: SparkSession) -> int:
     """How many rows of one key, or vectors of one block, are handled together."""
     return int(spark.conf.get(BLOCK_ROWS, "16384"))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest CSV file that one task reads at once instead of many reading parts of it."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(32 << 20)))

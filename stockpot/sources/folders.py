@@ -3,11 +3,15 @@
 import re
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_PARALLEL_REQUESTS = 32
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's place for checkpoints, under the session's ``spark.checkpoint.dir``.
@@ -42,8 +46,8 @@ def require_new(spark: SparkSession, folder: str) -> None:
 
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob ``pattern``; none if it does not exist."""
-    file_system, matching = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().getName() for status in file_system.globStatus(matching) or [])
+    matches = _glob(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in matches)
 
 
 def literal_path(path: str) -> str:
@@ -58,6 +62,55 @@ def make_folder(spark: SparkSession, folder: str) -> None:
         raise OSError(f"cannot create {folder}")
 
 
+def move(spark: SparkSession, folder: str, target: str) -> None:
+    """Rename ``folder`` to the unused path ``target``."""
+    require_new(spark, target)
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, folder)[1], destination):
+        raise OSError(f"cannot move {folder} to {target}")
+
+
+def swap_in(spark: SparkSession, finished: str, folder: str, keep_as: str) -> None:
+    """Put ``finished`` in the place of ``folder``, which is kept as ``keep_as``."""
+    if exists(spark, folder):
+        move(spark, folder, keep_as)
+    move(spark, finished, folder)
+
+
+def hidden_sibling(spark: SparkSession, folder: str, suffix: str) -> str:
+    """A path beside ``folder`` and named after it, which readers of their parent pass over."""
+    file_system, location = _locate(spark, folder)
+    location = file_system.makeQualified(location)
+    return f"{location.getParent().toString().rstrip('/')}/_{location.getName()}.{suffix}"
+
+
+def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths below ``pattern`` that Spark's readers pass over, other than Spark's own marker."""
+    found = []
+    while _glob(spark, f"{pattern}/*"):
+        found += [status.getPath().toString() for status in _glob(spark, f"{pattern}/[_.]*")]
+        pattern += "/[^_.]*"
+    return [path for path in found if not path.endswith("/_SUCCESS")]
+
+
+def first_bytes(spark: SparkSession, paths: list[str], count: int) -> list[bytes]:
+    """Up to ``count`` bytes from the start of each file."""
+
+    def read(path: str) -> bytes:
+        file_system, location = _locate(spark, path)
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readNBytes(count))
+
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(read, paths))
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, matching = _locate(spark, pattern)
+    return file_system.globStatus(matching) or []
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -4,14 +4,25 @@ A model is stored as a table of ``token`` and ``vector``, so it can be of any si
 travel in the table's schema and are thus replaced in the same step as the vectors.
 """
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from stockpot.operators.embedding import TokenModel
-from stockpot.sources.folders import exists
+from stockpot.sources.folders import exists, scratch_folder
 from stockpot.sources.store import StoredTable, read_table
 
+logger = logging.getLogger(__name__)
+
+
+def model_destination(spark: SparkSession, folder: str | None) -> str:
+    """The folder that the caller named for a model, or else a new shared one, which is logged."""
+    if folder is None:
+        folder = scratch_folder(spark, "model")
+        logger.info("saving the model in %s", folder)
+    return folder
+
 
 def save_model(model: TokenModel, folder: str) -> TokenModel:
     """Store ``model`` in place of any older one in ``folder``, and return it as loaded again."""
@@ -31,8 +42,5 @@ def load_model(spark: SparkSession, path: str) -> TokenModel:
 
 def require_same_model(expected: TokenModel, loaded: TokenModel) -> None:
     """Fail unless both models have the same settings, tokens and vectors."""
-    other = loaded.vectors.withColumnRenamed("vector", "loaded")
-    both = expected.vectors.join(other, "token", "full")
-    differences = both.where(~F.col("vector").eqNullSafe(F.col("loaded")))
-    if expected.settings != loaded.settings or not differences.isEmpty():
+    if (expected.settings, expected.fingerprint) != (loaded.settings, loaded.fingerprint):
         raise ValueError("the loaded model differs from the one that was saved")

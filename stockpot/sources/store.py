@@ -3,11 +3,12 @@
 Every write goes to a subfolder of its own, named for the versions that it covers, and counts once
 Spark has marked it with ``_SUCCESS``::
 
-    catalog/full-000000-000000-1f0c…/       all rows
-    catalog/changes-000001-000001-9a2e…/    rows added, replaced or deleted since
+    index/_versions/full-000000-000000-1f0c…/       all rows
+    index/_versions/changes-000001-000001-9a2e…/    rows added, replaced or deleted since
 
 A stopped write is therefore invisible, and no write touches an earlier file. Subfolders that a
 later one covers are not read any more; removing them is left to the owner's retention rule.
+Parquet files in the folder itself are version 0, which is how a `PlainTable` keeps its rows.
 """
 
 import re
@@ -15,13 +16,20 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockpot.operators.joins import lookup, sized_join
+from stockpot.operators.joins import lookup
 from stockpot.operators.sizing import Measured, measure
-from stockpot.sources.folders import child_names, exists, literal_path
+from stockpot.sources.folders import (
+    child_names,
+    exists,
+    hidden_sibling,
+    literal_path,
+    move,
+    swap_in,
+)
 
 # Changes in which this column is true remove their key.
 DELETED = "deleted"
@@ -33,7 +41,10 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
     # The numbers of vectors hardly ever repeat, so building a dictionary of them only costs time.
     "parquet.enable.dictionary#vector.list.element": False,
+    # Short pages let a search for a few keys skip most of a file.
+    "parquet.page.row.count.limit": 2000,
 }
+_MAX_LISTED_KEYS = 256
 
 
 class _Subfolder(NamedTuple):
@@ -46,17 +57,24 @@ class _Subfolder(NamedTuple):
 class StoredTable:
     """A table in ``folder``. With a ``key`` changes replace rows; without one they add rows.
 
-    So that a stream does not leave countless subfolders to read, every ``fold_every`` versions
-    their changes are folded into one, and so on for the folded ones.
+    Files are sorted by ``order``, by default the key, so that reading a few values of its first
+    column skips the pages of all others. So that a stream does not leave countless subfolders to
+    read, every ``fold_every`` versions their changes are folded into one, and so on for the folded.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str] = (), fold_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        fold_every: int = 16,
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.fold_every = fold_every
+        self.order = list(order or key)
         self._written: dict[str, StructType] = {}
 
     def exists(self, before: int | None = None) -> bool:
@@ -82,7 +100,7 @@ class StoredTable:
         folded = [part for part in live if part.kind == _CHANGES and part.last > version - span]
         rows = changes.withColumn(_VERSION, F.lit(version))
         if folded:
-            rows = self._newest(_stacked(self._scan(folded), rows))
+            rows = self._in_ranges(self._newest(_stacked(self._scan(folded), rows)))
         self._write(rows, _CHANGES, folded[0].first if folded else version, version)
 
     def compact(self) -> None:
@@ -90,7 +108,7 @@ class StoredTable:
 
         The version number stays. Compact the table of a stream only once that has stopped cleanly.
         """
-        self._write(self.read(with_deleted=True), _FULL, 0, self._live()[-1].last)
+        self._write(self._in_ranges(self.read(with_deleted=True)), _FULL, 0, self._live()[-1].last)
 
     def read(
         self,
@@ -100,18 +118,18 @@ class StoredTable:
     ) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``.
 
-        ``among`` has distinct values of some key columns; other rows are dropped during the scan.
+        ``among`` has values of some key columns; other rows are skipped or dropped in the scan.
         """
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"{self.folder} holds no finished table")
         wanted = None if among is None else measure(among)
+        nearby, columns = (_pushable_filter(wanted), wanted.frame.columns) if wanted else (None, [])
 
         def scan(kind: str) -> DataFrame | None:
             parts = [part for part in live if part.kind == kind]
             if parts and wanted:
-                join = sized_join if wanted.frame.columns == self.key else lookup
-                return join(self._scan(parts), wanted, wanted.frame.columns, "left_semi")
+                return lookup(self._scan(parts).where(nearby), wanted, columns, "left_semi")
             return self._scan(parts) if parts else None
 
         rows = self._apply(scan(_FULL), scan(_CHANGES))
@@ -126,7 +144,7 @@ class StoredTable:
         if full is None:
             return newest
         if self.key:
-            full = sized_join(full, changes.select(*self.key).distinct(), self.key, "left_anti")
+            full = lookup(full, changes.select(*self.key).distinct(), self.key, "left_anti")
         return _stacked(full, newest)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
@@ -135,13 +153,17 @@ class StoredTable:
         newest = F.max_by(F.struct(*changes.columns), _VERSION).alias("row")
         return changes.groupBy(*self.key).agg(newest).select("row.*")
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Long-lived rows are dealt out by range, so that a key lies in one of their files only."""
+        return rows.repartitionByRange(*self.order) if self.order else rows
+
     def _live(self, before: int | None = None) -> list[_Subfolder]:
         """The finished subfolders that no later one covers, oldest first."""
-        children = child_names(self.spark, self.folder, f"{{{_FULL},{_CHANGES}}}-*")
-        names = filter(None, map(_SUBFOLDER.fullmatch, children))
-        found = (_Subfolder(int(m[3]), m[1], int(m[2]), f"{self.folder}/{m[0]}") for m in names)
+        versions = f"{self.folder}/_versions"
+        names = filter(None, map(_SUBFOLDER.fullmatch, child_names(self.spark, versions)))
+        found = (_Subfolder(int(m[3]), m[1], int(m[2]), f"{versions}/{m[0]}") for m in names)
         live = []
-        for part in sorted(found, reverse=True):
+        for part in [*sorted(found, reverse=True), _Subfolder(0, _FULL, 0, self.folder)]:
             if (before is None or part.last < before) and self._is_finished(part):
                 live.append(part)
                 before = part.first
@@ -151,11 +173,15 @@ class StoredTable:
         return part.path in self._written or exists(self.spark, f"{part.path}/_SUCCESS")
 
     def _write(self, rows: DataFrame, kind: str, first: int, last: int) -> _Subfolder:
-        path = f"{self.folder}/{kind}-{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
+        path = _version_path(self.folder, kind, first, last)
+        self._save(rows, path)
         self._written[path] = rows.schema.toNullable()
         return _Subfolder(last, kind, first, path)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
+        ordered.write.options(**_WRITE_OPTIONS).parquet(path)
+
     def _scan(self, parts: list[_Subfolder]) -> DataFrame:
         paths = [literal_path(part.path) for part in parts]
         schema, *others = (self._written.get(part.path) for part in parts)
@@ -164,12 +190,67 @@ class StoredTable:
         return self.spark.read.parquet(*paths, mergeSchema=bool(others))
 
 
+class PlainTable(StoredTable):
+    """A stored table whose folder any Parquet reader can open.
+
+    `replace` and `compact` write a whole new folder beside it and then swap the two, so the folder
+    is never half written. The earlier one is kept in ``_<name>.history``, also beside it. Other
+    readers see what was merged only after the next `compact`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+        super().__init__(spark, folder, key)
+        self._history = hidden_sibling(spark, folder, "history")
+        self._finish_swap()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        self._publish(self._stage(rows))
+        return self.spark.read.schema(rows.schema.toNullable()).parquet(literal_path(self.folder))
+
+    def compact(self) -> None:
+        everything, staged = self.read(with_deleted=True), self._stage(self.read())
+        if DELETED in everything.columns:
+            # Deleted keys are remembered where plain readers do not look.
+            last = self._live()[-1].last
+            markers = everything.where(DELETED).withColumn(_VERSION, F.lit(last))
+            self._save(markers, _version_path(staged, _CHANGES, 1, last))
+        self._publish(staged)
+
+    def _stage(self, rows: DataFrame) -> str:
+        staged = f"{self._history}/staged-{uuid.uuid4().hex[:12]}"
+        self._save(rows, staged)
+        return staged
+
+    def _publish(self, staged: str) -> None:
+        move(self.spark, staged, f"{self._history}/next")
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        """Put a finished folder in place, also one that a stopped run has left waiting."""
+        if exists(self.spark, finished := f"{self._history}/next"):
+            retired = f"{self._history}/replaced-{uuid.uuid4().hex[:12]}"
+            swap_in(self.spark, finished, self.folder, keep_as=retired)
+
+
 def read_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
     """Read a stored table, or plain Parquet that something else wrote."""
     table = StoredTable(spark, path, key)
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+def _pushable_filter(wanted: Measured) -> Column:
+    """A condition on the first column that Parquet can skip by, and that all ``wanted`` meet."""
+    column = F.col(wanted.frame.columns[0])
+    if wanted.rows <= _MAX_LISTED_KEYS:
+        return column.isin(wanted.frame.select(column).toArrow().column(0).unique().to_pylist())
+    lowest, highest = wanted.frame.agg(F.min(column), F.max(column)).toArrow().columns
+    return column.between(F.lit(lowest[0].as_py()), F.lit(highest[0].as_py()))
+
+
+def _version_path(folder: str, kind: str, first: int, last: int) -> str:
+    return f"{folder}/_versions/{kind}-{first:06d}-{last:06d}-{uuid.uuid4().hex[:12]}"
+
+
 def _next_version(live: list[_Subfolder]) -> int:
     return live[-1].last + 1 if live else 0
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stockpot.session import configured, local_session
-from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
+from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES, WHOLE_FILE_BYTES
 from tests import kitchen
 
 NO_BROADCASTS = {
     BROADCAST_BYTES: "-1",
-    BLOCK_ROWS: "40",
+    BLOCK_ROWS: "12",
+    WHOLE_FILE_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -28,7 +29,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make every table count as too large to broadcast, and blocks tiny."""
+    """Make every table count as too large to broadcast, every file as large, and blocks tiny."""
     with configured(spark, NO_BROADCASTS):
         yield
 
@@ -48,4 +49,6 @@ def kitchen_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the generated tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])

@@ -41,9 +41,15 @@ def test_match_pairs_two_hot_sides_exactly_once(spark, either_size):
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark, skewed, names, as_if_large):
-    with configured(spark, UNCOALESCED):
-        placed = lookup(skewed, names, "key").select("key", F.spark_partition_id()).collect()
-    hot = [partition for key, partition in placed if key == 0]
+    tiny_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    skewed = skewed.withColumn("payload", F.rand(0))
+    with configured(spark, UNCOALESCED | tiny_limits):
+        placed = lookup(skewed, names, "key").withColumn("task", F.spark_partition_id()).collect()
+    hot = [row.task for row in placed if row.key == 0]
     assert max(map(hot.count, set(hot))) < len(hot) / 2
 
 

@@ -1,5 +1,5 @@
 from collections import Counter
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from itertools import count
 
 import numpy as np
@@ -11,20 +11,28 @@ from pyspark.sql import functions as F
 from stockpot.functions.matrices import unit_rows
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import vector_index
-from stockpot.operators.training import TrainingSettings
+from stockpot.operators.skipgram import SkipGram
+from stockpot.operators.training import (
+    TrainingSettings,
+    train_on_whole_lists,
+    train_with_mllib,
+    train_word2vec,
+)
 from stockpot.operators.vector_checks import accepted_model
 from stockpot.plans.models import train
 from stockpot.plans.models.replacement import align_model_versions, import_vectors
 from stockpot.plans.models.tuning import tune, tune_embedding_settings
+from stockpot.plans.vocabulary.frequencies import recipes_per_token
 from stockpot.session import configured
 from stockpot.settings import BROADCAST_BYTES
+from stockpot.sources.catalogs import open_recommender
 from stockpot.sources.models import load_model, require_same_model, save_model
 from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
 from tests import kitchen
 from tests.by_hand import ByHand
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -107,10 +115,8 @@ def test_further_training_learns_exactly_the_tokens_of_the_changed_recipes(spark
     assert_sound([row.vector for row in rows])
 
 
-@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: "-1"}], ids=["mllib", "as a table"])
-def test_training_brings_companions_together(spark, large, limits):
-    with configured(spark, limits):
-        rows = train.train_ingredient_model(spark, str(large.folder)).collect()
+def test_training_brings_companions_together(spark, large):
+    rows = train.train_ingredient_model(spark, str(large.folder)).collect()
     assert sorted(row.token for row in rows) == sorted(large.holders)
     assert sum(row.occurrences for row in rows) == sum(map(len, large.recipes.values()))
     assert_sound([row.vector for row in rows])
@@ -124,6 +130,48 @@ def test_whole_list_training_brings_companions_together(spark, large):
     assert companion_gap(large, {row.token: row.vector for row in rows}) >= 0.2
 
 
+def test_the_vectors_do_not_depend_on_the_width_of_the_cluster(spark, large, monkeypatch):
+    catalog = Tables(spark, str(large.folder)).catalog()
+    narrow = rows_of(train_word2vec(catalog).vectors)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 200)
+    with configured(spark, {"spark.sql.shuffle.partitions": 200, BROADCAST_BYTES: -1}):
+        assert_same_rows(train_word2vec(catalog.repartition(200)).vectors, narrow)
+
+
+@pytest.mark.parametrize(("method", "gap"), [(SkipGram(5, 1, 0.025), 0.1), (SkipGram(), 0.2)])
+def test_two_hundred_blocks_do_not_average_the_learning_away(spark, large, method, gap):
+    catalog = Tables(spark, str(large.folder)).catalog()
+    split = replace(method, block_tokens=large.holders.total() // 200)
+    model = train_on_whole_lists(catalog, recipes_per_token(catalog), method=split)
+    assert companion_gap(large, dict(model.vectors.collect())) >= gap
+
+
+def test_mllib_trains_on_request_and_refuses_what_does_not_fit(spark, large):
+    catalog = Tables(spark, str(large.folder)).catalog()
+    model = train_with_mllib(catalog)
+    assert "MLlib" in model.settings["method"]
+    assert companion_gap(large, dict(model.vectors.collect())) >= 0.1
+    with configured(spark, {BROADCAST_BYTES: 1000}), pytest.raises(ValueError, match="MLlib"):
+        train_with_mllib(catalog)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        train.train_whole_list_model,
+        train.continue_model_training,
+        train.infer_unknown_token_vectors,
+        align_model_versions,
+    ],
+)
+def test_a_model_is_saved_where_the_caller_says_and_can_search(spark, kitchen_dir, tmp_path, job):
+    job(spark, kitchen_dir, model_folder=f"{tmp_path}/model")
+    corpus = Tables(spark, kitchen_dir).catalog_path()
+    recommender = open_recommender(spark, corpus, f"{tmp_path}/model")
+    hits = recommender.recommend("bacon, carrots, onion, salt")
+    assert [hit.score for hit in hits.collect()] == pytest.approx([1] * 5)
+
+
 def test_further_training_keeps_old_tokens_and_places_new_ones(spark, large):
     rows = train.continue_model_training(spark, str(large.folder)).collect()
     assert_sound([row.vector for row in rows])
@@ -165,7 +213,7 @@ def test_tuning_saves_the_model_that_recovers_most(spark, data_root, tmp_path):
     report = tune(catalog, str(tmp_path), candidates).collect()
     assert [row.chosen for row in report] == [False, True, False]
     assert len({row.trials for row in report}) == 1 and report[0].mean_reciprocal_rank == 0
-    assert load_model(spark, str(tmp_path)).settings == asdict(sensible)
+    assert load_model(spark, str(tmp_path)).settings.items() >= asdict(sensible).items()
 
 
 def test_tuning_on_awkward_lists_chooses_the_best_candidate(spark, kitchen_dir):

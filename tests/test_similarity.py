@@ -60,6 +60,22 @@ def test_all_matches_above_a_threshold(search, queries):
     assert_same_rows(search.matches(queries, 0.9), expected)
 
 
+def test_each_close_pair_of_a_table_is_listed_once(items, either_size):
+    scores = unit_rows(ITEMS) @ unit_rows(ITEMS).T
+    close = np.argwhere(np.triu(scores >= 0.9)).tolist()
+    expected = [(first, second, float(scores[first, second])) for first, second in close]
+    assert_same_rows(VectorSearch(items).close_pairs(0.9), expected)
+
+
+def test_a_table_is_scored_against_itself_in_little_more_than_one_direction(spark, as_if_large):
+    def count(_, scored):
+        return ({"pairs": [len(tile.rows) * len(tile.items)]} for tile in scored)
+
+    items = spark.createDataFrame(table("thing", np.random.default_rng(0).normal(size=(300, 16))))
+    counts = VectorSearch(items).scan_pairs(-1.0, count, "pairs long")
+    assert 0.5 <= counts.agg(F.sum("pairs")).first()[0] / 300**2 < 0.7
+
+
 def test_a_row_is_never_its_own_neighbor_but_its_copies_are(items, either_size):
     expected = []
     for n, row in enumerate((unit_rows(ITEMS) @ unit_rows(ITEMS).T).tolist()):
@@ -84,7 +100,7 @@ def test_cells_spare_most_pairs_and_bound_every_task(spark, items, queries, as_i
     asked = queries.withColumn("floor", F.lit(0.95))
     seen = stored.scan(asked, sizes, "queries int, items int, rows int").collect()
     assert sum(tile.rows * tile.items for tile in seen) < len(QUERIES) * len(ITEMS) / 2
-    assert max(max(tile.queries, tile.items) for tile in seen) <= 60
+    assert max(max(tile.queries, tile.items) for tile in seen) <= 12
 
 
 def test_vectors_of_unequal_length_are_an_error(spark, queries):

@@ -2,13 +2,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stockpot.sources.exports import DailyExport
 from stockpot.sources.folders import shared_folder
-from stockpot.sources.store import StoredTable, read_table
+from stockpot.sources.store import PlainTable, StoredTable, read_table
 from tests.comparing import assert_same_rows
 
 
@@ -32,7 +33,8 @@ def test_a_stopped_write_leaves_the_old_table_in_force(spark, tmp_path):
 
 def test_files_without_the_success_marker_are_no_table(spark, tmp_path):
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(3).write.options(**unmarked).parquet(f"{tmp_path}/full-000000-000000-stopped")
+    stopped = f"{tmp_path}/_versions/full-000000-000000-stopped"
+    spark.range(3).write.options(**unmarked).parquet(stopped)
     assert not StoredTable(spark, str(tmp_path)).exists()
     with pytest.raises(AnalysisException):
         read_table(spark, str(tmp_path))
@@ -65,6 +67,41 @@ def test_each_version_is_stored_once_and_many_are_folded_into_few(spark, tmp_pat
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_plain_table_is_plain_parquet_after_every_change(spark, tmp_path, rows):
+    folder = f"{tmp_path}/corpus"
+    table = PlainTable(spark, folder, ["key"])
+    failing = rows((1, "a", None)).where(F.assert_true(F.col("key") < 0, "stopped").isNull())
+    with pytest.raises(Exception, match="stopped"):
+        table.replace(failing)
+    assert not Path(folder).exists()
+
+    table.replace(rows((9, "old", None)).drop("deleted"))
+    table.replace(rows((1, "a", None), (2, "b", None)).drop("deleted"))
+    assert_same_rows(spark.read.parquet(folder), [(1, "a"), (2, "b")])
+    table.merge(rows((1, None, True), (3, "c", False)))
+    table.compact()
+    assert sorted(pq.read_table(folder)["key"].to_pylist()) == [2, 3]
+    assert (table.read().count(), table.read(with_deleted=True).count()) == (2, 3)
+
+
+def test_a_swap_that_was_stopped_halfway_is_finished_on_opening(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/_corpus.history/next")
+    assert PlainTable(spark, f"{tmp_path}/corpus").read().count() == 3
+
+
+def test_reading_one_key_scans_a_small_part_of_the_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), order=["key"])
+    digests = spark.range(200_000, numPartitions=2).selectExpr("unhex(md5(string(id))) AS key")
+    for _ in range(2):
+        table.merge(digests)
+    found = table.read(among=spark.sql("SELECT unhex(md5('7')) AS key"))
+    assert len(found.collect()) == 2
+    executed = found._jdf.queryExecution().executedPlan().executedPlan().plan()
+    scan = executed.collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 0.02 * 400_000
+
+
 def test_redoing_a_day_touches_only_its_folder(spark, tmp_path):
     first, second = date(2024, 3, 4), date(2024, 3, 5)
     schema = "day date, text string"
@@ -75,6 +112,7 @@ def test_redoing_a_day_touches_only_its_folder(spark, tmp_path):
 
     export.write(spark.createDataFrame([(first, "not this"), (second, "new")], schema), second)
     assert_same_rows(export.read(), [(first, ' a,"é" '), (first, ""), (second, "new")])
+    assert spark.read.parquet(str(tmp_path)).count() == len(pq.read_table(tmp_path)) == 3
     export.write(spark.createDataFrame([], schema), second)
     assert export.read().count() == 2
     assert files_in(tmp_path / f"day={first}") == first_files
