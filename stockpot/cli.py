@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 from stockpot.functions.tokens import without_notes
 from stockpot.jobs import all_jobs
 from stockpot.operators.recommender import Recommender
-from stockpot.operators.training import TrainingSettings
-from stockpot.plans.catalog.index import store_index
+from stockpot.operators.training import TrainingSettings, train_with_mllib, train_word2vec
+from stockpot.plans.catalog.index import sync_index
 from stockpot.plans.catalog.updates import edit_quarantine, merge_edits, merge_scrape
 from stockpot.plans.corpus.prepare import store_corpus, store_corpus_from_csv
 from stockpot.plans.models.train import train_model
@@ -20,7 +20,7 @@ from stockpot.plans.search.batch import answer_requests, export_rows, recommenda
 from stockpot.plans.search.end_to_end import run_all_stages
 from stockpot.session import submitted_session
 from stockpot.settings import DEFAULT_KEYWORDS, MIN_SCORE, RESULT_LIMIT
-from stockpot.sources.catalogs import open_recommender, read_recipes, recipe_table
+from stockpot.sources.catalogs import corpus_table, open_recommender, read_recipes
 from stockpot.sources.models import load_model
 
 Arguments = argparse.Namespace
@@ -45,12 +45,13 @@ def prepare(spark: SparkSession, given: Arguments) -> None:
 def train(spark: SparkSession, given: Arguments) -> None:
     """Train a token model on a corpus."""
     settings = {field.name: getattr(given, field.name) for field in fields(TrainingSettings)}
-    train_model(spark, given.corpus, given.model, TrainingSettings(**settings))
+    trainer = train_with_mllib if given.mllib else train_word2vec
+    train_model(spark, given.corpus, given.model, TrainingSettings(**settings), trainer)
 
 
 def index(spark: SparkSession, given: Arguments) -> None:
-    """Embed a corpus once for all later searches."""
-    store_index(read_recipes(spark, given.corpus), load_model(spark, given.model), given.index)
+    """Embed a corpus for all later searches, or just what has changed since the last time."""
+    sync_index(read_recipes(spark, given.corpus), load_model(spark, given.model), given.index)
 
 
 def recommend(spark: SparkSession, given: Arguments) -> None:
@@ -76,13 +77,19 @@ def export(spark: SparkSession, given: Arguments) -> None:
 
 def add(spark: SparkSession, given: Arguments) -> None:
     """Add the unseen recipes of a Parquet scrape to a corpus."""
-    merge_scrape(recipe_table(spark, given.corpus), spark.read.parquet(given.scrape))
+    corpus = corpus_table(spark, given.corpus)
+    merge_scrape(corpus, spark.read.parquet(given.scrape))
+    if not given.defer:
+        corpus.compact()
 
 
 def edit(spark: SparkSession, given: Arguments) -> None:
     """Apply a Parquet log of upserts and deletes to a corpus."""
     edits, ignored = spark.read.parquet(given.edits), edit_quarantine(spark, given.quarantine)
-    merge_edits(recipe_table(spark, given.corpus), edits, ignored)
+    corpus = corpus_table(spark, given.corpus)
+    merge_edits(corpus, edits, ignored)
+    if not given.defer:
+        corpus.compact()
 
 
 def rebuild(spark: SparkSession, given: Arguments) -> None:
@@ -94,7 +101,8 @@ def rebuild(spark: SparkSession, given: Arguments) -> None:
 
 def run(spark: SparkSession, given: Arguments) -> None:
     """Run a job on a data folder, and show its result or write it as Parquet."""
-    result = all_jobs()[given.job](spark, given.data_dir)
+    folders = {name: path for name in ("model_folder", "folder") if (path := getattr(given, name))}
+    result = all_jobs()[given.job](spark, given.data_dir, **folders)
     if given.output:
         result.write.parquet(given.output)
     else:
@@ -122,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     preparing.add_argument("--overwrite", action="store_true", help="replace an existing corpus")
 
     training = command(train, "corpus", "model")
+    training.add_argument("--mllib", action="store_true", help="use MLlib, for a small vocabulary")
     for field in fields(TrainingSettings):
         option = "--" + field.name.replace("_", "-")
         training.add_argument(option, type=field.type, default=field.default)
@@ -138,11 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     command(batch, "corpus", "model", "requests", "output", "--index")
     exporting = command(export, "corpus", "model", "requests", "output", "--index")
     exporting.add_argument("--day", type=date.fromisoformat, help="only this UTC date")
-    command(add, "corpus", "scrape")
-    command(edit, "corpus", "edits", "quarantine")
+    for merging in command(add, "corpus", "scrape"), command(edit, "corpus", "edits", "quarantine"):
+        merging.add_argument(
+            "--defer", action="store_true", help="write only the changes, which just stockpot reads"
+        )
 
     running = command(run)
     running.add_argument("job", choices=all_jobs(), metavar="job", help="one of: %(choices)s")
     running.add_argument("data_dir")
     running.add_argument("--output")
+    running.add_argument("--model-folder", help="where a job that makes a model saves it")
+    running.add_argument("--folder", help="where a service job publishes")
     return parser

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.operators.sizing import checkpoint
 from stockpot.sources.deliveries import read_delivery, unpack_files
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import StoredTable
@@ -11,34 +10,40 @@ from stockpot.sources.tables import Tables
 
 
 def ingest_folder(
-    spark: SparkSession, csv_folder: str, report_folder: str, multiline: bool = False
+    spark: SparkSession,
+    csv_folder: str,
+    report_folder: str,
+    multiline: bool = False,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """Read every record of the rightly headed files in ``csv_folder``, marking the ``well_formed``.
 
     Files with another header are listed in the table ``rejected_files`` of ``report_folder``, and
     records without exactly five fields are copied to its table ``quarantine``.
     """
-    delivery = read_delivery(spark, csv_folder, multiline)
-    records = checkpoint(delivery.records)
+    delivery = read_delivery(spark, csv_folder, multiline, names).stored()
+    records = delivery.records
     malformed = records.where(~F.col("well_formed")).select("file_name", "text")
     StoredTable(spark, f"{report_folder}/rejected_files").replace(delivery.rejected_files)
     StoredTable(spark, f"{report_folder}/quarantine").replace(malformed)
     return records.drop("text")
 
 
-def unpacked_delivery(tables: Tables) -> str:
-    """Lay the archived files of a data folder out as CSV files, and return where they are."""
-    return unpack_files(tables.files(), scratch_folder(tables.spark, "delivery"))
+def unpacked_delivery(tables: Tables) -> tuple[str, DataFrame]:
+    """Lay the archived files of a data folder out as CSV files; give their folder and names."""
+    folder = scratch_folder(tables.spark, "delivery")
+    return folder, unpack_files(tables.files(), folder)
 
 
 def ingest_recipe_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files with one record per line, so a quoted line break splits a record."""
-    csv_folder = unpacked_delivery(Tables(spark, data_dir))
-    return ingest_folder(spark, csv_folder, scratch_folder(spark, "ingest"))
+    csv_folder, names = unpacked_delivery(Tables(spark, data_dir))
+    return ingest_folder(spark, csv_folder, scratch_folder(spark, "ingest"), names=names)
 
 
 def ingest_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files with quoted line breaks intact, keeping records of five fields."""
-    csv_folder = unpacked_delivery(Tables(spark, data_dir))
-    records = ingest_folder(spark, csv_folder, scratch_folder(spark, "ingest"), multiline=True)
+    csv_folder, names = unpacked_delivery(Tables(spark, data_dir))
+    report_folder = scratch_folder(spark, "ingest")
+    records = ingest_folder(spark, csv_folder, report_folder, multiline=True, names=names)
     return records.where("well_formed").drop("well_formed")

@@ -7,7 +7,8 @@ FROM (
             replace(field[2:-2], '""', '"'), field), '')
     ) AS fields
     FROM (
-        SELECT file_name, unnest(regexp_extract_all(body, '(?:"[^"]*"|[^"\n])+')) AS record
+        SELECT file_name, unnest(regexp_extract_all(body,
+            '(?:"(?:[^"]|"")*")?[^,\n]*(?:,(?:"(?:[^"]|"")*")?[^,\n]*)*')) AS record
         FROM csv_bodies
     )
 )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockpot.functions.tokens import digest, tokenize, without_notes
 from stockpot.operators.cleaning import clean, indexed
 from stockpot.plans.corpus.ingest import unpacked_delivery
-from stockpot.sources.catalogs import recipe_table
+from stockpot.sources.catalogs import corpus_table
 from stockpot.sources.deliveries import read_delivery
 from stockpot.sources.folders import require_new, scratch_folder
 from stockpot.sources.schemas import RAW_COLUMNS
@@ -14,14 +14,14 @@ from stockpot.sources.tables import Tables
 
 
 def store_corpus(scrape: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
-    """Clean and number ``scrape``, store it in ``folder`` and return what is read back.
+    """Clean and number ``scrape``, store it as plain Parquet in ``folder`` and read it back.
 
     An existing folder is refused unless ``overwrite`` is set; its corpus then stays in force until
     the new one is complete.
     """
     if not overwrite:
         require_new(scrape.sparkSession, folder)
-    return recipe_table(scrape.sparkSession, folder).replace(indexed(clean(scrape)))
+    return corpus_table(scrape.sparkSession, folder).replace(indexed(clean(scrape)))
 
 
 def store_corpus_from_csv(
@@ -49,7 +49,7 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_corpus_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus made from the delivered CSV files."""
-    csv_folder = unpacked_delivery(Tables(spark, data_dir))
+    csv_folder, _ = unpacked_delivery(Tables(spark, data_dir))
     return store_corpus_from_csv(spark, csv_folder, scratch_folder(spark, "corpus"))
 
 

@@ -1,10 +1,18 @@
-"""Stored tables with one row per recipe: catalogs and their vector indexes."""
+"""Stored tables with one row per recipe: catalogs and their vector indexes.
 
-from pyspark.sql import DataFrame, SparkSession
+Every entry of a stored index has a ``stamp``, a hash of the recipe and the model that it was made
+from. That shows which entries are out of date, and whether an index may be used at all.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import Recommender
 from stockpot.sources.models import load_model
-from stockpot.sources.store import StoredTable, read_table
+from stockpot.sources.store import PlainTable, StoredTable, read_table
+
+STAMP = "stamp"
 
 _KEY = ["rec_id"]
 
@@ -14,14 +22,35 @@ def recipe_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, _KEY)
 
 
+def corpus_table(spark: SparkSession, folder: str) -> PlainTable:
+    """The corpus in ``folder``, which other programs can open as plain Parquet."""
+    return PlainTable(spark, folder, _KEY)
+
+
 def read_recipes(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a catalog or index, be it a stored table or plain Parquet."""
     return read_table(spark, path, _KEY)
 
 
+def stamp(model: TokenModel) -> Column:
+    """The stamp of the entry that ``model`` makes of a ``rec_id`` and its ``ingredients``."""
+    return F.xxhash64(F.lit(model.fingerprint), F.col("rec_id").cast("long"), "ingredients")
+
+
+def index_matches(index: DataFrame, catalog: DataFrame, model: TokenModel) -> bool:
+    """Whether ``index`` has just the entries that ``model`` makes of ``catalog``."""
+    if STAMP not in index.columns:
+        return False
+    both = index.select(STAMP).union(catalog.select(stamp(model)))
+    return not both.agg(F.bit_xor(STAMP)).first()[0]
+
+
 def open_recommender(
     spark: SparkSession, corpus_path: str, model_path: str, index_path: str | None = None
 ) -> Recommender:
     """Load a stored corpus, a saved model and, if there is one, the index made from the two."""
+    catalog, model = read_recipes(spark, corpus_path), load_model(spark, model_path)
     index = read_recipes(spark, index_path) if index_path else None
-    return Recommender(read_recipes(spark, corpus_path), load_model(spark, model_path), index)
+    if index is not None and not index_matches(index, catalog, model):
+        raise ValueError(f"{index_path} was not made from {corpus_path} and {model_path}")
+    return Recommender(catalog, model, index)

@@ -1,18 +1,25 @@
 """Recipes delivered as CSV files.
 
-Files are read as lines, so that even one huge file is split over many tasks, and each record is
-then parsed under the declared schema. A file with a wrong header or a record with a wrong number
-of fields is reported, and never stops the job.
+Each file is scanned once. A small one is read whole, its header checked on the way; a large one has
+just its first bytes checked and is then read as lines, split over many tasks. Records are parsed
+under the declared schema. A file with a wrong header or a record with a wrong number of fields is
+reported, and never stops the job.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockpot.operators.joins import lookup, sized_join
-from stockpot.operators.sizing import checkpoint
+from stockpot.operators.joins import lookup
+from stockpot.operators.sizing import Measured, checkpoint, measure
 from stockpot.session import batched_listing
+from stockpot.settings import whole_file_bytes
+from stockpot.sources.folders import first_bytes, hidden_entries, literal_path
+from stockpot.sources.quoting import ends_inside_quotes, join_quoted_lines
 from stockpot.sources.schemas import RAW_COLUMNS, RAW_RECIPES
 
 HEADER = ",".join(RAW_COLUMNS)
@@ -20,125 +27,156 @@ HEADER = ",".join(RAW_COLUMNS)
 # The CSV dialect: commas separate fields, and the double quote both encloses and escapes.
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 _TOLERANCE = {"columnNameOfCorruptRecord": "malformed", "maxColumns": str(1 << 20)}
+_SHOWN_HEADER_BYTES = 256
 
-_QUOTED = '"(?:[^"]++|"")*+'
-_ENDS_INSIDE_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_UNPACKED_NAME = r"/delivery=([^/]*)~/[^/]*$"
 
+@dataclass(frozen=True)
+class Delivery:
+    """What a set of CSV files holds: the ``texts`` of records and of ``rejected`` headers.
 
-class Delivery(NamedTuple):
-    """What a set of CSV files holds.
-
-    ``records``: ``file_name``, the five recipe columns, ``well_formed``, and the ``text`` if not.
-    ``rejected_files``: ``file_name`` and the ``header`` that was found in place of the right one.
+    ``names`` gives the real ``file_name`` of each file that lies under a ``stored_name``.
     """
 
-    records: DataFrame
-    rejected_files: DataFrame
+    texts: DataFrame
+    names: Measured | None = None
+
+    def stored(self) -> "Delivery":
+        """The same, but the files are read now, once for both records and rejections."""
+        return replace(self, texts=checkpoint(self.texts))
+
+    @property
+    def records(self) -> DataFrame:
+        """``file_name``, the five recipe columns, ``well_formed``, and the ``text`` if not."""
+        text = F.col("text")
+        closed = F.when(ends_inside_quotes(text), F.concat(text, F.lit('"'))).otherwise(text)
+        fields = F.from_csv(closed, f"{RAW_RECIPES}, malformed string", _DIALECT | _TOLERANCE)
+        well_formed = F.col("fields.malformed").isNull()
+        return (
+            self._named(self.texts.where(~F.col("rejected")))
+            .withColumn("fields", fields)
+            .select(
+                "file_name",
+                *(f"fields.{column}" for column in RAW_COLUMNS),
+                well_formed.alias("well_formed"),
+                F.when(~well_formed, text).alias("text"),
+            )
+        )
+
+    @property
+    def rejected_files(self) -> DataFrame:
+        """``file_name`` and the ``header`` found in place of the right one.
+
+        It is null for a name that starts with ``_`` or ``.``, which Spark's readers do not open.
+        """
+        rejected = self._named(self.texts.where("rejected"))
+        return rejected.select("file_name", F.col("text").alias("header"))
 
+    def _named(self, texts: DataFrame) -> DataFrame:
+        own_name = F.substring_index("path", "/", -1)
+        if self.names is None:
+            return texts.withColumn("file_name", own_name)
+        return lookup(texts.withColumn("stored_name", own_name), self.names, "stored_name")
 
-def read_delivery(spark: SparkSession, paths: str | list[str], multiline: bool = False) -> Delivery:
-    """Read the CSV files at or below ``paths``.
+
+def read_delivery(
+    spark: SparkSession,
+    paths: str | list[str],
+    multiline: bool = False,
+    names: DataFrame | Measured | None = None,
+) -> Delivery:
+    """Read the CSV files at or below one path, or those of a list.
 
     Every line is a record, unless ``multiline`` lets quoted fields run on over line breaks.
+    ``names`` is what `unpack_files` returned, if it made the files.
     """
     with batched_listing(spark):
-        files = spark.read.text(paths, recursiveFileLookup=True)
-    lines = files.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("text"),
-    )
+        files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    is_small = F.col("length") <= whole_file_bytes(spark)
+    large = files.where(~is_small).select("path").toArrow()["path"].to_pylist()
+    headers = {
+        path: head.splitlines()[0].decode(errors="replace")
+        for path, head in zip(large, first_bytes(spark, large, _SHOWN_HEADER_BYTES))
+    }
+    lines = _lines_of_whole_files(files.where(is_small))
+    if accepted := [literal_path(path) for path, header in headers.items() if header == HEADER]:
+        lines = lines.union(_lines_of_splits(spark.read.text(accepted)))
     if multiline:
-        lines = _join_quoted_lines(lines)
-    splits = checkpoint(
-        lines.groupBy("path", "split").agg(
-            F.min_by("text", "position").alias("header"),
-            F.count_if(F.col("text") == HEADER).alias("header_lines"),
-        )
-    )
-    rejected = splits.where((F.col("split") == 0) & (F.col("header") != HEADER))
+        lines = join_quoted_lines(lines)
+    texts = lines.where(F.col("rejected") | F.col("text").rlike(r"\S"))
+    texts = texts.select("path", "text", "rejected")
 
-    # Only a file's first line is its header. The same text further down is a record like any other.
-    repeats = (F.col("header_lines") - (F.col("split") == 0).cast("int")).cast("int")
-    repeated_headers = splits.select("path", F.explode(F.array_repeat(F.lit(HEADER), repeats)))
-    others = lines.where((F.col("text") != HEADER) & F.col("text").rlike(r"\S"))
-    texts = others.select("path", "text").union(repeated_headers)
-    accepted = lookup(texts, rejected.select("path"), "path", "left_anti")
-    return Delivery(_parse(accepted), rejected.select(_file_name("path"), "header"))
+    unread = {path: header for path, header in headers.items() if header != HEADER}
+    unread |= dict.fromkeys(hidden_entries(spark, paths) if isinstance(paths, str) else [])
+    if unread:
+        listed = pa.table({"path": list(unread), "text": pa.array(unread.values(), pa.string())})
+        texts = texts.union(spark.createDataFrame(listed).withColumn("rejected", F.lit(True)))
+    texts = texts.union(_empty_files(files).select("path", F.lit(""), F.lit(True)))
+    return Delivery(texts, None if names is None else measure(names))
 
 
-def unpack_files(files: DataFrame, folder: str) -> str:
+def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     """Lay an archive table of ``file_name`` and ``csv_text`` out as files in a new ``folder``.
 
-    Each file gets a subfolder that carries its name, from which `read_delivery` recovers it.
+    Not every name is one that a file system takes. So the files get Spark's numbered names, and the
+    table returned has the ``file_name`` of each ``stored_name``.
     """
-    escaped = F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A"))
-    name = F.concat(F.translate(escaped, "%", "~"), F.lit("~"))
-    files.select(name.alias("delivery"), "csv_text").write.partitionBy("delivery").text(folder)
-    return folder
-
-
-def _file_name(path: str) -> Column:
-    unpacked = F.translate(F.regexp_extract(path, _UNPACKED_NAME, 1), "~", "%")
-    own = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
-    escaped = F.when(F.col(path).rlike(_UNPACKED_NAME), unpacked).otherwise(own)
-    return F.url_decode(escaped).alias("file_name")
-
-
-def _parse(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    closed = F.when(text.rlike(_ENDS_INSIDE_QUOTES), F.concat(text, F.lit('"'))).otherwise(text)
-    fields = F.from_csv(closed, f"{RAW_RECIPES}, malformed string", _DIALECT | _TOLERANCE)
-    well_formed = F.col("fields.malformed").isNull()
-    return records.withColumn("fields", fields).select(
-        _file_name("path"),
-        *(f"fields.{column}" for column in RAW_COLUMNS),
-        well_formed.alias("well_formed"),
-        F.when(~well_formed, text).alias("text"),
+    numbered = checkpoint(files.withColumn("number", F.monotonically_increasing_id()))
+    numbered.select("csv_text").write.option("maxRecordsPerFile", 1).text(folder)
+    stored_name = F.substring_index("path", "/", -1).alias("stored_name")
+    task, row = (
+        F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)\.txt$", group).cast("long")
+        for group in (1, 2)
+    )
+    written = files.sparkSession.read.format("binaryFile").load(literal_path(folder))
+    places = written.select(stored_name, (F.shiftleft(task, 33) + row).alias("number"))
+    return places.join(numbered, "number").select("stored_name", "file_name")
+
+
+def _lines_of_whole_files(files: DataFrame) -> DataFrame:
+    """The lines after a right header, or else only the wrong header, marked ``rejected``."""
+    lines = F.col("lines")
+    rejected = lines[0] != HEADER
+    wanted = F.when(rejected, F.slice(lines, 1, 1)).otherwise(F.slice(lines, 2, F.size(lines)))
+    text = F.replace(F.col("content").cast("string"), F.lit("\r\n"), F.lit("\n"))
+    split = F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n")
+    return files.select("path", split.alias("lines")).select(
+        "path",
+        rejected.alias("rejected"),
+        F.lit(0).alias("split"),
+        F.posexplode(wanted).alias("position", "text"),
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record that spans several together, with LF between them.
-
-    A line with an odd number of quotes opens or closes such a record, so the count of those lines
-    so far says whether a line is inside one, and in which. The count is taken within each split of
-    a file and then carried across the splits. A quote that is never closed ends with its line, so
-    it cannot gather the rest of a file into one record.
-    """
-    in_split = Window.partitionBy("path", "split").orderBy("position")
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    lines = checkpoint(
-        lines.withColumn("odd", quotes % 2).withColumn(
-            "odd_in_split", F.sum("odd").over(in_split) - F.col("odd")
-        )
-    )
-    in_file = Window.partitionBy("path")
-    carried = (
-        lines.groupBy("path", "split")
-        .agg(F.sum("odd").alias("odd"))
-        .select(
-            "path",
-            "split",
-            (F.sum("odd").over(in_file.orderBy("split")) - F.col("odd")).alias("carried"),
-            F.floor(F.sum("odd").over(in_file) / 2).alias("closed_records"),
-        )
-    )
-    lines = sized_join(lines, carried, ["path", "split"], "inner")
-    odd_before = F.col("carried") + F.col("odd_in_split")
-    record = F.floor(odd_before / 2)
-    is_part = ((F.col("odd") == 1) | (odd_before % 2 == 1)) & (record < F.col("closed_records"))
-    joined = (
-        lines.where(is_part)
-        .groupBy("path", record)
-        .agg(F.sort_array(F.collect_list(F.struct("split", "position", "text"))).alias("parts"))
-        .select(
-            "path",
-            F.col("parts.split")[0],
-            F.col("parts.position")[0],
-            F.array_join("parts.text", "\n"),
-        )
+def _lines_of_splits(lines: DataFrame) -> DataFrame:
+    """The lines of large files, but for the first of each."""
+    placed = lines.select(
+        _decoded(F.col("_metadata.file_path")).alias("path"),
+        F.lit(False).alias("rejected"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("text"),
     )
-    return lines.where(~is_part).select("path", "split", "position", "text").union(joined)
+    return placed.mapInArrow(_without_headers, placed.schema)
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line with which the first split of each file begins, which spares a shuffle."""
+    previous = pa.array([""])
+    for batch in filter(len, batches):
+        at_start = pc.equal(batch["split"], 0)
+        paths = pc.if_else(at_start, batch["path"], "").cast(pa.string())
+        is_new = pc.not_equal(paths, pa.concat_arrays([previous, paths[:-1]]))
+        previous = paths[-1:]
+        yield batch.filter(pc.invert(pc.and_(at_start, is_new)))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark has listed but gives no row for."""
+    listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    paths = files.sparkSession.createDataFrame(listed).select(_decoded(F.col("uri")).alias("path"))
+    return paths.join(files.select("path"), "path", "left_anti")
+
+
+def _decoded(uri: Column) -> Column:
+    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, r"^(\w+):///", "$1:/")

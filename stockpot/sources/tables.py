@@ -1,5 +1,6 @@
 """The input tables of one data folder."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,20 @@ from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.sizing import spread
 from stockpot.sources import schemas
-from stockpot.sources.catalogs import read_recipes
+from stockpot.sources.catalogs import index_matches, read_recipes, recipe_table
 from stockpot.sources.folders import exists
 from stockpot.sources.models import load_model
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tables:
     """A folder with one ``<table>.parquet`` per table.
 
     A corpus stored in its subfolder ``corpus``, or a model saved in ``model``, is served in place
-    of the table ``recipe_catalog`` or ``token_vectors``.
+    of the table ``recipe_catalog`` or ``token_vectors``. An index stored in ``index`` spares every
+    search the embedding of the recipes.
     """
 
     spark: SparkSession
@@ -87,5 +91,10 @@ class Tables:
         return self.read("candidate_vectors", schemas.TOKEN_VECTORS)
 
     def recommender(self) -> Recommender:
-        """The served catalog under the saved model."""
-        return Recommender(self.catalog(), self.model())
+        """The served catalog under the saved model, with the stored index if it is theirs."""
+        catalog, model = self.catalog(), self.model()
+        if (stored := recipe_table(self.spark, f"{self.folder}/index")).exists():
+            if index_matches(index := stored.read(), catalog, model):
+                return Recommender(catalog, model, index)
+            logger.warning("%s is out of date, so the recipes are embedded anew", stored.folder)
+        return Recommender(catalog, model)

@@ -66,9 +66,9 @@ class StreamJob(ABC):
         with configured(self.spark, {"spark.sql.shuffle.partitions": partitions}):
             return self.catch_up(*streams)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> StoredTable:
         """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", key)
+        return StoredTable(self.spark, f"{self.folder}/{name}", key, order=order)
 
     @abstractmethod
     def prepare(self, *sources: DataFrame) -> DataFrame:

@@ -46,13 +46,16 @@ class CorpusIngest(StreamJob):
 
     Any new record can displace a survivor, which can in turn free its method for another recipe.
     So the first row of every token list is kept in ``lists``, whether or not it survives, and a
-    batch decides anew only the lists that it contains and the methods that those touch.
+    batch decides anew only the lists that it contains and the methods that those touch. To find
+    those by method, ``methods`` holds the same rows in that order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, names: DataFrame | None = None):
         super().__init__(spark, folder)
+        self.names = None if names is None else measure(names)
         self.rejected_files = self.table("rejected_files")
         self.lists = self.table("lists", ["list", "method"])
+        self.methods = self.table("methods", ["method", "list"])
         self.corpus = self.table("corpus", ["method"])
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -60,7 +63,10 @@ class CorpusIngest(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         # A batch is a list of paths, of which `watch_deliveries` bounds the number.
-        delivery = read_delivery(self.spark, [literal_path(file.path) for file in batch.collect()])
+        paths = [literal_path(file.path) for file in batch.collect()]
+        if not paths:
+            return
+        delivery = read_delivery(self.spark, paths, names=self.names).stored()
         self.rejected_files.merge(delivery.rejected_files, version)
 
         keys = {"list": digest("ingredients"), "method": digest("steps")}
@@ -71,10 +77,12 @@ class CorpusIngest(StreamJob):
             contenders = checkpoint(contenders.unionByName(held))
         firsts = first_per(contenders, "ingredients", copies=F.sum("copies")).withColumns(keys)
         entries = contenders.select(*keys).distinct().join(firsts, list(keys), "left")
-        self.lists.merge(entries.withColumn(DELETED, F.col("copies").isNull()), version)
+        entries = checkpoint(entries.withColumn(DELETED, F.col("copies").isNull()))
+        self.lists.merge(entries, version)
+        self.methods.merge(entries, version)
 
         methods = measure(contenders.select("method").distinct())
-        winners = first_per(self.lists.read(among=methods), "method", (*ROW_ORDER, "copies"))
+        winners = first_per(self.methods.read(among=methods), "method", (*ROW_ORDER, "copies"))
         decided = methods.frame.join(winners, "method", "left")
         self.corpus.merge(decided.withColumn(DELETED, ~is_complete()), version)
 
@@ -121,8 +129,9 @@ def stream_recipe_ingest(spark: SparkSession, data_dir: str, batches: int = 3) -
     """Replay the delivered files, and return the corpus with the ``copies`` of each list."""
     tables = Tables(spark, data_dir)
     files_per_batch = min(math.ceil(tables.files().count() / batches) or 1, MAX_FILES_PER_BATCH)
-    files = watch_deliveries(spark, unpacked_delivery(tables), files_per_batch)
-    return CorpusIngest(spark, scratch_folder(spark, "ingest")).catch_up(files)
+    csv_folder, names = unpacked_delivery(tables)
+    files = watch_deliveries(spark, csv_folder, files_per_batch)
+    return CorpusIngest(spark, scratch_folder(spark, "ingest"), names).catch_up(files)
 
 
 def stream_index_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

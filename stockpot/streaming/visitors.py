@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.times import shifted
 from stockpot.operators.joins import lookup
-from stockpot.operators.sizing import checkpoint
+from stockpot.operators.sizing import checkpoint, measure
 from stockpot.operators.visits import VISIT_GAP, visits_of
 from stockpot.sources.folders import scratch_folder
 from stockpot.sources.store import DELETED
@@ -16,6 +16,9 @@ from stockpot.streaming.job import StreamJob, first_arrivals
 
 PATIENCE = timedelta(minutes=30)
 
+_REQUEST = "request_id", "requested_at", "keywords"
+_SELECTION = "request_id", "selection_id", "selected_at", "name"
+
 
 class Visits(StreamJob):
     """Keeps a stored table of visits, in which a late request can extend one or join two.
@@ -27,7 +30,7 @@ class Visits(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = VISIT_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        self.requests = self.table("requests")
+        self.requests = self.table("requests", order=["session_id", "requested_at"])
         self.visits = self.table("visits", ["session_id", "started_at"])
 
     def prepare(self, requests: DataFrame) -> DataFrame:
@@ -44,13 +47,14 @@ class Visits(StreamJob):
             shifted("requested_at", -self.gap).alias("started_at"),
             shifted("requested_at", self.gap).alias("ended_at"),
         )
-        sessions = batch.select("session_id").distinct()
+        sessions = measure(batch.select("session_id").distinct())
         stored = self.visits.read(before=version, among=sessions).select(*within_reach.columns)
         outdated = checkpoint(_overlapping(stored, "started_at", "ended_at", within_reach))
         touched = outdated.union(batch.select("session_id", "requested_at", "requested_at"))
         # A constant bound lets the scan skip the files of older requests.
         earliest = touched.agg(F.min(F.unix_micros("started_at"))).first()[0] or 0
-        recent = self.requests.read().where(f"requested_at >= timestamp_micros({earliest})")
+        is_recent = F.col("requested_at") >= F.timestamp_micros(F.lit(earliest))
+        recent = self.requests.read(among=sessions).where(is_recent)
         requests = _overlapping(recent, "requested_at", "requested_at", touched)
         changes = visits_of(checkpoint(requests), self.gap).join(
             outdated.select(*self.visits.key), self.visits.key, "full"
@@ -65,44 +69,41 @@ class RequestSelections(StreamJob):
     """Matches a stream of requests with the recipes opened up to ``patience`` after them.
 
     Either side may come first, however late, so no request can ever be declared fruitless for good.
-    Each is stored at once without a selection, and that row shows until a match is stored.
-
-    The selections of a request are spread over ``shards`` partitions of the join, in case one
-    request draws a flood of them. Keep that number when resuming.
+    A join of the two streams would therefore hold both for ever. They are kept in stored tables
+    instead, in which a batch looks up only the requests that it mentions.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE, shards: int = 8
-    ):
+    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
         self.patience = patience
-        self.shards = shards
+        self.requests = self.table("requests", order=["request_id"])
+        self.unplaced = self.table("unplaced_selections", order=["request_id"])
         self.matches = self.table("matches")
 
     def prepare(self, requests: DataFrame, selections: DataFrame) -> DataFrame:
-        needed = requests.select("request_id", "requested_at", "keywords")
-        asked = first_arrivals(needed, "request_id")
-        opened = first_arrivals(selections.drop("received_at"), "selection_id")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
-        own_shard = F.pmod(F.hash("selection_id"), self.shards)
-        pairs = asked.withColumn("shard", every_shard).join(
-            opened.withColumn("shard", own_shard), ["request_id", "shard"]
-        )
-        deadline = shifted("requested_at", self.patience)
-        matched = pairs.where(F.col("selected_at").between(F.col("requested_at"), deadline))
-        return matched.drop("shard").unionByName(asked, allowMissingColumns=True)
+        asked = first_arrivals(requests.select(*_REQUEST), "request_id")
+        opened = selections.select(*_SELECTION).dropna(subset="request_id")
+        return asked.unionByName(first_arrivals(opened, "selection_id"), allowMissingColumns=True)
 
     def update(self, batch: DataFrame, version: int) -> None:
-        self.matches.merge(batch, version)
+        is_request = F.col("selection_id").isNull()
+        asked = batch.where(is_request).select(*_REQUEST)
+        opened = batch.where(~is_request).select(*_SELECTION)
+        self.requests.merge(asked, version)
+        if self.unplaced.exists(before=version):
+            opened = opened.union(self.unplaced.read(version, among=asked.select("request_id")))
+        requests = self.requests.read(among=batch.select("request_id").distinct())
+        paired = checkpoint(lookup(opened, requests.drop("keywords"), "request_id", "left"))
+        asked_at = F.col("requested_at")
+        in_time = F.col("selected_at").between(asked_at, shifted(asked_at, self.patience))
+        self.unplaced.merge(paired.where(asked_at.isNull()).select(*_SELECTION), version)
+        self.matches.merge(paired.where(in_time).select(*_SELECTION), version)
 
     def result(self) -> DataFrame:
-        rows = self.matches.read().select(
+        joined = self.requests.read().join(self.matches.read(), "request_id", "left")
+        return joined.select(
             "request_id", "selection_id", "requested_at", "keywords", "selected_at", "name"
         )
-        matched = rows.where(F.col("selection_id").isNotNull())
-        fruitful = matched.select("request_id").distinct()
-        waiting = rows.where(F.col("selection_id").isNull())
-        return matched.union(waiting.join(fruitful, "request_id", "left_anti"))
 
 
 def stream_request_visits(spark: SparkSession, data_dir: str) -> DataFrame:

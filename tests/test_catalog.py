@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from stockpot.operators.clustering import split_into_clusters
 from stockpot.operators.components import connected_components
 from stockpot.operators.edits import is_ignored
-from stockpot.operators.recommender import Recommender, vector_index
+from stockpot.operators.recommender import Recommender
 from stockpot.plans.catalog import structure
 from stockpot.plans.catalog.answers import answer_table, refresh_answers, store_answers
 from stockpot.plans.catalog.index import compress_vector_index, refresh_index, store_index
@@ -55,7 +55,7 @@ def test_a_refreshed_index_equals_a_rebuilt_one(spark, tables, edited_catalog, t
     model = tables.model()
     store_index(tables.catalog(), model, str(tmp_path))
     refresh_index(str(tmp_path), tables.catalog(), tables.edit_log(), model)
-    rebuilt = vector_index(edited_catalog, model)
+    rebuilt = store_index(edited_catalog, model, f"{tmp_path}/rebuilt")
     assert_same_rows(read_recipes(spark, str(tmp_path)), rows_of(rebuilt))
 
 

@@ -9,6 +9,8 @@ from stockpot.plans.corpus.ingest import ingest_folder, ingest_multiline_csv, in
 from stockpot.plans.corpus.prepare import store_corpus
 from stockpot.plans.corpus.profile import approx_source_cardinalities
 from stockpot.session import configured
+from stockpot.settings import WHOLE_FILE_BYTES
+from stockpot.sources import quoting
 from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
@@ -29,15 +31,22 @@ def delivered(tmp_path):
     ("multiline", "quarantined"),
     [(False, ['2,b,c,"two', 'lines",e', "3,few"]), (True, ["3,few"])],
 )
-def test_bad_files_and_records_are_reported(spark, tmp_path, delivered, multiline, quarantined):
+def test_bad_files_and_records_are_reported(
+    spark, tmp_path, delivered, either_size, multiline, quarantined
+):
     (delivered / "a b+c.csv").write_text(f'{HEADER}\n1,b,c,d,e\n2,b,c,"two\nlines",e\n\n3,few')
     (delivered / "wrong.csv").write_text("id,name\n1,b\n")
     (delivered / "bare.csv").write_text("title")
+    (delivered / "marked.csv").write_text(f"\ufeff{HEADER}\n1,b,c,d,e\n")
+    (delivered / "no bytes é.csv").touch()
+    (delivered / "nested").mkdir()
+    (delivered / "nested" / "_a.csv").write_text(f"{HEADER}\n1,b,c,d,e\n")
     records = ingest_folder(spark, str(delivered), f"{tmp_path}/report", multiline)
     assert records.where("well_formed").count() == 1 + multiline
     assert_same_rows(
         read_table(spark, f"{tmp_path}/report/rejected_files"),
-        [("wrong.csv", "id,name"), ("bare.csv", "title")],
+        [("wrong.csv", "id,name"), ("bare.csv", "title"), ("marked.csv", f"\ufeff{HEADER}")]
+        + [("no bytes é.csv", ""), ("_a.csv", None)],
     )
     assert_same_rows(
         read_table(spark, f"{tmp_path}/report/quarantine"),
@@ -55,7 +64,7 @@ def test_a_file_split_over_many_tasks_comes_back_whole(spark, tmp_path, delivere
     rows[::10] = [tuple(HEADER.split(","))] * 12
     with open(delivered / "big.csv", "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows([HEADER.split(","), *rows])
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700", WHOLE_FILE_BYTES: "700"}):
         records = ingest_folder(spark, str(delivered), f"{tmp_path}/report", multiline)
     assert_same_rows(records, [("big.csv", *row, True) for row in rows])
 
@@ -83,6 +92,23 @@ def test_a_quote_that_is_never_closed_spoils_only_its_line(spark, tmp_path, deli
     assert_same_rows(records.select("id", "well_formed"), [("1", False), ("2", True), ("3", True)])
 
 
+def test_stray_quotes_swallow_no_record(spark, tmp_path, delivered, either_size, monkeypatch):
+    monkeypatch.setattr(quoting, "MAX_RECORD_BYTES", 5000)
+    good = "2,b,c,d,e\n" * 1000
+    text = f'{HEADER}\n1,9" pie,c,d,e\n{good}3,8" tart,c,d,e\n4,"open\n{good}5,7" flan,c,d,e\n'
+    (delivered / "inches.csv").write_text(text)
+    records = ingest_folder(spark, str(delivered), f"{tmp_path}/report", multiline=True)
+    counts = records.where("well_formed").groupBy("name").count()
+    assert_same_rows(counts, [('9" pie', 1), ("b", 2000), ('8" tart', 1), ('7" flan', 1)])
+
+
+def test_an_archived_file_may_have_any_name(spark, tmp_path):
+    names = ["豆腐" * 200, "../up", ".hidden", *map(str, range(40))]
+    files = [(name, kitchen.START, f"{HEADER}\n{name}") for name in names]
+    records = ingest_recipe_csv(spark, kitchen.write(tmp_path, recipe_files=files))
+    assert_same_rows(records.select("file_name", "id"), zip(names, names))
+
+
 def test_cleaning_ignores_order_partitioning_and_repeats(spark, kitchen_dir):
     scrape = Tables(spark, kitchen_dir).scrape()
     stirred = scrape.union(scrape).repartition(7, "steps")

@@ -125,9 +125,9 @@ def test_a_stopped_run_resumes_after_its_finished_stages(spark, kitchen_dir, tmp
 
     scrape = Tables(spark, kitchen_dir).scrape()
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(end_to_end, "vector_index", stop)
+        patch.setattr(end_to_end, "store_index", stop)
         end_to_end.run_all_stages(scrape, str(tmp_path))
-    half_written = tmp_path / "index" / "full-000000-000000-stopped"
+    half_written = tmp_path / "index" / "_versions" / "full-000000-000000-stopped"
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("made-up remains of a stopped write")
 
@@ -140,7 +140,7 @@ def test_a_stopped_run_resumes_after_its_finished_stages(spark, kitchen_dir, tmp
     [scores] = data.scores({0: tokens_of(DEFAULT_KEYWORDS)}).values()
     assert_same_rows([hit[:3] for hit in resumed], top(scores, min_score=-1))
 
-    monkeypatch.setattr(end_to_end, "vector_index", stop)
+    monkeypatch.setattr(end_to_end, "store_index", stop)
     shorter = end_to_end.run_all_stages(scrape, str(tmp_path), limit=2, min_score=-1)
     assert shorter.collect() == resumed[:2]
 

@@ -33,7 +33,21 @@ def test_on_generated_tables(spark, data_root, job):
 
 @pytest.mark.parametrize(
     "job",
-    ["recommend_for_session", "threshold_sweep", "cookable_recipes", "held_out_ingredient_recall"],
+    [
+        "recommend_batch",
+        "recommend_for_session",
+        "recommend_containing_keywords",
+        "sql_over_scores",
+        "search_given_embeddings",
+        "close_recipe_pairs",
+        "threshold_sweep",
+        "cookable_recipes",
+        "held_out_ingredient_recall",
+        "ingest_recipe_csv",
+        "ingest_multiline_csv",
+        "stream_recipe_ingest",
+        "stream_request_selections",
+    ],
 )
 def test_with_the_plans_for_large_tables(spark, kitchen_dir, as_if_large, job):
     check(spark, job, kitchen_dir)
