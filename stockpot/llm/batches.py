@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 PORTION_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+Kernel = Callable[[pa.RecordBatch], dict[str, np.ndarray | pa.Array]]
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -97,6 +99,11 @@ def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.array([whole[start:end] for start, end in spans], pa.binary())
 
 
+def structs(**columns: np.ndarray | pa.Array) -> pa.Array:
+    """Columns of equal length as one column of structs."""
+    return pa.StructArray.from_arrays(columns.values(), list(columns))
+
+
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a column into stretches of at most ``limit`` bytes, or of a single longer text."""
     ends = offsets_of(Ragged.of_bytes(texts).lengths + _ROW_BYTES)
@@ -108,7 +115,9 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
 
 
 def per_text(
-    kernel: Callable[[pa.Array], pa.Array], text: Column | str, returns: str,
+    kernel: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    returns: str,
     limit: int = PORTION_BYTES,
 ) -> Column:
     """A column that ``kernel`` computes from portions of texts, one value for each."""
@@ -121,10 +130,9 @@ def per_text(
 
 
 def map_portions(
-    rows: DataFrame, payload: str, kernel: Callable[[pa.RecordBatch], dict], schema: str,
-    limit: int = PORTION_BYTES,
+    rows: DataFrame, payload: str, kernel: Kernel, schema: str, limit: int = PORTION_BYTES
 ) -> DataFrame:
-    """Run ``kernel``, which returns columns by name, on portions sized by the column ``payload``."""
+    """Run ``kernel``, which returns columns by name, on portions sized by their ``payload``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,8 +143,7 @@ def map_portions(
 
 
 def map_groups(
-    rows: DataFrame, key: str, payload: str, kernel: Callable[[pa.RecordBatch], dict], schema: str,
-    limit: int = PORTION_BYTES,
+    rows: DataFrame, key: str, payload: str, kernel: Kernel, schema: str, limit: int = PORTION_BYTES
 ) -> DataFrame:
     """Like `map_portions`, but a portion is made of whole groups of the integer ``key``.
 

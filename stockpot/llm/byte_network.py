@@ -89,7 +89,9 @@ class ByteNetwork(NamedTuple):
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
 
-def train_network(windows: np.ndarray, labels: np.ndarray, settings: NetworkSettings) -> ByteNetwork:
+def train_network(
+    windows: np.ndarray, labels: np.ndarray, settings: NetworkSettings
+) -> ByteNetwork:
     """Fit a network to rows of bytes and their classes, numbered from 0, with Adam."""
     random = np.random.default_rng(settings.seed)
     network = _untrained(labels.max() + 1, settings, random)

@@ -63,8 +63,8 @@ def text_identities(docs: DataFrame, block_bytes: int = 4096) -> DataFrame:
     for level in count():
         width = 2 * _NAME_DIGITS if level else block_bytes
         named = written(_name_blocks(sequences, width, level))
-        is_single = F.size("names") == 1
-        finished.append(named.where(is_single).select("doc_id", F.col("names")[0].alias("identity")))
+        is_single, identity = F.size("names") == 1, F.col("names")[0].alias("identity")
+        finished.append(named.where(is_single).select("doc_id", identity))
         digits = F.transform("names", lambda name: F.lpad(F.hex(name), _NAME_DIGITS, "0"))
         sequence = F.array_join(digits, "").alias("sequence")
         sequences = named.where(~is_single).select("doc_id", sequence)

@@ -46,7 +46,7 @@ FROM plain WINDOW equal AS (PARTITION BY text)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity; a fifth of the labels is held out to judge the model by."""
+    """Score every document for toxicity; a fifth of the labels is held out for judging it."""
     held_out = _fold(5) == 0
     tables = Tables(spark, data_dir)
     model = train_toxicity_model(tables.read("documents"), tables.read("labels").where(~held_out))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import Ragged, offsets_of, per_text, unroll
+from stockpot.llm.batches import Ragged, offsets_of, per_text, structs, unroll
 from stockpot.llm.byte_network import PADDING, ByteNetwork, NetworkSettings, train_network
 from stockpot.llm.documents import with_fields
 from stockpot.llm.hashing import ascii_lower
@@ -104,5 +104,4 @@ def _predict(column: pa.Array, model: LanguageModel) -> pa.Array:
         shares = lengths / texts.lengths[rows]
         np.add.at(votes[:, 1:], rows, model.network.predict(windows) * shares[:, None])
     names = pa.array([UNDETERMINED, *model.languages]).take(votes.argmax(axis=1))
-    scores = np.minimum(votes.max(axis=1), 1)
-    return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+    return structs(lang_pred=names, score=np.minimum(votes.max(axis=1), 1))

@@ -22,7 +22,7 @@ _QUOTAS = (
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``volume`` times the words of the input, and no document over ``max_epochs`` times."""
+    """The mix has ``volume`` times the input's words, and no text over ``max_epochs`` times."""
 
     volume: float = 1.5
     max_epochs: int = 2
@@ -37,7 +37,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> DataF
     return numbered.select("source", weights[F.col("place") % len(cycle)].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """Decide how many ``copies`` of each document give every ``source`` its share of the words.
 
     Sources share the volume by their ``weight`` in ``weights``. A ``target`` stops at
@@ -48,7 +50,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
     Null is a source like any other; one without a weight has 0, one with several the largest. A
     null or empty text has size 0 and no copy, long ones count whole, and an empty table gives no
-    rows. Rows without an id are left out, rows that share one count once, other columns are ignored.
+    rows. Rows without an id are left out, rows that share one count once, other columns are
+    ignored.
     """
     # In an array, the null source equals itself in joins.
     key = F.array("source").alias("key")

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import Ragged, map_groups, offsets_of, per_text, run_starts
+from stockpot.llm.batches import Ragged, map_groups, offsets_of, per_text, run_starts, structs
 from stockpot.llm.documents import one_row_per_id, skew_join, with_fields
 from stockpot.llm.hashing import ascii_lower, shingle_hashes, word_hashes
 from stockpot.llm.superminhash import band_keys, signatures
@@ -173,8 +173,7 @@ def _sign(texts: pa.Array, settings: NearDuplicateSettings) -> pa.Array:
     filled = sets.lengths > 0
     buckets = Ragged(keys[filled].ravel(), offsets_of(filled * settings.bands)).to_lists()
     digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
-    columns = {"n_shingles": sets.lengths, "digest": digests, "buckets": buckets}
-    return pa.StructArray.from_arrays(columns.values(), list(columns))
+    return structs(n_shingles=sets.lengths, digest=digests, buckets=buckets)
 
 
 def _confirm(tiles: pa.RecordBatch, settings: NearDuplicateSettings) -> dict:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from stockpot.llm.batches import Ragged, offsets_of, unroll
+from stockpot.llm.batches import Ragged, unroll
 from stockpot.llm.hashing import GOLDEN
 
 NO_PIECE = -1
@@ -70,8 +70,8 @@ class MergeOrder:
             crosses = (seam < in_left) & (seam <= in_right)
             allowed[pairs[crosses]] = False
             going = ~crosses & (np.minimum(in_left, in_right) < _NEVER)
-            left, right = (left + (in_left <= in_right))[going], (right + (in_left > in_right))[going]
-            pairs = pairs[going]
+            is_left = in_left <= in_right
+            pairs, left, right = pairs[going], (left + is_left)[going], (right + ~is_left)[going]
         return allowed
 
 

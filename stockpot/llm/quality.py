@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import Ragged, per_text, run_starts, unroll
+from stockpot.llm.batches import Ragged, per_text, run_starts, structs, unroll
 from stockpot.llm.documents import with_fields
 from stockpot.llm.hashing import GOLDEN, is_space, shingle_hashes, word_hashes
 
@@ -83,15 +83,14 @@ def _measure(column: pa.Array, rules: QualityRules) -> pa.Array:
     texts = Ragged.of_bytes(column)
     words = word_hashes(texts)
     opens_character = (texts.values & 0xC0) != 0x80
-    measures = {
-        "n_words": words.lengths,
-        "word_chars": texts.count(opens_character & ~is_space(texts.values)),
-        "n_symbols": texts.count(_IS_SYMBOL[texts.values]),
-        "n_dup_lines": np.array([_repeated_lines(text.tobytes()) for text in texts]),
-        "n_repeat_words": _repeated_words(words),
+    return structs(
+        n_words=words.lengths,
+        word_chars=texts.count(opens_character & ~is_space(texts.values)),
+        n_symbols=texts.count(_IS_SYMBOL[texts.values]),
+        n_dup_lines=np.array([_repeated_lines(text.tobytes()) for text in texts]),
+        n_repeat_words=_repeated_words(words),
         **_compression(texts, rules),
-    }
-    return pa.StructArray.from_arrays(measures.values(), list(measures))
+    )
 
 
 def _repeated_lines(text: bytes) -> int:

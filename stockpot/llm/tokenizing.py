@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import Ragged, offsets_of, per_text
+from stockpot.llm.batches import Ragged, offsets_of, per_text, structs
 from stockpot.llm.documents import with_fields
 from stockpot.llm.pieces import PieceVocabulary
 from stockpot.llm.viterbi import segment
@@ -30,7 +30,7 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         ids = encode(texts, vocabulary)
         same = pc.equal(_decode_bytes(ids, vocabulary), texts.cast(pa.binary()).fill_null(b""))
         counts = ids.value_lengths().fill_null(0).cast(pa.int64())
-        return pa.StructArray.from_arrays([ids, counts, same], ["token_ids", "n_tokens", "round_trip"])
+        return structs(token_ids=ids, n_tokens=counts, round_trip=same)
 
     return with_fields(docs, per_text(kernel, "text", _ENCODED, _PORTION_BYTES))
 

@@ -78,7 +78,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability that ``text`` is toxic, and ``predicted``, 1 from the threshold.
+    """Add ``score``, the probability that ``text`` is toxic, and the verdict ``predicted``.
 
     A null or empty text gets the score of one without any telling n-gram, and long texts are read
     whole. Every row is judged alone, repeated or not, and columns of these names are replaced.
@@ -122,7 +122,8 @@ def _telling_ngrams(
 
 def _log_likelihood(*counts: Column) -> Column:
     """How well these counts of labels are explained by their own proportions."""
-    return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0) for count in counts)
+    total = sum(counts)
+    return sum(F.when(count > 0, count * F.log(count / total)).otherwise(0) for count in counts)
 
 
 def _ngrams(texts: pa.Array, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -51,7 +51,7 @@ def segment(words: Ragged, vocabulary: PieceVocabulary) -> Ragged:
 def _advance(
     letters: np.ndarray, vocabulary: PieceVocabulary, seams: _Seams | None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each position and word, the last piece of the best path to it, and that piece's length."""
+    """Per position and word, the last piece of the best path to it, and that piece's length."""
     length, count = letters.shape
     words = np.arange(count)
     best = np.zeros((length + 1, count))

@@ -74,7 +74,8 @@ def near_groups(texts: Texts, min_percent: int = 85) -> dict[int, tuple[int, int
             shared[pair] += count
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, b), count in shared.items():
-        if 100 * count >= min_percent * (len(sets[a]) + len(sets[b]) - count) and b not in groups[a]:
+        union = len(sets[a]) + len(sets[b]) - count
+        if 100 * count >= min_percent * union and b not in groups[a]:
             groups.update(dict.fromkeys(joined := groups[a] | groups[b], joined))
     return {doc_id: (len(sets[doc_id]), min(group)) for doc_id, group in groups.items()}
 
@@ -85,7 +86,7 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(ordered)}
     left, targets = Fraction(3, 2) * sum(sizes.values()), {}
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         over = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not over:
             return {source: float(target) for source, target in (targets | shares).items()}

@@ -22,7 +22,7 @@ from tests.comparing import assert_same_rows
 
 COLUMNS = "doc_id long, text string, lang string, source string, url string, toxic int"
 ROWS = [(1, "some words", "aa", "s", "http://a.example/", 0)] * 2
-ROWS += [(1, None, "aa", "s", "x", 1), (2, None, None, None, None, None), (None, "no id", *[None] * 4)]
+ROWS += [(1, None, "aa", "s", "x", 1), (2, *[None] * 5), (None, "no id", *[None] * 4)]
 IN_THE_WAY = (
     "score kept size count rank row key line lines bucket block start bytes spans host band "
     "digest n_shingles keep_id token_ids lang_pred dropped_id wanted_id col a.b"

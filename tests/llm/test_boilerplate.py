@@ -27,7 +27,8 @@ def test_a_coarse_sketch_still_cuts_exactly_at_the_threshold(spark, sketch_bits)
     spreads = [*range(190, 211), 2, 40, 600]
     rows = [(n, "\n".join(f"on {k}" for k in spreads if n < k), f"site {n}") for n in range(600)]
     cleaned = remove_boilerplate(spark.createDataFrame(rows, DOCUMENTS), 200, sketch_bits)
-    assert cleaned.where("doc_id = 0").first().text == "\n".join(f"on {k}" for k in spreads if k < 200)
+    rare = [f"on {k}" for k in spreads if k < 200]
+    assert cleaned.where("doc_id = 0").first().text == "\n".join(rare)
 
 
 def test_a_text_of_very_many_lines_is_rebuilt_in_order(spark):

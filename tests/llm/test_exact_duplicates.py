@@ -34,4 +34,5 @@ def test_identities_do_not_depend_on_the_layout(spark):
 
 def test_generated_documents_match_the_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(exact_duplicate_groups(spark, data_dir), EXACT_DUPLICATE_GROUPS_SQL, data_dir)
+    groups = exact_duplicate_groups(spark, data_dir)
+    assert_matches_sql(groups, EXACT_DUPLICATE_GROUPS_SQL, data_dir)

@@ -57,5 +57,6 @@ def test_without_examples_every_text_is_undetermined(labelled):
 
 def test_held_out_languages_are_predicted(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
-    found = language_predictions(spark, f"{data_root}/sf0.01").where("held_out").join(docs, "doc_id")
+    found = language_predictions(spark, f"{data_root}/sf0.01").where("held_out")
+    found = found.join(docs, "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98

@@ -29,13 +29,15 @@ def assert_on_target(plan, docs):
     sizes, taken = Counter(), Counter()
     for row in rows:
         assert row.size == len(words(documents[row.doc_id].text))
-        assert row.source == documents[row.doc_id].source and row.taken in (0, row.size, 2 * row.size)
+        assert row.source == documents[row.doc_id].source
+        assert row.taken in (0, row.size, 2 * row.size)
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     targets = mix_targets(sizes)
     assert len(rows) == len(documents) and dict(taken) == pytest.approx(targets, abs=0.51)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
 
 
 @settings(deadline=None)
@@ -44,7 +46,8 @@ def test_the_knapsack_comes_as_close_as_any_choice(items, budget):
     lengths, counts = np.array(items, np.int64).reshape(-1, 2).T
     taken = closest_sum(lengths, counts, budget)
     choices = product(*(range(count + 1) for count in counts))
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ choice - budget) for choice in choices)
+    closest = min(abs(lengths @ choice - budget) for choice in choices)
+    assert abs(lengths @ taken - budget) == closest
     assert ((0 <= taken) & (taken <= counts)).all()
 
 

@@ -44,11 +44,13 @@ def test_each_kind_of_junk_gets_its_reason(spark, draw):
 
 def test_real_prose_is_kept_at_every_length(spark):
     prose = topics["objects"] + topics["naming"] + topics["exceptions"]
-    assert judge_quality(table(spark, [prose[:500], prose[:3000], prose])).where("NOT kept").isEmpty()
+    judged = judge_quality(table(spark, [prose[:500], prose[:3000], prose]))
+    assert judged.where("NOT kept").isEmpty()
 
 
 def test_the_bands_reject_no_document_labelled_good(spark, data_root):
     labels = pq.read_table(data_root / "sf0.01" / "labels.parquet").to_pylist()
     good = {row["doc_id"] for row in labels if row["quality"]}
-    rows = [row for row in quality_verdicts(spark, f"{data_root}/sf0.01").collect() if row[0] in good]
+    verdicts = quality_verdicts(spark, f"{data_root}/sf0.01").collect()
+    rows = [row for row in verdicts if row.doc_id in good]
     assert rows and all(row.kept or row.base_failed for row in rows)

@@ -59,6 +59,6 @@ def test_generated_documents(spark, data_root):
     texts = dict(rows_of(documents.select(["doc_id", "text"])))
     expected = []
     for doc_id, (spans, kept) in without_repeats(texts, 100).items():
-        size = len(texts[doc_id].encode())
-        expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        size, digest = len(texts[doc_id].encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert_same_rows(repeated_passage_removals(spark, f"{data_root}/sf0.001"), expected)

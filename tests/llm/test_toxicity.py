@@ -32,7 +32,7 @@ def test_an_insult_is_found_anywhere_and_odd_texts_are_clean(spark, draw, docs,
 
 
 def test_null_and_repeated_labels_change_nothing(spark, docs, labels):
-    nulls = spark.createDataFrame([(None, 1), (1, None), (0, 0), (10**6, 1)], labels.schema.toNullable())
+    nulls = spark.createDataFrame([(None, 1), (1, None), (0, 0), (10**6, 1)], "id long, toxic int")
     plain = train_toxicity_model(docs, labels)
     stirred = train_toxicity_model(docs.repartition(3), labels.union(labels).union(nulls))
     assert stirred.weights == pytest.approx(plain.weights, abs=1e-4)
