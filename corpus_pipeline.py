@@ -17,11 +17,12 @@ from stockpot.llm.tokenizing import encode_documents
 from stockpot.operators.sizing import spread, written
 from stockpot.sources.tables import Tables
 
-MIN_LANGUAGE_SCORE = 0.5
+# Low enough to keep a text that is half in one language and half in another.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose text is mostly in one of the languages that ``lang`` has examples of.
+    """Keep the rows whose text is largely in one of the languages that ``lang`` has examples of.
 
     A row's own ``lang`` may be null. Texts without a letter go, null and empty ones too; if no row
     has a language to learn from, no others do. Repeated rows are judged alike.
@@ -42,7 +43,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the smallest ``doc_id``; texts without words all stay.
+    """Of each group of 80% similar texts keep the smallest ``doc_id``; wordless ones all stay.
 
     Rows without an id go, and rows that share one count once.
     """

@@ -7,7 +7,7 @@ from stockpot.llm.boilerplate import remove_boilerplate
 from stockpot.llm.exact_duplicates import exact_duplicates, normalized
 from stockpot.llm.language import identify_language, train_language_model
 from stockpot.llm.mixing import cyclic_weights, plan_mix
-from stockpot.llm.near_duplicates import near_duplicates
+from stockpot.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from stockpot.llm.pieces import load_vocabulary
 from stockpot.llm.quality import judge_quality
 from stockpot.llm.repeated_passages import remove_repeated_passages
@@ -108,8 +108,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document which group of near copies it is in, and whether it stays."""
-    return near_duplicates(_documents(spark, data_dir))
+    """Say for every document which group of 85% similar ones it is in, and whether it stays."""
+    return near_duplicates(_documents(spark, data_dir), NearDuplicateSettings(min_percent=85))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ Comparisons run in tiles of bounded size, and a union-find within each tile repo
 join two groups. So the groups are those that confirming every pair of every bucket would give.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -38,16 +39,22 @@ _SIGNED = "n_shingles long, digest binary, buckets array<long>"
 class NearDuplicateSettings:
     """What counts as a near copy, and how it is searched for.
 
-    A pair of similarity s shares no bucket with probability at most about
-    ``(1 - s ** band_slots) ** bands``: by default 3e-7 at 0.85, and 3e-11 at 0.9.
+    There are as many bands as it takes for a pair right at the threshold to share no bucket with
+    probability ``max_miss``. For closer pairs that chance falls steeply.
     """
 
     shingle_words: int = 5
-    min_percent: int = 85
-    bands: int = 32
+    min_percent: int = 80
     band_slots: int = 6
+    max_miss: float = 3e-7
     block_documents: int = 128
 
+    @property
+    def bands(self) -> int:
+        """How many bands of ``band_slots`` slots a signature has."""
+        disagrees = 1 - (self.min_percent / 100) ** self.band_slots
+        return math.ceil(math.log(self.max_miss, disagrees)) if disagrees else 1
+
 
 def near_duplicates(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()

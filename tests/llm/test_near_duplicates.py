@@ -16,8 +16,9 @@ def ragged(sets: list[np.ndarray]) -> Ragged:
     return Ragged(np.concatenate(sets), offsets_of([len(elements) for elements in sets]))
 
 
-def assert_grouped(found, texts):
-    expected = [(key, *group, key == group[1]) for key, group in near_groups(texts).items()]
+def assert_grouped(found, texts, min_percent=85):
+    groups = near_groups(texts, min_percent)
+    expected = [(key, *group, key == group[1]) for key, group in groups.items()]
     assert_same_rows(found, expected)
 
 
@@ -52,7 +53,8 @@ def test_the_threshold_is_inclusive_and_short_or_odd_texts_are_defined(spark):
     texts += ["A b", "a\nB", "a b c", "É", "é", *ODD_TEXTS * 2]
     groups = near_groups(dict(enumerate(texts)))
     assert [groups[doc_id][1] for doc_id in range(9)] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
-    assert_grouped(near_duplicates(table(spark, texts)), dict(enumerate(texts)))
+    found = near_duplicates(table(spark, texts), NearDuplicateSettings(min_percent=85))
+    assert_grouped(found, dict(enumerate(texts)))
 
 
 def test_crowded_buckets_lose_no_link(spark, draw, as_if_large):
@@ -64,7 +66,7 @@ def test_crowded_buckets_lose_no_link(spark, draw, as_if_large):
         texts.append(edited(draw, texts[-1], 1))
     texts = shuffled_ids(draw, texts)
     found = near_duplicates(table(spark, texts), NearDuplicateSettings(block_documents=16))
-    assert_grouped(found, texts)
+    assert_grouped(found, texts, min_percent=80)
 
 
 def test_generated_documents(spark, data_root):
