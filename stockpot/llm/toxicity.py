@@ -59,9 +59,9 @@ def train_toxicity_model(
     """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
     Labels with a null teach nothing, an id with both labels is toxic, and a null text is empty.
-    Without a toxic example the model calls nothing toxic.
+    Documents that share an id count once. Without a toxic example the model calls nothing toxic.
     """
-    examples = written(spread(_examples(docs, labels, settings.max_examples)))
+    examples = written(_examples(docs, labels, settings.max_examples))
     [(total, toxic)] = examples.agg(F.count("*"), F.count_if("toxic")).collect()
     examples = spread(examples)
     counts = _telling_ngrams(examples, toxic, total - toxic, settings).toArrow().sort_by("ngram")
@@ -100,7 +100,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 
 
 def _telling_ngrams(
