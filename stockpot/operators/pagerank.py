@@ -1,5 +1,6 @@
 """PageRank of an undirected, weighted graph."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame

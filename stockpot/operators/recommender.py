@@ -35,21 +35,28 @@ class SearchLog:
 
     Each request gets its ``tokens``, by default from its ``keywords``, and a key ``search`` that it
     shares with all requests of equal tokens and equal values in the columns ``options``. Scoring
-    works on the searches, so a text typed a billion times is still scored once.
+    works on the searches, so a text typed a billion times is still scored once. With
+    ``repeats``, the requests may hold copies of a row, which count once.
     """
 
     def __init__(
-        self, requests: DataFrame, tokens: Column | None = None, options: Sequence[str] = ()
+        self,
+        requests: DataFrame,
+        tokens: Column | None = None,
+        options: Sequence[str] = (),
+        repeats: bool = False,
     ):
         tokens = keyword_tokens("keywords") if tokens is None else tokens
         self._content = ["tokens", *options]
-        self.requests = requests.withColumn("tokens", tokens).withColumn(
-            "search", digest(F.struct(*self._content))
+        search = digest(F.struct(*self._content))
+        self._arrivals, self.requests = (
+            rows.withColumn("tokens", tokens).withColumn("search", search)
+            for rows in (requests, requests.distinct() if repeats else requests)
         )
 
     def searches(self) -> DataFrame:
         """One row per ``search``, with its ``tokens`` and its options."""
-        return self.requests.select("search", *self._content).distinct()
+        return self._arrivals.select("search", *self._content).distinct()
 
     def counted_searches(self) -> DataFrame:
         """The `searches`, each with the number of requests that make it, as ``copies``."""
@@ -133,14 +140,14 @@ class Recommender:
     def recommend_batch(
         self, requests: DataFrame, min_score: float = MIN_SCORE, details: tuple[str, ...] = DETAILS
     ) -> DataFrame:
-        """Answer distinct ``requests`` of ``keywords`` and ``max_results``, null meaning five.
+        """Answer each distinct row of ``keywords`` and ``max_results``, null meaning five.
 
         Each hit is a row with the request's columns, ``rank``, ``rec_id``, ``score`` and details.
         """
         wanted = F.coalesce("max_results", F.lit(RESULT_LIMIT))
         # The limit is part of the search, or one greedy request would make a long answer for all
         # others with the same keywords.
-        log = SearchLog(requests.withColumn("wanted", wanted), options=["wanted"])
+        log = SearchLog(requests.withColumn("wanted", wanted), options=["wanted"], repeats=True)
         answers = self.hand_out(log, self.answer(log.searches(), "wanted", min_score), *details)
         return answers.select(*requests.columns, "rank", "rec_id", "score", *details)
 

@@ -67,9 +67,7 @@ class VectorSearch:
         """
         asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
         found = self._candidates(asked, scan, min_score)
-        if isinstance(limit, str):
-            limit = _frame_of(asked).agg(F.max("limit")).first()[0] or 0
-        return ranked(found, limit)
+        return ranked(found, _longest_limit(asked) if isinstance(limit, str) else limit)
 
     def candidates(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
         """Unranked rows that include those of `nearest`: the best that each task has seen."""
@@ -125,7 +123,7 @@ class VectorSearch:
         return found.toDF(queries.columns[0], self._frame.columns[0], "score", "limit")
 
     def _scan_items(self, few_queries: Measured, reducer: Reducer, schema: str) -> DataFrame:
-        shared = _broadcast(few_queries.frame)
+        shared = _broadcast(few_queries)
         rows, make = self._source or ItemSource(self._frame)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
@@ -153,7 +151,7 @@ class VectorSearch:
 
     @cached_property
     def _shared_items(self) -> Broadcast:
-        return _broadcast(self._frame)
+        return _broadcast(self._items)
 
     @cached_property
     def _cells(self) -> CellIndex:
@@ -259,6 +257,11 @@ def _pair_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"query {queries.dtypes[0][1]}, item {items.dtypes[0][1]}, score double"
 
 
-def _broadcast(measured_small: DataFrame) -> Broadcast:
-    context = measured_small.sparkSession.sparkContext
-    return context.broadcast(measured_small.toArrow().combine_chunks())
+def _longest_limit(asked: DataFrame | Measured) -> int:
+    if isinstance(asked, Measured) and asked.is_small:
+        return int(asked.fetched["limit"].to_numpy().max(initial=0))
+    return _frame_of(asked).agg(F.max("limit")).first()[0] or 0
+
+
+def _broadcast(small: Measured) -> Broadcast:
+    return small.frame.sparkSession.sparkContext.broadcast(small.fetched)

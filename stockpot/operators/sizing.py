@@ -1,7 +1,9 @@
 """Cutting lineage, measuring tables before they are broadcast, and keeping all cores busy."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -23,6 +25,13 @@ class Measured:
         """Whether the table may be broadcast."""
         return self.bytes <= broadcast_bytes(self.frame.sparkSession)
 
+    @cached_property
+    def fetched(self) -> pa.Table:
+        """The rows of a small table, in this process."""
+        if not self.is_small:
+            raise ValueError(f"a table of {self.bytes} bytes is too large to fetch")
+        return self.frame.toArrow().combine_chunks()
+
     def renamed(self, *columns: str) -> "Measured":
         """The same table under other column names."""
         return Measured(self.frame.toDF(*columns), self.rows, self.bytes)

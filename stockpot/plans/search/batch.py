@@ -32,8 +32,8 @@ def answer_requests(
     requests: DataFrame, recommender: Recommender, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Answer a log of ``request_id``, ``keywords`` and ``max_results``; copies count once."""
-    distinct = requests.select("request_id", "keywords", "max_results").distinct()
-    return recommender.recommend_batch(distinct, min_score).drop("keywords", "max_results")
+    asked = requests.select("request_id", "keywords", "max_results")
+    return recommender.recommend_batch(asked, min_score).drop("keywords", "max_results")
 
 
 def resolve_selections(

@@ -7,7 +7,8 @@ reported, and never stops the job.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,17 +33,13 @@ _SHOWN_HEADER_BYTES = 256
 
 @dataclass(frozen=True)
 class Delivery:
-    """What a set of CSV files holds: the ``texts`` of records and of ``rejected`` headers.
-
-    ``names`` gives the real ``file_name`` of each file that lies under a ``stored_name``.
-    """
+    """Per ``file_name``, the ``text`` of each record, or that of its ``rejected`` header."""
 
     texts: DataFrame
-    names: Measured | None = None
 
     def stored(self) -> "Delivery":
         """The same, but the files are read now, once for both records and rejections."""
-        return replace(self, texts=checkpoint(self.texts))
+        return Delivery(checkpoint(self.texts))
 
     @property
     def records(self) -> DataFrame:
@@ -52,7 +49,7 @@ class Delivery:
         fields = F.from_csv(closed, f"{RAW_RECIPES}, malformed string", _DIALECT | _TOLERANCE)
         well_formed = F.col("fields.malformed").isNull()
         return (
-            self._named(self.texts.where(~F.col("rejected")))
+            self.texts.where(~F.col("rejected"))
             .withColumn("fields", fields)
             .select(
                 "file_name",
@@ -68,14 +65,7 @@ class Delivery:
 
         It is null for a name that starts with ``_`` or ``.``, which Spark's readers do not open.
         """
-        rejected = self._named(self.texts.where("rejected"))
-        return rejected.select("file_name", F.col("text").alias("header"))
-
-    def _named(self, texts: DataFrame) -> DataFrame:
-        own_name = F.substring_index("path", "/", -1)
-        if self.names is None:
-            return texts.withColumn("file_name", own_name)
-        return lookup(texts.withColumn("stored_name", own_name), self.names, "stored_name")
+        return self.texts.where("rejected").select("file_name", F.col("text").alias("header"))
 
 
 def read_delivery(
@@ -92,7 +82,8 @@ def read_delivery(
     with batched_listing(spark):
         files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
     is_small = F.col("length") <= whole_file_bytes(spark)
-    large = files.where(~is_small).select("path").toArrow()["path"].to_pylist()
+    listed = dict(files.select("path", is_small).collect())
+    large = [path for path, small in listed.items() if not small]
     headers = {
         path: head.splitlines()[0].decode(errors="replace")
         for path, head in zip(large, first_bytes(spark, large, _SHOWN_HEADER_BYTES))
@@ -107,29 +98,33 @@ def read_delivery(
 
     unread = {path: header for path, header in headers.items() if header != HEADER}
     unread |= dict.fromkeys(hidden_entries(spark, paths) if isinstance(paths, str) else [])
+    # Spark lists an empty file, but gives no row for it.
+    every_path = (unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles())
+    unread |= {path: "" for path in every_path if path not in listed}
     if unread:
-        listed = pa.table({"path": list(unread), "text": pa.array(unread.values(), pa.string())})
-        texts = texts.union(spark.createDataFrame(listed).withColumn("rejected", F.lit(True)))
-    texts = texts.union(_empty_files(files).select("path", F.lit(""), F.lit(True)))
-    return Delivery(texts, None if names is None else measure(names))
+        others = pa.table({"path": list(unread), "text": pa.array(unread.values(), pa.string())})
+        texts = texts.union(spark.createDataFrame(others).withColumn("rejected", F.lit(True)))
+    return Delivery(_named(texts, names).select("file_name", "text", "rejected"))
 
 
 def unpack_files(files: DataFrame, folder: str) -> DataFrame:
     """Lay an archive table of ``file_name`` and ``csv_text`` out as files in a new ``folder``.
 
     Not every name is one that a file system takes. So the files get Spark's numbered names, and the
-    table returned has the ``file_name`` of each ``stored_name``.
+    table returned has the ``file_name`` for each ``number``.
     """
     numbered = checkpoint(files.withColumn("number", F.monotonically_increasing_id()))
     numbered.select("csv_text").write.option("maxRecordsPerFile", 1).text(folder)
-    stored_name = F.substring_index("path", "/", -1).alias("stored_name")
-    task, row = (
-        F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)\.txt$", group).cast("long")
-        for group in (1, 2)
-    )
-    written = files.sparkSession.read.format("binaryFile").load(literal_path(folder))
-    places = written.select(stored_name, (F.shiftleft(task, 33) + row).alias("number"))
-    return places.join(numbered, "number").select("stored_name", "file_name")
+    return numbered.select("number", "file_name")
+
+
+def _named(texts: DataFrame, names: DataFrame | Measured | None) -> DataFrame:
+    if names is None:
+        return texts.withColumn("file_name", F.substring_index("path", "/", -1))
+    # A file is named for the task that wrote it and its place there, as the row's number is.
+    task = F.substring_index(F.substring_index("path", "/part-", -1), "-", 1).cast("long")
+    place = F.substring_index(F.substring_index("path", "-c", -1), ".", 1).cast("long")
+    return lookup(texts.withColumn("number", F.shiftleft(task, 33) + place), names, "number")
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
@@ -149,8 +144,9 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _lines_of_splits(lines: DataFrame) -> DataFrame:
     """The lines of large files, but for the first of each."""
+    escaped = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     placed = lines.select(
-        _decoded(F.col("_metadata.file_path")).alias("path"),
+        F.url_decode(escaped).alias("path"),
         F.lit(False).alias("rejected"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
@@ -168,15 +164,3 @@ def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         is_new = pc.not_equal(paths, pa.concat_arrays([previous, paths[:-1]]))
         previous = paths[-1:]
         yield batch.filter(pc.invert(pc.and_(at_start, is_new)))
-
-
-def _empty_files(files: DataFrame) -> DataFrame:
-    """The ``path`` of each file that Spark has listed but gives no row for."""
-    listed = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    paths = files.sparkSession.createDataFrame(listed).select(_decoded(F.col("uri")).alias("path"))
-    return paths.join(files.select("path"), "path", "left_anti")
-
-
-def _decoded(uri: Column) -> Column:
-    plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(plain, r"^(\w+):///", "$1:/")
