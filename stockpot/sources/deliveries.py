@@ -12,11 +12,11 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.operators.joins import lookup
-from stockpot.operators.sizing import Measured, checkpoint, measure
+from stockpot.operators.sizing import Measured, checkpoint
 from stockpot.session import batched_listing
 from stockpot.settings import whole_file_bytes
 from stockpot.sources.folders import first_bytes, hidden_entries, literal_path
