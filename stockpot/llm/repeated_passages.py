@@ -141,7 +141,7 @@ def _heavy_anchors(pieces: DataFrame, settings: PassageSettings) -> dict[int, in
     """The most frequent anchors, with the number of shards for each. Any choice is exact."""
     probed = pieces.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(_PROBE_STRIDE)) == 0)
     counts = _runs(probed, settings, {}).groupBy("anchor").count()
-    heavy = counts.where(F.col("count") > max(16, settings.crowd // 16))
+    heavy = counts.where(F.col("count") > max(8, settings.crowd // _PROBE_STRIDE))
     heaviest = heavy.orderBy(F.desc("count"), "anchor").limit(_MAX_HEAVY_ANCHORS).collect()
     shard_runs = max(settings.crowd, 8 * _PROBE_STRIDE)
     return {anchor: 1 + count * _PROBE_STRIDE // shard_runs for anchor, count in heaviest}
