@@ -40,7 +40,8 @@ from stockpot.operators.sizing import written
 _PIECE_WINDOWS = 1 << 16
 _PERIODIC_RUN_WINDOWS = 1 << 10
 # Portions this small keep a kernel's arrays in the processor's cache.
-_PORTION_BYTES = 1 << 15
+_HASHED_BYTES = 1 << 17
+_SEARCHED_BYTES = 1 << 13
 # One piece in so many is read ahead to learn which anchors must be salted before they are counted.
 _PROBE_STRIDE = 64
 _MAX_HEAVY_ANCHORS = 100_000
@@ -63,6 +64,10 @@ class PassageSettings:
         if not 2 <= self.anchor_bytes <= self.min_bytes or self.crowd < 4:
             raise ValueError("need 2 <= anchor_bytes <= min_bytes and a crowd of 4 or more")
 
+    def with_longer_anchors(self) -> "PassageSettings":
+        """The same settings with anchors that fewer windows share."""
+        return replace(self, anchor_bytes=min(2 * self.anchor_bytes, self.min_bytes))
+
 
 def remove_repeated_passages(
     docs: DataFrame, settings: PassageSettings = PassageSettings()
@@ -96,15 +101,16 @@ def _repeated_spans(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, _PIECE_WINDOWS + width - 1))
     )
-    search, found = partial(_search, width=width), []
+    found = []
     while True:
-        regions = _regions(pieces, settings)
-        findings = written(map_groups(regions, "group", "bytes", search, _FINDINGS, _PORTION_BYTES))
+        regions, search = _regions(pieces, settings), partial(_search, settings=settings)
+        findings = map_groups(regions, "group", "bytes", search, _FINDINGS, _SEARCHED_BYTES)
+        findings = written(findings)
         found.append(findings.where(F.col("bytes").isNull()).drop("bytes"))
         pieces = findings.where(F.col("bytes").isNotNull()).drop("end")
         if pieces.isEmpty():
             return reduce(DataFrame.union, found)
-        settings = replace(settings, anchor_bytes=min(2 * settings.anchor_bytes, width))
+        settings = settings.with_longer_anchors()
 
 
 def _regions(pieces: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -164,7 +170,7 @@ def _runs(pieces: DataFrame, settings: PassageSettings, heavy: dict[int, int]) -
             "shards": np.where(heavy_anchors[listed] == anchors, heavy_shards[listed], 1),
         }
 
-    return map_portions(pieces, "bytes", kernel, _RUNS, 4 * _PORTION_BYTES)
+    return map_portions(pieces, "bytes", kernel, _RUNS, _HASHED_BYTES)
 
 
 def _anchor_runs(pieces: Ragged, settings: PassageSettings) -> tuple[np.ndarray, ...]:
@@ -215,17 +221,16 @@ def _cut_regions(batch: pa.RecordBatch, width: int) -> dict:
     }
 
 
-def _search(batch: pa.RecordBatch, width: int) -> dict:
+def _search(batch: pa.RecordBatch, settings: PassageSettings) -> dict:
     """The repeated spans of some groups, and with their bytes the spans that are still open."""
     batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    regions = Ragged.of_bytes(batch["bytes"])
+    regions, width = Ragged.of_bytes(batch["bytes"]), settings.min_bytes
     owners = regions.owners
     is_window = np.arange(len(owners)) + width <= regions.offsets[owners + 1]
-    # Identical regions enter the suffix array once: each window of a later one has its twin there.
-    is_first = np.zeros(len(regions), bool)
-    is_first[np.unique(batch["bytes"].dictionary_encode().indices, return_index=True)[1]] = True
-    entered, repeated = is_first[owners], is_window.copy()
-    repeated[entered] = repeated_windows(regions.values[entered], is_window[entered], width)
+    is_copy, may_repeat = _triage(batch["bytes"], settings.with_longer_anchors())
+    repeated, entered = is_window & is_copy[owners], may_repeat[owners]
+    if entered.any():
+        repeated[entered] = repeated_windows(regions.values[entered], is_window[entered], width)
     is_open = is_window & ~repeated & np.asarray(batch["crowded"])[owners]
 
     found, left = true_runs(repeated), true_runs(is_open)
@@ -240,6 +245,20 @@ def _search(batch: pa.RecordBatch, width: int) -> dict:
     }
 
 
+def _triage(regions: pa.Array, settings: PassageSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the regions that equal an earlier one, and those others that the suffix array needs.
+
+    A copy's windows all repeat, and none do in a region whose anchors occur nowhere else.
+    """
+    coded = regions.dictionary_encode()
+    firsts = np.unique(coded.indices, return_index=True)[1]
+    anchors, rows, _, _ = _anchor_runs(Ragged.of_bytes(coded.dictionary), settings)
+    _, kinds, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    is_copy, may_repeat = np.ones(len(regions), bool), np.zeros(len(regions), bool)
+    is_copy[firsts], may_repeat[firsts[rows[counts[kinds] > 1]]] = False, True
+    return is_copy, may_repeat
+
+
 def _cut_out(batch: pa.RecordBatch) -> dict:
     """Merge each document's spans where they touch, and keep the bytes between them."""
     texts, spans = _unpacked(batch["packed"]), batch["spans"].flatten()
