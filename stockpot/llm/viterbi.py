@@ -1,5 +1,7 @@
 """Viterbi segmentation of many words at once: all words of one length advance byte by byte."""
 
+from functools import lru_cache
+
 import numpy as np
 
 from stockpot.llm.batches import Ragged, offsets_of
@@ -7,6 +9,8 @@ from stockpot.llm.pieces import NO_PIECE, MergeOrder, PieceVocabulary, extend_ha
 
 _WORDS_AT_ONCE = 1 << 13
 _MEMORY_BITS = 18
+_STRETCH_BYTES = 1024
+_SETTLED_BYTES = 960
 
 
 class _Seams:
@@ -41,6 +45,11 @@ def segment(words: Ragged, vocabulary: PieceVocabulary) -> Ragged:
     lengths = words.lengths
     for length in np.unique(lengths):
         starts = words.offsets[:-1][lengths == length]
+        if seams and length > 4 * _STRETCH_BYTES * len(starts):
+            spans = (slice(start, start + length) for start in starts)
+            starts = starts[
+                [not _by_stretches(words.values[at], ending[at], vocabulary, seams) for at in spans]
+            ]
         for first in range(0, len(starts), _WORDS_AT_ONCE):
             at = np.arange(length)[:, None] + starts[first : first + _WORDS_AT_ONCE]
             ending[at] = _trace_back(*_advance(words.values[at], vocabulary, seams))
@@ -48,6 +57,33 @@ def segment(words: Ragged, vocabulary: PieceVocabulary) -> Ragged:
     return Ragged(ending[is_end], offsets_of(words.count(is_end)))
 
 
+def _by_stretches(
+    word: np.ndarray, ending: np.ndarray, vocabulary: PieceVocabulary, seams: _Seams
+) -> bool:
+    """Fill in ``ending`` for a very long word, which is mostly a run whose stretches recur.
+
+    Each stretch starts where a piece of the one before does. If both agree on that piece, all
+    neighbours may adjoin and the result is that of merging the whole; otherwise this gives up.
+    """
+
+    @lru_cache
+    def path_of(stretch: bytes) -> tuple[np.ndarray, np.ndarray]:
+        letters = np.frombuffer(stretch, np.uint8)[:, None]
+        path = _trace_back(*_advance(letters, vocabulary, seams)).ravel()
+        return path, np.flatnonzero(path != NO_PIECE)
+
+    start, expected = 0, None
+    while True:
+        path, ends = path_of(word[start : start + _STRETCH_BYTES].tobytes())
+        if expected not in (None, path[ends[0]]):
+            return False
+        ending[start : start + len(path)] = path
+        if start + len(path) == len(word):
+            return True
+        following = np.searchsorted(ends, _SETTLED_BYTES)
+        start, expected = start + ends[following - 1] + 1, path[ends[following]]
+
+
 def _advance(
     letters: np.ndarray, vocabulary: PieceVocabulary, seams: _Seams | None
 ) -> tuple[np.ndarray, np.ndarray]:
