@@ -1,9 +1,9 @@
 """Recipes delivered as CSV files.
 
-Each file is scanned once. A small one is read whole, its header checked on the way; a large one has
-just its first bytes checked and is then read as lines, split over many tasks. Records are parsed
-under the declared schema. A file with a wrong header or a record with a wrong number of fields is
-reported, and never stops the job.
+Each file is scanned once. A small one is read whole, its header checked on the way. A large or
+compressed one has just its first bytes checked and is then read as lines, split over many tasks.
+Records are parsed under the declared schema. A file with a wrong header or a record with a wrong
+number of fields is reported, and never stops the job.
 """
 
 from collections.abc import Iterator
@@ -29,6 +29,7 @@ HEADER = ",".join(RAW_COLUMNS)
 _DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 _TOLERANCE = {"columnNameOfCorruptRecord": "malformed", "maxColumns": str(1 << 20)}
 _SHOWN_HEADER_BYTES = 256
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 @dataclass(frozen=True)
@@ -81,11 +82,11 @@ def read_delivery(
     """
     with batched_listing(spark):
         files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    is_small = F.col("length") <= whole_file_bytes(spark)
+    is_small = (F.col("length") <= whole_file_bytes(spark)) & ~F.col("path").rlike(_COMPRESSED)
     listed = dict(files.select("path", is_small).collect())
     large = [path for path, small in listed.items() if not small]
     headers = {
-        path: head.splitlines()[0].decode(errors="replace")
+        path: (head or b"\n").splitlines()[0].decode(errors="replace")
         for path, head in zip(large, first_bytes(spark, large, _SHOWN_HEADER_BYTES))
     }
     lines = _lines_of_whole_files(files.where(is_small))

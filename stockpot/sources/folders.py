@@ -95,11 +95,14 @@ def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def first_bytes(spark: SparkSession, paths: list[str], count: int) -> list[bytes]:
-    """Up to ``count`` bytes from the start of each file."""
+    """Up to ``count`` bytes from the start of each file, unpacked if its name says it is packed."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
 
     def read(path: str) -> bytes:
         file_system, location = _locate(spark, path)
-        with closing(file_system.open(location)) as stream:
+        codec, packed = codecs.getCodec(location), file_system.open(location)
+        with closing(codec.createInputStream(packed) if codec else packed) as stream:
             return bytes(stream.readNBytes(count))
 
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:

@@ -1,4 +1,5 @@
 import csv
+import gzip
 import io
 import random
 
@@ -102,6 +103,14 @@ def test_stray_quotes_swallow_no_record(spark, tmp_path, delivered, either_size,
     assert_same_rows(counts, [('9" pie', 1), ("b", 2000), ('8" tart', 1), ('7" flan', 1)])
 
 
+def test_compressed_files_are_checked_and_read(spark, tmp_path, delivered):
+    (delivered / "good.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,b,c,d,e".encode()))
+    (delivered / "void.csv.gz").write_bytes(gzip.compress(b""))
+    records = ingest_folder(spark, str(delivered), f"{tmp_path}/report")
+    assert_same_rows(records, [("good.csv.gz", *"1bcde", True)])
+    assert_same_rows(read_table(spark, f"{tmp_path}/report/rejected_files"), [("void.csv.gz", "")])
+
+
 def test_an_archived_file_may_have_any_name(spark, tmp_path):
     names = ["豆腐" * 200, "../up", ".hidden", *map(str, range(40))]
     files = [(name, kitchen.START, f"{HEADER}\n{name}") for name in names]
