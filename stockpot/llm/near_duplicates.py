@@ -6,6 +6,9 @@ Documents that agree in a band share a bucket. No bucket is expanded into pairs,
 2. Each member of a bucket is compared with its lowest member, which settles most buckets.
 3. Where a bucket still spans several groups, those outside its largest group are compared with
    all its members.
+4. If those are a crowd, as when many pages share a template, two linear steps come first. Members
+   with too many shingles of their own to match anything leave, and the most typical member is
+   compared with the rest.
 
 Comparisons run in tiles of bounded size, and a union-find within each tile reports only links that
 join two groups. So the groups are those that confirming every pair of every bucket would give.
@@ -22,7 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpot.llm.batches import Ragged, map_groups, offsets_of, per_text, run_starts, structs
+from stockpot.llm.batches import (
+    Ragged,
+    map_groups,
+    map_portions,
+    offsets_of,
+    per_text,
+    run_starts,
+    structs,
+)
 from stockpot.llm.documents import one_row_per_id, skew_join, with_fields
 from stockpot.llm.hashing import ascii_lower, shingle_hashes, word_hashes
 from stockpot.llm.superminhash import band_keys, signatures
@@ -106,25 +117,77 @@ def _shared(rows: DataFrame, key: str, first: str) -> DataFrame:
 
 def _groups(buckets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Each linked ``node`` but the lowest of its group, with that ``root``."""
-    doc_id, pivot = F.col("doc_id"), F.col("pivot")
+    is_pivot = F.col("doc_id") == F.col("pivot")
     members = written(skew_join(buckets, _shared(buckets, "bucket", "pivot"), "bucket"))
     texts = written(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
-    stars = members.withColumns({"circle": pivot, "component": doc_id, "probes": doc_id == pivot})
-    first = written(connected_components(_confirmed_links(stars, texts, settings)))
-
-    rest = members.where(doc_id != pivot).join(first.toDF("doc_id", "root"), "doc_id", "left")
-    rest = written(rest.withColumn("component", F.coalesce("root", "doc_id")))
+    confirmed = partial(_confirmed_links, texts=texts, settings=settings)
+    stars = {"circle": F.col("pivot"), "component": F.col("doc_id"), "probes": is_pivot}
+    groups = written(connected_components(confirmed(members.withColumns(stars))))
+
+    circles = _unsettled(members.where(~is_pivot), groups)
+    probes = circles.where("probes").groupBy("circle").count()
+    crowds = written(probes.where(F.col("count") > settings.block_documents).select("circle"))
+    if not crowds.isEmpty():
+        hopeful = _hopeful(circles.join(crowds, "circle", "left_semi"), texts, settings)
+        links = confirmed(hopeful.withColumn("probes", is_pivot))
+        groups = written(connected_components(groups.union(links)))
+        calm = circles.join(crowds, "circle", "left_anti")
+        left = calm.unionByName(hopeful.where(~is_pivot).select(calm.columns))
+        circles = _unsettled(left.withColumnRenamed("circle", "bucket"), groups)
+        circles = _within_reach(circles, hopeful)
+    return written(connected_components(groups.union(confirmed(circles))))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that span several groups, united into a ``circle`` per largest group."""
+    placed = members.join(groups.toDF("doc_id", "root"), "doc_id", "left")
+    component = F.coalesce("root", "doc_id").alias("component")
+    placed = written(placed.select("bucket", "doc_id", "n_shingles", component))
     largest = F.max(F.struct("count", "component"))["component"]
-    unsettled = (
-        rest.groupBy("bucket", "component")
+    mixed = (
+        placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(largest.alias("circle"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    circles = skew_join(rest, unsettled, "bucket")
-    circles = circles.withColumn("probes", F.col("component") != F.col("circle"))
-    return written(connected_components(first.union(_confirmed_links(circles, texts, settings))))
+    circles = skew_join(placed, mixed, "bucket").drop("bucket", "components").distinct()
+    return written(circles.withColumn("probes", F.col("component") != F.col("circle")))
+
+
+def _hopeful(crowds: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The members that could still match another group, each with its circle's ``pivot``.
+
+    No match has more in common with a document than the shingles that any other group has too.
+    That limits the size of a match to the document's ``reach``, and the pivot has the longest.
+    """
+
+    def listed(batch: pa.RecordBatch) -> dict:
+        sets = _shingle_sets(batch["text"], settings.shingle_words)
+        holders = {name: batch[name].take(sets.owners) for name in ("doc_id", "component")}
+        return holders | {"shingle": sets.values.view(np.int64)}
+
+    holders = crowds.select("doc_id", "component").distinct().join(texts, "doc_id")
+    shingles = map_portions(holders, "text", listed, "doc_id long, component long, shingle long")
+    spans_groups = (F.min("component") != F.max("component")).alias("spans_groups")
+    common = shingles.groupBy("shingle").agg(spans_groups).where("spans_groups")
+    overlaps = skew_join(shingles, common, "shingle").groupBy("doc_id").count()
+
+    percent, overlap, size = settings.min_percent, F.col("count"), F.col("n_shingles")
+    able = crowds.join(overlaps, "doc_id").where(100 * overlap >= percent * size)
+    able = written(able.withColumn("reach", F.floor(100 * overlap / percent) + overlap - size))
+    pivot = F.max(F.struct("reach", "doc_id"))["doc_id"].alias("pivot")
+    extremes = able.groupBy("circle").agg(pivot, F.min(size).alias("smallest"))
+    return skew_join(able, extremes, "circle").where(F.col("reach") >= F.col("smallest"))
+
+
+def _within_reach(circles: DataFrame, hopeful: DataFrame) -> DataFrame:
+    """Drop the members that are too large for all who probe them."""
+    reaches = hopeful.select("doc_id", "reach").distinct()
+    reach = F.max(F.coalesce("reach", F.lit(math.inf))).alias("reach")
+    longest = circles.where("probes").join(reaches, "doc_id", "left").groupBy("circle").agg(reach)
+    is_reached = F.col("n_shingles") <= F.col("reach")
+    return skew_join(circles, longest, "circle").where(F.col("probes") | is_reached)
 
 
 def _confirmed_links(

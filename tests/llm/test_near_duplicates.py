@@ -2,8 +2,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from stockpot.llm import near_duplicates as search
 from stockpot.llm import superminhash
-from stockpot.llm.batches import Ragged, offsets_of
+from stockpot.llm.batches import Ragged, map_groups, offsets_of
 from stockpot.llm.jobs import near_duplicate_groups
 from stockpot.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from stockpot.llm.superminhash import draws, signatures
@@ -69,6 +70,20 @@ def test_crowded_buckets_lose_no_link(spark, draw, as_if_large):
     assert_grouped(found, texts, min_percent=80)
 
 
+def test_pages_that_share_a_template_are_not_compared_each_with_each(spark, draw, monkeypatch):
+    template, fetched = sentence(draw, 200), []
+    texts = [f"{template} {sentence(draw, draw.randint(10, 80))}" for _ in range(1200)]
+
+    def counted(tiles, *arguments):
+        fetched.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(search, "map_groups", counted)
+    found = near_duplicates(table(spark, texts), NearDuplicateSettings(block_documents=8))
+    assert_grouped(found, dict(enumerate(texts)), min_percent=80)
+    assert len(fetched) == 3 and sum(fetched[1:]) < 2 * len(texts)
+
+
 def test_generated_documents(spark, data_root):
     documents = pq.read_table(data_root / "sf0.01" / "documents.parquet")
     texts = dict(rows_of(documents.select(["doc_id", "text"])))
