@@ -31,24 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = _settled(ordered.where(F.col("node") != F.col("root")))
+    # Links are stored before any shuffle. A task that is run again may connect the same nodes by
+    # other links, and a shuffle that mixed the output of both attempts could lose a connection.
+    links = written(ordered.where(F.col("node") != F.col("root")))
     while links.count() > min(block_rows(links.sparkSession), BUFFERED_MATCHES):
+        links = written(links.distinct())
         if _is_flat(links):
             return links
-        shortened = map_batches(_small_star(written(_large_star(links))), _flatten, _LINKS)
-        links = _settled(shortened)
+        links = written(map_batches(_small_star(written(_large_star(links))), _flatten, _LINKS))
     return map_batches(links.coalesce(1), _flatten, _LINKS)
 
 
-def _settled(links: DataFrame) -> DataFrame:
-    """The distinct links, stored before their shuffle too.
-
-    A task that is run again may connect the same nodes by other links. A shuffle could then mix the
-    output of both attempts and lose a connection.
-    """
-    return written(written(links).distinct())
-
-
 def _is_flat(links: DataFrame) -> bool:
     """Whether each node points to one root only, and no root points any further."""
     roles = links.select("node", F.lit(1).alias("points"), F.lit(0).alias("is_root")).union(
