@@ -40,8 +40,10 @@ from stockpot.llm.superminhash import band_keys, signatures
 from stockpot.operators.components import connected_components
 from stockpot.operators.sizing import written
 
-# A block holds fewer documents if they average more shingles than this.
-_DOCUMENT_SHINGLES = 4096
+# A block holds the root of its circle's documents, within these bounds. A long document counts as
+# one for every so many shingles.
+_MIN_BLOCK, _MAX_BLOCK = 32, 1024
+_DOCUMENT_SHINGLES = 1024
 
 _SIGNED = "n_shingles long, digest binary, buckets array<long>"
 
@@ -51,14 +53,15 @@ class NearDuplicateSettings:
     """What counts as a near copy, and how it is searched for.
 
     There are as many bands as it takes for a pair right at the threshold to share no bucket with
-    probability ``max_miss``. For closer pairs that chance falls steeply.
+    probability ``max_miss``. For closer pairs that chance falls steeply. ``crowd`` only decides
+    from how many unmatched members on a bucket is pruned first.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     band_slots: int = 6
     max_miss: float = 3e-7
-    block_documents: int = 128
+    crowd: int = 128
 
     @property
     def bands(self) -> int:
@@ -126,7 +129,7 @@ def _groups(buckets: DataFrame, texts: DataFrame, settings: NearDuplicateSetting
 
     circles = _unsettled(members.where(~is_pivot), groups)
     probes = circles.where("probes").groupBy("circle").count()
-    crowds = written(probes.where(F.col("count") > settings.block_documents).select("circle"))
+    crowds = written(probes.where(F.col("count") > settings.crowd).select("circle"))
     if not crowds.isEmpty():
         hopeful = _hopeful(circles.join(crowds, "circle", "left_semi"), texts, settings)
         links = confirmed(hopeful.withColumn("probes", is_pivot))
@@ -203,12 +206,14 @@ def _confirmed_links(
     members = written(members.distinct())
     probes, block, partner = F.col("probes"), F.col("block"), F.col("partner")
     load = F.greatest(F.col("n_shingles") / _DOCUMENT_SHINGLES, F.lit(1.0))
+    block_load = F.least(F.greatest(F.sqrt(F.sum(load)), F.lit(_MIN_BLOCK)), F.lit(_MAX_BLOCK))
 
     def blocks_of(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / settings.block_documents)
+        blocks = F.ceil(F.sum(F.when(chosen, load).otherwise(0)) / block_load)
+        return F.least(blocks, F.count_if(chosen))
 
     sizes = members.groupBy("circle").agg(
-        F.least(blocks_of(probes), F.count_if(probes)).alias("probing"),
+        blocks_of(probes).alias("probing"),
         blocks_of(~probes).alias("probed"),
         (F.count_if(probes) == 1).alias("single_probe"),
     )

@@ -66,7 +66,7 @@ def test_crowded_buckets_lose_no_link(spark, draw, as_if_large):
     for _ in range(40):
         texts.append(edited(draw, texts[-1], 1))
     texts = shuffled_ids(draw, texts)
-    found = near_duplicates(table(spark, texts), NearDuplicateSettings(block_documents=16))
+    found = near_duplicates(table(spark, texts), NearDuplicateSettings(crowd=16))
     assert_grouped(found, texts, min_percent=80)
 
 
@@ -79,7 +79,8 @@ def test_pages_that_share_a_template_are_not_compared_each_with_each(spark, draw
         return map_groups(tiles, *arguments)
 
     monkeypatch.setattr(search, "map_groups", counted)
-    found = near_duplicates(table(spark, texts), NearDuplicateSettings(block_documents=8))
+    monkeypatch.setattr(search, "_MAX_BLOCK", 8)
+    found = near_duplicates(table(spark, texts), NearDuplicateSettings(crowd=8))
     assert_grouped(found, dict(enumerate(texts)), min_percent=80)
     assert len(fetched) == 3 and sum(fetched[1:]) < 2 * len(texts)
 
