@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -44,12 +44,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
-    """`checkpoint` the rows, and gather the aggregates ``totals`` on the way, without a job."""
-    seen = Observation()
-    named = {f"total{number}": total for number, total in enumerate(totals)}
-    stored = checkpoint(rows.observe(seen, *(total.alias(name) for name, total in named.items())))
-    values = seen.get
-    return stored, [values[name] for name in named]
+    """`checkpoint` the rows, and gather the numeric ``totals`` on the way, without a job."""
+    observed = rows.observe("totals", *totals)
+    stored = checkpoint(observed)
+    # An Observation object would make the session unserializable, on which MLlib's models fail.
+    seen = observed._jdf.queryExecution().observedMetrics().get("totals")
+    if seen.isEmpty():
+        return stored, list(stored.agg(*totals).first())
+    return stored, [seen.get().get(number) for number in range(len(totals))]
 
 
 def written(rows: DataFrame) -> DataFrame:
