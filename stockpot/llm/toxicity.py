@@ -2,9 +2,13 @@
 
 A feature is whether a text has an n-gram, scaled by the naive Bayes log-count ratio: how much more
 often toxic texts have it than others. Since presence counts and length does not, an insult weighs
-as much at the end of a book as in a comment.
+as much at the end of a book as in a comment. ASCII punctuation reads as a space, so wrapping an
+insult in symbols does not hide it.
 """
 
+import math
+import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +29,8 @@ _ROW_BITS = 18
 _FILTER_BITS = 18
 _CHARACTERS_AT_ONCE = 1 << 15
 _COUNTED_BYTES = 2 << 20
-_SEPARATORS = bytes.maketrans(b'\t\n\x0b\x0c\r.,;:!?"()', b" " * 14)
+_MARKS = (string.whitespace + string.punctuation).encode()
+_SEPARATORS = bytes.maketrans(_MARKS, b" " * len(_MARKS))
 
 
 @dataclass(frozen=True)
@@ -34,6 +39,7 @@ class ToxicitySettings:
 
     ngram_lengths: tuple[int, ...] = (3, 5, 7)
     # The classifier is fitted on at most this many labelled texts, drawn by a hash of their ids.
+    # The rarer label gets up to half of the places, and the bias is corrected for that.
     max_examples: int = 20_000
     # An n-gram becomes a feature if its likelihood-ratio statistic against the label reaches
     # min_evidence and is among the max_features highest.
@@ -61,7 +67,8 @@ def train_toxicity_model(
     Labels with a null teach nothing, an id with both labels is toxic, and a null text is empty.
     Documents that share an id count once. Without a toxic example the model calls nothing toxic.
     """
-    examples = written(_examples(docs, labels, settings.max_examples))
+    drawn, oversampling = _draw_labels(labels, settings.max_examples)
+    examples = written(_examples(docs, drawn))
     [(total, toxic)] = examples.agg(F.count("*"), F.count_if("toxic")).collect()
     examples = spread(examples)
     counts = _telling_ngrams(examples, toxic, total - toxic, settings).toArrow().sort_by("ngram")
@@ -74,7 +81,7 @@ def train_toxicity_model(
 
     table = examples.select("toxic", per_text(features, "text", "array<int>").alias("features"))
     weights, bias = _fit(table.toArrow(), ratios, settings.ridge)
-    return ToxicityModel(settings.ngram_lengths, ngrams, weights * ratios, bias)
+    return ToxicityModel(settings.ngram_lengths, ngrams, weights * ratios, bias - oversampling)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -93,13 +100,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    drawn = (
-        verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
-    )
+def _draw_labels(labels: DataFrame, places: int) -> tuple[DataFrame, float]:
+    """At most ``places`` labelled ids, and by how much they overstate the log odds of toxicity."""
+    is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
+    supply = Counter(dict(verdicts.groupBy("toxic").count().collect()))
+    if supply.total() <= places:
+        return verdicts, 0.0
+    toxic = min(supply[True], max(places // 2, places - supply[False]))
+    clean = places - toxic
+
+    def first(label: bool, count: int) -> DataFrame:
+        return verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(count)
+
+    excess = toxic * supply[False] / (clean * supply[True]) if toxic and clean else 1
+    return first(True, toxic).union(first(False, clean)), math.log(excess)
+
+
+def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).drop("doc_id")
 

@@ -31,6 +31,25 @@ def test_an_insult_is_found_anywhere_and_odd_texts_are_clean(spark, draw, docs,
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def test_symbols_around_an_insult_do_not_lower_its_score(spark, docs, labels):
+    texts = table(spark, ["grubfink", "**grubfink**", "#grubfink%%%", "<grubfink|"])
+    scores = score_toxicity(texts, train_toxicity_model(docs, labels)).collect()
+    assert len({row.score for row in scores}) == 1
+
+
+def test_a_rare_label_keeps_its_examples_in_a_small_sample(spark, draw):
+    texts = [sentence(draw, 10) + " grubfink" * (n % 200 == 0) for n in range(4000)]
+    docs = table(spark, texts).withColumn("toxic", (F.col("doc_id") % 200 == 0).cast("int"))
+    model = train_toxicity_model(docs, docs, ToxicitySettings(max_examples=100))
+    assert score_toxicity(docs, model).where("predicted != toxic").isEmpty()
+
+
+def test_scores_keep_the_odds_of_all_labels_not_those_of_the_sample(spark):
+    docs = table(spark, ["alike"] * 4000).withColumn("toxic", F.col("doc_id") % 10 == 0)
+    model = train_toxicity_model(docs, docs, ToxicitySettings(max_examples=400))
+    assert score_toxicity(docs, model).first().score == pytest.approx(0.1, abs=0.005)
+
+
 def test_null_and_repeated_labels_change_nothing(spark, docs, labels):
     nulls = spark.createDataFrame([(None, 1), (1, None), (0, 0), (10**6, 1)], "id long, toxic int")
     plain = train_toxicity_model(docs, labels)
