@@ -9,6 +9,7 @@ from stockpot.functions.matrices import to_vectors, unit_rows
 from stockpot.operators import tiles
 from stockpot.operators.cells import CellIndex
 from stockpot.operators.diversity import diverse_picks
+from stockpot.operators.score_statistics import match_counts
 from stockpot.operators.similarity import VectorSearch, nearest_others
 from stockpot.session import configured
 from tests.by_hand import pick_diverse, top
@@ -60,6 +61,21 @@ def test_all_matches_above_a_threshold(search, queries):
     assert_same_rows(search.matches(queries, 0.9), expected)
 
 
+def test_matches_are_counted_exactly_where_single_precision_cannot_tell(search, queries):
+    scores = np.round(unit_rows(QUERIES) @ unit_rows(ITEMS).T, 9)
+    middle = float(scores[scores < 0.9].max())
+    thresholds = [middle, middle + 1e-8, 1.0]
+    counts = match_counts(search, queries.withColumn("copies", F.lit(1).cast("long")), thresholds)
+    expected = []
+    for threshold in thresholds:
+        matching = scores >= threshold
+        per_query = enumerate(matching.sum(axis=1).tolist())
+        expected += [(threshold, query, None, 1, count) for query, count in per_query if count]
+        reached = np.flatnonzero(matching.any(axis=0)).tolist()
+        expected += [(threshold, None, item, None, None) for item in reached]
+    assert set(map(tuple, counts.collect())) == set(expected)
+
+
 def test_each_close_pair_of_a_table_is_listed_once(items, either_size):
     scores = unit_rows(ITEMS) @ unit_rows(ITEMS).T
     close = np.argwhere(np.triu(scores >= 0.9)).tolist()
