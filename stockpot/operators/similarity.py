@@ -69,11 +69,6 @@ class VectorSearch:
         found = self._candidates(asked, scan, min_score)
         return ranked(found, _longest_limit(asked) if isinstance(limit, str) else limit)
 
-    def candidates(self, queries: DataFrame, limit: int | str, min_score: float) -> DataFrame:
-        """Unranked rows that include those of `nearest`: the best that each task has seen."""
-        asked, scan = self._choose_scan(with_limits(queries, limit, min_score))
-        return self._candidates(asked, scan, min_score)
-
     def matches(self, queries: DataFrame, min_score: float) -> DataFrame:
         """Every pair scoring at least ``min_score``: the two keys and ``score``."""
         schema = _pair_schema(queries, self._frame)

@@ -3,6 +3,7 @@ import pytest
 
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import SearchLog
+from stockpot.operators.similarity import VectorSearch
 from stockpot.plans.catalog.neighbors import approx_similar_recipes
 from stockpot.plans.search import end_to_end
 from stockpot.plans.search.batch import approx_recommend_batch, recommend_from_compressed_index
@@ -16,6 +17,7 @@ from stockpot.settings import DEFAULT_KEYWORDS
 from stockpot.sources.store import read_table
 from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
+from tests import kitchen
 from tests.by_hand import ByHand, pick_diverse, tokens_of, top
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -101,6 +103,28 @@ def test_sessions_with_more_opened_names_than_they_carry_stay_exact(spark, kitch
     assert_matches_sql(hits, specification("recommend_for_session"), kitchen_dir)
 
 
+def test_a_crawler_fetches_only_until_five_unopened_recipes_are_found(spark, tmp_path, monkeypatch):
+    now, opened = kitchen.START, [number for number in range(400) if not 20 <= number < 25]
+    data_dir = kitchen.write(
+        tmp_path,
+        token_vectors=[("salt", [1.0] * 100)],
+        recipe_catalog=[(n, "id", f"Dish {n}", ["salt"], "Stir.", "site") for n in range(400)],
+        keyword_requests=[(1, 7, now, now, "salt", None), (2, 8, now, now, "salt", None)],
+        recipe_selections=[(n, 1, now, now, f"Dish {n}") for n in opened],
+    )
+    nearest, asked = VectorSearch.nearest, []
+
+    def recorded(search, queries, limit, min_score):
+        asked.append(dict(queries.select("session_id", limit).collect()))
+        return nearest(search, queries, limit, min_score)
+
+    monkeypatch.setattr(VectorSearch, "nearest", recorded)
+    hits = recommend_for_session(spark, data_dir, carried_names=1, spare_hits=1)
+    expected = [(key, n + 1, first + n) for key, first in [(7, 20), (8, 0)] for n in range(5)]
+    assert_same_rows(hits.select("session_id", "rank", "rec_id"), expected)
+    assert asked == [{7: 6, 8: 5}, {7: 96}]
+
+
 def test_unusable_embeddings_and_lengths_are_reported(spark, kitchen_dir):
     rows = Tables(spark, kitchen_dir).read("embeddings").where("coalesce(size(embedding), 0) < 8")
     _, report = nearest_rows(rows, "vec_id", "embedding", 5, 0.3)
