@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.llm.boilerplate import remove_boilerplate
+from stockpot.llm.documents import one_row_per_id
 from stockpot.llm.exact_duplicates import exact_duplicates, normalized
 from stockpot.llm.language import identify_language, train_language_model
 from stockpot.llm.mixing import cyclic_weights, plan_mix
@@ -79,7 +80,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document which equal one stays, with a digest to match other corpora by."""
-    docs = _documents(spark, data_dir)
+    docs = one_row_per_id(_documents(spark, data_dir).select("doc_id", "text"))
     digests = docs.select("doc_id", F.sha2(normalized("text"), 256).alias("text_sha256"))
     return exact_duplicates(docs).drop("identity").join(digests, "doc_id")
 

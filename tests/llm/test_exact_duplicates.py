@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from stockpot.llm import exact_duplicates as naming
 from stockpot.llm.exact_duplicates import exact_duplicates, text_identities
 from stockpot.llm.jobs import EXACT_DUPLICATE_GROUPS_SQL, exact_duplicate_groups
@@ -32,6 +34,15 @@ def test_identities_do_not_depend_on_the_layout(spark):
         assert_same_rows(text_identities(docs.repartition(7), block_bytes=2), expected)
 
 
+def test_a_repeated_id_is_reported_once_with_the_digest_of_the_text_judged(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "a"), (None, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digest = sha256(b"a").hexdigest()
+    expected = [(1, 1, 2, True, digest), (2, 1, 2, False, digest)]
+    assert_same_rows(exact_duplicate_groups(spark, str(tmp_path)), expected)
+
+
 def test_generated_documents_match_the_sql(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     groups = exact_duplicate_groups(spark, data_dir)
