@@ -24,8 +24,9 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text is largely in one of the languages that ``lang`` has examples of.
 
-    A row's own ``lang`` may be null. Texts without a letter go, null and empty ones too; if no row
-    has a language to learn from, no others do. Repeated rows are judged alike.
+    Texts in a script without examples go, but an unknown language in a known script may pass for
+    a relative. A row's own ``lang`` may be null. Texts without a letter go, null and empty ones
+    too; if no row has a language to learn from, no others do. Repeated rows are judged alike.
     """
     model = train_language_model(docs)
     if not model.languages:

@@ -16,14 +16,22 @@ from stockpot.llm.hashing import ascii_lower
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
+# The script of a letter, as far as its first byte in UTF-8 tells it. Zero stands for all other
+# bytes, among them those that open mostly symbols (C2, E2) and emoji (F0).
+_SCRIPTS = np.zeros(256, np.uint8)
+_SCRIPTS[ord("a") : ord("z") + 1] = ord("a")
+_SCRIPTS[0xC3:0xEE] = np.arange(0xC3, 0xEE)
+_SCRIPTS[0xE2] = 0
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages learned, and the network that tells them apart if there are any."""
+    """The languages and scripts learned, and the network that tells any languages apart."""
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
     window_bytes: int
+    scripts: tuple[int, ...] = tuple(np.unique(_SCRIPTS).tolist())
 
 
 def has_letter(text: str) -> Column:
@@ -47,12 +55,16 @@ def train_language_model(
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     windows = _windows(Ragged.of_bytes(sample["window"].combine_chunks()), settings.window_bytes)[0]
     network = train_network(windows, labels, settings)
-    return LanguageModel(tuple(languages), network, settings.window_bytes)
+    scripts = np.flatnonzero(np.bincount(_SCRIPTS[windows].ravel())).tolist()
+    return LanguageModel(tuple(languages), network, settings.window_bytes, tuple(scripts))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability averaged over all bytes of the ``text``.
 
+    The network has to choose a language that it knows, and may be sure of one for a text in a
+    script that it has never seen. So the score is scaled by the share of letters in known scripts.
+
     A text that is null, empty or without a letter is ``und`` with score 0, as is every text if the
     model knows no language. Long texts are read whole, and a tie goes to the first language by
     name. Every row is judged alone, repeated or not, and columns of these names are replaced.
@@ -98,10 +110,23 @@ def _windows(texts: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _predict(column: pa.Array, model: LanguageModel) -> pa.Array:
     texts = Ragged.of_bytes(column)
-    votes = np.zeros((len(texts), 1 + len(model.languages)))
+    votes, familiar = np.zeros((len(texts), 1 + len(model.languages))), np.zeros(len(texts))
     if model.network is not None:
         windows, rows, lengths = _windows(texts, model.window_bytes)
         shares = lengths / texts.lengths[rows]
         np.add.at(votes[:, 1:], rows, model.network.predict(windows) * shares[:, None])
+        familiar = _familiar_shares(windows, rows, len(texts), model.scripts)
     names = pa.array([UNDETERMINED, *model.languages]).take(votes.argmax(axis=1))
-    return structs(lang_pred=names, score=np.minimum(votes.max(axis=1), 1))
+    return structs(lang_pred=names, score=np.minimum(votes.max(axis=1), 1) * familiar)
+
+
+def _familiar_shares(
+    windows: np.ndarray, rows: np.ndarray, texts: int, scripts: tuple[int, ...]
+) -> np.ndarray:
+    """For each text, the share of the letters in its windows that are of these ``scripts``."""
+    is_letter = _SCRIPTS > 0
+    letters, foreign = (
+        np.bincount(rows, np.count_nonzero(marked.take(windows), axis=1), texts)
+        for marked in (is_letter, is_letter & ~np.isin(_SCRIPTS, scripts))
+    )
+    return 1 - foreign / np.maximum(letters, 1)

@@ -52,6 +52,16 @@ def test_awkward_rows_have_their_stated_fate(spark, stage, ids):
     assert stage == "tokenize" or result.columns == docs.columns
 
 
+def test_texts_in_a_script_without_examples_go(spark, draw):
+    rows = [(sentence(draw, 60, language), language) for language in ["aa", "bb"] * 20]
+    kept = [f"{sentence(draw, 60)} {sentence(draw, 5, 'cc')}", sentence(draw, 20) + " 🍲—" * 10]
+    foreign = [sentence(draw, 60, "cc"), "豆腐と味噌" * 30, "καλημέρα κόσμε " * 20]
+    rows += [(text, None) for text in kept + foreign]
+    docs = spark.createDataFrame([(n, *row, "x", 0) for n, row in enumerate(rows)], DOCUMENTS)
+    left = {row.text for row in STAGES["language_id"](spark, docs, "").collect()}
+    assert [text for text, _ in rows if text not in left] == foreign
+
+
 def test_without_any_language_label_only_texts_without_letters_go(spark):
     docs = spark.createDataFrame([(1, "words", *[None] * 3), (2, "12", *[None] * 3)], DOCUMENTS)
     assert [row.doc_id for row in STAGES["language_id"](spark, docs, "").collect()] == [1]

@@ -15,6 +15,7 @@ NETWORK = train_network(np.eye(2, 8, dtype=np.uint8), np.arange(2), NetworkSetti
     "model",
     [
         LanguageModel(("aa", "bb"), NETWORK, 8),
+    LanguageModel(("aa", "bb"), NETWORK, 8, scripts=(0, 97, 195)),
         LanguageModel((), None, 8),
         ToxicityModel((3, 5), np.array([7, 2**45 + 1]), np.array([0.1, -1 / 3]), -2.0),
         UrlModel(UrlSettings(buckets=2), (0.5, 1e-17, -1.0)),
