@@ -4,16 +4,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockpot.functions.matrices import to_vectors
+from stockpot.functions.matrices import to_vectors, unit_rows
 from stockpot.jobs import all_jobs
 from stockpot.operators import cells
+from stockpot.operators.diversity import diverse_picks
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.packing import Packing
+from stockpot.operators.similarity import VectorSearch
 from stockpot.operators.sizing import measure
 from stockpot.session import configured
 from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
 from stockpot.specifications import specification
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 PACKED = ("binary", "binary")
 
@@ -61,3 +63,38 @@ def test_packed_lists_unpack_to_their_sums_and_are_sized_as_those(spark, tokens)
 def test_a_delivery_meets_the_catalog_as_packed_lists(check, shipped):
     check("match_delivery_to_catalog")
     assert shipped == [PACKED]
+
+
+def test_later_diverse_picks_look_only_where_the_first_scan_saw_candidates(spark, shipped):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(150, 60))
+    vectors = pa.table({"token": np.arange(150).astype(str), "vector": to_vectors(matrix)})
+    model, pairs = TokenModel(spark.createDataFrame(vectors)), []
+
+    def side(key: str, count: int):
+        lists = random.integers(150, size=(count, 2))
+        rows = pa.table({key: np.arange(count), "tokens": lists.astype(str).tolist()})
+        return model.packed(spark.createDataFrame(rows), "tokens"), unit_rows(matrix[lists].sum(1))
+
+    class CountingSearch(VectorSearch):
+        def scan(self, queries, reducer, schema):
+            pairs.append(total := spark.sparkContext.accumulator(0))
+
+            def counted(tile):
+                total.add(len(tile.rows) * len(tile.items))
+                return tile
+
+            return super().scan(queries, lambda block, ts: reducer(block, map(counted, ts)), schema)
+
+    (items, units), (queries, asking) = side("thing", 400), side("asker", 40)
+    picks = diverse_picks(CountingSearch(items, packing=model.packing), queries, 3, 0.5)
+    expected = []
+    for asker, scores in enumerate(asking @ units.T):
+        left, likeness = np.flatnonzero(scores.round(9) >= 0.5), np.full(len(units), -1.0)
+        for rank in range(1, min(3, len(left)) + 1):
+            item = left[(0.7 * scores - 0.3 * likeness).round(9)[left].argmax()]
+            expected.append((asker, rank, int(item), float(scores[item])))
+            left, likeness = left[left != item], np.maximum(likeness, units @ units[item])
+    assert_same_rows(picks, expected)
+    assert shipped == [PACKED] * 3
+    assert 0 < max(pairs[1].value, pairs[2].value) < pairs[0].value / 2
