@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpot.functions.matrices import (
+    MAX_TASKS,
     Columns,
     columns_of,
     map_batches,
@@ -33,10 +34,10 @@ from stockpot.functions.matrices import (
 )
 from stockpot.operators.clustering import kmeans_centres
 from stockpot.operators.packing import ARRAYS_ONLY, Packing, is_packed
-from stockpot.operators.shipping import meet, task_rows
-from stockpot.operators.sizing import Measured, checkpoint, measure
+from stockpot.operators.shipping import gathered, meet, task_rows
+from stockpot.operators.sizing import Measured, checkpoint, cores, measure
 from stockpot.operators.tiles import TILE_SCORES, Block, Reducer, Tile, item_blocks, tiles_of
-from stockpot.settings import SEED
+from stockpot.settings import SEED, block_rows, broadcast_bytes
 from stockpot.sources.folders import require_new
 from stockpot.sources.store import StoredTable
 
@@ -51,6 +52,8 @@ _MIN_ROUTED = 32
 # Covers both the rounding of scores and the error of arccos, which peaks near an angle of zero.
 _ANGLE_SLACK = 1e-4
 _MAX_SCANNED_RANGES = 32
+# Packed queries go to unpacked members in up to this many broadcasts; more are worth a shuffle.
+_MAX_BROADCASTS = 3
 # Neighboring buckets share one of this many zones, so that a set of them is a short bitmap.
 ZONES = 2048
 
@@ -126,7 +129,10 @@ class CellIndex:
         spark = items.frame.sparkSession
         cells = min(math.isqrt(items.rows) // 2, items.rows // max(min_cell_rows, 1), _MAX_CELLS)
         centres = _learn_centres(items, max(cells, 2), packing)
-        placed = checkpoint(_place(items.frame, centres, packing))
+        placed = _place(items.frame, centres, packing)
+        if packing != ARRAYS_ONLY and not is_packed(placed):
+            placed = _cell_by_cell(placed, len(centres), items.rows)
+        placed = checkpoint(placed)
         extent = [F.count("*").alias("rows"), F.min("angle").alias("inner"), F.max("angle")]
         buckets = placed.groupBy("bucket").agg(*extent).toArrow().sort_by("bucket")
         bucket, rows, inner, outer = (column.to_numpy() for column in buckets.columns)
@@ -186,8 +192,15 @@ class CellIndex:
         if isinstance(queries, DataFrame) and "probes" in queries.columns:
             queries = self._with_widest(queries)
         asked = measure(queries)
-        scan = self._scan_in_place if self._packing.are_few(asked) else self._scan_shuffled
-        return scan(asked.frame, reducer, schema)
+        if self._packing.are_few(asked):
+            return self._scan_in_place(asked.frame, reducer, schema)
+        many, limit = asked.frame, broadcast_bytes(self.members.sparkSession)
+        are_lighter = is_packed(many) and not is_packed(self.members)
+        if not (are_lighter and 0 < asked.bytes <= _MAX_BROADCASTS * limit):
+            return self._scan_shuffled(many, reducer, schema)
+        count = math.ceil(asked.bytes / limit)
+        shares = (many.where(F.pmod(F.xxhash64(many.columns[0]), count) == n) for n in range(count))
+        return reduce(DataFrame.union, (self._scan_packed(s, reducer, schema) for s in shares))
 
     def scan_pairs(self, min_score: float, reducer: Reducer, schema: str) -> DataFrame:
         """`scan` the members against each other, but each pair of buckets in one direction only."""
@@ -246,6 +259,21 @@ class CellIndex:
         needed = _covering_ranges(np.flatnonzero(self._demand(few)))
         return map_batches(self.members.where(needed), search, schema)
 
+    def _scan_packed(self, packed: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+        """Send packed queries to the far larger members, and unpack them a block at a time."""
+        shared, packing = self._shared_layout, self._packing
+        queries = packed.sparkSession.sparkContext.broadcast(packed.toArrow().combine_chunks())
+        rows = block_rows(packed.sparkSession)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            layout = _Layout(*shared.value)
+            for members in gathered(map(pa.table, batches), 2 * rows):
+                for part in slices(len(queries.value), rows):
+                    block = Block(queries.value[part], packing)
+                    yield from reducer(block, _pruned_tiles(layout, block, members.to_batches()))
+
+        return map_batches(self.members, search, schema)
+
     def _scan_shuffled(self, many: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         """Bring each block together with its queries."""
         shared, packing = self._shared_layout, self._packing
@@ -333,6 +361,14 @@ def _place(items: DataFrame, centres: np.ndarray, packing: Packing) -> DataFrame
     return map_batches(items, place, with_fields(items.schema, "bucket bigint, angle double"))
 
 
+def _cell_by_cell(placed: DataFrame, cells: int, rows: int) -> DataFrame:
+    """Bring the rows of each bucket together, so that they make wide tiles where they lie."""
+    spark = placed.sparkSession
+    order = F.col("bucket") % max(cells, 1), "bucket", placed.columns[0]
+    parts = max(cores(spark), math.ceil(rows / (2 * block_rows(spark))))
+    return placed.repartitionByRange(min(parts, MAX_TASKS), *order).sortWithinPartitions(*order)
+
+
 def _pruned_tiles(
     layout: _Layout, queries: Block, batches: Iterable[pa.Table | pa.RecordBatch]
 ) -> Iterator[Tile]:

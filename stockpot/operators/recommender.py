@@ -92,9 +92,10 @@ class Recommender:
 
     def search(self, few_items: bool = False) -> VectorSearch:
         """A new search over the recipes, which takes `queries` and `packed_queries` alike."""
-        packing = self.model.packing
-        if self._stored_index is not None or not self.model.measured.is_small:
-            return VectorSearch(searchable(self.index, "rec_id"), few_items, packing=packing)
+        packing, is_stored = self.model.packing, self._stored_index is not None
+        if is_stored or not self.model.measured.is_small:
+            entries = searchable(self.index, "rec_id")
+            return VectorSearch(entries, few_items, packing=packing, stored=is_stored)
         lists = spread(self.catalog.select("rec_id", "ingredients"))
         source = ItemSource(lists, self.model.task_kernel("ingredients", _directions))
         return VectorSearch(self.model.packed(lists, "ingredients"), few_items, source, packing)
@@ -115,7 +116,7 @@ class Recommender:
 
         ``limit`` is a number or names a column of ``searches``.
         """
-        queries = self.queries(searches, *([limit] if isinstance(limit, str) else []))
+        queries = self.packed_queries(searches, *([limit] if isinstance(limit, str) else []))
         return self.recipes.nearest(queries, limit, min_score)
 
     def with_details(self, hits: DataFrame, *columns: str) -> DataFrame:

@@ -87,7 +87,7 @@ def meet(
             for is_query, side in groupby(shard, itemgetter(1)):
                 tables = map(itemgetter(2), side)
                 if is_query:
-                    for portion in _gathered(tables, rows):
+                    for portion in gathered(tables, rows):
                         yield from kernel(portion, held)
                 else:
                     held = pa.concat_tables(tables).sort_by("bucket").to_batches(rows)
@@ -114,7 +114,8 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa
             yield shard.as_py(), is_query.as_py(), pa.ipc.open_stream(pack.as_py()).read_all()
 
 
-def _gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
+def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive ``tables`` until they have ``rows`` rows."""
     held, count = [], 0
     for table in tables:
         held.append(table)

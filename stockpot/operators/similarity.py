@@ -15,7 +15,7 @@ from stockpot.operators.cells import CellIndex
 from stockpot.operators.joins import lookup, shuffled_join
 from stockpot.operators.packing import ARRAYS_ONLY, Packing
 from stockpot.operators.ranking import rank_in_large_groups, top_per_group
-from stockpot.operators.sizing import Measured, checkpoint, measure, spread
+from stockpot.operators.sizing import Measured, checkpoint, measure, measure_stored, spread
 from stockpot.operators.tiles import (
     Block,
     Reducer,
@@ -51,7 +51,7 @@ class VectorSearch:
 
     ``few_items`` says that the items are the side to measure first. With a ``source``, the first
     plan makes the items in the same task that scores them. With a model's ``packing``, either side
-    may hold vectors that this model has packed.
+    may hold vectors that this model has packed. Items that are ``stored`` are measured in place.
     """
 
     def __init__(
@@ -60,7 +60,9 @@ class VectorSearch:
         few_items: bool = False,
         source: ItemSource | None = None,
         packing: Packing = ARRAYS_ONLY,
+        stored: bool = False,
     ):
+        self._measure = measure_stored if stored else measure
         self._packing = packing
         self._items = items
         self._few_items = few_items
@@ -114,7 +116,7 @@ class VectorSearch:
         return _frame_of(self._items)
 
     def _items_are_few(self) -> bool:
-        self._items = measure(self._items)
+        self._items = self._measure(self._items)
         return self._packing.are_few(self._items)
 
     def _choose_scan(self, queries: DataFrame | Measured) -> tuple[DataFrame | Measured, _Scan]:

@@ -68,11 +68,18 @@ def measure(rows: DataFrame | Measured) -> Measured:
     """Checkpoint ``rows`` and measure them, texts and arrays by their real lengths."""
     if isinstance(rows, Measured):
         return rows
-    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
-    stored, (count, size) = checkpoint_with_totals(rows, F.count("*"), F.sum(F.expr(width)))
+    stored, (count, size) = checkpoint_with_totals(rows, *_extent(rows))
     return Measured(stored, count, size or 0)
 
 
+def measure_stored(rows: DataFrame | Measured) -> Measured:
+    """`measure` rows that are cheap to read again, without making a copy of them."""
+    if isinstance(rows, Measured):
+        return rows
+    count, size = rows.agg(*_extent(rows)).first()
+    return Measured(rows, count, size or 0)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan or checkpoint of few splits out to all cores; leave anything else unshuffled."""
     # Asking an adaptive plan for its partitions would run all of its shuffles.
@@ -92,6 +99,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _extent(rows: DataFrame) -> tuple[Column, Column]:
+    width = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.count("*"), F.sum(F.expr(width))
+
+
 def _bytes_of(value: str, kind: DataType, depth: int = 0) -> str:
     """SQL for the bytes that ``value`` takes in a row."""
     if isinstance(kind, (StringType, BinaryType)):

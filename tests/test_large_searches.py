@@ -98,3 +98,8 @@ def test_later_diverse_picks_look_only_where_the_first_scan_saw_candidates(spark
     assert_same_rows(picks, expected)
     assert shipped == [PACKED] * 3
     assert 0 < max(pairs[1].value, pairs[2].value) < pairs[0].value / 2
+
+
+def test_batches_of_requests_go_to_the_stored_index_without_shuffling_it(check, shipped):
+    check("stream_recommendations")
+    assert shipped == []
