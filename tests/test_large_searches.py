@@ -103,3 +103,8 @@ def test_later_diverse_picks_look_only_where_the_first_scan_saw_candidates(spark
 def test_batches_of_requests_go_to_the_stored_index_without_shuffling_it(check, shipped):
     check("stream_recommendations")
     assert shipped == []
+
+
+def test_both_models_of_a_swap_search_with_packed_lists(check, shipped):
+    check("model_swap_impact")
+    assert set(shipped) == {PACKED}
