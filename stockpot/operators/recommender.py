@@ -100,6 +100,22 @@ class Recommender:
         source = ItemSource(lists, self.model.task_kernel("ingredients", _directions))
         return VectorSearch(self.model.packed(lists, "ingredients"), few_items, source, packing)
 
+    def edited(self, touched: Measured, new: "Recommender") -> "Recommender":
+        """The search without the ``touched`` values of ``rec_id``, and with the recipes of ``new``.
+
+        Vectors are carried over only from a stored index, as lists are far cheaper to move.
+        """
+
+        def merged(old: DataFrame, added: DataFrame, *columns: str) -> DataFrame:
+            kept = lookup(old.select(*columns), touched, "rec_id", "left_anti")
+            return kept.union(added.select(*columns))
+
+        catalog = merged(self.catalog, new.catalog, "rec_id", "ingredients")
+        if self._stored_index is None:
+            return Recommender(catalog, self.model)
+        index = merged(self.index, new.index, "rec_id", "vector", "norm")
+        return Recommender(catalog, self.model, index)
+
     def queries(self, searches: DataFrame, *columns: str) -> DataFrame:
         """Embed rows of ``search`` and ``tokens`` as the other side of that search."""
         lists = searches.select("search", "tokens", *columns)

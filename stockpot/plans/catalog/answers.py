@@ -7,7 +7,7 @@ from stockpot.functions.vectors import best_first
 from stockpot.operators.edits import ingredient_changes
 from stockpot.operators.joins import lookup
 from stockpot.operators.ranking import in_rank_order, top_per_group
-from stockpot.operators.recommender import Recommender, SearchLog, vector_index
+from stockpot.operators.recommender import Recommender, SearchLog
 from stockpot.operators.sizing import checkpoint, measure
 from stockpot.settings import RESULT_LIMIT
 from stockpot.sources.folders import scratch_folder
@@ -36,19 +36,17 @@ def refresh_answers(answers: StoredTable, before: Recommender, edits: DataFrame)
     """
     changes = checkpoint(ingredient_changes(before.catalog, edits))
     touched = measure(changes.select("rec_id"))
-    new_entries = checkpoint(vector_index(changes, before.model))
-    kept_entries = lookup(before.index, touched, "rec_id", "left_anti")
-    index = kept_entries.select(*new_entries.columns).union(new_entries)
+    changed = Recommender(changes, before.model)
 
     stored = answers.read()
     searches = checkpoint(stored.drop("request_id").dropDuplicates(["search"]))
     lost_hits = lookup(searches.select("search", F.inline("hits")), touched, "rec_id", "left_semi")
     losers = checkpoint(lost_hits.select("search").distinct())
     others = checkpoint(searches.join(losers, "search", "left_anti"))
-    searched_again = Recommender(before.catalog, before.model, index).answer(
+    searched_again = before.edited(touched, changed).answer(
         searches.join(losers, "search", "left_semi")
     )
-    gains = Recommender(changes, before.model, new_entries).answer(others)
+    gains = changed.answer(others)
     contenders = searched_again.union(gains).union(others.select("search", F.inline("hits")))
     new_lists = _hit_lists(top_per_group(contenders, "search", best_first("rec_id"), RESULT_LIMIT))
 

@@ -108,3 +108,8 @@ def test_batches_of_requests_go_to_the_stored_index_without_shuffling_it(check,
 def test_both_models_of_a_swap_search_with_packed_lists(check, shipped):
     check("model_swap_impact")
     assert set(shipped) == {PACKED}
+
+
+def test_answers_are_refreshed_from_packed_lists(check, shipped):
+    check("refresh_stored_answers")
+    assert shipped == [PACKED] * 6
