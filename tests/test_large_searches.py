@@ -10,12 +10,15 @@ from stockpot.operators import cells
 from stockpot.operators.diversity import diverse_picks
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.packing import Packing
+from stockpot.operators.recommender import Recommender, SearchLog
 from stockpot.operators.similarity import VectorSearch
 from stockpot.operators.sizing import measure
+from stockpot.plans.catalog.index import compressed, decompressed
 from stockpot.session import configured
 from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
+from stockpot.sources.tables import Tables
 from stockpot.specifications import specification
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 PACKED = ("binary", "binary")
 
@@ -113,3 +116,13 @@ def test_both_models_of_a_swap_search_with_packed_lists(check, shipped):
 def test_answers_are_refreshed_from_packed_lists(check, shipped):
     check("refresh_stored_answers")
     assert shipped == [PACKED] * 6
+
+
+def test_a_compressed_index_is_searched_by_its_codes(spark, kitchen_dir, shipped):
+    tables = Tables(spark, kitchen_dir)
+    exact, searches = tables.recommender(), SearchLog(tables.requests()).searches()
+    index = decompressed(compressed(exact.index))
+    by_codes = Recommender(exact.catalog, exact.model, index)
+    by_vectors = Recommender(exact.catalog, exact.model, index.drop("codes"))
+    assert_same_rows(by_codes.answer(searches), rows_of(by_vectors.answer(searches)))
+    assert by_codes.recipes.vector_type == "array<tinyint>" and shipped == []
