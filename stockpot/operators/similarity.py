@@ -219,9 +219,15 @@ def ranked(candidates: DataFrame, limit: int) -> DataFrame:
     return hits.where(F.col("rank") <= own_limit).select(query, "rank", item, "score")
 
 
-def exact_nearest(queries: DataFrame, items: DataFrame, limit: int, min_score: float) -> DataFrame:
+def exact_nearest(
+    queries: DataFrame,
+    items: DataFrame,
+    limit: int,
+    min_score: float,
+    packing: Packing = ARRAYS_ONLY,
+) -> DataFrame:
     """`VectorSearch.nearest` for items that are searched only once."""
-    return VectorSearch(items).nearest(queries, limit, min_score)
+    return VectorSearch(items, packing=packing).nearest(queries, limit, min_score)
 
 
 def nearest_others(

@@ -9,7 +9,7 @@ from stockpot.operators.edits import is_ignored
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.joins import attach
 from stockpot.operators.ranking import in_rank_order, top_per_group
-from stockpot.operators.recommender import Recommender, SearchLog, searchable
+from stockpot.operators.recommender import Recommender, SearchLog
 from stockpot.operators.similarity import exact_nearest
 from stockpot.operators.sizing import checkpoint
 from stockpot.plans.catalog.index import store_index
@@ -54,8 +54,7 @@ class StandingSearches(StreamJob):
             checkpoint(searched.groupBy("session_id").agg(last_keywords.alias("keywords")))
         )
         self.model = model
-        embedded = model.embed(self.standing.searches(), "tokens")
-        self.queries = checkpoint(searchable(embedded, "search"))
+        self.queries = checkpoint(model.packed(self.standing.searches(), "tokens"))
         self.best = self.table("best", ["search"])
 
     def prepare(self, edits: DataFrame) -> DataFrame:
@@ -64,8 +63,8 @@ class StandingSearches(StreamJob):
 
     def update(self, batch: DataFrame, version: int) -> None:
         versions = batch.distinct()
-        items = searchable(self.model.embed(versions, "tokens"), "edit_id")
-        hits = exact_nearest(self.queries, items, RESULT_LIMIT, MIN_SCORE)
+        items = self.model.packed(versions.select("edit_id", "tokens"), "tokens")
+        hits = exact_nearest(self.queries, items, RESULT_LIMIT, MIN_SCORE, self.model.packing)
         found = attach(hits, versions.drop("tokens"), "edit_id")
         contenders = found.withColumn("is_new", F.lit(True))
         if self.best.exists(before=version):

@@ -126,3 +126,8 @@ def test_a_compressed_index_is_searched_by_its_codes(spark, kitchen_dir, shipped
     by_vectors = Recommender(exact.catalog, exact.model, index.drop("codes"))
     assert_same_rows(by_codes.answer(searches), rows_of(by_vectors.answer(searches)))
     assert by_codes.recipes.vector_type == "array<tinyint>" and shipped == []
+
+
+def test_standing_searches_meet_new_versions_as_packed_lists(check, shipped):
+    check("stream_standing_searches")
+    assert set(shipped) == {PACKED}
