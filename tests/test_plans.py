@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockpot.jobs import all_jobs
 from stockpot.operators.cooccurrence import nearby_pair_counts
 from stockpot.operators.recommender import SearchLog
+from stockpot.operators.similarity import VectorSearch
 from stockpot.plans.search.keywords import MATCHES_BY_SOURCE, run_sql
 from stockpot.plans.search.variants import recommend_containing_keywords
 from stockpot.plans.vocabulary.companions import similar_ingredients
@@ -63,3 +65,22 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
     recommend_containing_keywords(spark, kitchen_dir)
     exploding = re.findall(r"Generate explode.*", "\n".join(plans))
     assert exploding and not any("vector" in step for step in exploding)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "promote_better_model",
+    ],
+)
+def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
+    class SearchReached(Exception):
+        pass
+
+    def stop(search, queries, *_):
+        raise SearchReached(dict(queries.dtypes)["vector"], search.vector_type)
+
+    monkeypatch.setattr(VectorSearch, "nearest", stop)
+    with pytest.raises(SearchReached) as reached:
+        all_jobs()[job](spark, kitchen_dir)
+    assert reached.value.args == ("binary", "binary")
