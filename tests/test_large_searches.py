@@ -131,3 +131,8 @@ def test_a_compressed_index_is_searched_by_its_codes(spark, kitchen_dir, shipped
 def test_standing_searches_meet_new_versions_as_packed_lists(check, shipped):
     check("stream_standing_searches")
     assert set(shipped) == {PACKED}
+
+
+def test_nearest_misses_are_found_from_packed_lists(check, shipped):
+    check("unanswered_requests")
+    assert set(shipped) == {PACKED}
