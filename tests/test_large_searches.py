@@ -136,3 +136,8 @@ def test_standing_searches_meet_new_versions_as_packed_lists(check, shipped):
 def test_nearest_misses_are_found_from_packed_lists(check, shipped):
     check("unanswered_requests")
     assert set(shipped) == {PACKED}
+
+
+def test_sessions_meet_recipes_that_tasks_hold_packed(check, shipped):
+    check("recommend_for_session")
+    assert set(shipped) == {("binary", "array<double>")}
