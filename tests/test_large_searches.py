@@ -6,7 +6,7 @@ import pytest
 
 from stockpot.functions.matrices import to_vectors, unit_rows
 from stockpot.jobs import all_jobs
-from stockpot.operators import cells
+from stockpot.operators import cells, leave_one_out, tiles
 from stockpot.operators.diversity import diverse_picks
 from stockpot.operators.embedding import TokenModel
 from stockpot.operators.packing import Packing
@@ -141,3 +141,16 @@ def test_nearest_misses_are_found_from_packed_lists(check, shipped):
 def test_sessions_meet_recipes_that_tasks_hold_packed(check, shipped):
     check("recommend_for_session")
     assert set(shipped) == {("binary", "array<double>")}
+
+
+def test_rivals_are_counted_exactly_without_a_double_precision_product(monkeypatch):
+    random = np.random.default_rng(0)
+    rivals, contexts = random.normal(size=(900, 16)), random.normal(size=(30, 16))
+    rivals[:10] = rivals[0] + 1e-7 * random.normal(size=(10, 16))
+    scores = (unit_rows(contexts) @ unit_rows(rivals).T).round(9)
+    asked = {"trial": np.arange(30), "vector": to_vectors(contexts), "floor": scores[:, 0]}
+    block = tiles.Block(pa.table(asked | {"own": np.zeros(30)}))
+    items = tiles.item_blocks([pa.table({"token": np.arange(900), "vector": to_vectors(rivals)})])
+    monkeypatch.delattr(tiles.Tile, "scores")
+    [counts] = leave_one_out._count_better(block, tiles.tiles_of(block, items))
+    assert counts["better"].tolist() == (scores > scores[:, :1]).sum(axis=1).tolist()
