@@ -71,6 +71,7 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
     "job",
     [
         "promote_better_model",
+        "selection_rank_metrics",
     ],
 )
 def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
