@@ -74,6 +74,7 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
         "selection_rank_metrics",
         "recommend_corrected_keywords",
         "selected_recipe_details",
+        "recommend_lenient_keywords",
     ],
 )
 def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
