@@ -75,6 +75,7 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
         "recommend_corrected_keywords",
         "selected_recipe_details",
         "recommend_lenient_keywords",
+        "learn_answer_ranking",
     ],
 )
 def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
