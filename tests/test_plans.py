@@ -76,6 +76,7 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
         "selected_recipe_details",
         "recommend_lenient_keywords",
         "learn_answer_ranking",
+        "recipe_exposure",
     ],
 )
 def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
