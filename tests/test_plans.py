@@ -79,6 +79,7 @@ def test_no_vector_is_copied_per_token_of_its_recipe(spark, kitchen_dir, plan_of
         "recipe_exposure",
         "recommendation_summary",
         "explain_recommendations",
+        "recommend_batch",
     ],
 )
 def test_requests_and_recipes_enter_the_search_packed(spark, kitchen_dir, monkeypatch, job):
