@@ -154,3 +154,8 @@ def test_rivals_are_counted_exactly_without_a_double_precision_product(monkeypat
     monkeypatch.delattr(tiles.Tile, "scores")
     [counts] = leave_one_out._count_better(block, tiles.tiles_of(block, items))
     assert counts["better"].tolist() == (scores > scores[:, :1]).sum(axis=1).tolist()
+
+
+def test_thresholds_are_swept_over_packed_lists(check, shipped):
+    check("threshold_sweep")
+    assert shipped == [PACKED]
