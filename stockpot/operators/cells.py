@@ -32,11 +32,20 @@ from stockpot.functions.matrices import (
     unit_rows,
     with_fields,
 )
+from stockpot.operators.ceilings import Ceilings
 from stockpot.operators.clustering import kmeans_centres
 from stockpot.operators.packing import ARRAYS_ONLY, Packing, is_packed
-from stockpot.operators.shipping import gathered, meet, task_rows
+from stockpot.operators.shipping import gathered, item_rows, meet
 from stockpot.operators.sizing import Measured, checkpoint, cores, measure
-from stockpot.operators.tiles import TILE_SCORES, Block, Reducer, Tile, item_blocks, tiles_of
+from stockpot.operators.tiles import (
+    TILE_SCORES,
+    Block,
+    Reducer,
+    Tile,
+    best_matches,
+    item_blocks,
+    tiles_of,
+)
 from stockpot.settings import SEED, block_rows, broadcast_bytes
 from stockpot.sources.folders import require_new
 from stockpot.sources.store import StoredTable
@@ -54,6 +63,8 @@ _ANGLE_SLACK = 1e-4
 _MAX_SCANNED_RANGES = 32
 # Packed queries go to unpacked members in up to this many broadcasts; more are worth a shuffle.
 _MAX_BROADCASTS = 3
+# This many configured blocks of packed queries share the work of scoring their tokens.
+_CEILING_BLOCKS = 5
 # Neighboring buckets share one of this many zones, so that a set of them is a short bitmap.
 ZONES = 2048
 
@@ -137,7 +148,7 @@ class CellIndex:
         buckets = placed.groupBy("bucket").agg(*extent).toArrow().sort_by("bucket")
         bucket, rows, inner, outer = (column.to_numpy() for column in buckets.columns)
 
-        first_block, blocks = _pack(bucket, rows, len(centres), task_rows(items.frame))
+        first_block, blocks = _pack(bucket, rows, len(centres), item_rows(items))
         runs = pa.table({"bucket": bucket, "first_block": first_block, "blocks": blocks})
         block = F.col("first_block") + F.pmod(F.xxhash64(placed.columns[0]), "blocks")
         members = placed.join(F.broadcast(spark.createDataFrame(runs)), "bucket").select(
@@ -277,6 +288,8 @@ class CellIndex:
     def _scan_shuffled(self, many: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         """Bring each block together with its queries."""
         shared, packing = self._shared_layout, self._packing
+        # Only the floors of the best matches rise high enough for ceilings to rule out much.
+        has_ceilings = is_packed(many) and reducer is best_matches and "widest" not in many.columns
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
             for piece, visited in _Layout(*shared.value).visits(batches, packing):
@@ -285,9 +298,12 @@ class CellIndex:
 
         def search(queries: pa.Table, members: list[pa.RecordBatch]) -> Iterable[Columns]:
             block = Block(queries, packing)
+            if has_ceilings and (ceilings := Ceilings(block)).pay_off:
+                return reducer(block, ceilings.tiles(item_blocks(members, packing)))
             return reducer(block, _pruned_tiles(_Layout(*shared.value), block, members))
 
-        return meet(self.members, many, route, self._demand(many), search, schema)
+        portion = _CEILING_BLOCKS if has_ceilings else 1
+        return meet(self.members, many, route, self._demand(many), search, schema, portion)
 
 
 def _covering_ranges(blocks: np.ndarray) -> Column:

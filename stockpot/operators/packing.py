@@ -29,13 +29,22 @@ class Packing:
         """The rows of a matrix of doubles that point the same ways as ``vectors``."""
         if len(vectors) == 0 or vectors.type not in (pa.binary(), pa.large_binary()):
             return to_matrix(vectors)
-        tokens = to_matrix(self.model.value["vector"], self.size)
+        return run_sums(self.tokens, *self.lists(vectors))
+
+    @property
+    def tokens(self) -> np.ndarray:
+        """The model's vectors as the rows of a matrix."""
+        return to_matrix(self.model.value["vector"], self.size)
+
+    def lists(self, vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of `tokens` in packed ``vectors``, list after list, and each list's length."""
+        width = np.min_scalar_type(len(self.model.value))
         packed = vectors.cast(pa.large_binary())
         packed = packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed
         _, offsets, data = packed.buffers()
         ends = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
-        positions = np.frombuffer(data[ends[0] : ends[-1]], np.min_scalar_type(len(tokens)))
-        return run_sums(tokens, positions, np.diff(ends) // positions.itemsize)
+        positions = np.frombuffer(data[ends[0] : ends[-1]], width)
+        return positions, np.diff(ends) // positions.itemsize
 
     def unpacked_bytes(self, side: DataFrame) -> int:
         """How much a row of ``side`` grows by when it is unpacked."""

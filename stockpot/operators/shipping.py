@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from stockpot.functions.matrices import MAX_TASKS, Columns, map_batches, slices
 from stockpot.operators.packing import is_packed
-from stockpot.operators.sizing import cores
+from stockpot.operators.sizing import Measured, cores
 from stockpot.settings import block_rows
 
 # A task meets this many times the configured block of items with as many queries. Traffic falls in
 # proportion, while the memory for queries stays that of one configured block.
 _TASK_BLOCKS = 8
 # Packed rows are so much smaller that a task takes more of them and still needs less memory.
-_PACKED_TASK_BLOCKS = 32
+_PACKED_TASK_BLOCKS = 64
+_TASKS_PER_CORE = 2
 
 # Yields pieces of its input, each with the number of a block that those rows have to meet.
 Router = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, pa.RecordBatch]]]
@@ -39,6 +40,19 @@ def task_rows(side: DataFrame) -> int:
     return blocks * block_rows(side.sparkSession)
 
 
+def item_rows(items: Measured) -> int:
+    """How many of ``items`` make a block.
+
+    A block is copied to every task that shares its queries, and a query to every block. Packed
+    rows weigh about the same on both sides, so least is copied if the tasks form a square.
+    """
+    spark, most = items.frame.sparkSession, task_rows(items.frame)
+    if not is_packed(items.frame):
+        return most
+    blocks = round(math.sqrt(_TASKS_PER_CORE * cores(spark)))
+    return min(most, max(block_rows(spark), math.ceil(items.rows / blocks)))
+
+
 def meet(
     items: DataFrame,
     queries: DataFrame,
@@ -46,16 +60,17 @@ def meet(
     demand: np.ndarray,
     kernel: Callable[[pa.Table, list[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
+    portion_blocks: int = 1,
 ) -> DataFrame:
     """Give ``kernel`` portions of the queries routed to each block, with all items of that block.
 
     ``items`` have a key first, a ``block`` and a ``bucket``, by which they are passed on sorted.
     ``demand`` counts the queries of each block. ``queries`` must be a checkpoint, so that a task
-    that is run again packs them in the same way.
+    that is run again packs them in the same way. A portion is ``portion_blocks`` configured blocks.
     """
     spark = items.sparkSession
-    rows = block_rows(spark)
-    shard_rows = min(task_rows(queries), math.ceil(demand.sum() / (2 * cores(spark))) or 1)
+    rows, tasks = block_rows(spark), _TASKS_PER_CORE * cores(spark)
+    shard_rows = min(task_rows(queries), math.ceil(demand.sum() / tasks) or 1)
     starts = np.append(0, np.cumsum(-(-demand // shard_rows)))
     first_shards = spark.sparkContext.broadcast(starts)
 
@@ -87,7 +102,7 @@ def meet(
             for is_query, side in groupby(shard, itemgetter(1)):
                 tables = map(itemgetter(2), side)
                 if is_query:
-                    for portion in gathered(tables, rows):
+                    for portion in gathered(tables, portion_blocks * rows):
                         yield from kernel(portion, held)
                 else:
                     held = pa.concat_tables(tables).sort_by("bucket").to_batches(rows)

@@ -21,6 +21,7 @@ from stockpot.functions.matrices import (
     Columns,
     compared,
     row_dots,
+    row_norms,
     run_positions,
     slices,
     unit_rows,
@@ -59,6 +60,12 @@ class Block:
         """The vectors scaled to length 1."""
         return unit_rows(self.packing.matrix(self.rows["vector"]))
 
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The lengths of the vectors."""
+        pieces = (self.rows["vector"][part] for part in slices(len(self), _TILE_ITEMS))
+        return np.concatenate([row_norms(self.packing.matrix(piece)) for piece in pieces])
+
     @cached_property
     def rough(self) -> np.ndarray:
         """The scaled vectors in single precision."""
@@ -100,6 +107,12 @@ class Block:
         fewer.unit = self.unit[kept]
         return fewer
 
+    def part(self, rows: slice) -> "Block":
+        """Some consecutive rows, which need no unpacking of their own."""
+        fewer = Block(self.rows[rows], self.packing)
+        fewer.unit = self.unit[rows]
+        return fewer
+
     @cached_property
     def labels(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The items' distinct labels, the item positions ordered by label, and each one's count."""
