@@ -43,16 +43,25 @@ def resolve_selections(
 
     Adds the hit's ``rank``, ``rec_id`` and ``score``. Only searches with a selection are run.
     """
+    resolved = with_selected_hits(selected_searches(selections, requests), recommender)
+    return resolved.select(*selections.columns, "hit.*")
+
+
+def selected_searches(selections: DataFrame, requests: DataFrame) -> SearchLog:
+    """Each named selection of a known request, with the search that led to it."""
     named = selections.dropna(subset=["request_id", "name"])
     typed = requests.select("request_id", "keywords")
-    log = SearchLog(checkpoint(attach(named, typed, "request_id")))
+    return SearchLog(checkpoint(attach(named, typed, "request_id")))
+
+
+def with_selected_hits(log: SearchLog, recommender: Recommender) -> DataFrame:
+    """Add to the `selected_searches` the best ``hit`` of each selected name, if there is one."""
     best_of_name = (
         recommender.with_details(recommender.answer(log.searches()), "name")
         .groupBy("search", "name")
         .agg(F.min(F.struct("rank", "rec_id", "score")).alias("hit"))
     )
-    resolved = lookup(log.requests, best_of_name, ["search", "name"], "left")
-    return resolved.select(*named.columns, "hit.*")
+    return lookup(log.requests, best_of_name, ["search", "name"], "left")
 
 
 def recommend_approximately(

@@ -11,7 +11,7 @@ from stockpot.operators.embedding import TokenModel
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.vector_checks import accepted_model
 from stockpot.plans.catalog.index import store_index
-from stockpot.plans.search.batch import resolve_selections
+from stockpot.plans.search.batch import selected_searches, with_selected_hits
 from stockpot.sources.catalogs import open_recommender
 from stockpot.sources.folders import child_names, make_folder, scratch_folder
 from stockpot.sources.models import save_model
@@ -82,10 +82,10 @@ def promote_better_model(
         "saved": tables.recommender(),
         "candidate": Recommender(tables.catalog(), accepted_model(tables.candidate_vectors())),
     }
-    report = []
+    log, report = selected_searches(tables.selections(), tables.requests()), []
     for name, rival in rivals.items():
-        resolved = resolve_selections(tables.selections(), tables.requests(), rival)
-        counts = resolved.agg(F.count("*").alias("selections"), F.count("rank").alias("found"))
+        resolved = with_selected_hits(log, rival)
+        counts = resolved.agg(F.count("*").alias("selections"), F.count("hit").alias("found"))
         described = {"model": name, "vocabulary": rival.model.measured.rows}
         report.append(described | counts.first().asDict())
     winner = max(report, key=lambda row: row["found"])["model"]

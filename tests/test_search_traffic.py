@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stockpot.functions.matrices import to_vectors, unit_rows
+from stockpot.jobs import all_jobs
 from stockpot.operators import cells
 from stockpot.operators.ceilings import Ceilings
 from stockpot.operators.packing import Packing, pack
@@ -54,6 +55,25 @@ def scans(spark):
     return seen
 
 
+@pytest.fixture
+def stored_by(spark, kitchen_dir, monkeypatch):
+    """Run a job with tiny blocks, and give the columns of each table that it checkpoints."""
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        stored.append(set(rows.columns))
+        return checkpoint(rows)
+
+    def run(job: str) -> list[set[str]]:
+        with configured(spark, {BLOCK_ROWS: 12}):
+            assert all_jobs()[job](spark, kitchen_dir).collect()
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return run
+
+
 def test_no_task_gets_a_copy_of_all_items(scans):
     assert [len(scan.demand) for scan in scans] == [3, 3]
 
@@ -85,3 +105,8 @@ def test_ceilings_spare_most_pairs():
     ceilings = Ceilings(Block(queries.append_column("floor", [[0.75] * 1000]), packing))
     tiles = ceilings.tiles(item_blocks([items], packing))
     assert ceilings.pay_off and 0 < sum(len(tile.rows) * len(tile.items) for tile in tiles) < 10**5
+
+
+def test_both_rival_models_share_one_join_of_selections_and_requests(stored_by):
+    stored = stored_by("promote_better_model")
+    assert sum({"selection_id", "keywords"} <= columns for columns in stored) == 1
