@@ -22,6 +22,7 @@ from stockpot.operators.tiles import (
     best_matches,
     every_match,
     item_blocks,
+    last_matches,
     tiles_of,
 )
 from stockpot.settings import SCORE_DECIMALS, block_rows
@@ -177,13 +178,12 @@ class VectorSearch:
 
         The higher floor rules out far more buckets than the threshold alone would.
         """
-        schema = candidate_schema(queries, self._frame)
+        key, key_type = queries.dtypes[0]
+        schema = f"query {key_type}, score double"
         modest = queries.where(F.col("limit") <= block_rows(queries.sparkSession))
-        at_home = self._cells.scan(modest.withColumn("probes", F.lit(1)), best_matches, schema)
-        hits = top_per_group(at_home, "query", best_first("item"), F.col("limit"))
-        key = queries.columns[0]
-        last = hits.where(F.col("rank") == F.col("limit")).select(
-            F.col("query").alias(key), (comparable("score") - 10.0**-SCORE_DECIMALS).alias("last")
+        at_home = self._cells.scan(modest.withColumn("probes", F.lit(1)), last_matches, schema)
+        last = at_home.groupBy(F.col("query").alias(key)).agg(
+            (comparable(F.max("score")) - 10.0**-SCORE_DECIMALS).alias("last")
         )
         raised = shuffled_join(queries, last, key, "left")
         return raised.withColumn("floor", F.greatest("floor", "last")).drop("last")

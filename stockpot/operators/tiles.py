@@ -210,16 +210,26 @@ def every_match(queries: Block, tiles: Iterable[Tile]) -> Iterator[Columns]:
 def best_matches(queries: Block, tiles: Iterable[Tile]) -> Iterator[Columns]:
     """Reducer: each query's ``limit`` best matches in these tiles, ties by the lower item key."""
     limits = queries.values("limit")
-
-    def columns(best: pa.Table) -> Columns:
+    for best in _best_rows(queries, tiles, limits):
         rows = best["row"].to_numpy()
-        return {
+        yield {
             "query": queries.keys(rows),
             "item": best["item"],
             "score": best["score"],
             "limit": limits[rows],
         }
 
+
+def last_matches(queries: Block, tiles: Iterable[Tile]) -> Iterator[Columns]:
+    """Reducer: the lowest ``score`` of the `best_matches` of each ``query`` at its limit."""
+    limits = queries.values("limit")
+    for best in _best_rows(queries, tiles, limits):
+        rows = best["row"].to_numpy()
+        is_last = run_positions(np.bincount(rows)) + 1 == limits[rows]
+        yield {"query": queries.keys(rows[is_last]), "score": best["score"].filter(is_last)}
+
+
+def _best_rows(queries: Block, tiles: Iterable[Tile], limits: np.ndarray) -> Iterator[pa.Table]:
     gathered, count = [], 0
     for whole in tiles:
         rough = whole.without_barred(whole.rough_scores())
@@ -237,10 +247,10 @@ def best_matches(queries: Block, tiles: Iterable[Tile]) -> Iterator[Columns]:
             best = _best_per_row(gathered, limits)
             gathered, count = [best], len(best)
             if count > BUFFERED_MATCHES // 2:
-                yield columns(best)
+                yield best
                 gathered, count = [], 0
     if gathered:
-        yield columns(_best_per_row(gathered, limits))
+        yield _best_per_row(gathered, limits)
 
 
 def _assured_score(scores: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -110,3 +110,7 @@ def test_ceilings_spare_most_pairs():
 def test_both_rival_models_share_one_join_of_selections_and_requests(stored_by):
     stored = stored_by("promote_better_model")
     assert sum({"selection_id", "keywords"} <= columns for columns in stored) == 1
+
+
+def test_the_first_scan_reports_one_score_per_query_and_block(scans):
+    assert 0 < scans[0].rows.count() <= scans[0].demand.sum()
