@@ -16,6 +16,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
 
 MAX_TASKS = 100_000
 
+_GATHERED_NUMBERS = 1 << 17
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, size: int | None = None) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles; ``size`` shapes an empty one."""
@@ -43,10 +45,10 @@ def row_norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(row_dots(matrix, matrix))
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Each row scaled to length 1; zero rows stay zero."""
+def unit_rows(matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each row scaled to length 1, in ``out`` if that is given; zero rows stay zero."""
     norms = row_norms(matrix)
-    return matrix / np.where(norms > 0, norms, 1.0)[:, None]
+    return np.divide(matrix, np.where(norms > 0, norms, 1.0)[:, None], out=out)
 
 
 def cosines(left: np.ndarray, right: np.ndarray | list) -> pa.Array:
@@ -61,8 +63,10 @@ def run_sums(matrix: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.nd
     sums = np.zeros((len(lengths), matrix.shape[1]), matrix.dtype)
     starts = np.cumsum(lengths) - lengths
     for length in np.unique(lengths):
-        runs = np.flatnonzero(lengths == length)
-        sums[runs] = matrix[rows[starts[runs, None] + np.arange(length)]].sum(axis=1)
+        alike = np.flatnonzero(lengths == length)
+        for part in slices(len(alike), _GATHERED_NUMBERS // max(int(length) * matrix.shape[1], 1)):
+            runs = alike[part]
+            sums[runs] = matrix[rows[starts[runs, None] + np.arange(length)]].sum(axis=1)
     return sums
 
 

@@ -58,7 +58,9 @@ class Block:
     @cached_property
     def unit(self) -> np.ndarray:
         """The vectors scaled to length 1."""
-        return unit_rows(self.packing.matrix(self.rows["vector"]))
+        matrix = self.packing.matrix(self.rows["vector"])
+        # Sums of packed lists are made for this block alone, so they are scaled where they lie.
+        return unit_rows(matrix, out=matrix if matrix.flags.owndata else None)
 
     @cached_property
     def norms(self) -> np.ndarray:

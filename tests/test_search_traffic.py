@@ -1,5 +1,6 @@
 """What large searches shuffle, store and hold in memory."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -114,3 +115,15 @@ def test_both_rival_models_share_one_join_of_selections_and_requests(stored_by):
 
 def test_the_first_scan_reports_one_score_per_query_and_block(scans):
     assert 0 < scans[0].rows.count() <= scans[0].demand.sum()
+
+
+def test_unpacking_takes_little_more_memory_than_its_result():
+    tokens = np.random.default_rng(0).normal(size=(50, 100))
+    lists, expected = packed_lists("asker", np.full(20_000, 8), 1, tokens)
+    block = Block(lists, local_packing(tokens))
+    tracemalloc.start()
+    try:
+        units, (_, peak) = block.unit, tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(units, expected) and peak < 1.3 * units.nbytes
