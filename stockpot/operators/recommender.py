@@ -140,8 +140,10 @@ class Recommender:
 
     def with_details(self, hits: DataFrame, *columns: str) -> DataFrame:
         """Append catalog ``columns`` to hits. Long texts stay out of scoring and come in here."""
-        details = self.catalog.select("rec_id", *columns)
-        return attach(hits, details, "rec_id").select(*hits.columns, *columns)
+        stored, details = measure(hits), self.catalog.select("rec_id", *columns)
+        if not stored.is_small and (shown := _shown(stored)).is_small:
+            details = lookup(details, shown, "rec_id", "left_semi")
+        return attach(stored, details, "rec_id").select(*hits.columns, *columns)
 
     def hand_out(self, log: SearchLog, hits: DataFrame, *details: str) -> DataFrame:
         """Join each request of ``log`` to the ``hits`` of its search and to their ``details``.
@@ -150,8 +152,7 @@ class Recommender:
         that most requests get are made by many tasks.
         """
         stored = measure(hits)
-        shown = Measured(stored.frame.select("rec_id"), stored.rows, stored.bytes)
-        shown = shown if shown.is_small else shown.frame.distinct()
+        shown = _shown(stored)
         recipes = lookup(self.catalog.select("rec_id", *details), shown, "rec_id", "left_semi")
         return lookup(log.hand_out(stored), recipes, "rec_id")
 
@@ -211,5 +212,11 @@ class Recommender:
         return one_row.withColumn("tokens", keyword_tokens(F.lit(keywords)))
 
 
+def _shown(hits: Measured) -> Measured:
+    """The values of ``rec_id`` in ``hits``, without repeats if the hits are many."""
+    ids = hits.frame.select("rec_id")
+    return Measured(ids, hits.rows, hits.bytes) if hits.is_small else measure(ids.distinct())
+
+
 def _directions(lists: TokenLists) -> pa.RecordBatch:
     return lists.packed().select(["rec_id", "vector"])

@@ -12,10 +12,11 @@ from stockpot.jobs import all_jobs
 from stockpot.operators import cells
 from stockpot.operators.ceilings import Ceilings
 from stockpot.operators.packing import Packing, pack
+from stockpot.operators.recommender import Recommender
 from stockpot.operators.similarity import VectorSearch
 from stockpot.operators.tiles import Block, best_matches, item_blocks
 from stockpot.session import configured
-from stockpot.settings import BLOCK_ROWS
+from stockpot.settings import BLOCK_ROWS, BROADCAST_BYTES
 from tests.by_hand import top
 from tests.comparing import assert_same_rows
 
@@ -127,3 +128,13 @@ def test_unpacking_takes_little_more_memory_than_its_result():
     finally:
         tracemalloc.stop()
     assert np.allclose(units, expected) and peak < 1.3 * units.nbytes
+
+
+def test_only_the_recipes_that_were_hit_are_shuffled_for_their_details(spark, capsys):
+    catalog = spark.range(500).selectExpr("id AS rec_id", "concat('step ', id) AS steps")
+    hits = spark.range(200).selectExpr("id AS hit", "id % 3 AS rec_id")
+    with configured(spark, {BROADCAST_BYTES: 100}):
+        detailed = Recommender(catalog, None).with_details(hits, "steps")
+    detailed.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out.split("Exchange hashpartitioning")[-1]
+    assert_same_rows(detailed, [(n, n % 3, f"step {n % 3}") for n in range(200)])
