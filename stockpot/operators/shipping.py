@@ -117,16 +117,21 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
 
 
 def _serialized(batch: pa.RecordBatch) -> bytes:
+    # Positions of tokens shrink well, while the numbers of vectors hardly do.
+    compress = batch["vector"].type in (pa.binary(), pa.large_binary())
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd" if compress else None, use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write(batch)
     return sink.getvalue().to_pybytes()
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Table]]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         for shard, is_query, pack in zip(*batch.columns):
-            yield shard.as_py(), is_query.as_py(), pa.ipc.open_stream(pack.as_py()).read_all()
+            rows = pa.ipc.open_stream(pack.as_py(), options=options).read_all()
+            yield shard.as_py(), is_query.as_py(), rows
 
 
 def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:

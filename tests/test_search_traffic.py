@@ -9,7 +9,7 @@ import pytest
 
 from stockpot.functions.matrices import to_vectors, unit_rows
 from stockpot.jobs import all_jobs
-from stockpot.operators import cells
+from stockpot.operators import cells, shipping
 from stockpot.operators.ceilings import Ceilings
 from stockpot.operators.packing import Packing, pack
 from stockpot.operators.recommender import Recommender
@@ -138,3 +138,11 @@ def test_only_the_recipes_that_were_hit_are_shuffled_for_their_details(spark, ca
     detailed.explain()
     assert "LeftSemi, BuildRight" in capsys.readouterr().out.split("Exchange hashpartitioning")[-1]
     assert_same_rows(detailed, [(n, n % 3, f"step {n % 3}") for n in range(200)])
+
+
+def test_packs_of_lists_travel_compressed():
+    lists, _ = packed_lists("thing", np.full(1000, 10), seed=1)
+    sent = shipping._serialized(lists.to_batches()[0])
+    packs = pa.record_batch({"shard": [0], "is_query": [False], "pack": [sent]})
+    assert list(shipping._unpacked([packs])) == [(0, False, lists)]
+    assert len(sent) < 0.6 * lists.nbytes
