@@ -5,6 +5,8 @@ which here is often the whole catalog. So the side that is usually small is comp
 not small, the join is a plain one, whose hot keys adaptive execution splits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,24 @@ def lookup(rows: DataFrame, table: DataFrame | Measured, on: Keys, how: str = "i
     return rows.join(_hinted(table), on, how)
 
 
+def lookup_derived(
+    rows: DataFrame,
+    parts: DataFrame,
+    on: Keys,
+    derive: Callable[[DataFrame, list[str]], DataFrame],
+    how: str = "inner",
+) -> DataFrame:
+    """`lookup` in the table that ``derive`` makes of ``parts``, grouping by the keys it is given.
+
+    That table is made in the tasks that join it, so it is neither stored nor shuffled. The few
+    parts of a hot key are repeated for each shard of its rows.
+    """
+    salted = _SaltedRows(checkpoint(rows), on, "_shard")
+    keys = [*salted.keys, salted.shard]
+    table = derive(salted.repeat(parts), keys)
+    return shuffled_join(salted.rows, table, keys, how).drop(salted.shard)
+
+
 def attach(rows: DataFrame | Measured, table: DataFrame, on: Keys) -> DataFrame:
     """Fetch columns for ``rows`` from a large ``table`` with one row per key.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockpot.functions.times import utc_date
+from stockpot.operators.joins import lookup_derived
 from stockpot.operators.recommender import Recommender, SearchLog
 from stockpot.operators.sizing import checkpoint
 from stockpot.sources.folders import scratch_folder
@@ -35,14 +36,19 @@ def described_hits(requests: DataFrame, recommender: Recommender) -> DataFrame:
     hits = recommender.answer(searches).join(searches, "search")
     facts = recommender.with_details(hits, "name", "ingredients").withColumns(
         {
-            "best_score": F.max("score").over(Window.partitionBy("search")),
-            "name_rank": F.min("rank").over(Window.partitionBy("search", "name")),
             "used": F.size(F.array_intersect("tokens", "ingredients")),
             "typed": F.size(F.array_distinct("tokens")),
             "listed": F.size(F.array_distinct("ingredients")),
         }
     )
-    described = log.hand_out(facts.select("search", "rec_id", "name", *_FACTS))
+
+    def among_rivals(rows: DataFrame, search: list[str]) -> DataFrame:
+        best_score = F.max("score").over(Window.partitionBy(*search))
+        name_rank = F.min("rank").over(Window.partitionBy(*search, "name"))
+        return rows.withColumns({"best_score": best_score, "name_rank": name_rank})
+
+    askers = log.requests.select("request_id", "requested_at", "search")
+    described = lookup_derived(askers, facts, "search", among_rivals)
     return described.select("request_id", "requested_at", "rec_id", "name", *_FACTS)
 
 

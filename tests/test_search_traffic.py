@@ -11,6 +11,7 @@ from stockpot.functions.matrices import to_vectors, unit_rows
 from stockpot.jobs import all_jobs
 from stockpot.operators import cells, shipping
 from stockpot.operators.ceilings import Ceilings
+from stockpot.operators.joins import lookup_derived
 from stockpot.operators.packing import Packing, pack
 from stockpot.operators.recommender import Recommender
 from stockpot.operators.similarity import VectorSearch
@@ -146,3 +147,22 @@ def test_packs_of_lists_travel_compressed():
     packs = pa.record_batch({"shard": [0], "is_query": [False], "pack": [sent]})
     assert list(shipping._unpacked([packs])) == [(0, False, lists)]
     assert len(sent) < 0.6 * lists.nbytes
+
+
+def test_a_derived_table_reaches_every_row_of_a_hot_key_without_a_shuffle(spark, capsys):
+    def totals(parts, keys):
+        return parts.groupBy(keys).sum("id")
+
+    rows = spark.range(100).selectExpr("greatest(id - 96, 0) AS key", "id AS row")
+    parts = spark.range(6).selectExpr("id % 3 AS key", "id")
+    with configured(spark, {BLOCK_ROWS: 12}):
+        joined = lookup_derived(rows, parts, "key", totals, "left")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    rest = [(1, 97, 5), (2, 98, 7), (3, 99, None)]
+    assert_same_rows(joined, [(0, row, 3) for row in range(97)] + rest)
+
+
+def test_the_facts_of_hits_are_stored_only_with_their_labels(stored_by):
+    stored = stored_by("learn_answer_ranking")
+    assert sum({"rec_id", "name_rank"} <= columns for columns in stored) == 1
