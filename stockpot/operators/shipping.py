@@ -69,8 +69,8 @@ def meet(
     that is run again packs them in the same way. A portion is ``portion_blocks`` configured blocks.
     """
     spark = items.sparkSession
-    rows, tasks = block_rows(spark), _TASKS_PER_CORE * cores(spark)
-    shard_rows = min(task_rows(queries), math.ceil(demand.sum() / tasks) or 1)
+    rows = block_rows(spark)
+    shard_rows = min(task_rows(queries), _fair_share(demand, cores(spark)))
     starts = np.append(0, np.cumsum(-(-demand // shard_rows)))
     first_shards = spark.sparkContext.broadcast(starts)
 
@@ -110,6 +110,15 @@ def meet(
     return map_batches(dealt, run, schema)
 
 
+def _fair_share(demand: np.ndarray, slots: int) -> int:
+    """How many queries are worth a task, and so another copy of their block.
+
+    Queries that skip most blocks are little work, and get down to one task for each of ``slots``.
+    """
+    if_none_skipped = demand.max() * len(demand) / (_TASKS_PER_CORE * slots)
+    return math.ceil(min(if_none_skipped, demand.sum() / slots)) or 1
+
+
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in (unsorted.sort_by("block") for unsorted in batches):
         runs = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)

@@ -166,3 +166,13 @@ def test_a_derived_table_reaches_every_row_of_a_hot_key_without_a_shuffle(spark,
 def test_the_facts_of_hits_are_stored_only_with_their_labels(stored_by):
     stored = stored_by("learn_answer_ranking")
     assert sum({"rec_id", "name_rank"} <= columns for columns in stored) == 1
+
+
+def test_a_scan_that_skips_most_blocks_copies_them_less_often():
+    def copies(demand: list[int]) -> list[int]:
+        return np.ceil(np.divide(demand, shipping._fair_share(np.array(demand), 8))).tolist()
+
+    assert copies([1000, 1000, 1000, 1000]) == [4, 4, 4, 4]
+    assert copies([250, 250, 500, 1000]) == [1, 1, 2, 4]
+    assert copies([0, 0, 0, 1000]) == [0, 0, 0, 8]
+    assert copies([0, 0]) == [0, 0]
