@@ -11,7 +11,7 @@ from stockpot.functions.tokens import keyword_tokens, token_set, without_notes
 from stockpot.operators.approximate import approximate_nearest
 from stockpot.operators.attribution import with_strongest_token
 from stockpot.operators.cells import CellIndex
-from stockpot.operators.joins import attach, lookup
+from stockpot.operators.joins import attach, lookup, lookup_derived
 from stockpot.operators.ranking import in_rank_order
 from stockpot.operators.recommender import Recommender, SearchLog, searchable
 from stockpot.operators.sizing import checkpoint, spread
@@ -126,9 +126,13 @@ def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     recommender, log = tables.recommender(), SearchLog(tables.requests())
     hits = recommender.with_details(recommender.answer(log.searches()), "name", "ingredients")
-    summary = in_rank_order("name", "ingredients", "score").alias("hits")
+
+    def summaries(rows: DataFrame, search: list[str]) -> DataFrame:
+        return rows.groupBy(search).agg(in_rank_order("name", "ingredients", "score").alias("hits"))
+
+    askers = log.requests.select("request_id", "search")
     return (
-        log.hand_out(hits.groupBy("search").agg(summary), "left")
+        lookup_derived(askers, hits, "search", summaries, "left")
         .withColumn("hits", F.coalesce("hits", F.array()))
         .select(
             "request_id",

@@ -176,3 +176,7 @@ def test_a_scan_that_skips_most_blocks_copies_them_less_often():
     assert copies([250, 250, 500, 1000]) == [1, 1, 2, 4]
     assert copies([0, 0, 0, 1000]) == [0, 0, 0, 8]
     assert copies([0, 0]) == [0, 0]
+
+
+def test_summaries_are_never_stored(stored_by):
+    assert not any(columns & {"hits", "name"} for columns in stored_by("recommendation_summary"))
