@@ -14,7 +14,7 @@ from stockpot.operators.cells import CellIndex
 from stockpot.operators.joins import attach, lookup, lookup_derived
 from stockpot.operators.ranking import in_rank_order
 from stockpot.operators.recommender import Recommender, SearchLog, searchable
-from stockpot.operators.sizing import checkpoint, spread
+from stockpot.operators.sizing import checkpoint, shuffle_width
 from stockpot.plans.catalog.index import compressed, decompressed
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT
 from stockpot.sources.catalogs import recipe_table
@@ -159,13 +159,14 @@ def selected_recipe_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hit: the keywords it uses, what is left to buy, and which keyword drew it in most."""
     tables = Tables(spark, data_dir)
-    recommender, log = tables.recommender(), SearchLog(tables.requests())
-    searches = checkpoint(log.searches())
-    hits = recommender.answer(searches).join(searches, "search")
-    hits = spread(checkpoint(recommender.with_details(hits, "ingredients")))
+    # Requests are small but their hits are costly to explain, so every core gets some.
+    log = SearchLog(tables.requests().repartition(shuffle_width(spark), "request_id"))
+    recommender, searches = tables.recommender(), SearchLog(tables.request_log()).searches()
+    hits = recommender.hand_out(log, recommender.answer(searches), "ingredients")
+    lists = hits.drop("search", "keywords")
     typed, listed = token_set("tokens"), token_set("ingredients")
-    explained = with_strongest_token(hits, "tokens", "ingredients", recommender.model).select(
-        "search",
+    return with_strongest_token(lists, "tokens", "ingredients", recommender.model).select(
+        "request_id",
         "rank",
         "rec_id",
         "score",
@@ -174,7 +175,6 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_except(typed, listed).alias("unused"),
         F.col("strongest").alias("strongest_keyword"),
     )
-    return log.hand_out(explained).select("request_id", *explained.columns[1:])
 
 
 def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

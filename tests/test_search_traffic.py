@@ -180,3 +180,8 @@ def test_a_scan_that_skips_most_blocks_copies_them_less_often():
 
 def test_summaries_are_never_stored(stored_by):
     assert not any(columns & {"hits", "name"} for columns in stored_by("recommendation_summary"))
+
+
+def test_explanations_and_their_lists_are_never_stored(stored_by):
+    lists = {"tokens", "ingredients", "to_buy"}
+    assert not any(columns & lists for columns in stored_by("explain_recommendations"))
