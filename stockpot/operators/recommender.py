@@ -11,10 +11,10 @@ from stockpot.functions.matrices import cosines
 from stockpot.functions.tokens import digest, keyword_tokens
 from stockpot.functions.vectors import cosine
 from stockpot.operators.embedding import TokenLists, TokenModel
-from stockpot.operators.joins import attach, lookup
+from stockpot.operators.joins import attach, lookup, shuffled_join
 from stockpot.operators.similarity import ItemSource, VectorSearch
-from stockpot.operators.sizing import Measured, measure, spread
-from stockpot.settings import MIN_SCORE, RESULT_LIMIT
+from stockpot.operators.sizing import Measured, measure, measure_stored, spread
+from stockpot.settings import MIN_SCORE, RESULT_LIMIT, block_rows
 
 DETAILS = ("name", "ingredients", "steps")
 
@@ -152,9 +152,13 @@ class Recommender:
         that most requests get are made by many tasks.
         """
         stored = measure(hits)
-        shown = _shown(stored)
-        recipes = lookup(self.catalog.select("rec_id", *details), shown, "rec_id", "left_semi")
-        return lookup(log.hand_out(stored), recipes, "rec_id")
+        answers, recipes = log.hand_out(stored), self.catalog.select("rec_id", *details)
+        if not (shown := _shown(stored)).is_small:
+            return shuffled_join(answers, recipes, "rec_id")
+        recipes = lookup(recipes, shown, "rec_id", "left_semi")
+        # Many details are measured in the catalog, as reading them again is cheaper than a copy.
+        are_many = shown.rows > block_rows(hits.sparkSession)
+        return lookup(answers, measure_stored(recipes) if are_many else recipes, "rec_id")
 
     def recommend(
         self,

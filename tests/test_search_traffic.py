@@ -185,3 +185,7 @@ def test_summaries_are_never_stored(stored_by):
 def test_explanations_and_their_lists_are_never_stored(stored_by):
     lists = {"tokens", "ingredients", "to_buy"}
     assert not any(columns & lists for columns in stored_by("explain_recommendations"))
+
+
+def test_the_details_of_many_hits_are_never_stored(stored_by):
+    assert not any("steps" in columns for columns in stored_by("recommend_batch"))
