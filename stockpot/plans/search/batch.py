@@ -183,9 +183,9 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest day is the one that a schedule exports again, as its requests are still arriving.
     """
     tables = Tables(spark, data_dir)
-    rows = checkpoint(export_rows(tables.requests("requested_at"), tables.recommender()))
+    rows = export_rows(tables.requests("requested_at"), tables.recommender())
     export = recommendation_export(spark, scratch_folder(spark, "export"))
     export.write(rows)
-    if latest_day := rows.agg(F.max("request_day")).first()[0]:
-        export.write(rows, only_day=latest_day)
+    if days := export.days():
+        export.write(rows, only_day=days[-1])
     return export.read()

@@ -189,3 +189,7 @@ def test_explanations_and_their_lists_are_never_stored(stored_by):
 
 def test_the_details_of_many_hits_are_never_stored(stored_by):
     assert not any("steps" in columns for columns in stored_by("recommend_batch"))
+
+
+def test_exported_rows_are_written_only_to_the_export(stored_by):
+    assert not any("request_day" in columns for columns in stored_by("export_recommendations"))
