@@ -13,7 +13,7 @@ from stockpot.functions.vectors import cosine
 from stockpot.operators.embedding import TokenLists, TokenModel
 from stockpot.operators.joins import attach, lookup, shuffled_join
 from stockpot.operators.similarity import ItemSource, VectorSearch
-from stockpot.operators.sizing import Measured, measure, measure_stored, spread
+from stockpot.operators.sizing import Measured, measure, measure_stored, spread, spread_jointly
 from stockpot.settings import MIN_SCORE, RESULT_LIMIT, block_rows
 
 DETAILS = ("name", "ingredients", "steps")
@@ -72,12 +72,16 @@ class Recommender:
 
     ``catalog`` needs a unique ``rec_id`` and the token list ``ingredients``. Pass a stored
     ``index`` to reuse its vectors; otherwise the recipes are embedded while they are scanned.
+    ``scans`` says how many recommenders scan this catalog side by side, and so share the cores.
     """
 
-    def __init__(self, catalog: DataFrame, model: TokenModel, index: DataFrame | None = None):
+    def __init__(
+        self, catalog: DataFrame, model: TokenModel, index: DataFrame | None = None, scans: int = 1
+    ):
         self.catalog = catalog
         self.model = model
         self._stored_index = index
+        self._scans = scans
 
     @cached_property
     def index(self) -> DataFrame:
@@ -99,7 +103,7 @@ class Recommender:
         if is_stored or not self.model.measured.is_small:
             entries = searchable(self.index, "rec_id")
             return VectorSearch(entries, few_items, packing=packing, stored=is_stored)
-        lists = spread(self.catalog.select("rec_id", "ingredients"))
+        lists = spread_jointly(self.catalog.select("rec_id", "ingredients"), self._scans)
         source = ItemSource(lists, self.model.task_kernel("ingredients", _directions))
         return VectorSearch(self.model.packed(lists, "ingredients"), few_items, source, packing)
 

@@ -89,6 +89,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks)
 
 
+def spread_jointly(rows: DataFrame, scans: int) -> DataFrame:
+    """`spread` ``rows``, unless ``scans`` of them side by side keep all cores busy as they are."""
+    dealt = spread(rows)
+    if dealt is rows or scans * rows.rdd.getNumPartitions() >= cores(rows.sparkSession):
+        return rows
+    return dealt
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -69,12 +69,15 @@ def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's hits under the saved and the offered model, and how many are ``kept``."""
     tables = Tables(spark, data_dir)
     log = SearchLog(tables.requests())
-    searches = checkpoint(log.searches())
-    report = searches.select("search")
+    # A search's key is shuffled with each of its candidates, so a number stands in for the digest.
+    digests = log.searches().withColumnRenamed("search", "digest")
+    searches = checkpoint(digests.withColumn("search", F.monotonically_increasing_id()))
+    report = searches.select("search", "digest")
     models = {"old": tables.model(), "new": accepted_model(tables.candidate_vectors())}
     for version, model in models.items():
-        hits = Recommender(tables.catalog(), model).answer(searches)
+        hits = Recommender(tables.catalog(), model, scans=len(models)).answer(searches)
         report = _with_ranking(report, hits, "rec_id", f"{version}_rec_ids")
+    report = report.drop("search").withColumnRenamed("digest", "search")
     report = report.withColumn("kept", F.size(F.array_intersect("old_rec_ids", "new_rec_ids")))
     return log.hand_out(report).select("request_id", *report.columns[1:])
 
